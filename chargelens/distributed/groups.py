@@ -81,10 +81,12 @@ def _set_large_groups_apart(rows: DataFrame, keys: Sequence[str]) -> tuple[DataF
         return rows, None
     limit = TASK_GROUP_ROWS.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    large_keys = materialize(sampled.where(F.col("count") > limit * fraction / 2).select(*keys))
+    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_sampled"))
+    large_keys = materialize(sampled.where(F.col("_sampled") > limit * fraction / 2))
     if large_keys.isEmpty():
         return rows, None
+    if not keys:
+        return rows.limit(0), rows
     return join_null_safe(rows, large_keys, keys, "anti"), join_null_safe(rows, large_keys, keys, "semi")
 
 

@@ -1,5 +1,7 @@
 """What is wrong with the stored files themselves: names, headers, dates and repeats."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,14 +9,16 @@ from chargelens.distributed.groups import first_per_group
 from chargelens.distributed.workspace import settle
 from chargelens.functions.dates import stated_date
 from chargelens.operators.snapshots import best_file, latest_snapshots, listed_files, registered
+from chargelens.sources.file_parts import with_opening
 from chargelens.sources.price_files import named_format, read_csv_heads, read_metadata, sniffed_format
+from chargelens.sources.raw_store import from_bytes
 from chargelens.sources.tall_csv import CHARGE_HEADERS
 
 
 def file_formats(files: DataFrame) -> DataFrame:
     """Each file's layout by its content, and whether its extension says otherwise."""
     misnamed = (named_format("file_name") != F.col("file_format")).eqNullSafe(True)
-    sniffed = files.withColumn("file_format", sniffed_format("content"))
+    sniffed = with_opening(files).withColumn("file_format", sniffed_format("opening"))
     return sniffed.select("file_path", "hospital_id", "file_format", misnamed.alias("misnamed"))
 
 
@@ -53,7 +57,8 @@ def header_drift(files: DataFrame) -> DataFrame:
 def repeated_files(files: DataFrame) -> DataFrame:
     """The files that repeat an earlier one byte for byte. Only SHA-256 digests are shuffled."""
     copied = ["file_path", "hospital_id", "snapshot_date", "size_bytes"]
-    digests = settle(files.select(*copied, F.sha2("content", 256).alias("digest")))
+    digest = from_bytes(files, F.unhex(F.sha2("content", 256)), lambda file: hashlib.file_digest(file, "sha256").digest())
+    digests = settle(files.select(*copied, digest.alias("digest")))
     originals = first_per_group(digests, ["digest"], ["snapshot_date", "file_path"]).select(
         "digest", F.col("file_path").alias("original_path"), F.col("hospital_id").alias("original_hospital")
     )

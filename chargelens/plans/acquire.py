@@ -13,12 +13,12 @@ from chargelens.operators.acquisition import LANDED
 from chargelens.plans.warehouse import Warehouse
 from chargelens.schemas import FILE_LISTING
 from chargelens.sources.payloads import write_unpacked
-from chargelens.sources.raw_store import stored_path
+from chargelens.sources.raw_store import has_overlong_name, with_location
 
 log = logging.getLogger(__name__)
 
-# The outcome of a sound payload whose name, or whose hospital's id, cannot be a name in the store.
-UNSAFE_NAME = "unsafe_name"
+# The outcome of a sound payload that no file system could hold under its name.
+NAME_TOO_LONG = "name_too_long"
 
 
 def acquire(
@@ -30,40 +30,35 @@ def acquire(
     """
     urls = settle(acquisition.resolve_urls(hospitals, pointer_responses))
     report = _store_outcomes(acquisition.deciding_attempts(urls, downloads), "acquisition", warehouse)
-    _land(_landed(report), downloads, warehouse)
+    _land(_landed(report, warehouse), downloads)
     return report
 
 
 def unpack_all(downloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Land every download, registered or not, and report each. Of two with one path, the later stays."""
     report = _store_outcomes(acquisition.judge_downloads(downloads), "downloads", warehouse)
-    _land(first_per_group(_landed(report), ["file_path"], acquisition.latest_fetch_first()), downloads, warehouse)
+    _land(first_per_group(_landed(report, warehouse), ["file_path"], acquisition.latest_fetch_first()), downloads)
     return report.select("download_id", "hospital_id", "snapshot_date", "outcome", "file_name", "size_bytes", "sha256")
 
 
 def landed_files(report: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The files that ``acquire`` landed, as a table of files."""
-    return _landed(report).select(*FILE_LISTING.names, F.lit(_store_uri(warehouse)).alias("location"))
+    return _landed(report, warehouse).select(*FILE_LISTING.names, "location")
 
 
 def _store_outcomes(judged: DataFrame, name: str, warehouse: Warehouse) -> DataFrame:
-    is_unsafe = (F.col("outcome") == LANDED) & stored_path().isNull()
-    outcome = F.when(is_unsafe, UNSAFE_NAME).otherwise(F.col("outcome"))
+    outcome = F.when((F.col("outcome") == LANDED) & has_overlong_name(), NAME_TOO_LONG).otherwise(F.col("outcome"))
     report = warehouse.store_report(name, judged.withColumn("outcome", outcome))
     if failed := report.where(F.col("outcome") != LANDED).count():
         log.warning("%d files did not land; see %s", failed, warehouse.path("reports", name))
     return report
 
 
-def _landed(report: DataFrame) -> DataFrame:
-    return report.where(F.col("outcome") == LANDED).withColumn("file_path", stored_path())
+def _landed(report: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return with_location(report.where(F.col("outcome") == LANDED), StoragePath(warehouse.spark, warehouse.root).uri())
 
 
-def _land(chosen: DataFrame, downloads: DataFrame, warehouse: Warehouse) -> None:
-    payloads = downloads.join(chosen.select("download_id", "file_path"), "download_id")
+def _land(chosen: DataFrame, downloads: DataFrame) -> None:
+    payloads = downloads.join(chosen.select("download_id", "location"), "download_id")
     named = payloads.withColumn("payload_name", acquisition.payload_name())
-    write_unpacked(named.repartition(task_count(downloads), "download_id"), _store_uri(warehouse))
-
-
-def _store_uri(warehouse: Warehouse) -> str:
-    return StoragePath(warehouse.spark, warehouse.root).uri()
+    write_unpacked(named.repartition(task_count(downloads), "download_id"))

@@ -14,6 +14,7 @@ from chargelens.plans.build import Build, build
 from chargelens.plans.export import export
 from chargelens.plans.stage import Staged, stage
 from chargelens.plans.warehouse import Warehouse
+from chargelens.sources.raw_store import overlay
 
 log = logging.getLogger(__name__)
 
@@ -50,11 +51,7 @@ def monthly_refresh(
     Also returns each staged hospital's scores, with the file behind them and whether this run landed it.
     """
     landed = landed_files(acquire(hospitals, pointer_responses, downloads, warehouse), warehouse)
-    files = (
-        kept_files.join(landed, "file_path", "anti")
-        .withColumn("is_new", F.lit(False))
-        .unionByName(landed.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-    )
+    files = overlay(kept_files.withColumn("is_new", F.lit(False)), landed.withColumn("is_new", F.lit(True)))
     result = refresh(hospitals, files, warehouse, strict)
     used = files.join(result.staged.report, "file_path", "semi")
     scores = hospital_quality(result.build.models[HOSPITALS], result.staged.scorecard)

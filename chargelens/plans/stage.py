@@ -72,6 +72,14 @@ def current_listing(hospitals: DataFrame, files: DataFrame) -> DataFrame:
     return registered(latest_snapshots(files), hospitals)
 
 
+def only_hospital(hospitals: DataFrame, hospital_id: str) -> DataFrame:
+    """The registry narrowed to one id, which must be in it."""
+    entry = hospitals.where(F.col("hospital_id") == hospital_id)
+    if entry.isEmpty():
+        raise StagingError(f"Hospital {hospital_id!r} is not in the registry.")
+    return entry
+
+
 def stage(
     hospitals: DataFrame,
     files: DataFrame,
@@ -86,9 +94,7 @@ def stage(
     file an error.
     """
     if hospital_id is not None:
-        hospitals, files = (rows.where(F.col("hospital_id") == hospital_id) for rows in (hospitals, files))
-        if hospitals.isEmpty():
-            raise StagingError(f"Hospital {hospital_id!r} is not in the registry.")
+        hospitals, files = only_hospital(hospitals, hospital_id), files.where(F.col("hospital_id") == hospital_id)
 
     parsed = ParsedFiles(listed_files(files, current_listing(hospitals, files)))
     if not parsed.n_rows:
@@ -148,6 +154,11 @@ def upsert(hospitals: DataFrame, files: DataFrame, warehouse: Warehouse) -> Data
     return parsed.charges
 
 
+def rescore(warehouse: Warehouse) -> DataFrame:
+    """Overwrite the scorecard from the staged table as it now stands, and return it as read back."""
+    return write_scorecard(quality_scorecard(warehouse.staged.read()), warehouse.scorecard_path)
+
+
 def staged_totals(charges: DataFrame) -> DataFrame:
     """Control totals per hospital: its rows, those with a cash price, and the sum of these prices."""
     return charges.groupBy("hospital_id").agg(

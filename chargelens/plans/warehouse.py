@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargelens.distributed.storage import StoragePath
 from chargelens.distributed.workspace import scratch_path, store
 from chargelens.schemas import DATE, LONG, STAGED_CHARGES, TEXT, schema_of
 from chargelens.sources.load_table import LoadTable
@@ -60,6 +61,9 @@ class Warehouse:
     def mart(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path("marts", name))
 
+    def has_marts(self) -> bool:
+        return StoragePath(self.spark, self.path("marts", COMPARISON)).exists()
+
     def store_report(self, name: str, rows: DataFrame) -> DataFrame:
         return store(rows, self.path("reports", name))
 

@@ -28,7 +28,8 @@ def unpack_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's current price file: the largest one of its newest date."""
-    return snapshots.latest_snapshots(read_table(spark, data_dir, "raw_files"))
+    latest = snapshots.latest_snapshots(read_table(spark, data_dir, "raw_files"))
+    return latest.select("hospital_id", "snapshot_date", "file_path", "file_name", "size_bytes")
 
 
 def detect_format(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,14 @@ from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chargelens.distributed.workspace import task_count
 from chargelens.schemas import BINARY, FILE_IDENTITY, INT, TEXT, schema_of
 from chargelens.settings import FILE_PART_BYTES
 from chargelens.sources.json_documents import ITEM_LISTS, ITEMS_KEY, METADATA_KEYS
-from chargelens.sources.raw_store import byte_columns, open_file
+from chargelens.sources.raw_store import byte_columns, from_bytes, open_file
 from chargelens.sources.tall_csv import HEAD_RECORDS, RECORD_PATTERN
 
 # A file is JSON if its first bytes are a brace, after an optional byte-order mark and ASCII white space.
@@ -54,7 +55,7 @@ def split_files(files: DataFrame) -> DataFrame:
         parts, held_bytes = [], 0
         for file in (file for batch in batches for file in batch.to_pylist()):
             with open_file(file) as stream:
-                file_format = "json" if re.match(JSON_OPENING.encode(), stream.read(SNIFFED_BYTES)) else "csv"
+                file_format = _sniff(stream.read(SNIFFED_BYTES))
                 for number, part in enumerate(_cut(stream, file_format, part_bytes)):
                     parts.append({**file, "file_format": file_format, "part": number, **part._asdict()})
                     held_bytes += len(part.content or b"")
@@ -68,6 +69,24 @@ def split_files(files: DataFrame) -> DataFrame:
     return parts.repartition(task_count(files), "file_path", "part")
 
 
+def with_opening(files: DataFrame) -> DataFrame:
+    """Add ``opening``: enough of each file's first bytes to tell its layout and to read a CSV's head."""
+    return files.withColumn("opening", from_bytes(files, F.col("content"), _read_opening))
+
+
+def _sniff(opening: bytes) -> str:
+    return "json" if re.match(JSON_OPENING.encode(), opening[:SNIFFED_BYTES]) else "csv"
+
+
+def _read_opening(stream: BinaryIO) -> bytes:
+    opening = b""
+    while block := stream.read(max(SNIFFED_BYTES, len(opening))):
+        opening += block
+        if _sniff(opening) == "json" or _CSV_HEAD.match(opening.removeprefix(codecs.BOM_UTF8)):
+            break
+    return opening
+
+
 def _cut(stream: BinaryIO, file_format: str, part_bytes: int) -> Iterator[_Part]:
     size = stream.seek(0, io.SEEK_END)
     stream.seek(0)

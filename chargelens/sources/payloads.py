@@ -47,8 +47,8 @@ def unpacked_file(payload_name: Column, content: Column) -> Column:
     return measure_payloads(payload_name, content)
 
 
-def write_unpacked(payloads: DataFrame, store_uri: str) -> None:
-    """Unpack each row's ``content``, by its ``payload_name``, to ``file_path`` in the raw store.
+def write_unpacked(payloads: DataFrame) -> None:
+    """Unpack each row's ``content``, by its ``payload_name``, to its ``location`` in the raw store.
 
     A retried task writes the same bytes under the same names.
     """
@@ -57,11 +57,11 @@ def write_unpacked(payloads: DataFrame, store_uri: str) -> None:
         for batch in batches:
             for row in batch.to_pylist():
                 _, source = _open(row["payload_name"], row["content"])
-                with create_file(store_uri, row["file_path"]) as target:
+                with create_file(row["location"]) as target:
                     shutil.copyfileobj(source, target, MIB)
-            yield batch.select(["file_path"])
+            yield batch.select(["payload_name"])
 
-    written = payloads.select("file_path", "payload_name", "content").mapInArrow(write, "file_path string")
+    written = payloads.select("location", "payload_name", "content").mapInArrow(write, "payload_name string")
     written.write.format("noop").mode("append").save()
 
 

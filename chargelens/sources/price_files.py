@@ -9,7 +9,7 @@ from chargelens.functions.money import valid_price
 from chargelens.functions.text import clean_text, decoded, trimmed, without_filler
 from chargelens.schemas import CHARGE_TEXT_COLUMNS, FILE_IDENTITY, FILE_LISTING, PRICE_COLUMNS
 from chargelens.sources import json_documents, tall_csv
-from chargelens.sources.file_parts import JSON_OPENING, SNIFFED_BYTES, split_files
+from chargelens.sources.file_parts import JSON_OPENING, SNIFFED_BYTES, split_files, with_opening
 
 
 def named_format(file_name: ColumnOrName) -> Column:
@@ -25,9 +25,9 @@ def sniffed_format(content: ColumnOrName) -> Column:
 
 
 def price_files(files: DataFrame, file_format: str | None = None) -> DataFrame:
-    """The files named as price files; with ``file_format``, those whose content has that layout."""
+    """The files named as price files; with ``file_format``, those of that layout, with their ``opening``."""
     named = files.where(named_format("file_name").isNotNull())
-    return named.where(sniffed_format("content") == file_format) if file_format else named
+    return with_opening(named).where(sniffed_format("opening") == file_format) if file_format else named
 
 
 def read_records(files: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def read_metadata(files: DataFrame) -> DataFrame:
 
 def read_csv_heads(files: DataFrame) -> DataFrame:
     """One row per CSV price file, with ``readable``, its metadata and its normalized ``headers``."""
-    heads = tall_csv.with_head(price_files(files, "csv"), decoded("content"))
+    heads = tall_csv.with_head(price_files(files, "csv"), decoded("opening"))
     return heads.select(
         *FILE_LISTING.names,
         F.col("csv_readable").alias("readable"),

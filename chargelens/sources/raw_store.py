@@ -1,13 +1,13 @@
 """The dated raw store: ``raw/<hospital_id>/<snapshot_date>/<file_name>``.
 
 To the rest of the library a store is a table of files with the ``FILE_LISTING`` columns. A file's bytes
-are either in the row (``content``) or under the URI in ``location``, where they have no size limit.
+are either in the row (``content``) or on shared storage (``location``), where they have no size limit.
 """
 
 import io
 import posixpath
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import BinaryIO
 
@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 
 from chargelens.distributed.storage import StoragePath
 from chargelens.distributed.workspace import materialize
-from chargelens.schemas import FILE_LISTING
+from chargelens.schemas import BINARY, FILE_LISTING
 
 RAW_FOLDER = "raw"
 
+# Ids and names come from outside. One that is no safe name, such as "..", is stored URL-encoded behind a mark.
+_ENCODED_MARK = "%="
+_UNSAFE_NAME = rf"\A\.{{0,2}}\z|\A{_ENCODED_MARK}|[/\x00]"
 _LONGEST_NAME_BYTES = 255
+
 _STORED_PATH = rf"(?s)\A{RAW_FOLDER}/([^/]+)/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/([^/]+)\z"
 
 _CONNECTIONS: dict[str, tuple[fs.FileSystem, str]] = {}
@@ -42,26 +46,35 @@ def read_raw_store(spark: SparkSession, root: str) -> DataFrame:
             entries = filesystem.get_file_info(fs.FileSelector(path, recursive=True))
             if found := [entry for entry in entries if entry.is_file]:
                 paths = [entry.path.removeprefix(f"{base}/") for entry in found]
-                yield pa.record_batch({"file_path": paths, "size_bytes": [entry.size for entry in found]})
+                yield pa.record_batch({"path": paths, "size_bytes": [entry.size for entry in found]})
 
     folders = spark.createDataFrame([(name,) for name in (store / RAW_FOLDER).names()], "folder string")
-    hospital_id, day, file_name = (F.regexp_extract("file_path", _STORED_PATH, group) for group in (1, 2, 3))
-    files = folders.mapInArrow(walk, "file_path string, size_bytes long").withColumns(
-        {"hospital_id": hospital_id, "snapshot_date": day.try_cast("date"), "file_name": file_name}
+    hospital, day, name = (F.regexp_extract("path", _STORED_PATH, group) for group in (1, 2, 3))
+    files = folders.mapInArrow(walk, "path string, size_bytes long").withColumns(
+        {"hospital_id": _given_name(hospital), "snapshot_date": day.try_cast("date"), "file_name": _given_name(name)}
     )
-    dated = files.where(F.col("snapshot_date").isNotNull())
-    return materialize(dated.select(*FILE_LISTING.names, F.lit(store_uri).alias("location")))
+    return materialize(with_location(files.dropna(), store_uri).select(*FILE_LISTING.names, "location"))
+
+
+def with_location(files: DataFrame, store_uri: str) -> DataFrame:
+    """Add the ``file_path`` and ``location`` that follow from each file's hospital, date and name."""
+
+    def path(spell: Callable[[str], Column]) -> Column:
+        day = F.col("snapshot_date").cast("string")
+        return F.concat_ws("/", F.lit(RAW_FOLDER), spell("hospital_id"), day, spell("file_name"))
 
+    location = F.struct(F.lit(store_uri).alias("store"), path(_stored_name).alias("path"))
+    return files.withColumns({"file_path": path(F.col), "location": location})
 
-def stored_path() -> Column:
-    """The path of a file in the store; null if its hospital id or name cannot safely name a file."""
 
-    def is_safe(name: str) -> Column:
-        fits = F.octet_length(name).between(1, _LONGEST_NAME_BYTES)
-        return fits & ~F.col(name).isin(".", "..") & ~F.col(name).rlike(r"[/\x00]")
+def has_overlong_name() -> Column:
+    """Whether a file's name, or its hospital's id, is longer than file systems allow."""
+    return F.greatest(*[F.octet_length(_stored_name(name)) for name in ("hospital_id", "file_name")]) > _LONGEST_NAME_BYTES
 
-    path = F.concat_ws("/", F.lit(RAW_FOLDER), "hospital_id", F.col("snapshot_date").cast("string"), "file_name")
-    return F.when(is_safe("hospital_id") & is_safe("file_name"), path)
+
+def overlay(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Two tables of files as one. Of two files with the same path, that of ``newer`` stays."""
+    return older.join(newer, "file_path", "anti").unionByName(newer, allowMissingColumns=True)
 
 
 def byte_columns(files: DataFrame) -> list[str]:
@@ -69,19 +82,34 @@ def byte_columns(files: DataFrame) -> list[str]:
     return [name for name in ("content", "location") if name in files.columns]
 
 
+def from_bytes(files: DataFrame, in_row: Column, on_storage: Callable[[BinaryIO], bytes]) -> Column:
+    """A binary value of each file: ``in_row`` if it has ``content``, else ``on_storage`` of its stream."""
+
+    @F.arrow_udf(BINARY)
+    def read_files(locations: pa.Array) -> pa.Array:
+        def read(location: dict) -> bytes:
+            with open_file({"location": location}) as stream:
+                return on_storage(stream)
+
+        return pa.array([location and read(location) for location in locations.to_pylist()], pa.binary())
+
+    ways = {"content": in_row, "location": read_files("location")}
+    return F.coalesce(*[ways[name] for name in byte_columns(files)])
+
+
 def open_file(file: Mapping) -> BinaryIO:
     """Inside a task: the bytes of one row of a table of files, as a seekable stream."""
-    if file.get("location") is None:
+    if not (location := file.get("location")):
         return io.BytesIO(file["content"])
-    filesystem, base = _connect(file["location"])
-    return filesystem.open_input_file(f"{base}/{file['file_path']}")
+    filesystem, base = _connect(location["store"])
+    return filesystem.open_input_file(f"{base}/{location['path']}")
 
 
 @contextmanager
-def create_file(store_uri: str, file_path: str) -> Iterator[BinaryIO]:
+def create_file(location: Mapping) -> Iterator[BinaryIO]:
     """Inside a task: write one file of the store. It appears under its name only once it is complete."""
-    filesystem, base = _connect(store_uri)
-    target = f"{base}/{file_path}"
+    filesystem, base = _connect(location["store"])
+    target = f"{base}/{location['path']}"
     dated_folder = posixpath.dirname(target)
     filesystem.create_dir(dated_folder)
     # Listings see only dated folders, so what a lost task leaves beside them is never taken for a file.
@@ -91,6 +119,16 @@ def create_file(store_uri: str, file_path: str) -> Iterator[BinaryIO]:
     filesystem.move(partial, target)
 
 
+def _stored_name(column: str) -> Column:
+    encoded = F.concat(F.lit(_ENCODED_MARK), F.url_encode(column))
+    return F.when(F.col(column).rlike(_UNSAFE_NAME), encoded).otherwise(F.col(column))
+
+
+def _given_name(stored: Column) -> Column:
+    decoded = F.try_url_decode(F.substr(stored, F.lit(len(_ENCODED_MARK) + 1)))
+    return F.when(stored.startswith(_ENCODED_MARK), decoded).otherwise(stored)
+
+
 def _connect(store_uri: str) -> tuple[fs.FileSystem, str]:
     if store_uri not in _CONNECTIONS:
         _CONNECTIONS[store_uri] = fs.FileSystem.from_uri(store_uri.replace("s3a://", "s3://", 1))
