@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chargelens.functions import ColumnOrName
-from chargelens.functions.text import trimmed
 
 # The code systems that mean the same service at every hospital, most useful first.
 BILLABLE_TYPES = ("CPT", "HCPCS", "MS-DRG", "DRG", "APR-DRG")
@@ -36,19 +35,3 @@ def code_key(code: ColumnOrName, code_type: ColumnOrName) -> Column:
 def service_key() -> Column:
     """The service that a charge prices; null without a billing code."""
     return code_key(billing_code(), billing_code_type())
-
-
-def ranked_codes(codes: ColumnOrName) -> Column:
-    """A list of (code, type) entries with the most useful types first; equals keep their order."""
-    priorities = F.lit(list(BILLABLE_TYPES))
-
-    def with_rank(entry: Column, position: Column) -> Column:
-        priority = F.array_position(priorities, F.upper(trimmed(entry["type"])))
-        return F.struct(
-            F.when(priority > 0, priority).otherwise(len(BILLABLE_TYPES) + 1).alias("priority"),
-            position.alias("position"),
-            entry["code"].alias("code"),
-            entry["type"].alias("type"),
-        )
-
-    return F.sort_array(F.transform(codes, with_rank))

@@ -1,47 +1,13 @@
-"""Reading, rounding and showing amounts."""
-
-import math
+"""Rounding and showing amounts."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chargelens.functions import ColumnOrName, as_column
 
-# The amount that the federal file format prescribes for "cannot be calculated".
-NOT_CALCULABLE = 999_999_999
-
-# Decoration around an amount, and the form that must be left without it.
-_DECORATION = r"(?U)[$,\s]"
-_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
-
 MISSING_LABEL = "\N{EM DASH}"
 
 
-def typed_amount(cell: ColumnOrName) -> Column:
-    """The number in a typed cell such as ``$-1,204.50``; null for ranges, percentages and words."""
-    return F.regexp_substr(F.regexp_replace(cell, _DECORATION, ""), F.lit(_NUMBER)).cast("double")
-
-
-def json_amount(value: ColumnOrName) -> Column:
-    """The number in a JSON value (a variant): a bare number as it is, quoted text as a typed cell."""
-    value = as_column(value)
-    kind = F.schema_of_variant(value)
-    is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-    return F.when(kind == "STRING", typed_amount(value.cast("string"))).when(is_number, value.cast("double"))
-
-
-def signed_price(amount: ColumnOrName) -> Column:
-    """The amount, unless it is not finite or stands for "cannot be calculated"."""
-    amount = as_column(amount)
-    # Adding zero turns -0.0 into 0.0.
-    return F.when((F.abs(amount) < math.inf) & (amount != NOT_CALCULABLE), amount + 0.0)
-
-
-def valid_price(amount: ColumnOrName) -> Column:
-    """The amount if it can be a price: like ``signed_price``, and not negative."""
-    return F.when(as_column(amount) >= 0, signed_price(amount))
-
-
 def rounded(value: ColumnOrName, places: int) -> Column:
     """Round halves away from zero after scaling in doubles.
 

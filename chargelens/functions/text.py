@@ -1,4 +1,4 @@
-"""Trimming, filler words, decoding and words."""
+"""White space and words."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,11 +11,6 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# What hospitals type, in any case, into a cell that has no value.
-FILLER_WORDS = ("", "n/a", "na", "null", "none", "-")
-
-BYTE_ORDER_MARK = "\ufeff"
-
 # The inside of a character class for Unicode letters and decimal digits.
 WORD_CHARACTERS = r"\p{L}\p{Nd}"
 
@@ -28,25 +23,6 @@ def trimmed(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def without_filler(text: ColumnOrName) -> Column:
-    """Trimmed text as it is, or null if it is a filler word."""
-    text = as_column(text)
-    too_long_for_filler = F.octet_length(text) > max(map(len, FILLER_WORDS))
-    return F.when(too_long_for_filler | ~F.lower(text).isin(*FILLER_WORDS), text)
-
-
-def clean_text(text: ColumnOrName) -> Column:
-    """The text trimmed, or null if nothing but filler is there."""
-    return without_filler(trimmed(text))
-
-
-def decoded(content: ColumnOrName) -> Column:
-    """File bytes as text: UTF-8, invalid bytes replaced, a leading byte-order mark dropped."""
-    content, mark = as_column(content), BYTE_ORDER_MARK.encode()
-    start = F.when(F.substring(content, 1, len(mark)) == F.lit(mark), len(mark) + 1).otherwise(1)
-    return F.make_valid_utf8(F.substr(content, start).cast("string"))
-
-
 def words(text: ColumnOrName) -> Column:
     """The longest runs of letters and digits in the lower-cased text, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(f"[{WORD_CHARACTERS}]++"), 0)

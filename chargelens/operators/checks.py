@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.functions.money import signed_price, typed_amount
-from chargelens.functions.text import clean_text
+from chargelens.functions.cells import clean_text, signed_price, typed_amount
+from chargelens.functions.filters import where_computed
 from chargelens.operators.cleaning import each_line_once
 
 ERROR, WARN, PASS = "error", "warn", "pass"
@@ -61,15 +61,15 @@ def run_checks(models: Mapping[str, DataFrame]) -> DataFrame:
 def lines_missing_values(lines: DataFrame, required: Sequence[str] = ("hospital_id", "description")) -> DataFrame:
     """One row per distinct incoming line and required column whose cell is null, blank or filler."""
     cells = lines.unpivot(["line_id", "hospital_id", "snapshot_date"], list(required), "column_name", "raw_value")
-    missing = null_rows(cells.withColumn("cleaned", clean_text("raw_value")), "cleaned")
-    return each_line_once(missing, ["column_name", "hospital_id", "snapshot_date", "raw_value"])
+    missing = null_rows(cells.withColumn("cleaned", F.expr(clean_text("raw_value"))), "cleaned")
+    return missing.select("line_id", "column_name", "hospital_id", "snapshot_date", "raw_value").distinct()
 
 
 def lines_below(lines: DataFrame, column: str = "gross_charge", minimum: float = 0) -> DataFrame:
     """The distinct incoming lines with an amount below ``minimum``, which cleaning would hide as null."""
-    amounts = lines.withColumns({"raw_value": F.col(column), column: typed_amount(column)})
-    low = rows_below(amounts, column, minimum).where(signed_price(column).isNotNull())
-    return each_line_once(low, ["hospital_id", "snapshot_date", "raw_value", column])
+    cells = lines.select("line_id", "hospital_id", "snapshot_date", F.col(column).alias("raw_value"))
+    amounts = cells.withColumn(column, F.expr(signed_price(typed_amount("raw_value"))))
+    return each_line_once(where_computed(amounts, F.col(column) < minimum))
 
 
 def labelled_union(frames: Mapping[str, DataFrame], label: str) -> DataFrame:

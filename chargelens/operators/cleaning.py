@@ -1,42 +1,40 @@
 """From cells as hospitals type them to the staged schema."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.functions.money import NOT_CALCULABLE, typed_amount, valid_price
-from chargelens.functions.text import clean_text, trimmed, without_filler
+from chargelens.distributed.groups import first_per_group
+from chargelens.functions.cells import NOT_CALCULABLE, clean_text, typed_amount, valid_price
+from chargelens.functions.filters import where_computed
 from chargelens.schemas import PRICE_COLUMNS, STAGED_CHARGES, TEXT_COLUMNS
 
 NO_DESCRIPTION, NO_CODE = "no_description", "no_code"
 
-USABLE_LINE_COLUMNS = ["line_id", "snapshot_date", *STAGED_CHARGES.names]
+LINE_COLUMNS = ["line_id", "snapshot_date", *STAGED_CHARGES.names]
 
 
-def clean_price_cells(lines: DataFrame, accept: Callable[[str], Column] = valid_price) -> DataFrame:
-    """Turn the six price columns into doubles; ``accept`` decides which numbers are prices."""
-    amounts = lines.withColumns({name: typed_amount(name) for name in PRICE_COLUMNS})
-    return amounts.withColumns({name: accept(name) for name in PRICE_COLUMNS})
+def clean_cells(lines: DataFrame, accept: Callable[[str], str] = valid_price) -> DataFrame:
+    """Clean whichever text and price columns the lines have; ``accept`` decides which numbers are prices."""
 
+    def cleaned(name: str) -> str:
+        if name in PRICE_COLUMNS:
+            return accept(typed_amount(name))
+        return clean_text(name) if name in TEXT_COLUMNS else f"`{name}`"
 
-def clean_text_cells(lines: DataFrame) -> DataFrame:
-    """Trim the thirteen text columns and turn filler into null."""
-    # In two steps Spark trims each cell once; in one expression it would do so for every use.
-    trimmed_lines = lines.withColumns({name: trimmed(name) for name in TEXT_COLUMNS})
-    return trimmed_lines.withColumns({name: without_filler(name) for name in TEXT_COLUMNS})
+    return lines.selectExpr(*[f"{cleaned(name)} AS `{name}`" for name in lines.columns])
 
 
 def canonicalize(charges: DataFrame) -> DataFrame:
     """Give settings and code types one spelling. Codes keep their case and leading zeros."""
-    return charges.withColumns(
-        {"setting": F.lower("setting"), "code_1_type": F.upper("code_1_type"), "code_2_type": F.upper("code_2_type")}
-    )
+    cases = {"setting": F.lower, "code_1_type": F.upper, "code_2_type": F.upper}
+    return charges.withColumns({name: case(name) for name, case in cases.items() if name in charges.columns})
 
 
-def conform(lines: DataFrame, accept: Callable[[str], Column] = valid_price) -> DataFrame:
+def conform(lines: DataFrame, accept: Callable[[str], str] = valid_price) -> DataFrame:
     """Clean and canonicalize every cell; no line is dropped."""
-    return canonicalize(clean_text_cells(clean_price_cells(lines, accept)))
+    return canonicalize(clean_cells(lines, accept))
 
 
 def rejection() -> Column:
@@ -50,42 +48,35 @@ def is_usable() -> Column:
     return rejection().isNull()
 
 
-def each_line_once(lines: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
-    """``line_id`` and ``columns`` with redeliveries removed.
-
-    A redelivered line is an exact copy, so a plain distinct does it, and shuffles only those columns.
-    """
-    return lines.select("line_id", *columns).distinct()
+def each_line_once(lines: DataFrame) -> DataFrame:
+    """The lines without redeliveries. Those are exact copies, so it does not matter which one stays."""
+    return first_per_group(lines, ["line_id"], ["line_id"])
 
 
 def usable_lines(lines: DataFrame) -> DataFrame:
     """The distinct lines, cleaned, that have a description and a code."""
-    return conform(lines.distinct()).where(is_usable()).select(*USABLE_LINE_COLUMNS)
+    return where_computed(conform(each_line_once(lines.select(*LINE_COLUMNS))), is_usable())
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The ids of the distinct lines that ``usable_lines`` drops, each with its ``reason``."""
-    judged = clean_text_cells(lines).withColumn("reason", rejection())
-    return each_line_once(judged.where(F.col("reason").isNotNull()), ["reason"])
+    cleaned = clean_cells(lines.select("line_id", "description", "code_1", "code_2"))
+    return each_line_once(where_computed(cleaned, ~is_usable()).select("line_id", rejection().alias("reason")))
 
 
 def cleaning_losses(lines: DataFrame) -> DataFrame:
     """Per hospital and price column: how many cells were kept, and how many were lost for each reason."""
-    fates = ("n_kept", "n_missing", "n_negative", "n_sentinel", "n_unparsable")
-
-    def fate_of(name: str) -> Column:
-        amount = F.col(f"{name}_amount")
-        return (
-            F.when(valid_price(amount).isNotNull(), fates.index("n_kept"))
-            .when(amount < 0, fates.index("n_negative"))
-            .when(amount == NOT_CALCULABLE, fates.index("n_sentinel"))
-            .when(clean_text(name).isNull(), fates.index("n_missing"))
-            .otherwise(fates.index("n_unparsable"))
-        )
-
-    amounts = lines.withColumns({f"{name}_amount": typed_amount(name) for name in PRICE_COLUMNS})
-    judged = each_line_once(amounts, ["hospital_id", *[fate_of(name).alias(name) for name in PRICE_COLUMNS]])
-    cells = judged.unpivot("hospital_id", PRICE_COLUMNS, "price_column", "fate")
-    return cells.groupBy("hospital_id", "price_column").agg(
-        *[F.count_if(F.col("fate") == index).alias(fate) for index, fate in enumerate(fates)]
-    )
+    distinct = each_line_once(lines.select("line_id", "hospital_id", *PRICE_COLUMNS))
+    cells = distinct.unpivot("hospital_id", PRICE_COLUMNS, "price_column", "cell")
+    # Most cells repeat within a hospital, so each distinct one is judged once.
+    spellings = cells.groupBy("hospital_id", "price_column", "cell").count()
+    fates = {
+        "n_kept": f"{valid_price('amount')} IS NOT NULL",
+        "n_missing": f"amount IS NULL AND {clean_text('cell')} IS NULL",
+        "n_negative": "amount < 0",
+        "n_sentinel": f"amount = {NOT_CALCULABLE}",
+    }
+    counts = {fate: F.expr(f"sum(if({condition}, count, 0))") for fate, condition in fates.items()}
+    counts["n_unparsable"] = F.sum("count") - sum(counts.values())
+    judged = spellings.withColumn("amount", F.expr(typed_amount("cell")))
+    return judged.groupBy("hospital_id", "price_column").agg(*[count.alias(fate) for fate, count in counts.items()])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chargelens.distributed.groups import first_per_group
 from chargelens.distributed.workspace import settle
 from chargelens.functions.dates import stated_date
+from chargelens.functions.filters import where_computed
 from chargelens.operators.snapshots import best_file, latest_snapshots, listed_files, registered
 from chargelens.sources.file_parts import with_opening
 from chargelens.sources.price_files import named_format, read_csv_heads, read_metadata, sniffed_format
@@ -42,7 +43,7 @@ def missing_headers(files: DataFrame) -> DataFrame:
 def header_drift(files: DataFrame) -> DataFrame:
     """The headers added or removed between a hospital's consecutive readable CSV snapshots."""
     heads = read_csv_heads(files).withColumn("headers", F.array_remove("headers", ""))
-    snapshots = best_file(heads.where("readable"), ["hospital_id", "snapshot_date"])
+    snapshots = best_file(where_computed(heads, F.col("readable")), ["hospital_id", "snapshot_date"])
     in_time = Window.partitionBy("hospital_id").orderBy("snapshot_date")
     steps = snapshots.withColumns(
         {"previous_date": F.lag("snapshot_date").over(in_time), "previous": F.lag("headers").over(in_time)}

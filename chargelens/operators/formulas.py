@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chargelens.distributed.groups import summarize
 from chargelens.distributed.workspace import settle
-from chargelens.functions.money import rounded, typed_amount
+from chargelens.functions.money import rounded
 from chargelens.operators.star import with_service
 
 # How far an estimate can be trusted, best first.
@@ -124,7 +124,8 @@ def price_formulas(charges: DataFrame, nights: int = 4, cost_share: float = 0.3)
 def _clauses(formula: str) -> Column:
     def read(sentence: Column) -> Column:
         def number(pattern: str, index: int = 0) -> Column:
-            return typed_amount(F.get(F.regexp_extract_all(sentence, F.lit(pattern), 1), index))
+            digits = F.get(F.regexp_extract_all(sentence, F.lit(pattern), 1), index)
+            return F.replace(digits, F.lit(",")).cast("double")
 
         kind = F.coalesce(*[F.when(sentence.rlike(f"(?s){rule.pattern}"), name) for name, rule in RULES.items()])
         return F.struct(

@@ -4,32 +4,40 @@ Windows here run over a hospital's snapshot dates or over calendar months, never
 the calendar bounds their size.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargelens.distributed.groups import summarize
 from chargelens.distributed.workspace import settle
-from chargelens.functions.codes import service_key
+from chargelens.functions.codes import CODE_COLUMNS, service_key
 from chargelens.functions.dates import quarter_end
+from chargelens.functions.filters import where_computed
 from chargelens.operators import marts
 from chargelens.operators.cleaning import conform, each_line_once, is_usable
 
 SNAPSHOT = ["hospital_id", "snapshot_date"]
+OFFER_PRICES = ("gross_charge", "discounted_cash", "negotiated_dollar")
+
 
+def keyed_lines(lines: DataFrame, prices: Sequence[str] = OFFER_PRICES) -> DataFrame:
+    """Each line's cleaned ``prices``, ``is_usable``, and a ``service_key`` if it is usable and billable."""
+    cleaned = conform(lines.select("line_id", *SNAPSHOT, "description", *CODE_COLUMNS, *prices))
+    key = F.when(is_usable(), service_key())
+    return cleaned.select("line_id", *SNAPSHOT, *prices, is_usable().alias("is_usable"), key.alias("service_key"))
 
-def keyed_lines(lines: DataFrame) -> DataFrame:
-    """Every line cleaned, with a ``service_key`` that is null unless the line is usable and billable."""
-    return conform(lines).withColumn("service_key", F.when(is_usable(), service_key()))
+
+def billable_lines(lines: DataFrame, prices: Sequence[str] = OFFER_PRICES) -> DataFrame:
+    """The ``keyed_lines`` that have a service."""
+    return where_computed(keyed_lines(lines, prices), F.col("service_key").isNotNull()).drop("is_usable")
 
 
 def snapshot_prices(lines: DataFrame) -> DataFrame:
     """Each hospital's cash and negotiated prices per service and snapshot."""
-    keys = [*SNAPSHOT, "service_key"]
-    billable = keyed_lines(lines).where(F.col("service_key").isNotNull())
-    distinct = settle(each_line_once(billable, [*keys, "gross_charge", "discounted_cash", "negotiated_dollar"]))
     return summarize(
-        distinct,
-        keys,
+        settle(each_line_once(billable_lines(lines)).drop("line_id")),
+        [*SNAPSHOT, "service_key"],
         F.count("*").alias("n_lines"),
         *marts.list_prices(),
         *marts.negotiated_range(),
@@ -39,7 +47,7 @@ def snapshot_prices(lines: DataFrame) -> DataFrame:
 
 def snapshot_cash_prices(lines: DataFrame) -> DataFrame:
     """The cash price alone. Redelivered lines cannot change a maximum, so they need not be removed."""
-    billable = keyed_lines(lines).where(F.col("service_key").isNotNull())
+    billable = billable_lines(lines, ["discounted_cash"])
     return billable.groupBy(*SNAPSHOT, "service_key").agg(F.max("discounted_cash").alias("cash_price"))
 
 
@@ -152,19 +160,11 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
 
 def scorecard_trend(lines: DataFrame) -> DataFrame:
     """Each snapshot's completeness; it has ``regressed`` if its share of cash prices more than halved."""
-    flags = each_line_once(
-        conform(lines),
-        [
-            *SNAPSHOT,
-            is_usable().alias("is_usable"),
-            F.col("discounted_cash").isNotNull().alias("has_cash"),
-            F.col("negotiated_dollar").isNotNull().alias("has_rate"),
-        ],
-    )
-    shares = flags.where("is_usable").groupBy(*SNAPSHOT).agg(
+    distinct = each_line_once(keyed_lines(lines, ["discounted_cash", "negotiated_dollar"]))
+    shares = distinct.where("is_usable").groupBy(*SNAPSHOT).agg(
         F.count("*").alias("total_rows"),
-        (F.count_if("has_cash") / F.count("*")).alias("cash_share"),
-        (F.count_if("has_rate") / F.count("*")).alias("negotiated_share"),
+        (F.count("discounted_cash") / F.count("*")).alias("cash_share"),
+        (F.count("negotiated_dollar") / F.count("*")).alias("negotiated_share"),
     )
     in_time = Window.partitionBy("hospital_id").orderBy("snapshot_date")
     compared = shares.withColumns(

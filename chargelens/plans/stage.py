@@ -25,8 +25,8 @@ class StagingError(RuntimeError):
 class ParsedFiles:
     """Price files parsed once, into scratch, so that rows and reports come from the same single pass."""
 
-    def __init__(self, files: DataFrame):
-        self._rows = materialize(read_records(files))
+    def __init__(self, files: DataFrame, file_format: str | None = None):
+        self._rows = materialize(read_records(files, file_format))
         self.n_rows, self.n_unreadable, self.n_dropped = self._rows.agg(
             F.count("*"), F.count("problem"), F.count_if(F.col("is_record") & ~is_usable())
         ).first()

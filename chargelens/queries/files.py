@@ -50,12 +50,12 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_tall_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charge records of all CSV price files, each read by its own headers."""
-    return ParsedFiles(price_files(read_table(spark, data_dir, "raw_files"), "csv")).records
+    return ParsedFiles(price_files(read_table(spark, data_dir, "raw_files"), "csv"), "csv").records
 
 
 def ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charge records of all JSON price files, flattened."""
-    return ParsedFiles(price_files(read_table(spark, data_dir, "raw_files"), "json")).records
+    return ParsedFiles(price_files(read_table(spark, data_dir, "raw_files"), "json"), "json").records
 
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:

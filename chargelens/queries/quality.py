@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from chargelens.distributed.workspace import materialize, settle
+from chargelens.functions.cells import signed_price
 from chargelens.functions.codes import CODE_COLUMNS
-from chargelens.functions.money import signed_price
+from chargelens.functions.filters import where_computed
 from chargelens.operators import checks, cleaning, compliance, scorecard, star
 from chargelens.plans.build import star_views
 from chargelens.plans.warehouse import Warehouse
@@ -19,18 +20,18 @@ log = logging.getLogger(__name__)
 
 def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price cells of every incoming line as numbers; null for filler, junk and placeholders."""
-    return cleaning.clean_price_cells(read_table(spark, data_dir, "charge_lines")).select("line_id", *PRICE_COLUMNS)
+    return cleaning.clean_cells(read_table(spark, data_dir, "charge_lines").select("line_id", *PRICE_COLUMNS))
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text cells of every incoming line, trimmed; null for filler."""
-    return cleaning.clean_text_cells(read_table(spark, data_dir, "charge_lines")).select("line_id", *TEXT_COLUMNS)
+    return cleaning.clean_cells(read_table(spark, data_dir, "charge_lines").select("line_id", *TEXT_COLUMNS))
 
 
 def canonicalize_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct incoming line in the staged schema, usable or not."""
-    lines = read_table(spark, data_dir, "charge_lines").distinct()
-    return cleaning.conform(lines).select(*cleaning.USABLE_LINE_COLUMNS)
+    lines = read_table(spark, data_dir, "charge_lines").select(*cleaning.LINE_COLUMNS)
+    return cleaning.conform(cleaning.each_line_once(lines))
 
 
 def usable_charges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def scorecard_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's eight checks on the incoming lines, before any line or negative price is dropped."""
-    lines = read_table(spark, data_dir, "charge_lines").distinct()
+    lines = cleaning.each_line_once(read_table(spark, data_dir, "charge_lines"))
     return checks.run_checks(star_views(materialize(cleaning.conform(lines, accept=signed_price))))
 
 
@@ -72,9 +73,10 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension keys that would repeat if all snapshots were loaded together."""
-    # Which keys repeat does not depend on how often a line occurs, so redeliveries may stay.
-    usable = cleaning.conform(read_table(spark, data_dir, "charge_lines")).where(cleaning.is_usable())
-    charges = settle(usable.select("hospital_id", *FILE_METADATA.names, "description", "setting", *CODE_COLUMNS))
+    # Which keys repeat does not depend on how often a line occurs, so each spelling is cleaned once.
+    naming = ("hospital_id", *FILE_METADATA.names, "description", "setting", *CODE_COLUMNS)
+    lines = read_table(spark, data_dir, "charge_lines").select(*naming).distinct()
+    charges = settle(where_computed(cleaning.conform(lines), cleaning.is_usable()))
     repeats = {
         checks.HOSPITALS: checks.repeated_values(star.hospital_dimension(charges), "hospital_id"),
         checks.SERVICES: checks.repeated_values(star.service_dimension(charges), "service_key"),

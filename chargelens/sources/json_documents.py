@@ -1,12 +1,13 @@
 """The JSON layout: one document of items, each with its codes and charges, each charge with its payers."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.functions.codes import CODE_SLOTS, ranked_codes
-from chargelens.functions.money import json_amount
-from chargelens.functions.text import clean_text, decoded
-from chargelens.schemas import CHARGE
+from chargelens.functions.cells import clean_text, decoded, json_amount, literal, literals, trimmed, valid_price
+from chargelens.functions.codes import BILLABLE_TYPES, CODE_COLUMNS
+from chargelens.schemas import CHARGE, PRICE_COLUMNS
 
 MALFORMED = "invalid or wrongly nested JSON"
 
@@ -14,21 +15,20 @@ MALFORMED = "invalid or wrongly nested JSON"
 ITEMS_KEY = "standard_charge_information"
 ITEM_LISTS = {"code_information": {}, "standard_charges": {"payers_information": {}}}
 METADATA_KEYS = {"hospital_name": "hospital_name", "last_updated_on": "last_updated_on", "mrf_version": "version"}
-_CHARGE_AMOUNT_KEYS = {
+_CHARGE_KEYS = {
+    "setting": "setting",
     "gross_charge": "gross_charge",
     "discounted_cash": "discounted_cash",
     "min_charge": "minimum",
     "max_charge": "maximum",
 }
-_PAYER_TEXT_KEYS = {
+_PAYER_KEYS = {
     "payer_name": "payer_name",
     "plan_name": "plan_name",
-    "negotiated_algorithm": "standard_charge_algorithm",
-    "methodology": "methodology",
-}
-_PAYER_AMOUNT_KEYS = {
     "negotiated_dollar": "standard_charge_dollar",
     "negotiated_percentage": "standard_charge_percentage",
+    "negotiated_algorithm": "standard_charge_algorithm",
+    "methodology": "methodology",
 }
 
 # Amounts are variants because the number 12e2 is a price and the text "12e2" is not.
@@ -46,80 +46,88 @@ DOCUMENT_SCHEMA = """struct<
                 standard_charge_algorithm: string>>>>>>>"""
 
 
-def with_document(files: DataFrame, content_column: str) -> DataFrame:
-    """Replace a column of JSON bytes by ``json_readable``, ``json_metadata`` and the list ``json_items``."""
-    carried = [name for name in files.columns if name != content_column]
+def read_documents(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by the file's ``problem``, its metadata and the list ``items``."""
+    carried = [name for name in files.columns if name != "content"]
+    text = F.expr(f"if(is_valid_utf8(cast(content AS string)), {decoded('content')}, NULL)")
     # from_json ignores whatever follows a document. Inside an envelope, such a tail is a syntax error.
-    text = F.when(F.is_valid_utf8(F.col(content_column).cast("string")), decoded(content_column))
     envelope = F.from_json(
         F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}')),
         f"documents array<{DOCUMENT_SCHEMA}>, complete boolean, rejected string",
         {"columnNameOfCorruptRecord": "rejected", "allowSingleQuotes": "false"},
     )
-    parsed = files.select(*carried, envelope.alias("_envelope"))
-    document = F.get("_envelope.documents", 0)
-    is_whole = F.col("_envelope.complete") & (F.array_size("_envelope.documents") == 1)
-    fits = F.col("_envelope.rejected").isNull() & ~_lists_hold_null(document, {ITEMS_KEY: ITEM_LISTS})
-    judged = parsed.select(*carried, F.when(is_whole & fits, document).alias("_document"))
-    accepted = F.col("_document")
-    return judged.select(
+    document = "get(envelope.documents, 0)"
+    is_sound = f"""envelope.complete AND envelope.rejected IS NULL AND size(envelope.documents) = 1
+        AND ({_lists_hold_null(document, {ITEMS_KEY: ITEM_LISTS})}) IS NOT TRUE"""
+    judged = files.select(*carried, envelope.alias("envelope")).selectExpr(
+        *carried, f"if({is_sound}, {document}, NULL) AS document"
+    )
+    return judged.selectExpr(
         *carried,
-        accepted.isNotNull().alias("json_readable"),
-        F.struct(*[clean_text(accepted[key]).alias(name) for name, key in METADATA_KEYS.items()]).alias(
-            "json_metadata"
-        ),
-        accepted[ITEMS_KEY].alias("json_items"),
+        f"if(document IS NULL, {literal(MALFORMED)}, NULL) AS problem",
+        *_cleaned("document", METADATA_KEYS),
+        f"document.{ITEMS_KEY} AS items",
     )
 
 
-def best_codes(ranked: Column) -> dict[str, Column]:
-    """Both code slots, not yet cleaned, from an item's ``ranked_codes``."""
-    slots = {}
-    for index, (code, kind) in enumerate(CODE_SLOTS):
-        entry = F.get(ranked, index)
-        slots |= {code: entry["code"], kind: entry["type"]}
-    return slots
+def read_items(files: DataFrame) -> DataFrame:
+    """``read_documents`` with one row per item: its ``index``, description, best two codes and ``charges``.
 
+    A file without items gives one row, with a null index.
+    """
+    documents = read_documents(files)
+    about_file = documents.drop("items").columns
+    unnested = documents.selectExpr(*about_file, "posexplode_outer(items) AS (index, item)")
+    ranked = unnested.selectExpr("*", f"{_ranked_codes('item.code_information')} AS codes").selectExpr(
+        *about_file,
+        "index",
+        "coalesce(array_size(codes), 0) AS n_codes",
+        "item.description",
+        "get(codes, 0).code AS code_1",
+        "get(codes, 0).type AS code_1_type",
+        "get(codes, 1).code AS code_2",
+        "get(codes, 1).type AS code_2_type",
+        "item.standard_charges AS charges",
+    )
+    return ranked.withColumns({name: F.expr(clean_text(name)) for name in ("description", *CODE_COLUMNS)})
 
-def with_charges(files: DataFrame, content_column: str) -> DataFrame:
-    """Replace a column of JSON bytes by ``json_readable``, ``json_metadata`` and a row per ``json_charge``.
 
-    Every input row gives at least one row; the charge is null where a file or an item has none. A charge
-    without payers gives one row. Amounts are numbers, but neither they nor the text are cleaned yet.
-    """
-    documents = with_document(files, content_column)
-    carried = [name for name in documents.columns if name != "json_items"]
-    item, charge, payer = F.col("_item"), F.col("_charge"), F.col("_payer")
+def read_records(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by the file's ``problem`` and metadata, and one cleaned row per charge and payer.
 
-    items = documents.select(*carried, F.explode_outer("json_items").alias("_item")).select(
-        *carried,
-        item["description"].alias("description"),
-        ranked_codes(item["code_information"]).alias("_codes"),
-        item["standard_charges"].alias("_charges"),
-    )
-    charges = (
-        items.withColumns(best_codes(F.col("_codes")))
-        .withColumn("_charge", F.explode_outer("_charges"))
-        .withColumns({name: json_amount(charge[key]) for name, key in _CHARGE_AMOUNT_KEYS.items()})
-        .withColumns({"setting": charge["setting"], "_payers": charge["payers_information"]})
-    )
-    payers = (
-        charges.withColumn("_has_charge", charge.isNotNull())
-        .withColumn("_payer", F.explode_outer("_payers"))
-        .withColumns({name: payer[key] for name, key in _PAYER_TEXT_KEYS.items()})
-        .withColumns({name: json_amount(payer[key]) for name, key in _PAYER_AMOUNT_KEYS.items()})
+    A charge without payers gives one row. So does a file or an item without charges, but there
+    ``is_record`` is false.
+    """
+    items = read_items(files).drop("index", "n_codes")
+    about_item = items.drop("charges").columns
+    charges = items.selectExpr(*about_item, "explode_outer(charges) AS charge").selectExpr(
+        *about_item,
+        "charge IS NOT NULL AS is_record",
+        *_cleaned("charge", _CHARGE_KEYS),
+        "charge.payers_information AS payers",
     )
-    return payers.select(*carried, F.when(F.col("_has_charge"), F.struct(*CHARGE.names)).alias("json_charge"))
+    payers = charges.selectExpr("*", "explode_outer(payers) AS payer").selectExpr("*", *_cleaned("payer", _PAYER_KEYS))
+    return payers.select(*[name for name in about_item if name not in CHARGE.names], "is_record", *CHARGE.names)
+
+
+def _cleaned(parent: str, keys: Mapping[str, str]) -> list[str]:
+    def clean(name: str, value: str) -> str:
+        return valid_price(json_amount(value)) if name in PRICE_COLUMNS else clean_text(value)
+
+    return [f"{clean(name, f'{parent}.{key}')} AS {name}" for name, key in keys.items()]
 
 
-def _lists_hold_null(parent: Column, lists: dict) -> Column:
-    """Whether a null stands, at any depth, where a list should hold an object."""
+def _ranked_codes(codes: str) -> str:
+    """An item's codes with the most useful types first; equals keep their order."""
+    usefulness = f"array_position(array({literals(reversed(BILLABLE_TYPES))}), upper({trimmed('entry.type')}))"
+    ranked = f"struct(-coalesce({usefulness}, 0) AS rank, position, entry.code AS code, entry.type AS type)"
+    return f"sort_array(transform({codes}, (entry, position) -> {ranked}))"
 
-    def in_list(key: str) -> Column:
-        found = F.exists(parent[key], lambda entry: entry.isNull() | _lists_hold_null(entry, lists[key]))
-        return found.eqNullSafe(True)
 
-    holds_null = F.lit(False)
-    for key in lists:
-        holds_null |= in_list(key)
-    return holds_null
+def _lists_hold_null(parent: str, lists: dict) -> str:
+    """True if a null stands, at any depth, where a list should hold an object."""
+    conditions = [
+        f"exists({parent}.{key}, {key} -> {key} IS NULL OR {_lists_hold_null(key, inner_lists)})"
+        for key, inner_lists in lists.items()
+    ]
+    return " OR ".join(conditions) or "false"

@@ -1,16 +1,19 @@
 """Read price files of both layouts, in one pass, into one schema."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.functions import ColumnOrName
-from chargelens.functions.codes import ranked_codes
-from chargelens.functions.money import valid_price
-from chargelens.functions.text import clean_text, decoded, trimmed, without_filler
-from chargelens.schemas import CHARGE_TEXT_COLUMNS, FILE_IDENTITY, FILE_LISTING, PRICE_COLUMNS
+from chargelens.functions.codes import CODE_COLUMNS
+from chargelens.functions.filters import where_computed
+from chargelens.schemas import FILE_IDENTITY, FILE_LISTING
 from chargelens.sources import json_documents, tall_csv
 from chargelens.sources.file_parts import JSON_OPENING, SNIFFED_BYTES, split_files, with_opening
 
+_RECORD_READERS = {"csv": tall_csv.read_records, "json": json_documents.read_records}
+
 
 def named_format(file_name: ColumnOrName) -> Column:
     """``csv`` or ``json`` by the extension, in any case; null for a file that is not named as a price file."""
@@ -30,73 +33,39 @@ def price_files(files: DataFrame, file_format: str | None = None) -> DataFrame:
     return with_opening(named).where(sniffed_format("opening") == file_format) if file_format else named
 
 
-def read_records(files: DataFrame) -> DataFrame:
-    """The cleaned charge records of the files, with each file's identity, format and metadata.
+def read_records(files: DataFrame, file_format: str | None = None) -> DataFrame:
+    """The cleaned charge records of the files, or of those of one layout, with each file's identity and metadata.
 
     No file vanishes: rows where ``is_record`` is false stand for blank records, items without charges
     and files without either. ``problem`` says why a file is unreadable, and is null for the others.
     """
-    unnested = json_documents.with_charges(tall_csv.with_charges(_routed(files), "csv_text"), "json_content")
-    judged = _judged(unnested, F.coalesce("csv_charge", "json_charge").alias("charge"))
-    records = judged.select("*", F.col("charge").isNotNull().alias("is_record"), "charge.*").drop("charge")
-    return (
-        records.withColumns({name: trimmed(name) for name in CHARGE_TEXT_COLUMNS})
-        .withColumns({name: without_filler(name) for name in CHARGE_TEXT_COLUMNS})
-        .withColumns({name: valid_price(name) for name in PRICE_COLUMNS})
-    )
+    parts = split_files(files)
+    records = [read(_of_format(parts, name)) for name, read in _RECORD_READERS.items() if file_format in (None, name)]
+    return reduce(DataFrame.unionByName, records)
 
 
 def read_metadata(files: DataFrame) -> DataFrame:
     """One row per file: its format, its ``problem`` if it is unreadable, and what it states about itself."""
-    first_parts = _routed(files).where(F.col("part") == 0)
-    heads = tall_csv.with_head(first_parts, F.col("csv_text"))
-    return _judged(json_documents.with_document(heads, "json_content"))
+    first_parts = split_files(files).where(F.col("part") == 0)
+    heads = tall_csv.read_heads(_of_format(first_parts, "csv")).drop("headers")
+    return heads.unionByName(json_documents.read_documents(_of_format(first_parts, "json")).drop("items"))
 
 
 def read_csv_heads(files: DataFrame) -> DataFrame:
     """One row per CSV price file, with ``readable``, its metadata and its normalized ``headers``."""
-    heads = tall_csv.with_head(price_files(files, "csv"), decoded("opening"))
-    return heads.select(
-        *FILE_LISTING.names,
-        F.col("csv_readable").alias("readable"),
-        "csv_metadata.*",
-        F.col("csv_headers").alias("headers"),
-    )
+    openings = price_files(files, "csv").select(*FILE_LISTING.names, F.col("opening").alias("content"))
+    return tall_csv.read_heads(openings).withColumn("readable", F.col("problem").isNull())
 
 
 def read_item_codes(files: DataFrame) -> DataFrame:
     """One row per item of the readable JSON price files, with its two most useful codes."""
     parts = split_files(price_files(files, "json")).select("file_path", "items_before", "content")
-    documents = json_documents.with_document(parts, "content")
-    items = documents.select("file_path", "items_before", F.posexplode_outer("json_items").alias("index", "item"))
-    codes = F.col("item.code_information")
-    ranked = items.where(F.col("index").isNotNull()).withColumn("ranked", ranked_codes(codes))
-    return ranked.select(
-        "file_path",
-        (F.col("items_before") + F.col("index") + 1).alias("item_index"),
-        F.coalesce(F.array_size(codes), F.lit(0)).alias("n_codes"),
-        *[clean_text(value).alias(name) for name, value in json_documents.best_codes(F.col("ranked")).items()],
-    )
-
-
-def _routed(files: DataFrame) -> DataFrame:
-    """Each part in the column of its own layout, so that it passes the other reader as a single null."""
-    is_json = F.col("file_format") == "json"
-    return split_files(files).select(
-        *FILE_IDENTITY.names,
-        "file_format",
-        "part",
-        F.when(~is_json, decoded("content")).alias("csv_text"),
-        F.when(is_json, F.col("content")).alias("json_content"),
-    )
-
-
-def _judged(read_by_both: DataFrame, *columns: Column) -> DataFrame:
-    is_json = F.col("file_format") == "json"
-    problem = F.when(is_json & ~F.col("json_readable"), json_documents.MALFORMED).when(
-        ~F.col("csv_readable"), tall_csv.TOO_SHORT
-    )
-    metadata = F.when(is_json, F.col("json_metadata")).otherwise(F.col("csv_metadata"))
-    return read_by_both.withColumn("metadata", metadata).select(
-        *FILE_IDENTITY.names, "file_format", problem.alias("problem"), "metadata.*", *columns
-    )
+    items = json_documents.read_items(parts).where(F.col("index").isNotNull())
+    item_index = F.col("items_before") + F.col("index") + 1
+    return items.select("file_path", item_index.alias("item_index"), "n_codes", *CODE_COLUMNS)
+
+
+def _of_format(parts: DataFrame, file_format: str) -> DataFrame:
+    # With the filter kept above the shuffle, both readers share it, and files are scanned and cut only once.
+    chosen = where_computed(parts, F.col("file_format") == file_format)
+    return chosen.select(*FILE_IDENTITY.names, "file_format", "content")

@@ -7,11 +7,9 @@ each file's column positions travel with its records. No join and no shuffle is
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from chargelens.functions.money import typed_amount
-from chargelens.functions.text import clean_text, trimmed
+from chargelens.functions.cells import clean_text, decoded, literal, literals, trimmed, typed_amount, valid_price
 from chargelens.schemas import CHARGE, PRICE_COLUMNS
 
 HEAD_RECORDS = 3
@@ -45,86 +43,76 @@ CHARGE_HEADERS = {
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 RECORD_PATTERN = rf'(?:[^"\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"?+|")*+'
 _ENDED_RECORD = rf"(?!\z)({RECORD_PATTERN})\n?+"
+_HEAD = rf"\A(?:{_ENDED_RECORD}){{0,{HEAD_RECORDS}}}+"
 _CELL_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES}"?+)?+[^,]*+)'
 _QUOTED_CELL = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*+)'
 _BLANK_RECORD = r'(?U)\A(?:(?:"\s*+(?:"|\z))?+\s*+(?:,|\z))++\z'
 
 
-def with_head(files: DataFrame, text: Column) -> DataFrame:
-    """Add ``csv_readable``, ``csv_metadata`` and ``csv_headers``, from the first three records alone."""
-    head = F.regexp_extract(text, rf"\A(?:{_ENDED_RECORD}){{0,{HEAD_RECORDS}}}+", 0)
-    return _with_records(files, head).drop("_records")
+def read_heads(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by the file's ``problem``, metadata and ``headers``. Only its head is split."""
+    head = f"regexp_extract({decoded('content')}, {literal(_HEAD)}, 0)"
+    return _opened(files, head).drop("records")
 
 
-def with_charges(files: DataFrame, text_column: str) -> DataFrame:
-    """Replace a column of CSV texts by ``csv_readable``, ``csv_metadata`` and a row per ``csv_charge``.
+def read_records(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by the file's ``problem`` and metadata, and one row per cleaned charge record.
 
-    Every input row gives at least one row; the charge is null for blank records and where there are
-    no records. Amounts are numbers, but neither they nor the charge's text cells are cleaned yet.
+    Every file gives at least one row; ``is_record`` is false for blank records and where there are none.
     """
-    carried = [name for name in files.columns if name != text_column] + ["csv_readable", "csv_metadata"]
-    opened = _with_records(files, F.col(text_column)).select(
-        *carried,
-        _last_positions(F.col("csv_headers"), CHARGE_HEADERS.values()).alias("_positions"),
-        F.slice("_records", HEAD_RECORDS + 1, F.array_size("_records")).alias("_body"),
+    opened = _opened(files, decoded("content"))
+    about_file = opened.drop("records", "headers").columns
+    bodies = opened.selectExpr(
+        *about_file,
+        f"{_last_positions('headers', CHARGE_HEADERS.values())} AS positions",
+        f"slice(records, {HEAD_RECORDS + 1}, size(records)) AS body",
     )
-    records = opened.select(*carried, "_positions", F.explode_outer("_body").alias("_record"))
-    cells = _pick(F.col("_cells"), F.col("_positions"), CHARGE_HEADERS)
-    cells.update({name: typed_amount(cells[name]) for name in PRICE_COLUMNS})
-    charge = F.struct(*[cells[name].alias(name) for name in CHARGE.names])
-    return records.withColumn("_cells", _cells(F.col("_record"))).select(
-        *carried, F.when(~F.col("_record").rlike(_BLANK_RECORD), charge).alias("csv_charge")
+    records = bodies.selectExpr(*about_file, "positions", "explode_outer(body) AS record")
+    picked = records.selectExpr("*", f"{_cells('record')} AS cells").selectExpr(
+        *about_file,
+        f"(record NOT RLIKE {literal(_BLANK_RECORD)}) IS TRUE AS is_record",
+        *[f"get(cells, positions[{index}]) AS {name}" for index, name in enumerate(CHARGE_HEADERS)],
     )
+    return picked.selectExpr(*about_file, "is_record", *[f"{_cleaned(name)} AS {name}" for name in CHARGE.names])
 
 
-def normalized_header(cell: Column) -> Column:
+def normalized_header(cell: str) -> str:
     """One spelling for a header: ``Code | 1 | Type`` becomes ``code|1|type``."""
-    return F.array_join(F.transform(F.split(cell, r"\|"), _normalized_label), "|")
-
+    return f"array_join(transform(split({cell}, '[|]'), piece -> lower({trimmed('piece')})), '|')"
 
-def _normalized_label(cell: Column) -> Column:
-    return F.lower(trimmed(cell))
 
+def _opened(files: DataFrame, text: str) -> DataFrame:
+    carried = [name for name in files.columns if name != "content"]
+    split = files.selectExpr(*carried, f"regexp_extract_all({text}, {literal(_ENDED_RECORD)}, 1) AS records")
+    head = f"transform(slice(records, 1, {HEAD_RECORDS}), record -> {_cells('record')})"
+    headed = split.selectExpr("*", f"if(size(records) >= {HEAD_RECORDS}, {head}, NULL) AS head")
 
-def _with_records(files: DataFrame, text: Column) -> DataFrame:
-    records = F.col("_records")
-    readable = F.array_size(records) >= HEAD_RECORDS
-    split = files.withColumn("_records", F.regexp_extract_all(text, F.lit(_ENDED_RECORD), 1)).withColumn(
-        "_head", F.when(readable, F.transform(F.slice(records, 1, HEAD_RECORDS), _cells))
-    )
-    labels, values, headers = (F.get("_head", index) for index in range(HEAD_RECORDS))
-    paired_labels = F.transform(F.slice(labels, 1, F.array_size(values)), _normalized_label)
-    located = split.withColumn("_label_positions", _last_positions(paired_labels, METADATA_LABELS.values()))
-    stated = _pick(values, F.col("_label_positions"), METADATA_LABELS)
-    return located.select(
-        *files.columns,
-        records,
-        readable.alias("csv_readable"),
-        F.struct(*[clean_text(value).alias(name) for name, value in stated.items()]).alias("csv_metadata"),
-        F.transform(headers, normalized_header).alias("csv_headers"),
+    labels = f"transform(slice(head[0], 1, array_size(head[1])), label -> lower({trimmed('label')}))"
+    stated = f"transform({_last_positions(labels, METADATA_LABELS.values())}, position -> head[1][position])"
+    read = headed.selectExpr("*", f"transform({stated}, cell -> {clean_text('cell')}) AS stated")
+    return read.selectExpr(
+        *carried,
+        f"if(head IS NULL, {literal(TOO_SHORT)}, NULL) AS problem",
+        *[f"stated[{index}] AS {name}" for index, name in enumerate(METADATA_LABELS)],
+        f"transform(head[2], cell -> {normalized_header('cell')}) AS headers",
+        "records",
     )
 
 
-def _cells(record: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL_AFTER_COMMA), 1)
-    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(record, ","))
-
-
-def _unquoted(cell: Column) -> Column:
-    inside, after = (F.regexp_extract(cell, _QUOTED_CELL, group) for group in (1, 2))
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(cell.startswith('"'), unquoted).otherwise(cell)
-
-
-def _last_positions(names: Column, wanted: Iterable[str]) -> Column:
-    """For each wanted name, the index of its last occurrence in ``names``, or null."""
+def _cells(record: str) -> str:
+    inside, after = (f"regexp_extract(cell, {literal(_QUOTED_CELL)}, {group})" for group in (1, 2))
+    unquoted = f"""if(startswith(cell, '"'), replace({inside}, '""', '"') || {after}, cell)"""
+    quoted_cells = f"regexp_extract_all(',' || {record}, {literal(_CELL_AFTER_COMMA)}, 1)"
+    return f"""if(contains({record}, '"'), transform({quoted_cells}, cell -> {unquoted}), split({record}, ','))"""
 
-    def last_position(name: Column) -> Column:
-        from_end = F.array_position(F.reverse(names), name)
-        return F.when(from_end > 0, F.array_size(names) - from_end).cast("int")
 
-    return F.transform(F.lit(list(wanted)), last_position)
+def _cleaned(column: str) -> str:
+    return valid_price(typed_amount(column)) if column in PRICE_COLUMNS else clean_text(column)
 
 
-def _pick(cells: Column, positions: Column, names: Iterable[str]) -> dict[str, Column]:
-    return {name: F.get(cells, F.get(positions, index)) for index, name in enumerate(names)}
+def _last_positions(names: str, wanted: Iterable[str]) -> str:
+    """For each wanted name, the index of its last occurrence in the array ``names``, or null."""
+    from_end = "nullif(array_position(backwards, name), 0)"
+    positions = f"transform(array({literals(wanted)}), name -> cast(array_size(backwards) - {from_end} AS int))"
+    # The outer transform, over one element, only binds a name, so that ``names`` is computed once.
+    return f"transform(array(reverse({names})), backwards -> {positions})[0]"

@@ -66,7 +66,7 @@ def price_alerts(
     typical = materialize(typical_prices(settle(positive_offers(offers)), min_hospitals))
     cash, typical_price = F.col("discounted_cash"), F.col("typical_price")
     direction = F.when(cash > factor * typical_price, "high").when(cash * factor < typical_price, "low")
-    compared = _join_by_service(keyed_lines(lines), typical).withColumn("direction", direction)
+    compared = _join_by_service(keyed_lines(lines, ["discounted_cash"]), typical).withColumn("direction", direction)
     # Removing redeliveries last keeps only the ids of alerts in the state, not those of all lines.
     alerts = compared.where(F.col("direction").isNotNull()).select(*_ALERTS.names).dropDuplicates(["line_id"])
     return _append(alerts, _ALERTS, warehouse, "price_alerts")

@@ -12,8 +12,9 @@ from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
+from chargelens.functions.cells import FILLER_WORDS
 from chargelens.functions.codes import BILLABLE_TYPES
-from chargelens.functions.text import FILLER_WORDS, WHITE_SPACE
+from chargelens.functions.text import WHITE_SPACE
 from chargelens.schemas import CHARGE, PRICE_COLUMNS, STAGED_CHARGES
 from chargelens.sources.tall_csv import CHARGE_HEADERS, METADATA_LABELS
 from tests.support.compare import stored_rows

@@ -3,19 +3,20 @@
 import pytest
 from pyspark.sql import functions as F
 
+from chargelens.functions.cells import clean_text, typed_amount, valid_price
 from chargelens.functions.codes import billing_code, billing_code_type, service_key
 from chargelens.functions.dates import stated_date
-from chargelens.functions.money import dollar_label, rounded, typed_amount, valid_price
-from chargelens.functions.text import clean_text, wording
+from chargelens.functions.money import dollar_label, rounded
+from chargelens.functions.text import wording
 from chargelens.sources.tall_csv import normalized_header
 from tests.support.build import day
 
 
 @pytest.fixture
 def assert_maps(spark):
-    def check(function, input_type, expected):
+    def check(expression, input_type, expected):
         cells = spark.createDataFrame([(cell,) for cell in expected], f"cell {input_type}")
-        assert dict(cells.select("cell", function(F.col("cell"))).collect()) == expected
+        assert dict(cells.select("cell", expression).collect()) == expected
 
     return check
 
@@ -23,35 +24,36 @@ def assert_maps(spark):
 def test_typed_prices(assert_maps):
     prices = {"$2,480.75": 2480.75, " 42 ": 42, "0": 0, "-0": 0, "100\xa0200": 100200, "9999999999": 9999999999}
     junk = [None, "", "N/A", "100-200", "80%", ".5", "5.", "1e3", "-5", "$999,999,999.00", "٣", "NaN", "1d", "9" * 400]
-    assert_maps(lambda cell: valid_price(typed_amount(cell)), "string", prices | dict.fromkeys(junk))
+    assert_maps(F.expr(valid_price(typed_amount("cell"))), "string", prices | dict.fromkeys(junk))
 
 
 def test_text_cells(assert_maps):
     kept = {"  a  b\r\n": "a  b", "n.a.": "n.a.", "007": "007", "--": "--", "​na": "​na", "Nones": "Nones"}
-    assert_maps(clean_text, "string", kept | dict.fromkeys([None, "", "\t", " NA ", "nOnE", "-", "\xa0N/a", "NULL"]))
+    assert_maps(F.expr(clean_text("cell")), "string", kept | dict.fromkeys([None, "", "\t", " NA ", "nOnE", "-", "\xa0N/a", "NULL"]))
 
 
 def test_stated_dates(assert_maps):
     spellings = ["2026-04-01", "2026/4/1", " 2026-4-01T08:30:00\n", "2026-04-01 or so"]
     no_dates = [None, "4/1/2026", "2026-04", "2026", "2025-02-30", "2026-04-011", "2026-04-01x", "0000-01-01", "26-04-01"]
-    assert_maps(stated_date, "string", dict.fromkeys(spellings, day("2026-04-01")) | dict.fromkeys(no_dates))
+    assert_maps(stated_date("cell"), "string", dict.fromkeys(spellings, day("2026-04-01")) | dict.fromkeys(no_dates))
 
 
 def test_rounding_is_done_in_doubles_with_halves_away_from_zero(assert_maps):
-    assert_maps(lambda cell: rounded(cell, 2), "double", {1.005: 1.0, 0.125: 0.13, -0.125: -0.13, None: None})
+    assert_maps(rounded("cell", 2), "double", {1.005: 1.0, 0.125: 0.13, -0.125: -0.13, None: None})
 
 
 def test_dollar_labels(assert_maps):
     labels = {1234.5: "$1,235", 2.5: "$3", -9003.6: "$-9,004", -0.3: "$-0", 0.0: "$0", 1e10: "$10,000,000,000", None: "—"}
-    assert_maps(dollar_label, "double", labels)
+    assert_maps(dollar_label("cell"), "double", labels)
 
 
 def test_headers(assert_maps):
-    assert_maps(normalized_header, "string", {"Code |\xa01 | Type ": "code|1|type", " ": "", "a||": "a||", "N/A": "n/a"})
+    headers = {"Code |\xa01 | Type ": "code|1|type", " ": "", "a||": "a||", "N/A": "n/a"}
+    assert_maps(F.expr(normalized_header("cell")), "string", headers)
 
 
 def test_wordings(assert_maps):
-    assert_maps(wording, "string", {"Open appproach, 100 mg ref 567": ["100", "aproach", "mg", "open"], "?": []})
+    assert_maps(wording("cell"), "string", {"Open appproach, 100 mg ref 567": ["100", "aproach", "mg", "open"], "?": []})
 
 
 def test_code_and_type_may_come_from_different_slots(spark):
