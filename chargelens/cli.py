@@ -85,12 +85,14 @@ class Jobs:
 
     @cached_property
     def _hospitals(self) -> DataFrame:
-        registry, only = self._options.registry, self._options.hospital
-        hospitals = read_registry(self._spark, registry) if registry else read_table(self._spark, self._data, "hospitals")
+        spark, registry, only = self._spark, self._options.registry, self._options.hospital
+        hospitals = read_registry(spark, registry) if registry else read_table(spark, self._data, "hospitals")
         return hospitals if only is None else stage.only_hospital(hospitals, only)
 
     @property
     def _fetched(self) -> list[DataFrame]:
+        if self._options.download:
+            return acquire.fetch(self._hospitals, self._warehouse)
         return read_tables(self._spark, self._data, "pointer_responses", "downloads")
 
     @property
@@ -153,6 +155,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--data", help="the folder of input tables (default: <warehouse>/inputs)")
             command.add_argument("--registry", help="a YAML registry, to use instead of the table of hospitals")
             command.add_argument("--hospital", help="limit the run to this hospital id")
+        if name in ("acquire", "monthly"):
+            command.add_argument("--download", action="store_true", help="fetch from the hospitals' sites first")
         if name in ("stage", "refresh", "monthly"):
             command.add_argument("--strict", action="store_true", help="stop, before staging, at an unreadable file")
 

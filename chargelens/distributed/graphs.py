@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.distributed.workspace import materialize
+from chargelens.distributed.workspace import materialize, materialize_measured
 from chargelens.settings import TASK_GROUP_ROWS
 
 
@@ -22,8 +22,8 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
 
 def _components(links: DataFrame, depth: int) -> DataFrame:
     ordered = links.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-    links = materialize(ordered.where(F.col("left") != F.col("right")).distinct())
-    if links.count() <= TASK_GROUP_ROWS.of(links.sparkSession):
+    links, [n_links] = materialize_measured(ordered.where(F.col("left") != F.col("right")).distinct(), F.count("*"))
+    if n_links <= TASK_GROUP_ROWS.of(links.sparkSession):
         return materialize(links.groupBy().applyInPandas(_finish, "node string, label string"))
 
     merges = materialize(_pick_neighbours(links, seed=depth))

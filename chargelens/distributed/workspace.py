@@ -8,7 +8,7 @@ from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from chargelens.distributed.storage import StoragePath
 from chargelens.settings import SMALL_INPUT_BYTES
@@ -39,9 +39,23 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a scratch table that outlives any executor."""
-    return store(rows, scratch_path(rows.sparkSession, "table"))
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once, into a scratch table that outlives any executor.
+
+    The table is read back by the rows' own session, or else by ``reader``.
+    """
+    spark = reader or rows.sparkSession
+    path = scratch_path(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``materialize``, and the values of some aggregates over all rows, taken in the same pass."""
+    observation, names = Observation(), [f"measure_{index}" for index in range(len(aggregates))]
+    table = materialize(rows.observe(observation, *[value.alias(name) for value, name in zip(aggregates, names)]))
+    measured = observation.get
+    return table, [measured[name] for name in names]
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -83,4 +83,5 @@ def signed_price(amount: str) -> str:
 
 def valid_price(amount: str) -> str:
     """Like ``signed_price``, and null below zero. Minus zero becomes zero."""
-    return f"if({amount} >= 0 AND {amount} NOT IN ({NOT_CALCULABLE}, double('Infinity'), double('NaN')), abs({amount}), NULL)"
+    no_prices = f"{NOT_CALCULABLE}, double('Infinity'), double('NaN')"
+    return f"if({amount} >= 0 AND {amount} NOT IN ({no_prices}), abs({amount}), NULL)"

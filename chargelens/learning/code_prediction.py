@@ -1,15 +1,14 @@
 """Learn which service a description means, from how other hospitals code the same or similar words."""
 
 import logging
-from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.distributed.groups import first_per_group, running_total
 from chargelens.distributed.similarity import best_matches
-from chargelens.distributed.workspace import materialize, settle
+from chargelens.distributed.workspace import materialize, materialize_measured, settle
 from chargelens.functions.text import wording
 from chargelens.learning import FOLDS
 from chargelens.operators.star import with_service
@@ -19,40 +18,44 @@ log = logging.getLogger(__name__)
 _ITEM = ["hospital_id", "description"]
 
 
-class HeldBackAccuracy(NamedTuple):
-    """The share of coded items predicted rightly, by the model and by looking up the exact description."""
+class Predictions(NamedTuple):
+    """Predicted rows, and the share of coded items that the model, and a lookup of the exact text, get right."""
 
-    model: float | None
-    baseline: float | None
+    rows: DataFrame
+    accuracy: float | None
+    baseline_accuracy: float | None
 
 
-def predict_billing_codes(charges: DataFrame, min_similarity: float = 0.5) -> DataFrame:
+def predict_billing_codes(charges: DataFrame, min_similarity: float = 0.5) -> Predictions:
     """A service for each of a hospital's descriptions, learned only from the hospitals of other folds.
 
     The model is a nearest neighbour over wordings. The abbreviations and slips of the training hospitals
     are wordings like any other, so they are learned too. There is no guess below ``min_similarity``.
     """
-    items = materialize(_items(charges).withColumn("words", wording("description")))
-    learned = materialize(_votes_of_other_folds(items.where(F.size("words") > 0), ["words"]))
+    items = materialize(_items(charges))
+    usages = items.groupBy("fold", "description", "known_service_key").count()
+    usages = materialize(usages.withColumn("words", wording("description")))
+
     lookup = ["fold", "words"]
-    unseen = settle(items.select(*lookup).join(learned, lookup, "anti").distinct())
-    nearest = best_matches(unseen, learned, min_similarity, within=["fold"])
-    guesses = settle(learned.unionByName(nearest.drop("similarity")))
-    predictions = materialize(
-        items.join(guesses, lookup, "left").select(
-            *_ITEM, "known_service_key", "fold", F.col("choice.known_service_key").alias("predicted_service_key")
-        )
+    learned = materialize(_votes_of_other_folds(usages.where(F.size("words") > 0), "words"))
+    unseen = settle(usages.select(*lookup).join(learned, lookup, "anti").distinct())
+    nearest = best_matches(unseen, learned, min_similarity, within=["fold"]).drop("similarity")
+    guesses = learned.unionByName(nearest).select(*lookup, F.col("choice.key").alias("predicted_service_key"))
+
+    def accuracy(guess: str) -> Column:
+        is_right = (F.col("known_service_key") == F.coalesce(guess, F.lit(""))).cast("int")
+        return F.try_divide(F.sum(is_right * F.col("count")), F.sum(F.when(is_right.isNotNull(), F.col("count"))))
+
+    text = ["fold", "description"]
+    baseline = settle(_votes_of_other_folds(usages, "description"))
+    guessed, accuracies = materialize_measured(
+        usages.join(settle(guesses), lookup, "left").drop("words").join(baseline, text, "left"),
+        accuracy("predicted_service_key"),
+        accuracy("choice.key"),
     )
-    log.info("Held-back accuracy of predicted codes: %s, against a baseline of %s", *held_back_accuracy(predictions))
-    return predictions
-
-
-def held_back_accuracy(predictions: DataFrame) -> HeldBackAccuracy:
-    """How often the predictions name the code that the hospital itself gave."""
-    coded = predictions.where(F.col("known_service_key").isNotNull())
-    compared = coded.join(settle(_votes_of_other_folds(coded, ["description"])), ["fold", "description"], "left")
-    hits = [F.col("known_service_key").eqNullSafe(F.col(guess)) for guess in ("predicted_service_key", "choice.known_service_key")]
-    return HeldBackAccuracy(*compared.agg(*[F.avg(hit.cast("int")) for hit in hits]).first())
+    log.info("Held-back accuracy of predicted codes: %s, against a baseline of %s", *accuracies)
+    rows = items.join(settle(guessed.select(*text, "predicted_service_key").distinct()), text)
+    return Predictions(rows.select(*_ITEM, "known_service_key", "fold", "predicted_service_key"), *accuracies)
 
 
 def _items(charges: DataFrame) -> DataFrame:
@@ -65,9 +68,9 @@ def _items(charges: DataFrame) -> DataFrame:
     return usual.select(*_ITEM, F.col("service_key").alias("known_service_key")).join(folds, "hospital_id")
 
 
-def _votes_of_other_folds(items: DataFrame, text: Sequence[str]) -> DataFrame:
-    """Per fold and text, the ``choice`` of the other folds' items. The most votes sort first."""
-    own = items.where(F.col("known_service_key").isNotNull()).groupBy("fold", *text, "known_service_key").count()
-    lent = own.withColumn("fold", F.explode(F.array_remove(F.lit(list(range(FOLDS))), F.col("fold"))))
-    votes = lent.groupBy("fold", *text, "known_service_key").agg((-F.sum("count")).alias("negated_votes"))
-    return votes.groupBy("fold", *text).agg(F.min(F.struct("negated_votes", "known_service_key")).alias("choice"))
+def _votes_of_other_folds(usages: DataFrame, text: str) -> DataFrame:
+    """Per fold and text, the ``choice`` of the other folds' items. One with more votes sorts first."""
+    other_folds = F.explode(F.array_remove(F.lit(list(range(FOLDS))), F.col("fold")))
+    lent = usages.select(other_folds.alias("fold"), text, F.col("known_service_key").alias("key"), "count").dropna()
+    votes = lent.groupBy("fold", text, "key").agg((-F.sum("count")).alias("negated_votes"))
+    return votes.groupBy("fold", text).agg(F.min(F.struct("negated_votes", "key")).alias("choice"))

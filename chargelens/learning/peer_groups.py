@@ -53,11 +53,11 @@ def _means(points: DataFrame, group: Column) -> np.ndarray:
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    def distance(centre: np.ndarray) -> Column:
-        return sum((F.col(name) - float(value)) ** 2 for name, value in zip(SHARES, centre))
+    def option(group: int, centre: np.ndarray) -> Column:
+        distance = sum((F.col(name) - float(value)) ** 2 for name, value in zip(SHARES, centre))
+        return F.struct(distance.alias("distance"), F.lit(group).alias("group"))
 
-    options = [F.struct(distance(centre).alias("distance"), F.lit(group).alias("group")) for group, centre in enumerate(centres)]
-    return F.array_min(F.array(*options))
+    return F.array_min(F.array(*[option(group, centre) for group, centre in enumerate(centres)]))
 
 
 def _occupied(points: DataFrame, centres: np.ndarray) -> list[int]:

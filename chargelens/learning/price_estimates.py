@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.distributed.groups import summarize
-from chargelens.distributed.workspace import materialize, settle
+from chargelens.distributed.workspace import materialize, materialize_measured, settle
 from chargelens.functions import ColumnOrName
 from chargelens.learning import FOLDS
 from chargelens.operators import marts
@@ -32,20 +32,24 @@ _PRIOR_ROWS = 1.5
 _PREDICTIONS = [f"_without_fold_{fold}" for fold in range(FOLDS)]
 
 
-class HeldBackError(NamedTuple):
-    """Median absolute log errors of the estimates, and of one share of the gross charge for everybody."""
+class Estimates(NamedTuple):
+    """Estimated rows, and the median absolute log error on known prices that their models did not see.
 
-    model: float | None
-    baseline: float | None
+    The baseline is one share of the gross charge for everybody. Both errors are null without known prices.
+    """
 
+    rows: DataFrame
+    error: float | None
+    baseline_error: float | None
 
-def estimate_cash_prices(offers: DataFrame) -> DataFrame:
+
+def estimate_cash_prices(offers: DataFrame) -> Estimates:
     """A cash price estimate for every offer with a gross charge. Hospitals mostly give one flat discount."""
     rows = offers.where(F.col("gross_charge") > 0).select(*OFFER_KEYS, "gross_charge", "cash_price")
     return _estimate(rows, OFFER_KEYS, "cash_price", "estimated_cash", effects=[["hospital_id"]])
 
 
-def estimate_negotiated_rates(facts: DataFrame) -> DataFrame:
+def estimate_negotiated_rates(facts: DataFrame) -> Estimates:
     """A dollar estimate for every plan of every offer with a gross charge, beside its ``known_rate``."""
     keys = [*OFFER_KEYS, "payer_name", "plan_name"]
     rates = summarize(facts.where(F.col("payer_name").isNotNull()), keys, medians={"known_rate": "negotiated_dollar"})
@@ -56,33 +60,36 @@ def estimate_negotiated_rates(facts: DataFrame) -> DataFrame:
     return _estimate(rows, keys, "known_rate", "estimated_rate", effects)
 
 
-def held_back_error(estimates: DataFrame, known: str, estimate: str) -> HeldBackError:
-    """How far the estimates lie from the known prices that their models did not see."""
-    labelled = estimates.where(F.col("fold").isNotNull())
-    share = F.col(known) / F.col("gross_charge")
-    flat_share = labelled.agg(F.percentile_approx(share, 0.5)).first()[0]
-    errors = [F.abs(F.log(ratio)) for ratio in (F.col(estimate) / F.col(known), share / F.lit(flat_share))]
-    return HeldBackError(*labelled.agg(*[F.percentile_approx(error, 0.5) for error in errors]).first())
-
-
 def _estimate(
     rows: DataFrame, keys: Sequence[str], known: str, estimate: str, effects: Sequence[Sequence[ColumnOrName]]
-) -> DataFrame:
-    is_labelled = F.col(known) > 0
+) -> Estimates:
+    is_labelled, fold, target = F.col(known) > 0, F.col("fold"), F.col("_target")
     levels = {f"_level_{index}": F.xxhash64(*columns) for index, columns in enumerate(effects)}
-    fold = F.when(is_labelled, F.pmod(F.xxhash64(*keys), F.lit(FOLDS))).cast("int")
-    target = F.when(is_labelled, F.log(known) - F.log("gross_charge"))
-    fitted = materialize(rows.withColumns({"fold": fold, "_target": target, **levels}))
-
-    means = fitted.agg(*[F.avg(F.when(F.col("fold") != fold, F.col("_target"))) for fold in range(FOLDS)]).first()
+    labels = {
+        "fold": F.when(is_labelled, F.pmod(F.xxhash64(*keys), F.lit(FOLDS))).cast("int"),
+        "_target": F.when(is_labelled, F.log(known) - F.log("gross_charge")),
+    }
+    fitted, (baseline, *means) = materialize_measured(
+        rows.withColumns(labels | levels),
+        _about_median(target),
+        *[F.avg(F.when(fold != number, target)) for number in range(FOLDS)],
+    )
     fitted = fitted.withColumns({name: F.lit(mean or 0.0) for name, mean in zip(_PREDICTIONS, means)})
     for level in levels:
         fitted = _add_effect(fitted, level)
 
-    log_share = F.coalesce(F.get(F.array(*_PREDICTIONS), F.col("fold")), sum(map(F.col, _PREDICTIONS)) / FOLDS)
-    estimates = materialize(fitted.select(*rows.columns, "fold", (F.col("gross_charge") * F.exp(log_share)).alias(estimate)))
-    log.info("Median held-back error of %s: %s, against a baseline of %s", estimate, *held_back_error(estimates, known, estimate))
-    return estimates
+    log_share = F.coalesce(F.get(F.array(*_PREDICTIONS), fold), sum(map(F.col, _PREDICTIONS)) / FOLDS)
+    estimates, errors = materialize_measured(
+        fitted.select(*rows.columns, fold, target, log_share.alias("_log_share")),
+        *[_about_median(F.abs(target - guess)) for guess in (F.col("_log_share"), F.lit(baseline))],
+    )
+    log.info("Median held-back error of %s: %s, against a baseline of %s", estimate, *errors)
+    dollars = F.col("gross_charge") * F.exp("_log_share")
+    return Estimates(estimates.select(*rows.columns, fold, dollars.alias(estimate)), *errors)
+
+
+def _about_median(value: Column) -> Column:
+    return F.percentile_approx(value, 0.5, accuracy=1000)
 
 
 def _add_effect(fitted: DataFrame, level: str) -> DataFrame:

@@ -6,11 +6,11 @@ Chronopoulos and Gear, which needs one Spark job per step. Averaging the two eff
 simpler, but stalls when groups of hospitals have few services in common.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.distributed.graphs import with_component
-from chargelens.distributed.workspace import materialize, run_together, settle
+from chargelens.distributed.workspace import materialize, materialize_measured, run_together, settle
 from chargelens.operators.benchmarks import positive_offers
 from chargelens.operators.marts import MIN_HOSPITALS
 
@@ -54,21 +54,20 @@ def _solve(edges: DataFrame, hospitals: DataFrame, max_steps: int) -> DataFrame:
     state = hospitals.withColumns(dict.fromkeys(("effect", "direction", "direction_image"), F.lit(0.0)))
     tolerance, last_energy, step = None, None, None
     for _ in range(max_steps):
-        sums = Observation()
         state = _with_image(state.withColumn("guess", residual / F.col("diagonal")), edges)
-        measures = {"error": F.abs(residual), "energy": residual * guess, "curvature": guess * image}
-        state = materialize(state.observe(sums, *[F.sum(value).alias(name) for name, value in measures.items()]))
-        error, energy, curvature = (sums.get.get(name) or 0.0 for name in measures)
+        state, sums = materialize_measured(state, *map(F.sum, (F.abs(residual), residual * guess, guess * image)))
+        error, energy, curvature = (value or 0.0 for value in sums)
         tolerance = tolerance or max(_RESIDUAL_SUM, error * _RESIDUAL_REDUCTION)
         if error <= tolerance:
             return state.select("hospital_id", "n_services", "effect")
 
         carry = energy / last_energy if last_energy else 0.0
         step, last_energy = energy / (curvature - (carry * energy / step if carry else 0.0)), energy
-        state = state.withColumns(
-            {"direction": guess + carry * F.col("direction"), "direction_image": image + carry * F.col("direction_image")}
-        ).withColumns(
-            {"effect": F.col("effect") + step * F.col("direction"), "residual": residual - step * F.col("direction_image")}
+        state = (
+            state.withColumn("direction", guess + carry * F.col("direction"))
+            .withColumn("direction_image", image + carry * F.col("direction_image"))
+            .withColumn("effect", F.col("effect") + step * F.col("direction"))
+            .withColumn("residual", residual - step * F.col("direction_image"))
         )
     raise ArithmeticError(f"Price levels did not converge in {max_steps} steps.")
 

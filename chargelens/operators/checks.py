@@ -2,7 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,15 @@ ERROR, WARN, PASS = "error", "warn", "pass"
 STAGING, HOSPITALS, SERVICES, FACTS = "stg_standard_charges", "dim_hospital", "dim_service", "fct_standard_charges"
 
 
+class Check(NamedTuple):
+    """What a row of the check report is about."""
+
+    model: str
+    column_name: str
+    check_name: str
+    severity: str = ERROR
+
+
 def null_rows(rows: DataFrame, column: str) -> DataFrame:
     """The rows without a value in ``column``."""
     return rows.where(F.col(column).isNull())
@@ -39,23 +50,23 @@ def rows_below(rows: DataFrame, column: str, minimum: float) -> DataFrame:
 
 def run_checks(models: Mapping[str, DataFrame]) -> DataFrame:
     """The warehouse's eight checks on its four views, given by name, as one report of failures and status."""
-
-    def report(model: str, column: str, check: str, violations: DataFrame, severity: str = ERROR) -> DataFrame:
-        failures = F.coalesce(F.sum("n_rows"), F.lit(0)) if check == "relationships" else F.count("*")
-        labels = {"model": model, "column_name": column, "check_name": check, "severity": severity}
-        return violations.agg(*[F.lit(text).alias(name) for name, text in labels.items()], failures.alias("failures"))
-
     keys = [(HOSPITALS, "hospital_id"), (SERVICES, "service_key")]
     required = [(STAGING, "hospital_id"), (STAGING, "description"), *keys]
-    unknown_hospitals = orphaned_values(models[FACTS], models[HOSPITALS], "hospital_id")
-    reports = [
-        *[report(model, column, "not_null", null_rows(models[model], column)) for model, column in required],
-        *[report(model, column, "unique", repeated_values(models[model], column)) for model, column in keys],
-        report(FACTS, "hospital_id", "relationships", unknown_hospitals),
-        report(FACTS, "gross_charge", "accepted_range", rows_below(models[FACTS], "gross_charge", 0), WARN),
-    ]
-    status = F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity"))
-    return reduce(DataFrame.unionByName, reports).withColumn("status", status)
+    violations = {
+        **{Check(model, column, "not_null"): null_rows(models[model], column) for model, column in required},
+        **{Check(model, column, "unique"): repeated_values(models[model], column) for model, column in keys},
+        Check(FACTS, "gross_charge", "accepted_range", WARN): rows_below(models[FACTS], "gross_charge", 0),
+    }
+    weights = {check: rows.select(F.lit(1)) for check, rows in violations.items()}
+    orphans = orphaned_values(models[FACTS], models[HOSPITALS], "hospital_id")
+    weights[Check(FACTS, "hospital_id", "relationships")] = orphans.select("n_rows")
+
+    # Every check starts with a weight of zero, so that one without violations is reported too.
+    listed = pa.Table.from_pylist([check._asdict() | {"weight": 0} for check in weights])
+    weighed = [rows.select(*map(F.lit, check), "*") for check, rows in weights.items()]
+    everything = reduce(DataFrame.union, weighed, models[STAGING].sparkSession.createDataFrame(listed))
+    report = everything.groupBy(*Check._fields).agg(F.sum("weight").alias("failures"))
+    return report.withColumn("status", F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity")))
 
 
 def lines_missing_values(lines: DataFrame, required: Sequence[str] = ("hospital_id", "description")) -> DataFrame:

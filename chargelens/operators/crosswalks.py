@@ -23,7 +23,9 @@ def code_families(charges: DataFrame) -> DataFrame:
     listed_together = materialize(charges.select(*keys).distinct())
     codes = listed_together.select(F.explode(F.array(*listed_together.columns)).alias("code_key")).dropna().distinct()
     members = settle(with_component(codes, "code_key", listed_together.dropna()))
-    families = members.groupBy("component").agg(F.min("code_key").alias("family_key"), F.count("*").alias("family_size"))
+    families = members.groupBy("component").agg(
+        F.min("code_key").alias("family_key"), F.count("*").alias("family_size")
+    )
     return members.join(settle(families), "component").drop("component")
 
 

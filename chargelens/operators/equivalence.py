@@ -48,7 +48,9 @@ def equivalent_services(models: Models) -> DataFrame:
     links = materialize(_same_wording(wordings, profiles).unionByName(_code_variants(profiles)))
     grouped = materialize(_groups(profiles, links))
 
-    own = summarize(priced, ["service_key"], F.count("*").alias("n_priced"), medians={"median_cash_price": "cash_price"})
+    own = summarize(
+        priced, ["service_key"], F.count("*").alias("n_priced"), medians={"median_cash_price": "cash_price"}
+    )
     pooled = summarize(
         priced.join(grouped, "service_key"),
         ["equivalent_key"],

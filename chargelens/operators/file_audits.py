@@ -58,7 +58,9 @@ def header_drift(files: DataFrame) -> DataFrame:
 def repeated_files(files: DataFrame) -> DataFrame:
     """The files that repeat an earlier one byte for byte. Only SHA-256 digests are shuffled."""
     copied = ["file_path", "hospital_id", "snapshot_date", "size_bytes"]
-    digest = from_bytes(files, F.unhex(F.sha2("content", 256)), lambda file: hashlib.file_digest(file, "sha256").digest())
+    digest = from_bytes(
+        files, F.unhex(F.sha2("content", 256)), lambda stream: hashlib.file_digest(stream, "sha256").digest()
+    )
     digests = settle(files.select(*copied, digest.alias("digest")))
     originals = first_per_group(digests, ["digest"], ["snapshot_date", "file_path"]).select(
         "digest", F.col("file_path").alias("original_path"), F.col("hospital_id").alias("original_hospital")

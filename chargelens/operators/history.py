@@ -62,18 +62,17 @@ def snapshot_calendar(lines: DataFrame) -> DataFrame:
 def price_changes(lines: DataFrame) -> DataFrame:
     """The services that each snapshot added, removed or repriced against the hospital's previous one."""
     # Each price takes part in two comparisons: as the new one on its date, and as the old one on the next.
-    roles = F.array(
-        *[
-            F.struct(F.lit(is_new).alias("is_new"), F.col(earlier).alias("earlier"), F.col(later).alias("later"))
-            for is_new, earlier, later in ((True, "previous_date", "snapshot_date"), (False, "snapshot_date", "next_date"))
-        ]
+    as_new = F.struct(F.lit(True).alias("is_new"), "previous_date", "snapshot_date")
+    as_old = F.struct(
+        F.lit(False).alias("is_new"),
+        F.col("snapshot_date").alias("previous_date"),
+        F.col("next_date").alias("snapshot_date"),
     )
     sides = (
         snapshot_cash_prices(lines)
         .join(snapshot_calendar(lines), SNAPSHOT)
-        .select("hospital_id", "service_key", "cash_price", F.inline(roles))
-        .dropna(subset=["earlier", "later"])
-        .withColumnsRenamed({"earlier": "previous_date", "later": "snapshot_date"})
+        .select("hospital_id", "service_key", "cash_price", F.inline(F.array(as_new, as_old)))
+        .dropna(subset=["previous_date", "snapshot_date"])
     )
     is_new, step = F.col("is_new"), [*SNAPSHOT, "service_key", "previous_date"]
     compared = sides.groupBy(*step).agg(
@@ -83,7 +82,9 @@ def price_changes(lines: DataFrame) -> DataFrame:
         F.max(F.when(is_new, F.col("cash_price"))).alias("new_cash"),
     )
     old, new = F.col("old_cash"), F.col("new_cash")
-    change = F.when(F.col("only_new"), "added").when(F.col("only_old"), "removed").when(~old.eqNullSafe(new), "repriced")
+    change = (
+        F.when(F.col("only_new"), "added").when(F.col("only_old"), "removed").when(~old.eqNullSafe(new), "repriced")
+    )
     changes = compared.select(*step, change.alias("change"), old, new, F.try_divide(new, old).alias("change_ratio"))
     return changes.where(F.col("change").isNotNull())
 
@@ -155,7 +156,8 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
     )
     months = closing.select("month_start").distinct().join(moves, "month_start", "left").fillna(0)
     so_far = F.sum("log_ratio").over(Window.orderBy("month_start"))
-    return months.withColumns({"monthly_ratio": F.exp("log_ratio"), "price_index": 100 * F.exp(so_far)}).drop("log_ratio")
+    chained = months.withColumns({"monthly_ratio": F.exp("log_ratio"), "price_index": 100 * F.exp(so_far)})
+    return chained.drop("log_ratio")
 
 
 def scorecard_trend(lines: DataFrame) -> DataFrame:
@@ -167,7 +169,6 @@ def scorecard_trend(lines: DataFrame) -> DataFrame:
         (F.count("negotiated_dollar") / F.count("*")).alias("negotiated_share"),
     )
     in_time = Window.partitionBy("hospital_id").orderBy("snapshot_date")
-    compared = shares.withColumns(
-        {"previous_date": F.lag("snapshot_date").over(in_time), "previous_cash_share": F.lag("cash_share").over(in_time)}
-    )
+    previous = {"previous_date": "snapshot_date", "previous_cash_share": "cash_share"}
+    compared = shares.withColumns({name: F.lag(column).over(in_time) for name, column in previous.items()})
     return compared.withColumn("regressed", (F.col("cash_share") < F.col("previous_cash_share") / 2).eqNullSafe(True))

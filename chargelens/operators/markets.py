@@ -79,24 +79,40 @@ def _in_markets(offers: DataFrame, hospitals: DataFrame) -> DataFrame:
 
 
 def _compare_tile(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
+    """Hold each hospital of the tile's first block against all offers of its last block."""
+    state_code, city, first_block, last_block = key
     hospital, hospital_ids = pd.factorize(tile["hospital_id"], sort=True)
     service, service_keys = pd.factorize(tile["service_key"])
-    price, block, facing = (tile[name].to_numpy() for name in ("cash_price", "block", "facing"))
+    price, block = tile["cash_price"].to_numpy(), tile["block"].to_numpy()
+    rival, rival_service, rival_price = (column[block == last_block] for column in (hospital, service, price))
 
     results = []
-    for a, own_rows in pd.Series(hospital).groupby(hospital).indices.items():
-        own_price = np.zeros(len(service_keys))
-        own_price[service[own_rows]] = price[own_rows]
-        shared = np.flatnonzero((own_price[service] > 0) & (hospital > a) & (block == facing[own_rows[0]]))
-        b, price_a, price_b = hospital[shared], own_price[service[shared]], price[shared]
-
-        rivals, rival, n_shared = np.unique(b, return_inverse=True, return_counts=True)
-        ratios = (price_a / price_b)[np.lexsort((price_a / price_b, b))]
-        first = np.cumsum(n_shared) - n_shared
-        median = ratios[first + (n_shared - 1) // 2] / 2 + ratios[first + n_shared // 2] / 2
-        wins = [np.bincount(rival[cheaper], minlength=len(rivals)) for cheaper in (price_a < price_b, price_b < price_a)]
-        results.append((np.full(len(rivals), a), rivals, n_shared, *wins, median))
+    for own, own_rows in pd.Series(hospital).groupby(hospital).indices.items():
+        if block[own_rows[0]] != first_block:
+            continue
+        own_prices = np.zeros(len(service_keys))
+        own_prices[service[own_rows]] = price[own_rows]
+        shared = np.flatnonzero(own_prices[rival_service])
+        if first_block == last_block:
+            shared = shared[rival[shared] > own]
+        results.append(_score(own, own_prices[rival_service[shared]], rival[shared], rival_price[shared]))
+    if not results:
+        return pd.DataFrame()
 
     a, b, *figures = (np.concatenate(column) for column in zip(*results))
-    state_code, city = key[: len(MARKET)]
     return pd.DataFrame(dict(zip(_HEAD_TO_HEAD.names, (hospital_ids[a], hospital_ids[b], state_code, city, *figures))))
+
+
+def _score(own: int, own_price: np.ndarray, rival: np.ndarray, rival_price: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One hospital's shared services, grouped by rival: both hospitals in order, three counts and the median."""
+    price_a, price_b = np.where(own < rival, [own_price, rival_price], [rival_price, own_price])
+    counts = np.bincount(rival)
+    rivals = np.flatnonzero(counts)
+    n_shared = counts[rivals]
+    n_a_cheaper = np.bincount(rival[price_a < price_b], minlength=len(counts))[rivals]
+    n_b_cheaper = np.bincount(rival[price_b < price_a], minlength=len(counts))[rivals]
+
+    ratios = price_a / price_b
+    ratios, first = ratios[np.lexsort((ratios, rival))], np.cumsum(n_shared) - n_shared
+    median = ratios[first + (n_shared - 1) // 2] / 2 + ratios[first + n_shared // 2] / 2
+    return np.minimum(own, rivals), np.maximum(own, rivals), n_shared, n_a_cheaper, n_b_cheaper, median

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from chargelens.distributed.groups import running_total
 from chargelens.distributed.joins import join_many_to_many
-from chargelens.distributed.workspace import materialize, settle, task_count
+from chargelens.distributed.workspace import materialize, materialize_measured, settle, task_count
 
 # Lists are compared as arrays of at most about this many entries.
 _CHUNK_ENTRIES = 20_000
 
+_PAIR = ("list_a", "list_b", "size_a", "size_b")
+
 
 def similar_price_lists(offers: DataFrame, threshold: float = 0.5, min_entries: int = 10) -> DataFrame:
     """The pairs of hospitals whose sets of (service, gross charge) reach ``threshold`` in Jaccard similarity.
@@ -24,13 +26,13 @@ def similar_price_lists(offers: DataFrame, threshold: float = 0.5, min_entries:
     fingerprint = F.struct(F.bit_xor("entry").alias("first"), F.bit_xor(F.xxhash64("entry")).alias("second"))
     lists = entries.groupBy("hospital_id").agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
     lists = settle(lists.where(F.col("size") >= min_entries))
-    originals = settle(lists.groupBy("size", "fingerprint").agg(F.min("hospital_id").alias("list_id")))
+    originals = settle(lists.groupBy("size", "fingerprint").agg(F.min("hospital_id").alias("list")))
     members = materialize(lists.join(originals, ["size", "fingerprint"]).drop("fingerprint"))
 
-    distinct_lists = members.where(F.col("hospital_id") == F.col("list_id"))
+    distinct_lists = members.where(F.col("hospital_id") == F.col("list"))
     identical = distinct_lists.select(
-        F.col("list_id").alias("list_a"),
-        F.col("list_id").alias("list_b"),
+        F.col("list").alias("list_a"),
+        F.col("list").alias("list_b"),
         F.col("size").alias("n_shared"),
         F.lit(1.0).alias("similarity"),
     )
@@ -41,39 +43,46 @@ def similar_price_lists(offers: DataFrame, threshold: float = 0.5, min_entries:
 def _similar_lists(entries: DataFrame, threshold: float) -> DataFrame:
     frequencies = entries.groupBy("entry").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
     shared = settle(entries.join(settle(frequencies), "entry"))
-    # If this is the rarest entry that two lists share, they share at most ``reach`` entries.
-    shared = materialize(running_total(shared, ["list_id"], [F.desc("frequency"), "entry"], F.lit(1), "reach"))
-
-    def side(rows: DataFrame, suffix: str, *kept: str) -> DataFrame:
-        renamed = {"list_id": "list", "size": "size", "reach": "reach", "entries": "entries"}
-        present = [F.col(name).alias(f"{stem}_{suffix}") for name, stem in renamed.items() if name in rows.columns]
-        return rows.select(*kept, *present)
-
-    def similarity(overlap: Column) -> Column:
-        return overlap / (F.col("size_a") + F.col("size_b") - overlap)
-
-    rare = shared.where(F.col("reach") / F.col("size") >= threshold)
-    met = join_many_to_many(side(rare, "a", "entry"), side(rare, "b", "entry"), key="entry", spread_by="list_a")
-    pair = ["list_a", "list_b", "size_a", "size_b"]
-    in_reach = (F.col("list_a") < F.col("list_b")) & (similarity(F.least("reach_a", "reach_b")) >= threshold)
-    candidates = met.where(in_reach).select(*pair).distinct().repartition(task_count(entries), "list_a", "list_b")
-
-    n_chunks = math.ceil((shared.agg(F.max("reach")).first()[0] or 1) / _CHUNK_ENTRIES)
-    chunk = F.pmod("entry", F.lit(n_chunks)).alias("chunk")
-    chunks = settle(shared.groupBy("list_id", chunk).agg(F.collect_list("entry").alias("entries")))
-    compared = candidates.join(side(chunks, "a", "chunk"), "list_a").join(side(chunks, "b", "chunk"), ["list_b", "chunk"])
-    overlaps = compared.groupBy(*pair).agg(F.sum(F.size(F.array_intersect("entries_a", "entries_b"))).alias("n_shared"))
-    scored = overlaps.select("list_a", "list_b", "n_shared", similarity(F.col("n_shared")).alias("similarity"))
+    # If an entry is the rarest one that two lists share, they share at most ``reach`` entries.
+    ranked = running_total(shared, ["list"], [F.desc("frequency"), "entry"], F.lit(1), "reach")
+    ranked, [longest] = materialize_measured(ranked, F.max("reach"))
+
+    chunk = F.pmod("entry", F.lit(math.ceil((longest or 1) / _CHUNK_ENTRIES))).alias("chunk")
+    chunks = settle(ranked.groupBy("list", chunk).agg(F.collect_list("entry").alias("entries")))
+    overlaps = (
+        _candidates(ranked, threshold)
+        .join(_as_side("a", chunks, "chunk"), "list_a")
+        .join(_as_side("b", chunks, "chunk"), ["list_b", "chunk"])
+        .groupBy(*_PAIR)
+        .agg(F.sum(F.size(F.array_intersect("entries_a", "entries_b"))).alias("n_shared"))
+    )
+    scored = overlaps.select("list_a", "list_b", "n_shared", _similarity(F.col("n_shared")).alias("similarity"))
     return scored.where(F.col("similarity") >= threshold)
 
 
+def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
+    rare = ranked.where(F.col("reach") / F.col("size") >= threshold).drop("frequency")
+    met = join_many_to_many(_as_side("a", rare, "entry"), _as_side("b", rare, "entry"), "entry", spread_by="list_a")
+    in_reach = (F.col("list_a") < F.col("list_b")) & (_similarity(F.least("reach_a", "reach_b")) >= threshold)
+    return met.where(in_reach).select(*_PAIR).distinct().repartition(task_count(ranked), "list_a", "list_b")
+
+
 def _between_members(list_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    firsts = list_pairs.join(members.select(F.col("list_id").alias("list_a"), F.col("hospital_id").alias("one")), "list_a")
-    seconds = members.select(F.col("list_id").alias("list_b"), F.col("hospital_id").alias("other"))
-    pairs = join_many_to_many(firsts, seconds, key="list_b", spread_by="one")
-    return pairs.where((F.col("list_a") != F.col("list_b")) | (F.col("one") < F.col("other"))).select(
-        F.least("one", "other").alias("hospital_a"),
-        F.greatest("one", "other").alias("hospital_b"),
+    members = members.select("list", F.col("hospital_id").alias("member"))
+    firsts = list_pairs.join(_as_side("a", members), "list_a")
+    pairs = join_many_to_many(firsts, _as_side("b", members), "list_b", spread_by="member_a")
+    return pairs.where((F.col("list_a") != F.col("list_b")) | (F.col("member_a") < F.col("member_b"))).select(
+        F.least("member_a", "member_b").alias("hospital_a"),
+        F.greatest("member_a", "member_b").alias("hospital_b"),
         "n_shared",
         "similarity",
     )
+
+
+def _as_side(side: str, rows: DataFrame, *common: str) -> DataFrame:
+    """The rows as one side of a pair: every column but the ``common`` ones gets the side as a suffix."""
+    return rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns if name not in common})
+
+
+def _similarity(overlap: Column) -> Column:
+    return overlap / (F.col("size_a") + F.col("size_b") - overlap)

@@ -1,4 +1,4 @@
-"""The download run: land fetched price files in the dated raw store."""
+"""The download run: fetch price files and land them in the dated raw store."""
 
 import logging
 
@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from chargelens.distributed.groups import first_per_group
 from chargelens.distributed.storage import StoragePath
-from chargelens.distributed.workspace import settle, task_count
+from chargelens.distributed.workspace import settle, store, task_count
 from chargelens.operators import acquisition
 from chargelens.operators.acquisition import LANDED
 from chargelens.plans.warehouse import Warehouse
 from chargelens.schemas import FILE_LISTING
+from chargelens.sources import web
 from chargelens.sources.payloads import write_unpacked
 from chargelens.sources.raw_store import has_overlong_name, with_location
+from chargelens.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +23,13 @@ log = logging.getLogger(__name__)
 NAME_TOO_LONG = "name_too_long"
 
 
+def fetch(hospitals: DataFrame, warehouse: Warehouse, get: web.Getter = web.http_get) -> list[DataFrame]:
+    """Ask the hospitals' sites, and keep their answers as the tables ``pointer_responses`` and ``downloads``."""
+    pointer_responses = store(web.fetch_pointers(hospitals, get), table_path(warehouse.fetched, "pointer_responses"))
+    urls = acquisition.resolve_urls(hospitals, pointer_responses)
+    return [pointer_responses, store(web.fetch_price_files(urls, get), table_path(warehouse.fetched, "downloads"))]
+
+
 def acquire(
     hospitals: DataFrame, pointer_responses: DataFrame, downloads: DataFrame, warehouse: Warehouse
 ) -> DataFrame:

@@ -48,13 +48,11 @@ class Build:
             {"model": name, "kind": "table" if name in MARTS else "view", "status": status}
             for name, status in self.statuses.items()
         ]
-        counts = {
-            name: self.models[name].agg(F.count("*").alias("n_rows"))
-            for name, status in self.statuses.items()
-            if status != SKIPPED
-        }
+        existing = {name: self.models[name].select() for name, status in self.statuses.items() if status != SKIPPED}
+        counts = checks.labelled_union(existing, "model").groupBy("model").count()
         statuses = self.models[STAGING].sparkSession.createDataFrame(pa.Table.from_pylist(listed))
-        return statuses.join(checks.labelled_union(counts, "model"), "model", "left")
+        n_rows = F.when(F.col("status") != SKIPPED, F.zeroifnull("count"))
+        return statuses.join(counts, "model", "left").select(*statuses.columns, n_rows.alias("n_rows"))
 
 
 def star_views(charges: DataFrame) -> dict[str, DataFrame]:
@@ -138,7 +136,6 @@ def _statuses(failed: set[str]) -> dict[str, str]:
 def _changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").when(old != new, "updated")
-    both = before.select(key, F.struct("*").alias("old")).join(after.select(key, F.struct("*").alias("new")), key, "full")
-    return both.select(F.coalesce(new, old).alias("row"), change.otherwise("unchanged").alias("change")).select(
-        "row.*", "change"
-    )
+    before, after = before.select(key, F.struct("*").alias("old")), after.select(key, F.struct("*").alias("new"))
+    compared = before.join(after, key, "full").withColumn("row", F.coalesce(new, old))
+    return compared.select("row.*", change.otherwise("unchanged").alias("change"))

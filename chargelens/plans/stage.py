@@ -3,10 +3,10 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.distributed.workspace import materialize, run_together, settle
+from chargelens.distributed.workspace import materialize, materialize_measured, run_together, settle
 from chargelens.operators.cleaning import canonicalize, is_usable
 from chargelens.operators.scorecard import quality_scorecard
 from chargelens.operators.snapshots import latest_snapshots, listed_files, registered
@@ -26,10 +26,12 @@ class ParsedFiles:
     """Price files parsed once, into scratch, so that rows and reports come from the same single pass."""
 
     def __init__(self, files: DataFrame, file_format: str | None = None):
-        self._rows = materialize(read_records(files, file_format))
-        self.n_rows, self.n_unreadable, self.n_dropped = self._rows.agg(
-            F.count("*"), F.count("problem"), F.count_if(F.col("is_record") & ~is_usable())
-        ).first()
+        self._rows, (self.n_rows, self.n_unreadable, self.n_dropped) = materialize_measured(
+            read_records(files, file_format),
+            F.count("*"),
+            F.count("problem"),
+            F.count_if(F.col("is_record") & ~is_usable()),
+        )
         if self.n_unreadable or self.n_dropped:
             log.warning(
                 "%d files are unreadable; %d records lack a description or a code", self.n_unreadable, self.n_dropped
@@ -43,7 +45,7 @@ class ParsedFiles:
     @property
     def charges(self) -> DataFrame:
         """The usable records in the staged schema, and their ``snapshot_date``."""
-        return canonicalize(self._rows.where(is_usable())).select(*STAGED_CHARGES.names, "snapshot_date")
+        return canonicalize(self._rows.where(_is_usable_record())).select(*STAGED_CHARGES.names, "snapshot_date")
 
     @property
     def unreadable(self) -> DataFrame:
@@ -54,7 +56,7 @@ class ParsedFiles:
     def files(self) -> DataFrame:
         """One row per file, with its format, its ``problem`` if any, and its counts of records."""
         return self._rows.groupBy(*FILE_IDENTITY.names, "file_format", "problem").agg(
-            F.count_if("is_record").alias("parsed_rows"), F.count_if(is_usable()).alias("usable_rows")
+            F.count_if("is_record").alias("parsed_rows"), F.count_if(_is_usable_record()).alias("usable_rows")
         )
 
 
@@ -184,6 +186,10 @@ def upsert_summary(before: DataFrame, incoming: DataFrame, after: DataFrame) ->
     )
 
 
+def _is_usable_record() -> Column:
+    return F.col("is_record") & is_usable()
+
+
 def _ledger_entries(parsed_files: DataFrame, listing: DataFrame) -> DataFrame:
     return parsed_files.join(listing.select("file_path", "file_name", "size_bytes"), "file_path")
 

@@ -25,6 +25,7 @@ _STAGED_FILE = schema_of(
 class Warehouse:
     """A folder on shared storage::
 
+    fetched                         the sites' answers to the last fetch
     raw/<hospital>/<date>/<file>    landed price files
     staging/standard_charges        the staged table
     staging/quality_scorecard       its scorecard, as CSV
@@ -46,6 +47,10 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join((self.root.rstrip("/"), *parts))
 
+    @property
+    def fetched(self) -> str:
+        return self.path("fetched")
+
     @property
     def staged(self) -> LoadTable:
         path = self.path("staging", "standard_charges")

@@ -31,17 +31,17 @@ def equivalent_services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_billing_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service that each description means, as learned from other hospitals."""
-    return code_prediction.predict_billing_codes(read_table(spark, data_dir, "standard_charges"))
+    return code_prediction.predict_billing_codes(read_table(spark, data_dir, "standard_charges")).rows
 
 
 def estimate_cash_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cash price estimate for every offer, made without its own published price."""
-    return price_estimates.estimate_cash_prices(Models.read(spark, data_dir).offers)
+    return price_estimates.estimate_cash_prices(Models.read(spark, data_dir).offers).rows
 
 
 def estimate_negotiated_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dollar estimate for every plan's rate, made without its own published rate."""
-    return price_estimates.estimate_negotiated_rates(Models.read(spark, data_dir).facts)
+    return price_estimates.estimate_negotiated_rates(Models.read(spark, data_dir).facts).rows
 
 
 def adjusted_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,15 @@ from chargelens.functions.filters import where_computed
 from chargelens.operators import checks, cleaning, compliance, scorecard, star
 from chargelens.plans.build import star_views
 from chargelens.plans.warehouse import Warehouse
-from chargelens.schemas import FILE_METADATA, PRICE_COLUMNS, TEXT_COLUMNS
+from chargelens.schemas import FILE_METADATA, PRICE_COLUMNS, STAGED_CHARGES, TEXT_COLUMNS
 from chargelens.sources.scorecard_csv import write_scorecard
 from chargelens.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
+# The cells that the two dimensions are made from.
+_DIMENSION_CELLS = ("hospital_id", *FILE_METADATA.names, "description", "setting", *CODE_COLUMNS)
+
 
 def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price cells of every incoming line as numbers; null for filler, junk and placeholders."""
@@ -62,8 +65,9 @@ def scorecard_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's eight checks on the incoming lines, before any line or negative price is dropped."""
-    lines = cleaning.each_line_once(read_table(spark, data_dir, "charge_lines"))
-    return checks.run_checks(star_views(materialize(cleaning.conform(lines, accept=signed_price))))
+    lines = read_table(spark, data_dir, "charge_lines").select("line_id", *_DIMENSION_CELLS, "gross_charge")
+    checked_cells = materialize(cleaning.conform(cleaning.each_line_once(lines), accept=signed_price))
+    return checks.run_checks(star_views(checked_cells.to(STAGED_CHARGES)))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +78,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension keys that would repeat if all snapshots were loaded together."""
     # Which keys repeat does not depend on how often a line occurs, so each spelling is cleaned once.
-    naming = ("hospital_id", *FILE_METADATA.names, "description", "setting", *CODE_COLUMNS)
-    lines = read_table(spark, data_dir, "charge_lines").select(*naming).distinct()
+    lines = read_table(spark, data_dir, "charge_lines").select(*_DIMENSION_CELLS).distinct()
     charges = settle(where_computed(cleaning.conform(lines), cleaning.is_usable()))
     repeats = {
         checks.HOSPITALS: checks.repeated_values(star.hospital_dimension(charges), "hospital_id"),

@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables and of the stored outputs. Nothing is ever inferred."""
+"""Declared schemas of the input tables and of the stored outputs."""
 
 from pyspark.sql.types import (
     ArrayType,

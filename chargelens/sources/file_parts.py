@@ -38,7 +38,9 @@ _JSON_SPACE = re.compile(r"[ \t\n\r]*")
 _JSON_LOOKAHEAD = 16
 
 
-class _Part(NamedTuple):
+class Part(NamedTuple):
+    """A small price file cut from a larger one, and how many JSON items earlier parts hold."""
+
     content: bytes | None
     items_before: int = 0
 
@@ -47,7 +49,7 @@ def split_files(files: DataFrame) -> DataFrame:
     """One row per part of each file, with ``file_format`` and ``content``, spread evenly over tasks.
 
     A small file is its own only part. A large JSON file that is broken anywhere gives one part without
-    content, so that none of its rows get through. ``items_before`` counts the JSON items of earlier parts.
+    content, so that none of its rows get through.
     """
     part_bytes, arrow_schema = FILE_PART_BYTES.of(files.sparkSession), to_arrow_schema(_PARTS)
 
@@ -56,7 +58,7 @@ def split_files(files: DataFrame) -> DataFrame:
         for file in (file for batch in batches for file in batch.to_pylist()):
             with open_file(file) as stream:
                 file_format = _sniff(stream.read(SNIFFED_BYTES))
-                for number, part in enumerate(_cut(stream, file_format, part_bytes)):
+                for number, part in enumerate(cut_file(stream, file_format, part_bytes)):
                     parts.append({**file, "file_format": file_format, "part": number, **part._asdict()})
                     held_bytes += len(part.content or b"")
                     if held_bytes >= part_bytes:
@@ -74,6 +76,15 @@ def with_opening(files: DataFrame) -> DataFrame:
     return files.withColumn("opening", from_bytes(files, F.col("content"), _read_opening))
 
 
+def cut_file(stream: BinaryIO, file_format: str, part_bytes: int) -> Iterator[Part]:
+    """The parts of one file, each of about ``part_bytes``. There is always at least one."""
+    size = stream.seek(0, io.SEEK_END)
+    stream.seek(0)
+    if size <= part_bytes:
+        return iter([Part(stream.read())])
+    return _cut_json(stream, part_bytes) if file_format == "json" else _cut_csv(stream, part_bytes)
+
+
 def _sniff(opening: bytes) -> str:
     return "json" if re.match(JSON_OPENING.encode(), opening[:SNIFFED_BYTES]) else "csv"
 
@@ -87,27 +98,19 @@ def _read_opening(stream: BinaryIO) -> bytes:
     return opening
 
 
-def _cut(stream: BinaryIO, file_format: str, part_bytes: int) -> Iterator[_Part]:
-    size = stream.seek(0, io.SEEK_END)
-    stream.seek(0)
-    if size <= part_bytes:
-        return iter([_Part(stream.read())])
-    return _cut_json(stream, part_bytes) if file_format == "json" else _cut_csv(stream, part_bytes)
-
-
-def _cut_csv(stream: BinaryIO, part_bytes: int) -> Iterator[_Part]:
+def _cut_csv(stream: BinaryIO, part_bytes: int) -> Iterator[Part]:
     head, pending = b"", stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
     while block := stream.read(max(part_bytes, len(pending))):
         pending += block
         if not head and (found := _CSV_HEAD.match(pending)):
             head, pending = found.group(), pending[found.end() :]
         if head and (end := _CSV_RECORDS.match(pending).end()):
-            yield _Part(head + pending[:end])
+            yield Part(head + pending[:end])
             pending = pending[end:]
-    yield _Part(head + pending)
+    yield Part(head + pending)
 
 
-def _cut_json(stream: BinaryIO, part_bytes: int) -> Iterator[_Part]:
+def _cut_json(stream: BinaryIO, part_bytes: int) -> Iterator[Part]:
     # Metadata may follow the items, and an error may stand last, so the first pass only takes notes.
     cursor, metadata, cuts = _JsonCursor(stream, part_bytes), {}, []
     try:
@@ -121,14 +124,14 @@ def _cut_json(stream: BinaryIO, part_bytes: int) -> Iterator[_Part]:
                 cursor.value()
         cursor.expect("")
     except (ValueError, RecursionError):
-        yield _Part(None)
+        yield Part(None)
         return
     opening = json.dumps(metadata | {ITEMS_KEY: []}).removesuffix("]}").encode()
     if len(cuts) < 2:
-        yield _Part(opening + b"]}")
+        yield Part(opening + b"]}")
     for (start, items_before), (end, _) in pairwise(cuts):
         stream.seek(start)
-        yield _Part(opening + stream.read(end - start).removeprefix(b",") + b"]}", items_before)
+        yield Part(opening + stream.read(end - start).removeprefix(b",") + b"]}", items_before)
 
 
 def _item_cuts(cursor: "_JsonCursor", part_bytes: int) -> list[tuple[int, int]]:

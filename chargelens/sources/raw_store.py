@@ -69,7 +69,8 @@ def with_location(files: DataFrame, store_uri: str) -> DataFrame:
 
 def has_overlong_name() -> Column:
     """Whether a file's name, or its hospital's id, is longer than file systems allow."""
-    return F.greatest(*[F.octet_length(_stored_name(name)) for name in ("hospital_id", "file_name")]) > _LONGEST_NAME_BYTES
+    lengths = [F.octet_length(_stored_name(name)) for name in ("hospital_id", "file_name")]
+    return F.greatest(*lengths) > _LONGEST_NAME_BYTES
 
 
 def overlay(older: DataFrame, newer: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 A batch is reduced to partial aggregates, which are merged with the stored ones of the hospitals in it.
 The table's ledger notes each hospital's newest date, so older rows drop out and late ones never get in.
+Merging is done in the warehouse's session, because a stateful stream's own has no adaptive skew handling.
 """
 
 from collections.abc import Callable
@@ -10,15 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from chargelens.distributed.workspace import settle
+from chargelens.distributed.workspace import materialize, settle
+from chargelens.functions.codes import CODE_COLUMNS
 from chargelens.operators import marts
 from chargelens.operators.cleaning import conform, is_usable
-from chargelens.operators.history import SNAPSHOT, keyed_lines
+from chargelens.operators.history import OFFER_PRICES, SNAPSHOT, keyed_lines
 from chargelens.operators.scorecard import SCORECARD_KEYS, TALLY_COUNTS, TALLY_KEYS, score, tally
 from chargelens.plans.warehouse import Warehouse
 from chargelens.schemas import BOOLEAN, DATE, DOUBLE, LONG, SCORECARD, TEXT, schema_of
 from chargelens.sources.load_table import LoadTable
-from chargelens.streaming.sinks import detached, merge_into
+from chargelens.streaming.sinks import merge_into
 
 _NEWEST_DATE = schema_of(snapshot_date=DATE)
 _PRICES = schema_of(
@@ -47,17 +49,20 @@ def price_table(warehouse: Warehouse) -> LoadTable:
 def current_prices(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each hospital's prices per service in its newest snapshot. A service that it drops is removed."""
     table, keys = price_table(warehouse), [*SNAPSHOT, "service_key"]
-    merges = {"n_lines": F.sum, "gross_charge": F.max, "cash_price": F.max, "min_negotiated": F.min, "max_negotiated": F.max}
 
     def combine(partials: DataFrame) -> DataFrame:
-        return partials.groupBy(*keys).agg(*[merge(name).alias(name) for name, merge in merges.items()])
+        return partials.groupBy(*keys).agg(
+            F.sum("n_lines").alias("n_lines"),
+            F.min("min_negotiated").alias("min_negotiated"),
+            *[F.max(name).alias(name) for name in ("gross_charge", "cash_price", "max_negotiated")],
+        )
 
     def merge(batch: DataFrame, tag: str) -> None:
         figures = [F.count("*").alias("n_lines"), *marts.list_prices(), *marts.negotiated_range()]
-        partials = detached(keyed_lines(batch).groupBy(*keys).agg(*figures), table)
+        partials = materialize(batch.groupBy(*keys).agg(*figures), warehouse.spark)
         _merge_newest(table, partials, partials.where(F.col("service_key").isNotNull()), combine, tag)
 
-    return merge_into(lines.dropDuplicates(["line_id"]), table, merge)
+    return merge_into(keyed_lines(lines).dropDuplicates(["line_id"]), table, merge)
 
 
 def scorecard_table(warehouse: Warehouse) -> LoadTable:
@@ -75,13 +80,15 @@ def current_scorecard(lines: DataFrame, warehouse: Warehouse) -> DataStreamWrite
         return partials.groupBy(*keys, *TALLY_KEYS).agg(*[F.sum(name).alias(name) for name in TALLY_COUNTS])
 
     def merge(batch: DataFrame, tag: str) -> None:
-        partials = detached(tally(conform(batch).withColumn("is_usable", is_usable()), [*keys, "is_usable"]), table)
+        judged = conform(batch).withColumn("is_usable", is_usable())
+        partials = materialize(tally(judged, [*keys, "is_usable"]), warehouse.spark)
         if not tallies.has_load(tag):
             _merge_newest(tallies, partials, partials.where("is_usable"), combine, tag)
         touched = settle(partials.select("hospital_id").distinct())
         table.replace(score(tallies.read().join(touched, "hospital_id", "semi"), keys), touched, tag)
 
-    return merge_into(lines.dropDuplicates(["line_id"]), table, merge)
+    scored_cells = lines.select("line_id", *keys, "description", "payer_name", *CODE_COLUMNS, *OFFER_PRICES)
+    return merge_into(scored_cells.dropDuplicates(["line_id"]), table, merge)
 
 
 def _merge_newest(

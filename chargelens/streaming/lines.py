@@ -82,12 +82,14 @@ def _join_by_service(lines: DataFrame, typical: DataFrame) -> DataFrame:
     if is_small(typical):
         return lines.join(F.broadcast(typical), "service_key")
     copies = typical.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SERVICE_SALTS - 1))))
-    return lines.withColumn("salt", F.pmod(F.hash("line_id"), F.lit(_SERVICE_SALTS))).join(copies, ["service_key", "salt"])
+    salted = lines.withColumn("salt", F.pmod(F.hash("line_id"), F.lit(_SERVICE_SALTS)))
+    return salted.join(copies, ["service_key", "salt"])
 
 
 def _append(rows: DataFrame, schema: StructType, warehouse: Warehouse, name: str) -> DataStreamWriter:
     path = warehouse.path("streams", name)
-    return rows.select(*schema.names).writeStream.format("parquet").options(path=path, checkpointLocation=f"{path}/_checkpoint")
+    writer = rows.select(*schema.names).writeStream.format("parquet")
+    return writer.options(path=path, checkpointLocation=f"{path}/_checkpoint")
 
 
 def _read(schema: StructType, warehouse: Warehouse, name: str) -> DataFrame:

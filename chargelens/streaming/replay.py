@@ -19,11 +19,11 @@ def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: in
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of several batches. One with too few files for that is copied first."""
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    n_files = len(rows.inputFiles())
-    if n_files < batches:
-        folder, n_files = scratch_path(spark, "inbox"), batches * (1 if is_small(rows) else task_count(rows))
-        rows.repartition(n_files).write.parquet(folder)
-    return read_inbox(spark, folder, table, math.ceil(n_files / batches))
+    if len(rows.inputFiles()) < batches:
+        folder, pieces = scratch_path(spark, "inbox"), batches * (1 if is_small(rows) else task_count(rows))
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(folder)
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    return read_inbox(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
 
 
 def catch_up(job: DataStreamWriter) -> None:

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from chargelens.distributed.workspace import scratch_path
 from chargelens.sources.load_table import LoadTable
 
 
@@ -24,13 +23,3 @@ def merge_into(stream: DataFrame, table: LoadTable, merge: Callable[[DataFrame,
             merge(batch, tag)
 
     return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{table.path}/_checkpoint")
-
-
-def detached(batch: DataFrame, table: LoadTable) -> DataFrame:
-    """A batch computed once and stored, as a DataFrame of the table's session.
-
-    A stateful stream's own session plans without adaptive execution, and so without skew handling.
-    """
-    path = scratch_path(table.spark, "batch")
-    batch.write.parquet(path)
-    return table.spark.read.schema(batch.schema).parquet(path)

@@ -104,7 +104,8 @@ def _hospitals(draw: random.Random) -> list[dict]:
 
 
 def _url(draw: random.Random) -> str:
-    return "https://files.example/" + draw.choice(["p.csv", "p.json.gz?v=1", "p.zip", "p.CSV.GZ", "?id=1", "a?b=/q.csv"])
+    endings = ["p.csv", "p.json.gz?v=1", "p.zip", "p.CSV.GZ", "?id=1", "a?b=/q.csv"]
+    return f"https://files.example/{draw.choice(endings)}"
 
 
 def _charge(draw: random.Random, hospital_id: str) -> dict:
@@ -157,8 +158,9 @@ def _lines(draw: random.Random) -> list[dict]:
             price_list[draw.randrange(25)] = _typed(draw, _charge(draw, hospital_id))
             unusable = {"description": "N/A"} if draw.random() < 0.15 else {}
             for cells in draw.sample(price_list, 21):
-                received = moment(date) + datetime.timedelta(days=draw.choice([1, 7, 200]), seconds=draw.choice([-1, 0]))
-                rows.append(cells | unusable | {"line_id": len(rows), "snapshot_date": day(date), "received_at": received})
+                delay = datetime.timedelta(days=draw.choice([1, 7, 200]), seconds=draw.choice([-1, 0]))
+                arrival = {"line_id": len(rows), "snapshot_date": day(date), "received_at": moment(date) + delay}
+                rows.append(cells | unusable | arrival)
     return rows + draw.sample(rows, 80)
 
 
@@ -171,7 +173,7 @@ def _price_file(draw: random.Random, hospital_id: str) -> bytes:
 
 def _csv_file(draw: random.Random, about: dict, charges: list[dict]) -> bytes:
     columns = draw.sample(list(CHARGE_HEADERS), 15) + [draw.choice(list(CHARGE_HEADERS))]
-    headers = [draw.choice([header, header.upper().replace("|", " |\t")]) for header in map(CHARGE_HEADERS.get, columns)]
+    headers = [draw.choice([name, name.upper().replace("|", " |\t")]) for name in map(CHARGE_HEADERS.get, columns)]
     records = [[row[name] for name in columns][: draw.choice([9, 16, 16, 16])] for row in charges]
     return csv_bytes([about, about.values(), headers, *records], draw.choice(["\n", "\r\n"]))
 
@@ -219,8 +221,8 @@ def _raw_files(draw: random.Random) -> list[dict]:
 def _pointer_responses(draw: random.Random) -> list[dict]:
     def body() -> str | None:
         url = _url(draw)
-        lines = [f"mrf-url: {url}", f"a\r\nMRF-URL:\r\n\xa0{url}\xa0x\nmrf-url: y", f" mrf-url: {url}", f"a\rmrf-url: {url}"]
-        return draw.choice([None, "", "mrf-url: \n", *lines])
+        lines = [f"mrf-url: {url}", f"a\r\nMRF-URL:\r\n\xa0{url}\xa0x\nmrf-url: y"]
+        return draw.choice([None, "", "mrf-url: \n", *lines, f" mrf-url: {url}", f"a\rmrf-url: {url}"])
 
     return [
         {

@@ -100,7 +100,8 @@ def _read_csv(content: bytes) -> Reading:
     match csv_records(content):
         case [labels, values, header_cells, *body]:
             headers = [re.sub(r"\s*\|\s*", "|", cell).strip().lower() for cell in header_cells]
-            by_header = [dict(zip(headers, record + [None] * len(headers))) for record in body if "".join(record).strip()]
+            padded = [record + [None] * len(headers) for record in body if "".join(record).strip()]
+            by_header = [dict(zip(headers, record)) for record in padded]
             cells = [{name: row.get(header) for name, header in CHARGE_HEADERS.items()} for row in by_header]
             stated = dict(zip([label.strip().lower() for label in labels], values))
             return Reading("csv", True, stated, headers, cells=cells)
@@ -163,7 +164,8 @@ def staged(files: Iterable[dict]) -> list[dict]:
     recase = {"setting": str.lower, "code_1_type": str.upper, "code_2_type": str.upper}
     records = (record | pick(file, "hospital_id") for file in files for record in read(file["content"]).records)
     return [
-        pick(record, *STAGED_CHARGES.names) | {name: case(record[name]) for name, case in recase.items() if record[name]}
+        pick(record, *STAGED_CHARGES.names)
+        | {name: case(record[name]) for name, case in recase.items() if record[name]}
         for record in records
         if record["description"] and (record["code_1"] or record["code_2"])
     ]

@@ -71,7 +71,8 @@ def test_names_cannot_escape_the_store(spark, table, warehouse):
     ]
     report = unpack_all(table("downloads", downloads), warehouse).orderBy("download_id")
     assert [row.outcome for row in report.collect()] == ["landed", "landed", "name_too_long", "landed"]
-    assert set(stored_files(warehouse)) == {"%=..%2Foutside/2026-07-01/p.csv", "a/2026-07-01/%=..", "a/2026-07-01/up.csv"}
+    stored = sorted(stored_files(warehouse))
+    assert stored == ["%=..%2Foutside/2026-07-01/p.csv", "a/2026-07-01/%=..", "a/2026-07-01/up.csv"]
     listed = read_raw_store(spark, warehouse.root).select("hospital_id", "file_name").collect()
     assert sorted(listed) == [("../outside", "p.csv"), ("a", ".."), ("a", "up.csv")]
 
@@ -79,7 +80,8 @@ def test_names_cannot_escape_the_store(spark, table, warehouse):
 @pytest.mark.parametrize("audit", [file_audits.file_formats, file_audits.header_positions, file_audits.repeated_files])
 def test_audits_see_the_same_in_real_files_as_in_a_table(spark, table, warehouse, audit):
     wide = b"a\nb\n" + b"column," * 2000 + b"last\n1\n"
-    rows = [raw_file("a", "2026-01-01", f"{index}.csv", content) for index, content in enumerate([wide, *ODD_FILES] * 2)]
+    contents = [wide, *ODD_FILES] * 2
+    rows = [raw_file("a", "2026-01-01", f"{index}.csv", content) for index, content in enumerate(contents)]
     for row in rows[: len(rows) // 2]:
         path = Path(warehouse.root, row["file_path"])
         path.parent.mkdir(parents=True, exist_ok=True)

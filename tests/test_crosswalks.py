@@ -25,14 +25,19 @@ def test_code_families(spark, data_dir):
     ]
     families = plain.components((key for keys in listed for key in keys), (keys for keys in listed if len(keys) == 2))
     expected = [
-        {"code_key": key, "family_key": min(family), "family_size": len(family)} for family in families for key in family
+        {"code_key": key, "family_key": min(family), "family_size": len(family)}
+        for family in families
+        for key in family
     ]
     assert_same_rows(matching.code_families(spark, data_dir), expected)
 
 
 def payer_groups(charges):
     counts = Counter(row["payer_name"] for row in charges if row["payer_name"] is not None)
-    forms = {name: "".join(c for c in name.lower() if c.isalpha() or c.isdecimal()).removesuffix("inc") for name in counts}
+    forms = {
+        name: "".join(sign for sign in name.lower() if sign.isalpha() or sign.isdecimal()).removesuffix("inc")
+        for name in counts
+    }
 
     def linked(one, other):
         short, long = sorted((forms[one], forms[other]), key=len)
@@ -55,7 +60,8 @@ def payer_groups(charges):
 
 
 def test_payer_name_groups(spark, data_dir):
-    assert_same_rows(matching.payer_name_groups(spark, data_dir), payer_groups(stored_rows(data_dir, "standard_charges")))
+    expected = payer_groups(stored_rows(data_dir, "standard_charges"))
+    assert_same_rows(matching.payer_name_groups(spark, data_dir), expected)
 
 
 def test_payer_names_at_the_edges_of_the_rule(table):

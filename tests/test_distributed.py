@@ -37,7 +37,8 @@ def skewed_rows():
 def test_medians_are_exact_whether_or_not_groups_are_split(spark, configure, skewed_rows, task_rows):
     configure({TASK_GROUP_ROWS.key: task_rows})
     rows = spark.createDataFrame(skewed_rows, "key string, value double, id long")
-    summary = summarize(rows, ["key"], F.count("*").alias("n"), medians={"mid": "value"}, distinct_counts={"d": "value"})
+    count = F.count("*").alias("n")
+    summary = summarize(rows, ["key"], count, medians={"mid": "value"}, distinct_counts={"d": "value"})
     expected = []
     for key, group in plain.grouped(skewed_rows, "key").items():
         values = [row["value"] for row in group if row["value"] is not None]

@@ -28,13 +28,15 @@ def test_typed_prices(assert_maps):
 
 
 def test_text_cells(assert_maps):
-    kept = {"  a  b\r\n": "a  b", "n.a.": "n.a.", "007": "007", "--": "--", "​na": "​na", "Nones": "Nones"}
-    assert_maps(F.expr(clean_text("cell")), "string", kept | dict.fromkeys([None, "", "\t", " NA ", "nOnE", "-", "\xa0N/a", "NULL"]))
+    kept = {"  a  b\r\n": "a  b", "n.a.": "n.a.", "007": "007", "--": "--", "\u200bna": "\u200bna", "Nones": "Nones"}
+    filler = [None, "", "\t", " NA ", "nOnE", "-", "\xa0N/a", "NULL"]
+    assert_maps(F.expr(clean_text("cell")), "string", kept | dict.fromkeys(filler))
 
 
 def test_stated_dates(assert_maps):
     spellings = ["2026-04-01", "2026/4/1", " 2026-4-01T08:30:00\n", "2026-04-01 or so"]
-    no_dates = [None, "4/1/2026", "2026-04", "2026", "2025-02-30", "2026-04-011", "2026-04-01x", "0000-01-01", "26-04-01"]
+    no_dates = [None, "4/1/2026", "2026-04", "2026", "2025-02-30", "2026-04-011", "2026-04-01x"]
+    no_dates += ["0000-01-01", "26-04-01"]
     assert_maps(stated_date("cell"), "string", dict.fromkeys(spellings, day("2026-04-01")) | dict.fromkeys(no_dates))
 
 
@@ -43,8 +45,8 @@ def test_rounding_is_done_in_doubles_with_halves_away_from_zero(assert_maps):
 
 
 def test_dollar_labels(assert_maps):
-    labels = {1234.5: "$1,235", 2.5: "$3", -9003.6: "$-9,004", -0.3: "$-0", 0.0: "$0", 1e10: "$10,000,000,000", None: "—"}
-    assert_maps(dollar_label("cell"), "double", labels)
+    labels = {1234.5: "$1,235", 2.5: "$3", -9003.6: "$-9,004", -0.3: "$-0", 0.0: "$0", 1e10: "$10,000,000,000"}
+    assert_maps(dollar_label("cell"), "double", labels | {None: "—"})
 
 
 def test_headers(assert_maps):
@@ -53,7 +55,8 @@ def test_headers(assert_maps):
 
 
 def test_wordings(assert_maps):
-    assert_maps(wording("cell"), "string", {"Open appproach, 100 mg ref 567": ["100", "aproach", "mg", "open"], "?": []})
+    wordings = {"Open appproach, 100 mg ref 567": ["100", "aproach", "mg", "open"], "?": []}
+    assert_maps(wording("cell"), "string", wordings)
 
 
 def test_code_and_type_may_come_from_different_slots(spark):

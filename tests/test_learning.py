@@ -39,8 +39,10 @@ def test_cash_estimates_beat_a_flat_discount(spark, sample_dir):
 
 
 def test_rate_estimates_beat_a_flat_share(spark, sample_dir):
-    rows = rows_of(matching.estimate_negotiated_rates(spark, sample_dir))
-    assert error_against_baseline(rows, "known_rate", "estimated_rate") < 0.5
+    estimates = price_estimates.estimate_negotiated_rates(Models.read(spark, sample_dir).facts)
+    ratio = error_against_baseline(rows_of(estimates.rows), "known_rate", "estimated_rate")
+    assert ratio < 0.5
+    assert estimates.error / estimates.baseline_error == pytest.approx(ratio, rel=0.02)
 
 
 def test_every_plan_of_an_offer_with_a_gross_charge_gets_an_estimate(spark, awkward_dir):
@@ -50,15 +52,17 @@ def test_every_plan_of_an_offer_with_a_gross_charge_gets_an_estimate(spark, awkw
     for key, facts in plain.grouped(sql_rows("fct_standard_charges", awkward_dir), *keys).items():
         rates = [fact["negotiated_dollar"] for fact in facts if fact["negotiated_dollar"] is not None]
         if (gross := offers[key[:2]][0]["gross_charge"]) and facts[0]["payer_name"] is not None:
-            expected.append(pick(facts[0], *keys) | {"gross_charge": gross, "known_rate": median(rates) if rates else None})
+            known_rate = median(rates) if rates else None
+            expected.append(pick(facts[0], *keys) | {"gross_charge": gross, "known_rate": known_rate})
     estimates = matching.estimate_negotiated_rates(spark, awkward_dir)
-    assert_same_rows(estimates.where(F.col("estimated_rate").between(1e-9, 1e18)).drop("fold", "estimated_rate"), expected)
+    finite = estimates.where(F.col("estimated_rate").between(1e-9, 1e18))
+    assert_same_rows(finite.drop("fold", "estimated_rate"), expected)
 
 
 def test_a_folds_own_prices_do_not_move_its_estimates(spark, sample_dir):
     before = matching.estimate_cash_prices(spark, sample_dir)
     doubled = before.withColumn("cash_price", F.col("cash_price") * F.when(F.col("fold") == 2, 2).otherwise(1))
-    after = price_estimates.estimate_cash_prices(doubled)
+    after = price_estimates.estimate_cash_prices(doubled).rows
     assert_same_rows(*[rows.where("fold = 2").drop("cash_price") for rows in (after, before)])
     totals = [rows.where("fold = 1").agg(F.sum("estimated_cash")).first()[0] for rows in (after, before)]
     assert totals[0] > 1.05 * totals[1]
@@ -85,17 +89,17 @@ def test_predicted_codes_come_from_other_folds(spark, data_dir):
 
 
 def test_predicted_codes_beat_an_exact_lookup(spark, sample_dir):
-    predictions = matching.predict_billing_codes(spark, sample_dir)
+    predictions, *reported = code_prediction.predict_billing_codes(Models.read(spark, sample_dir).charges)
     coded = [row for row in rows_of(predictions) if row["known_service_key"]]
     alike = plain.grouped(coded, "description")
 
     def looked_up(row):
-        return most_frequent(other["known_service_key"] for other in alike[row["description"]] if other["fold"] != row["fold"])
+        others = [other for other in alike[row["description"]] if other["fold"] != row["fold"]]
+        return most_frequent(other["known_service_key"] for other in others)
 
     wrong = sum(row["predicted_service_key"] != row["known_service_key"] for row in coded)
     baseline_wrong = sum(looked_up(row) != row["known_service_key"] for row in coded)
     assert wrong < 0.5 * baseline_wrong
-    reported = code_prediction.held_back_accuracy(predictions)
     assert reported == pytest.approx((1 - wrong / len(coded), 1 - baseline_wrong / len(coded)))
 
 
@@ -121,7 +125,7 @@ def test_price_levels_solve_the_least_squares_problem(spark, data_dir):
 def test_price_levels_of_a_chain_and_of_a_separate_pair(table):
     draw = random.Random(3)
     chain = [charge(f"h{link + end}", f"s{link}", draw.uniform(10, 900)) for link in range(9) for end in (0, 1)]
-    apart = [charge("x", "own", 10.0), charge("y", "own", 40.0), charge("alone", "rare", 5.0), charge("free", "own", 0.0)]
+    apart = [charge("x", "own", 10.0), charge("y", "own", 40.0), charge("free", "own", 0.0), charge("z", "rare", 5.0)]
     offers = Models(table("standard_charges", chain + apart)).offers
     levels = {row.hospital_id: row.price_level for row in price_levels.adjusted_price_levels(offers).collect()}
     assert levels == pytest.approx(least_squares_levels(rows_of(offers)), rel=1e-4)

@@ -63,7 +63,7 @@ def test_current_files_of_both_layouts_are_read_together(spark, data_dir):
 
 def test_both_layouts_of_one_price_list_give_the_same_charges(table):
     prices = {"001": 10.5, "J1": 0}
-    files = [raw_file("h", "2026-01-01", name, make("A, B", prices)) for name, make in [("a", csv_file), ("b", json_file)]]
+    files = [raw_file("h", "2026-01-01", make.__name__, make("A, B", prices)) for make in (csv_file, json_file)]
     charges = ParsedFiles(table("raw_files", files)).charges
     assert (charges.count(), charges.distinct().count()) == (4, 2)
 
@@ -117,8 +117,9 @@ def test_missing_headers(spark, data_dir):
 
 
 def test_header_drift(spark, data_dir):
-    readable = [file | {"headers": set(read.headers) - {""}} for file, read in readings(data_dir, "csv") if read.readable]
-    snapshots = sorted(plain.best_files(readable, "hospital_id", "snapshot_date"), key=lambda file: file["snapshot_date"])
+    readable = [file | {"headers": set(read.headers) - {""}} for file, read in readings(data_dir) if read.headers]
+    snapshots = plain.best_files(readable, "hospital_id", "snapshot_date")
+    snapshots.sort(key=lambda file: file["snapshot_date"])
     expected = [
         pick(later, "hospital_id", "snapshot_date")
         | {
@@ -177,7 +178,7 @@ def year_first_date(text):
 
 
 def test_file_freshness(spark, data_dir):
-    current = {file["hospital_id"]: file for file in plain.best_files(stored_rows(data_dir, "raw_files"), "hospital_id")}
+    current = {file["hospital_id"]: file for file in plain.current_files_in(data_dir)}
 
     def freshness(file):
         reading = plain.read(file["content"])

@@ -28,7 +28,8 @@ def merged_charges(data_dir):
 
 
 def exported(warehouse, name):
-    return [row for path in sorted(Path(warehouse.path("exports", name)).glob("*.json")) for row in json.loads(path.read_text())]
+    pages = sorted(Path(warehouse.path("exports", name)).glob("*.json"))
+    return [row for page in pages for row in json.loads(page.read_text())]
 
 
 def test_refresh_exports_the_comparison(spark, data_dir):

@@ -22,13 +22,15 @@ def test_percentiles_are_own_values_within_one_percent_of_rank(spark, data_dir):
 
 def test_catalog_counts_are_within_five_percent(spark, data_dir):
     states = {row["hospital_id"]: row["state_code"] for row in stored_rows(data_dir, "hospitals")}
-    charges = [row | {"level": "state", "state": states.get(row["hospital_id"])} for row in sql_rows("coded_charges", data_dir)]
-    groups = plain.grouped(charges, "level", "state") | {("all", None): charges}
+    charges = sql_rows("coded_charges", data_dir)
+    located = [row | {"level": "state", "state": states.get(row["hospital_id"])} for row in charges]
+    groups = plain.grouped(located, "level", "state") | {("all", None): charges}
+    counted = {"n_descriptions": "description", "n_services": "service_key", "n_payers": "payer_name"}
     rows = rows_of(quality.approx_catalog_counts(spark, data_dir))
     assert len(rows) == len(groups)
     for row in rows:
         group = groups[row["level"], row["state_code"]]
         assert row["total_rows"] == len(group)
-        for estimate, column in {"n_descriptions": "description", "n_services": "service_key", "n_payers": "payer_name"}.items():
+        for estimate, column in counted.items():
             exact = len({charge[column] for charge in group} - {None})
             assert abs(row[estimate] - exact) <= max(2, 0.05 * exact)

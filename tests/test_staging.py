@@ -75,7 +75,8 @@ def test_a_resumed_run_accounts_for_every_hospital(spark, data_dir):
 
 def test_a_crash_before_the_commit_loses_and_doubles_nothing(table, registry, warehouse, monkeypatch):
     def files(cash):
-        return table("raw_files", [raw_file(name, "2026-01-01", "p.csv", csv_file(name, {"1": cash})) for name in "abcdef"])
+        content = csv_file("General", {"1": cash})
+        return table("raw_files", [raw_file(name, "2026-01-01", "p.csv", content) for name in "abcdef"])
 
     def crash(*_):
         raise OSError("storage is gone")
@@ -126,7 +127,8 @@ def test_backfill_counts_every_snapshot(spark, data_dir):
     expected = []
     for file in plain.best_files(stored_rows(data_dir, "raw_files"), "hospital_id", "snapshot_date"):
         reading, rows = plain.read(file["content"]), plain.staged([file])
-        counts = {"parsed_rows": len(reading.records), "staged_rows": len(rows)} | pick(plain.cash_totals(rows), "cash_rows")
+        counts = {"parsed_rows": len(reading.records), "staged_rows": len(rows)}
+        counts |= pick(plain.cash_totals(rows), "cash_rows")
         if file["hospital_id"] in registered:
             about = {"file_format": reading.file_format, "readable": reading.readable}
             expected.append(pick(file, "hospital_id", "snapshot_date", "file_path") | about | counts)

@@ -65,8 +65,8 @@ def expected_health(data_dir):
 
 
 def test_a_replay_delivers_every_row_in_several_batches(spark, awkward_dir, tmp_path):
-    sizes = []
-    job = replay(spark, awkward_dir, "charge_lines").writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    stream, sizes = replay(spark, awkward_dir, "charge_lines"), []
+    job = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     catch_up(job.option("checkpointLocation", str(tmp_path)))
     assert len(sizes) == 3 and min(sizes) > 0
     assert sum(sizes) == len(stored_rows(awkward_dir, "charge_lines"))
