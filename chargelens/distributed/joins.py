@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from chargelens.distributed.workspace import settle, task_count
 
-# How many rows of one key's left side a task pairs with that key's right side.
-_SALT_ROWS = 256
+# About how many rows of one key and side a block holds, so two blocks give the square of this many pairs.
+_BLOCK_ROWS = 512
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -18,15 +18,22 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def join_many_to_many(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """An inner join whose output for one key is divided over tasks.
+def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join whose output for one key is divided over tasks. Both sides are read twice.
 
-    Spark judges skew by input bytes, and so misses a key whose few rows pair up into very many. Here a
-    key's left rows are salted by ``spread_by`` into blocks, and its right rows are copied to each block.
+    Spark judges skew by input bytes, and so misses a key whose few rows pair up into very many. Here each
+    side's rows of a key are dealt into blocks, and every two blocks meet as a join key of their own.
     """
-    tasks = task_count(left)
-    salts = settle(left.groupBy(key).agg(F.ceil(F.count("*") / _SALT_ROWS).alias("_salts")))
-    salted = left.join(salts, key).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_salts"))
-    copied = right.join(salts, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    salted, copied = (side.drop("_salts").repartition(tasks, key, "_salt") for side in (salted, copied))
-    return salted.join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
+    sides = {"_left": left, "_right": right}
+    keys = [rows.select(key, F.lit(side).alias("_side")) for side, rows in sides.items()]
+    n_blocks = [F.ceil(F.count_if(F.col("_side") == side) / _BLOCK_ROWS).alias(side) for side in sides]
+    grids = settle(DataFrame.union(*keys).groupBy(key).agg(*n_blocks).where(F.least(*sides) > 0))
+    tasks = max(map(task_count, sides.values()))
+
+    def dealt(own: str, other: str) -> DataFrame:
+        rows = sides[own]
+        blocked = rows.join(grids, key).withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        copied = blocked.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return copied.repartition(tasks, key, *sides)
+
+    return dealt("_left", "_right").join(dealt("_right", "_left").hint("merge"), [key, *sides]).drop(*sides)

@@ -34,7 +34,6 @@ def best_matches(queries: DataFrame, targets: DataFrame, threshold: float, withi
         query_tails.select(*tail, lead).distinct(),
         target_tails.select(lead, F.struct(*tail, "choice").alias("target")),
         key="lead",
-        spread_by="tail",
     )
 
     def similarity(overlap: Column) -> Column:

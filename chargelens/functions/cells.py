@@ -9,7 +9,6 @@ small enough for the JVM to compile.
 """
 
 from collections.abc import Iterable
-from itertools import product
 
 from chargelens.functions.text import WHITE_SPACE
 
@@ -25,8 +24,6 @@ _DECORATION = r"[$,\s]*+"
 _DIGITS = rf"(?:[0-9]++{_DECORATION})++"
 _DECORATED_NUMBER = rf"(?U)\A{_DECORATION}-?{_DECORATION}{_DIGITS}(?:\.{_DECORATION}{_DIGITS})?\z"
 
-_FILLER_SPELLINGS = sorted({"".join(letters) for word in FILLER_WORDS for letters in product(*zip(word, word.upper()))})
-
 
 def literal(text: str) -> str:
     """Text without single quotes as a string constant; backslashes stay as they are."""
@@ -55,8 +52,8 @@ def clean_text(cell: str) -> str:
     last = f"substring(cast({cell} AS binary), -1)"
     is_trim = f"{cell} >= '!' AND {cell} <= '~' AND {last} >= x'21' AND {last} <= x'7E'"
     text = f"if({is_trim}, {cell}, {trimmed(cell)})"
-    longest_filler = max(map(len, FILLER_WORDS))
-    return f"if(octet_length({text}) > {longest_filler} OR {text} NOT IN ({literals(_FILLER_SPELLINGS)}), {text}, NULL)"
+    is_long = f"octet_length({text}) > {max(map(len, FILLER_WORDS))}"
+    return f"if({is_long} OR find_in_set(lower({text}), {literal(','.join(FILLER_WORDS))}) = 0, {text}, NULL)"
 
 
 def typed_amount(cell: str) -> str:

@@ -10,8 +10,8 @@ from chargelens.distributed.workspace import settle
 from chargelens.functions.dates import stated_date
 from chargelens.functions.filters import where_computed
 from chargelens.operators.snapshots import best_file, latest_snapshots, listed_files, registered
-from chargelens.sources.file_parts import with_opening
-from chargelens.sources.price_files import named_format, read_csv_heads, read_metadata, sniffed_format
+from chargelens.sources.file_parts import sniffed_format, with_opening
+from chargelens.sources.price_files import named_format, read_csv_heads, read_metadata
 from chargelens.sources.raw_store import from_bytes
 from chargelens.sources.tall_csv import CHARGE_HEADERS
 

@@ -62,7 +62,7 @@ def _similar_lists(entries: DataFrame, threshold: float) -> DataFrame:
 
 def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
     rare = ranked.where(F.col("reach") / F.col("size") >= threshold).drop("frequency")
-    met = join_many_to_many(_as_side("a", rare, "entry"), _as_side("b", rare, "entry"), "entry", spread_by="list_a")
+    met = join_many_to_many(_as_side("a", rare, "entry"), _as_side("b", rare, "entry"), "entry")
     in_reach = (F.col("list_a") < F.col("list_b")) & (_similarity(F.least("reach_a", "reach_b")) >= threshold)
     return met.where(in_reach).select(*_PAIR).distinct().repartition(task_count(ranked), "list_a", "list_b")
 
@@ -70,7 +70,7 @@ def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
 def _between_members(list_pairs: DataFrame, members: DataFrame) -> DataFrame:
     members = members.select("list", F.col("hospital_id").alias("member"))
     firsts = list_pairs.join(_as_side("a", members), "list_a")
-    pairs = join_many_to_many(firsts, _as_side("b", members), "list_b", spread_by="member_a")
+    pairs = join_many_to_many(firsts, _as_side("b", members), "list_b")
     return pairs.where((F.col("list_a") != F.col("list_b")) | (F.col("member_a") < F.col("member_b"))).select(
         F.least("member_a", "member_b").alias("hospital_a"),
         F.greatest("member_a", "member_b").alias("hospital_b"),

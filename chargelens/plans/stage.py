@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.distributed.workspace import materialize, materialize_measured, run_together, settle
+from chargelens.distributed.workspace import materialize, materialize_measured, run_together
 from chargelens.operators.cleaning import canonicalize, is_usable
 from chargelens.operators.scorecard import quality_scorecard
 from chargelens.operators.snapshots import latest_snapshots, listed_files, registered
@@ -74,6 +74,11 @@ def current_listing(hospitals: DataFrame, files: DataFrame) -> DataFrame:
     return registered(latest_snapshots(files), hospitals)
 
 
+def current_files(hospitals: DataFrame, files: DataFrame) -> DataFrame:
+    """Those files themselves."""
+    return listed_files(files, current_listing(hospitals, files))
+
+
 def only_hospital(hospitals: DataFrame, hospital_id: str) -> DataFrame:
     """The registry narrowed to one id, which must be in it."""
     entry = hospitals.where(F.col("hospital_id") == hospital_id)
@@ -98,7 +103,7 @@ def stage(
     if hospital_id is not None:
         hospitals, files = only_hospital(hospitals, hospital_id), files.where(F.col("hospital_id") == hospital_id)
 
-    parsed = ParsedFiles(listed_files(files, current_listing(hospitals, files)))
+    parsed = ParsedFiles(current_files(hospitals, files))
     if not parsed.n_rows:
         raise StagingError("No registered hospital has a price file.")
     if strict and parsed.n_unreadable:
@@ -109,7 +114,7 @@ def stage(
     return Staged(
         *run_together(
             warehouse.spark,
-            lambda: warehouse.staged.overwrite(parsed.charges),
+            lambda: warehouse.staged.overwrite(parsed.charges, parsed.files),
             lambda: write_scorecard(quality_scorecard(parsed.charges), warehouse.scorecard_path),
             lambda: warehouse.store_report("staging", outcomes),
         )
@@ -141,7 +146,7 @@ def staging_outcomes(hospitals: DataFrame, warehouse: Warehouse) -> DataFrame:
 def replace_hospitals(files: DataFrame, listing: DataFrame, warehouse: Warehouse, tag: str = "files") -> None:
     """Give each listed file's hospital that file's rows; none if the file is unreadable."""
     parsed = ParsedFiles(listed_files(files, listing))
-    warehouse.staged.replace(parsed.charges, _ledger_entries(parsed.files, listing), tag)
+    warehouse.staged.replace(parsed.charges, parsed.files, tag)
 
 
 def upsert(hospitals: DataFrame, files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -149,10 +154,8 @@ def upsert(hospitals: DataFrame, files: DataFrame, warehouse: Warehouse) -> Data
 
     A missing, unreadable or empty file never costs a hospital the rows it has.
     """
-    listing = settle(current_listing(hospitals, files))
-    parsed = ParsedFiles(listed_files(files, listing))
-    refreshed = parsed.files.where(F.col("usable_rows") > 0)
-    warehouse.staged.replace(parsed.charges, _ledger_entries(refreshed, listing), "upsert")
+    parsed = ParsedFiles(current_files(hospitals, files))
+    warehouse.staged.replace(parsed.charges, parsed.files.where(F.col("usable_rows") > 0), "upsert")
     return parsed.charges
 
 
@@ -190,10 +193,6 @@ def _is_usable_record() -> Column:
     return F.col("is_record") & is_usable()
 
 
-def _ledger_entries(parsed_files: DataFrame, listing: DataFrame) -> DataFrame:
-    return parsed_files.join(listing.select("file_path", "file_name", "size_bytes"), "file_path")
-
-
 def _account_for(hospitals: DataFrame, staged_files: DataFrame) -> DataFrame:
     outcome = F.when(F.col("file_path").isNull(), "no_file").when(F.col("problem").isNotNull(), "unreadable")
     everyone = hospitals.select("hospital_id").join(staged_files, "hospital_id", "left")

@@ -16,9 +16,7 @@ COMPARISON, VARIATION, CASH_VS_NEGOTIATED = (
 )
 
 # What the staged table's ledger notes about the file behind a hospital's rows.
-_STAGED_FILE = schema_of(
-    file_path=TEXT, snapshot_date=DATE, file_name=TEXT, size_bytes=LONG, problem=TEXT, parsed_rows=LONG
-)
+_STAGED_FILE = schema_of(file_path=TEXT, snapshot_date=DATE, size_bytes=LONG, problem=TEXT, parsed_rows=LONG)
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargelens.operators import acquisition, file_audits, snapshots
 from chargelens.plans.acquire import unpack_all
-from chargelens.plans.stage import ParsedFiles, current_listing
+from chargelens.plans.stage import ParsedFiles, current_files
 from chargelens.plans.warehouse import Warehouse
 from chargelens.schemas import FILE_METADATA
 from chargelens.sources.price_files import price_files, read_csv_heads, read_item_codes
@@ -60,8 +60,7 @@ def ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every registered hospital's current file, of either layout, before any is dropped."""
-    hospitals, files = read_tables(spark, data_dir, "hospitals", "raw_files")
-    return ParsedFiles(snapshots.listed_files(files, current_listing(hospitals, files))).records
+    return ParsedFiles(current_files(*read_tables(spark, data_dir, "hospitals", "raw_files"))).records
 
 
 def rank_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,8 +69,8 @@ SCORECARD = schema_of(
 )
 
 # What identifies a file of the raw store, and its entry in a listing of the store.
-FILE_IDENTITY = schema_of(file_path=TEXT, hospital_id=TEXT, snapshot_date=DATE)
-FILE_LISTING = schema_of(FILE_IDENTITY, file_name=TEXT, size_bytes=LONG)
+FILE_IDENTITY = schema_of(file_path=TEXT, hospital_id=TEXT, snapshot_date=DATE, size_bytes=LONG)
+FILE_LISTING = schema_of(FILE_IDENTITY, file_name=TEXT)
 
 INPUT_TABLES = {
     "hospitals": schema_of(

@@ -11,6 +11,8 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Medians gather very many small groups; the default of 128 sends all of them through a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    # A run repeats many plans, and generated code that is still cached is also still compiled by the JVM.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

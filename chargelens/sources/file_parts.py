@@ -9,25 +9,30 @@ import io
 import json
 import re
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chargelens.distributed.workspace import task_count
+from chargelens.functions import ColumnOrName
 from chargelens.schemas import BINARY, FILE_IDENTITY, INT, TEXT, schema_of
-from chargelens.settings import FILE_PART_BYTES
+from chargelens.settings import FILE_PART_BYTES, MIB
 from chargelens.sources.json_documents import ITEM_LISTS, ITEMS_KEY, METADATA_KEYS
-from chargelens.sources.raw_store import byte_columns, from_bytes, open_file
+from chargelens.sources.raw_store import LOCATION, from_bytes, open_file
 from chargelens.sources.tall_csv import HEAD_RECORDS, RECORD_PATTERN
 
 # A file is JSON if its first bytes are a brace, after an optional byte-order mark and ASCII white space.
-SNIFFED_BYTES = 4096
-JSON_OPENING = r"\A(?:\xEF\xBB\xBF)?[\t-\r ]*+\{"
+_SNIFFED_BYTES = 4096
+_JSON_OPENING = r"\A(?:\xEF\xBB\xBF)?[\t-\r ]*+\{"
 
+_TASK_BYTES = 256 * MIB
+
+_FILES = schema_of(FILE_IDENTITY, content=BINARY, location=LOCATION)
 _PARTS = schema_of(FILE_IDENTITY, file_format=TEXT, part=INT, items_before=INT, content=BINARY)
 
 _CSV_HEAD = re.compile(rf"(?:{RECORD_PATTERN}\n){{{HEAD_RECORDS}}}".encode())
@@ -45,30 +50,27 @@ class Part(NamedTuple):
     items_before: int = 0
 
 
+def sniffed_format(content: ColumnOrName) -> Column:
+    """``json`` or ``csv`` by the first bytes. Extensions are wrong too often to choose the reader."""
+    opening = F.decode(F.substring(content, 1, _SNIFFED_BYTES), "ISO-8859-1")
+    return F.when(opening.rlike(_JSON_OPENING), "json").otherwise("csv")
+
+
 def split_files(files: DataFrame) -> DataFrame:
     """One row per part of each file, with ``file_format`` and ``content``, spread evenly over tasks.
 
-    A small file is its own only part. A large JSON file that is broken anywhere gives one part without
-    content, so that none of its rows get through.
+    A small file is its own only part, and if its bytes are in the row they never leave the JVM. A large JSON
+    file that is broken anywhere gives one part without content, so that none of its rows get through.
     """
-    part_bytes, arrow_schema = FILE_PART_BYTES.of(files.sparkSession), to_arrow_schema(_PARTS)
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held_bytes = [], 0
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            with open_file(file) as stream:
-                file_format = _sniff(stream.read(SNIFFED_BYTES))
-                for number, part in enumerate(cut_file(stream, file_format, part_bytes)):
-                    parts.append({**file, "file_format": file_format, "part": number, **part._asdict()})
-                    held_bytes += len(part.content or b"")
-                    if held_bytes >= part_bytes:
-                        yield pa.RecordBatch.from_pylist(parts, arrow_schema)
-                        parts, held_bytes = [], 0
-        if parts:
-            yield pa.RecordBatch.from_pylist(parts, arrow_schema)
-
-    parts = files.select(*FILE_IDENTITY.names, *byte_columns(files)).mapInArrow(split, _PARTS)
-    return parts.repartition(task_count(files), "file_path", "part")
+    part_bytes, tasks = FILE_PART_BYTES.of(files.sparkSession), _task_count(files)
+    is_whole = F.col("size_bytes") <= part_bytes
+    if "location" in files.columns:
+        is_whole &= F.col("location").isNull()
+    as_only_part = {"file_format": sniffed_format("content"), "part": F.lit(0), "items_before": F.lit(0)}
+    whole = files.where(is_whole).to(_FILES).withColumns(as_only_part)
+    cutter = partial(_cut_files, part_bytes=part_bytes, schema=to_arrow_schema(_PARTS))
+    cut = files.where(~is_whole).repartition(tasks, "file_path").to(_FILES).mapInArrow(cutter, _PARTS)
+    return whole.select(*_PARTS.names).union(cut).repartition(tasks, "file_path", "part")
 
 
 def with_opening(files: DataFrame) -> DataFrame:
@@ -85,13 +87,30 @@ def cut_file(stream: BinaryIO, file_format: str, part_bytes: int) -> Iterator[Pa
     return _cut_json(stream, part_bytes) if file_format == "json" else _cut_csv(stream, part_bytes)
 
 
+def _task_count(files: DataFrame) -> int:
+    if "location" not in files.columns:
+        return task_count(files)
+    # A listing is small however large its files are.
+    total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
+    return max(task_count(files), total_bytes // _TASK_BYTES)
+
+
+def _cut_files(batches: Iterator[pa.RecordBatch], part_bytes: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        with open_file(file) as stream:
+            file_format = _sniff(stream.read(_SNIFFED_BYTES))
+            for number, part in enumerate(cut_file(stream, file_format, part_bytes)):
+                row = {**file, "file_format": file_format, "part": number, **part._asdict()}
+                yield pa.RecordBatch.from_pylist([row], schema)
+
+
 def _sniff(opening: bytes) -> str:
-    return "json" if re.match(JSON_OPENING.encode(), opening[:SNIFFED_BYTES]) else "csv"
+    return "json" if re.match(_JSON_OPENING.encode(), opening[:_SNIFFED_BYTES]) else "csv"
 
 
 def _read_opening(stream: BinaryIO) -> bytes:
     opening = b""
-    while block := stream.read(max(SNIFFED_BYTES, len(opening))):
+    while block := stream.read(max(_SNIFFED_BYTES, len(opening))):
         opening += block
         if _sniff(opening) == "json" or _CSV_HEAD.match(opening.removeprefix(codecs.BOM_UTF8)):
             break

@@ -12,6 +12,7 @@ it replaces, and counts once its marker file exists. Stored rows are never touch
 
 import uuid
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +27,15 @@ from chargelens.schemas import INT, schema_of
 # A load that would leave readers with more folders than this carries all current rows along instead.
 MOST_OPEN_LOADS = 32
 
+# The number of the full build, whose rows lie in the table's own folder.
+_BUILD = 0
+
 
 class _Load(NamedTuple):
     number: int
     is_full: bool
     tag: str
-    attempt: str
+    attempt: str = ""
 
     @classmethod
     def named(cls, name: str) -> "_Load":
@@ -61,24 +65,22 @@ class LoadTable:
         self._ledger_schema = StructType([schema[key] for key in keys] + list(notes or []))
         self._markers = StoragePath(spark, f"{path}/_loads/committed")
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
+    def overwrite(self, rows: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
         """Start the table afresh, as plain Parquet, and return it as read back."""
-        return store(rows.select(*self.schema.names), self.path)
+        stored = store(rows.select(*self.schema.names), self.path)
+        if ledger is not None:
+            self._commit(_Load(_BUILD, False, "build"), ledger=ledger.select(*self._ledger_schema.names))
+        return stored
 
     def replace(self, rows: DataFrame, ledger: DataFrame, tag: str = "load") -> None:
         """Give each key in ``ledger`` exactly its rows among ``rows``, which may be none."""
         loads = self._open_loads()
-        load = _Load(loads[-1].number + 1 if loads else 1, len(loads) >= MOST_OPEN_LOADS, tag, uuid.uuid4().hex)
+        load = _Load((loads[-1].number if loads else _BUILD) + 1, len(loads) >= MOST_OPEN_LOADS, tag)
         rows, ledger = rows.select(*self.schema.names), ledger.select(*self._ledger_schema.names)
         if load.is_full:
             rows = self.read().join(ledger, self.keys, "anti").unionByName(rows)
             ledger = self.ledger().join(ledger, self.keys, "anti").unionByName(ledger)
-
-        def write(frame: DataFrame, part: str) -> None:
-            frame.withColumn("load_number", F.lit(load.number)).write.parquet(self._folder(load, part))
-
-        run_together(self.spark, lambda: write(rows, "rows"), lambda: write(ledger, "ledger"))
-        (self._markers / load.name).write(b"")
+        self._commit(load, rows=rows, ledger=ledger)
 
     def has_load(self, tag: str) -> bool:
         """Whether a load with this tag was committed; a stream uses it to recognise a replayed batch."""
@@ -86,14 +88,14 @@ class LoadTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        loads = self._open_loads()
+        loads = [load for load in self._open_loads() if load.number != _BUILD]
         folders = [self._folder(load, "rows") for load in loads]
         if not (loads and loads[0].is_full) and StoragePath(self.spark, self.path).exists():
             folders.append(self.path)
         rows = self._scan(self.schema, folders).alias("row")
         if loads:
             same_key = [F.col(f"row.{key}") == F.col(f"entry.{key}") for key in self.keys]
-            is_later = F.col("entry.load_number") > F.coalesce("row.load_number", F.lit(0))
+            is_later = F.col("entry.load_number") > F.coalesce("row.load_number", F.lit(_BUILD))
             rows = rows.join(self._entries(loads).alias("entry"), [*same_key, is_later], "anti")
         return rows.select(*self.schema.names)
 
@@ -102,6 +104,15 @@ class LoadTable:
         entries = self._entries(self._open_loads())
         return first_per_group(entries, self.keys, [F.desc("load_number")]).drop("load_number")
 
+    def _commit(self, load: _Load, **parts: DataFrame) -> None:
+        load = load._replace(attempt=uuid.uuid4().hex)
+
+        def write(part: str) -> None:
+            parts[part].withColumn("load_number", F.lit(load.number)).write.parquet(self._folder(load, part))
+
+        run_together(self.spark, *[partial(write, part) for part in parts])
+        (self._markers / load.name).write(b"")
+
     def _open_loads(self) -> list[_Load]:
         loads = [_Load.named(name) for name in self._markers.names()]
         return loads[max((index for index, load in enumerate(loads) if load.is_full), default=0) :]

@@ -5,26 +5,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.functions import ColumnOrName
+from chargelens.functions import ColumnOrName, as_column
 from chargelens.functions.codes import CODE_COLUMNS
 from chargelens.functions.filters import where_computed
 from chargelens.schemas import FILE_IDENTITY, FILE_LISTING
 from chargelens.sources import json_documents, tall_csv
-from chargelens.sources.file_parts import JSON_OPENING, SNIFFED_BYTES, split_files, with_opening
+from chargelens.sources.file_parts import sniffed_format, split_files, with_opening
 
 _RECORD_READERS = {"csv": tall_csv.read_records, "json": json_documents.read_records}
 
 
 def named_format(file_name: ColumnOrName) -> Column:
     """``csv`` or ``json`` by the extension, in any case; null for a file that is not named as a price file."""
-    name = F.lower(file_name)
-    return F.when(name.endswith(".csv"), "csv").when(name.endswith(".json"), "json")
-
-
-def sniffed_format(content: ColumnOrName) -> Column:
-    """``json`` or ``csv`` by the first bytes. Extensions are wrong too often to choose the reader."""
-    opening = F.decode(F.substring(content, 1, SNIFFED_BYTES), "ISO-8859-1")
-    return F.when(opening.rlike(JSON_OPENING), "json").otherwise("csv")
+    name = as_column(file_name)
+    return F.when(name.rlike(r"(?i)\.csv\z"), "csv").when(name.rlike(r"(?i)\.json\z"), "json")
 
 
 def price_files(files: DataFrame, file_format: str | None = None) -> DataFrame:

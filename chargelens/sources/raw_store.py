@@ -17,11 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelens.distributed.storage import StoragePath
-from chargelens.distributed.workspace import materialize
-from chargelens.schemas import BINARY, FILE_LISTING
+from chargelens.distributed.workspace import materialize, task_count
+from chargelens.schemas import BINARY, FILE_LISTING, TEXT, schema_of
 
 RAW_FOLDER = "raw"
 
+# Where a file lies: the URI of its store, and its path there.
+LOCATION = schema_of(store=TEXT, path=TEXT)
+
 # Ids and names come from outside. One that is no safe name, such as "..", is stored URL-encoded behind a mark.
 _ENCODED_MARK = "%="
 _UNSAFE_NAME = rf"\A\.{{0,2}}\z|\A{_ENCODED_MARK}|[/\x00]"
@@ -53,7 +56,9 @@ def read_raw_store(spark: SparkSession, root: str) -> DataFrame:
     files = folders.mapInArrow(walk, "path string, size_bytes long").withColumns(
         {"hospital_id": _given_name(hospital), "snapshot_date": day.try_cast("date"), "file_name": _given_name(name)}
     )
-    return materialize(with_location(files.dropna(), store_uri).select(*FILE_LISTING.names, "location"))
+    listing = materialize(with_location(files.dropna(), store_uri).select(*FILE_LISTING.names, "location"))
+    # Spark would give so small a table to one task, which would then open every file.
+    return listing.repartition(task_count(listing), "file_path")
 
 
 def with_location(files: DataFrame, store_uri: str) -> DataFrame:
@@ -78,11 +83,6 @@ def overlay(older: DataFrame, newer: DataFrame) -> DataFrame:
     return older.join(newer, "file_path", "anti").unionByName(newer, allowMissingColumns=True)
 
 
-def byte_columns(files: DataFrame) -> list[str]:
-    """The columns through which this table of files gives their bytes."""
-    return [name for name in ("content", "location") if name in files.columns]
-
-
 def from_bytes(files: DataFrame, in_row: Column, on_storage: Callable[[BinaryIO], bytes]) -> Column:
     """A binary value of each file: ``in_row`` if it has ``content``, else ``on_storage`` of its stream."""
 
@@ -95,7 +95,7 @@ def from_bytes(files: DataFrame, in_row: Column, on_storage: Callable[[BinaryIO]
         return pa.array([location and read(location) for location in locations.to_pylist()], pa.binary())
 
     ways = {"content": in_row, "location": read_files("location")}
-    return F.coalesce(*[ways[name] for name in byte_columns(files)])
+    return F.coalesce(*[value for column, value in ways.items() if column in files.columns])
 
 
 def open_file(file: Mapping) -> BinaryIO:

@@ -10,7 +10,7 @@ from chargelens.operators.acquisition import HTTP_ERROR, LANDED, UNPACK_ERROR, j
 from chargelens.operators.snapshots import best_file
 from chargelens.plans.stage import current_listing, replace_hospitals
 from chargelens.plans.warehouse import Warehouse
-from chargelens.schemas import FILE_LISTING, LONG, TIMESTAMP, schema_of
+from chargelens.schemas import FILE_IDENTITY, LONG, TIMESTAMP, schema_of
 from chargelens.sources.load_table import LoadTable
 from chargelens.streaming.sinks import merge_into
 
@@ -33,8 +33,9 @@ def stage_files(files: DataFrame, hospitals: DataFrame, warehouse: Warehouse) ->
     """
 
     def merge(batch: DataFrame, tag: str) -> None:
-        standing = warehouse.staged.ledger().select(*FILE_LISTING.names)
-        best = best_file(standing.unionByName(current_listing(hospitals, batch)), ["hospital_id"])
+        standing = warehouse.staged.ledger().select(*FILE_IDENTITY.names)
+        arrived = current_listing(hospitals, batch).select(*FILE_IDENTITY.names)
+        best = best_file(standing.union(arrived), ["hospital_id"])
         winners = materialize(best.join(standing, ["file_path", "size_bytes"], "anti"))
         replace_hospitals(batch, winners, warehouse, tag)
 

@@ -17,6 +17,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # A zone that is not a whole hour off UTC shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

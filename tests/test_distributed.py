@@ -57,12 +57,15 @@ def test_running_totals_continue_across_slices(spark, configure, skewed_rows, ke
     assert_same_rows(running_total(rows, keys, [F.desc("id")], "id", "total"), expected)
 
 
-def test_the_pairs_of_a_hot_key_are_spread_over_tasks(spark):
-    left = spark.range(8000).select(F.lit("hot").alias("key"), F.col("id").alias("one"))
-    right = spark.range(30).select(F.when(F.col("id") < 20, "hot").alias("key"), F.col("id").alias("other"))
-    pairs = join_many_to_many(materialize(left), materialize(right), "key", "one")
+@pytest.mark.parametrize("n_left, n_right", [(16_000, 20), (20, 16_000), (2000, 2000)])
+def test_the_pairs_of_a_hot_key_are_spread_over_tasks(spark, n_left, n_right):
+    def side(name, n_hot):
+        key = F.when(F.col("id") < n_hot, "hot").when(F.col("id") == n_hot, name)
+        return materialize(spark.range(n_hot + 2).select(key.alias("key"), F.col("id").alias(name)))
+
+    pairs = join_many_to_many(side("one", n_left), side("other", n_right), "key")
     per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 8000 * 20
+    assert sum(per_task) == n_left * n_right
     assert max(per_task) < sum(per_task) / 2
 
 

@@ -42,11 +42,11 @@ def test_models_stay_in_the_jvm_and_join_on_keys(spark, sample_dir, plan_of, mod
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
 
 
-def test_both_readers_share_one_scan_of_the_files(spark, awkward_dir, plan_of):
+def test_both_readers_share_one_cutting_of_the_files(spark, awkward_dir, as_if_large, plan_of):
     records = read_records(read_table(spark, awkward_dir, "raw_files"))
     records.collect()
     final_plan = plan_of(records, "simple").split("== Initial Plan ==")[0]
-    assert (final_plan.count("FileScan"), final_plan.count("ReusedExchange")) == (1, 1)
+    assert (final_plan.count("MapInArrow"), final_plan.count("ReusedExchange")) == (1, 1)
 
 
 def test_filters_do_not_clean_cells_again(spark, sample_dir, plan_of):
