@@ -154,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
         if name not in ("build", "export"):
             command.add_argument("--data", help="the folder of input tables (default: <warehouse>/inputs)")
             command.add_argument("--registry", help="a YAML registry, to use instead of the table of hospitals")
-            command.add_argument("--hospital", help="limit the run to this hospital id")
+            command.add_argument("--hospital", help="only this id; a run that overwrites then keeps no other hospital")
         if name in ("acquire", "monthly"):
             command.add_argument("--download", action="store_true", help="fetch from the hospitals' sites first")
         if name in ("stage", "refresh", "monthly"):

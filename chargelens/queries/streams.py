@@ -7,13 +7,13 @@ from chargelens.plans.stage import staged_totals
 from chargelens.plans.warehouse import Warehouse
 from chargelens.sources.tables import read_table
 from chargelens.streaming import current, files, lines
-from chargelens.streaming.replay import catch_up, replay
+from chargelens.streaming.replay import run_replayed
 
 
 def stream_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage price files as they land, and show the file and the rows that each hospital ends up with."""
     warehouse, hospitals = Warehouse.scratch(spark), read_table(spark, data_dir, "hospitals")
-    catch_up(files.stage_files(replay(spark, data_dir, "raw_files"), hospitals, warehouse))
+    run_replayed(spark, data_dir, "raw_files", lambda stream: files.stage_files(stream, hospitals, warehouse))
     chosen = warehouse.staged.ledger().select("hospital_id", "file_path", "snapshot_date")
     totals = chosen.join(staged_totals(warehouse.staged.read()), "hospital_id", "left")
     return totals.fillna(0, ["staged_rows", "cash_rows"])
@@ -22,33 +22,33 @@ def stream_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines as they arrive, and count the stored, the quarantined and the late ones per snapshot."""
     warehouse = Warehouse.scratch(spark)
-    catch_up(lines.clean_lines(replay(spark, data_dir, "charge_lines"), warehouse))
+    run_replayed(spark, data_dir, "charge_lines", lambda stream: lines.clean_lines(stream, warehouse))
     return lines.line_counts(warehouse)
 
 
 def stream_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard of each hospital's newest snapshot, kept up to date as lines arrive."""
     warehouse = Warehouse.scratch(spark)
-    catch_up(current.current_scorecard(replay(spark, data_dir, "charge_lines"), warehouse))
+    run_replayed(spark, data_dir, "charge_lines", lambda stream: current.current_scorecard(stream, warehouse))
     return current.scorecard_table(warehouse).read()
 
 
 def stream_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current price of every service at every hospital, kept up to date as lines arrive."""
     warehouse = Warehouse.scratch(spark)
-    catch_up(current.current_prices(replay(spark, data_dir, "charge_lines"), warehouse))
+    run_replayed(spark, data_dir, "charge_lines", lambda stream: current.current_prices(stream, warehouse))
     return current.price_table(warehouse).read()
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised for arriving cash prices that are far from the typical price."""
     warehouse, offers = Warehouse.scratch(spark), Models.read(spark, data_dir).offers
-    catch_up(lines.price_alerts(replay(spark, data_dir, "charge_lines"), offers, warehouse))
+    run_replayed(spark, data_dir, "charge_lines", lambda stream: lines.price_alerts(stream, offers, warehouse))
     return lines.stored_alerts(warehouse)
 
 
 def stream_download_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """A download run hour by hour: attempts, failures and bytes landed."""
     warehouse = Warehouse.scratch(spark)
-    catch_up(files.download_health(replay(spark, data_dir, "downloads"), warehouse))
+    run_replayed(spark, data_dir, "downloads", lambda stream: files.download_health(stream, warehouse))
     return files.hourly_health(warehouse).read()

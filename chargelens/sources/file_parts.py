@@ -1,7 +1,7 @@
 """Cut large price files into small ones, so that many tasks parse them and none holds a whole file.
 
 Each part is a complete file of the same layout: a CSV part repeats the three head records, a JSON part
-the root's metadata. Cutting streams through a file and only looks for boundaries; Spark does the parsing.
+the root's metadata. Cutting streams through a file to find sound boundaries; Spark reads the values.
 """
 
 import codecs
@@ -30,6 +30,7 @@ from chargelens.sources.tall_csv import HEAD_RECORDS, RECORD_PATTERN
 _SNIFFED_BYTES = 4096
 _JSON_OPENING = r"\A(?:\xEF\xBB\xBF)?[\t-\r ]*+\{"
 
+# About how many bytes of files on storage one task parses.
 _TASK_BYTES = 256 * MIB
 
 _FILES = schema_of(FILE_IDENTITY, content=BINARY, location=LOCATION)

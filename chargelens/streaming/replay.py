@@ -1,6 +1,7 @@
 """Streams of the input tables: from an inbox folder, or replayed from a stored table."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,6 +10,8 @@ from chargelens.distributed.workspace import is_small, scratch_path, task_count
 from chargelens.schemas import INPUT_TABLES
 from chargelens.sources.tables import read_table, table_path
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear in ``folder``, as a stream with the declared schema of ``table``."""
@@ -29,3 +32,19 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) ->
 def catch_up(job: DataStreamWriter) -> None:
     """Run a job over everything that has arrived since its last run, then stop."""
     job.trigger(availableNow=True).start().awaitTermination()
+
+
+def run_replayed(spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+    """Run a job over a ``replay`` to its end.
+
+    A stream saves one state file per shuffle partition and batch, and never coalesces them. So it is started
+    with as many partitions as the table deserves; it keeps its own copy of that setting.
+    """
+    writer = job(replay(spark, data_dir, table)).trigger(availableNow=True)
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, task_count(read_table(spark, data_dir, table)))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+    query.awaitTermination()

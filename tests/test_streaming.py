@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chargelens.operators.models import Models
+from chargelens.plans.stage import stage
 from chargelens.queries import streams
 from chargelens.sources.load_table import LoadTable
 from chargelens.sources.tables import read_table
 from chargelens.streaming import current, files, lines
-from chargelens.streaming.replay import catch_up, read_inbox, replay
+from chargelens.streaming.replay import catch_up, read_inbox, run_replayed
 from tests.support import plain
-from tests.support.build import arrow_table
+from tests.support.build import arrow_table, csv_file, raw_file
 from tests.support.compare import assert_same_rows, sql_rows, stored_rows
 from tests.support.plain import pick
 
@@ -64,12 +65,17 @@ def expected_health(data_dir):
     ]
 
 
-def test_a_replay_delivers_every_row_in_several_batches(spark, awkward_dir, tmp_path):
-    stream, sizes = replay(spark, awkward_dir, "charge_lines"), []
-    job = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-    catch_up(job.option("checkpointLocation", str(tmp_path)))
+def test_a_replay_delivers_every_row_in_several_batches(spark, awkward_dir, tmp_path, as_if_large):
+    sizes, partitions = [], spark.conf.get("spark.sql.shuffle.partitions")
+
+    def job(stream):
+        counting = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+        return counting.option("checkpointLocation", str(tmp_path))
+
+    run_replayed(spark, awkward_dir, "charge_lines", job)
     assert len(sizes) == 3 and min(sizes) > 0
     assert sum(sizes) == len(stored_rows(awkward_dir, "charge_lines"))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
 
 
 def test_staged_files_summary(spark, sample_dir):
@@ -81,6 +87,15 @@ def test_staged_files_summary(spark, sample_dir):
     assert_same_rows(streams.stream_stage_files(spark, sample_dir), expected)
 
 
+def test_an_older_file_does_not_displace_what_a_full_run_staged(spark, table, warehouse, tmp_path):
+    hospitals = table("hospitals", [{"hospital_id": "a"}])
+    older, newer = (raw_file("a", f"2026-0{month}-01", "p.csv", csv_file("A", {"1": month})) for month in (1, 2))
+    stage(hospitals, table("raw_files", [newer]), warehouse)
+    pq.write_table(arrow_table("raw_files", [older]), tmp_path / "late.parquet")
+    catch_up(files.stage_files(read_inbox(spark, str(tmp_path), "raw_files"), hospitals, warehouse))
+    assert [row.discounted_cash for row in warehouse.staged.read().collect()] == [2]
+
+
 def test_download_health(spark, sample_dir):
     assert_same_rows(streams.stream_download_health(spark, sample_dir), expected_health(sample_dir))
 
