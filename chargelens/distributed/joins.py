@@ -21,7 +21,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join whose output for one key is divided over tasks. Both sides are read twice.
 
-    Spark judges skew by input bytes, and so misses a key whose few rows pair up into very many. Here each
+    Spark measures skew by input bytes, and so misses a key whose few rows pair up into very many. Here each
     side's rows of a key are dealt into blocks, and every two blocks meet as a join key of their own.
     """
     sides = {"_left": left, "_right": right}

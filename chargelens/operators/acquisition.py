@@ -41,7 +41,7 @@ def payload_name() -> Column:
     return F.coalesce(F.nullif(from_url, F.lit("")), F.concat("hospital_id", F.lit(_DEFAULT_NAME_SUFFIX)))
 
 
-def judge_downloads(downloads: DataFrame) -> DataFrame:
+def assess_downloads(downloads: DataFrame) -> DataFrame:
     """Each download without its bytes, but with its ``outcome`` and the file that it unpacks to."""
     answered = F.col("content").isNotNull() & ~F.col("http_status").between(400, 599)
     file = unpacked_file(payload_name(), F.when(answered, F.col("content")))
@@ -57,8 +57,8 @@ def latest_fetch_first() -> list[Column]:
 def deciding_attempts(urls: DataFrame, downloads: DataFrame) -> DataFrame:
     """For each row of ``resolve_urls``, the latest fetch of that URL that landed, or else the latest."""
     wanted = urls.select("hospital_id", F.col("mrf_url").alias("url"))
-    # Judging comes first so that the join moves verdicts, not payloads.
-    attempts = judge_downloads(downloads).join(wanted, ["hospital_id", "url"])
+    # Assessing comes first so that the join moves outcomes, not payloads.
+    attempts = assess_downloads(downloads).join(wanted, ["hospital_id", "url"])
     deciding = first_per_group(attempts, ["hospital_id"], [F.col("outcome") != LANDED, *latest_fetch_first()])
     without_attempt = F.when(F.col("mrf_url").isNull(), "no_url").otherwise("not_fetched")
     return urls.join(deciding, "hospital_id", "left").select(

@@ -68,7 +68,7 @@ def cleaning_losses(lines: DataFrame) -> DataFrame:
     """Per hospital and price column: how many cells were kept, and how many were lost for each reason."""
     distinct = each_line_once(lines.select("line_id", "hospital_id", *PRICE_COLUMNS))
     cells = distinct.unpivot("hospital_id", PRICE_COLUMNS, "price_column", "cell")
-    # Most cells repeat within a hospital, so each distinct one is judged once.
+    # Most cells repeat within a hospital, so each distinct one is classified once.
     spellings = cells.groupBy("hospital_id", "price_column", "cell").count()
     fates = {
         "n_kept": f"{valid_price('amount')} IS NOT NULL",
@@ -78,5 +78,5 @@ def cleaning_losses(lines: DataFrame) -> DataFrame:
     }
     counts = {fate: F.expr(f"sum(if({condition}, count, 0))") for fate, condition in fates.items()}
     counts["n_unparsable"] = F.sum("count") - sum(counts.values())
-    judged = spellings.withColumn("amount", F.expr(typed_amount("cell")))
-    return judged.groupBy("hospital_id", "price_column").agg(*[count.alias(fate) for fate, count in counts.items()])
+    assessed = spellings.withColumn("amount", F.expr(typed_amount("cell")))
+    return assessed.groupBy("hospital_id", "price_column").agg(*[count.alias(fate) for fate, count in counts.items()])

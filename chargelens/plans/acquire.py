@@ -45,7 +45,7 @@ def acquire(
 
 def unpack_all(downloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Land every download, registered or not, and report each. Of two with one path, the later stays."""
-    report = _store_outcomes(acquisition.judge_downloads(downloads), "downloads", warehouse)
+    report = _store_outcomes(acquisition.assess_downloads(downloads), "downloads", warehouse)
     _land(first_per_group(_landed(report, warehouse), ["file_path"], acquisition.latest_fetch_first()), downloads)
     return report.select("download_id", "hospital_id", "snapshot_date", "outcome", "file_name", "size_bytes", "sha256")
 
@@ -55,9 +55,9 @@ def landed_files(report: DataFrame, warehouse: Warehouse) -> DataFrame:
     return _landed(report, warehouse).select(*FILE_LISTING.names, "location")
 
 
-def _store_outcomes(judged: DataFrame, name: str, warehouse: Warehouse) -> DataFrame:
+def _store_outcomes(assessed: DataFrame, name: str, warehouse: Warehouse) -> DataFrame:
     outcome = F.when((F.col("outcome") == LANDED) & has_overlong_name(), NAME_TOO_LONG).otherwise(F.col("outcome"))
-    report = warehouse.store_report(name, judged.withColumn("outcome", outcome))
+    report = warehouse.store_report(name, assessed.withColumn("outcome", outcome))
     if failed := report.where(F.col("outcome") != LANDED).count():
         log.warning("%d files did not land; see %s", failed, warehouse.path("reports", name))
     return report

@@ -59,10 +59,10 @@ def read_documents(files: DataFrame) -> DataFrame:
     document = "get(envelope.documents, 0)"
     is_sound = f"""envelope.complete AND envelope.rejected IS NULL AND size(envelope.documents) = 1
         AND ({_lists_hold_null(document, {ITEMS_KEY: ITEM_LISTS})}) IS NOT TRUE"""
-    judged = files.select(*carried, envelope.alias("envelope")).selectExpr(
+    assessed = files.select(*carried, envelope.alias("envelope")).selectExpr(
         *carried, f"if({is_sound}, {document}, NULL) AS document"
     )
-    return judged.selectExpr(
+    return assessed.selectExpr(
         *carried,
         f"if(document IS NULL, {literal(MALFORMED)}, NULL) AS problem",
         *_cleaned("document", METADATA_KEYS),

@@ -80,8 +80,8 @@ def current_scorecard(lines: DataFrame, warehouse: Warehouse) -> DataStreamWrite
         return partials.groupBy(*keys, *TALLY_KEYS).agg(*[F.sum(name).alias(name) for name in TALLY_COUNTS])
 
     def merge(batch: DataFrame, tag: str) -> None:
-        judged = conform(batch).withColumn("is_usable", is_usable())
-        partials = materialize(tally(judged, [*keys, "is_usable"]), warehouse.spark)
+        assessed = conform(batch).withColumn("is_usable", is_usable())
+        partials = materialize(tally(assessed, [*keys, "is_usable"]), warehouse.spark)
         if not tallies.has_load(tag):
             _merge_newest(tallies, partials, partials.where("is_usable"), combine, tag)
         touched = settle(partials.select("hospital_id").distinct())

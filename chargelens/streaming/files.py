@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chargelens.distributed.workspace import materialize
 from chargelens.functions.dates import utc_hour
-from chargelens.operators.acquisition import HTTP_ERROR, LANDED, UNPACK_ERROR, judge_downloads
+from chargelens.operators.acquisition import HTTP_ERROR, LANDED, UNPACK_ERROR, assess_downloads
 from chargelens.operators.snapshots import best_file
 from chargelens.plans.stage import current_listing, replace_hospitals
 from chargelens.plans.warehouse import Warehouse
@@ -50,7 +50,7 @@ def hourly_health(warehouse: Warehouse) -> LoadTable:
 def download_health(downloads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the attempts, failures, hospitals and landed bytes of each UTC hour of a download run."""
     downloads = downloads.withColumn("hour_start", utc_hour("fetched_at"))
-    attempts = judge_downloads(downloads).select("hour_start", "outcome", "size_bytes")
+    attempts = assess_downloads(downloads).select("hour_start", "outcome", "size_bytes")
     # A stream cannot count distinct values, but it can count a hospital's first appearance in an hour.
     first_seen = downloads.select("hour_start", "hospital_id").dropDuplicates()
     outcome = F.col("outcome")

@@ -37,8 +37,8 @@ def clean_lines(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     The two tables are partitions of one sink, so a batch reaches both or neither.
     """
-    judged = conform(lines.dropDuplicates(["line_id"])).withColumn("reason", rejection())
-    routed = judged.withColumn("output", F.when(F.col("reason").isNull(), USABLE).otherwise(QUARANTINE))
+    assessed = conform(lines.dropDuplicates(["line_id"])).withColumn("reason", rejection())
+    routed = assessed.withColumn("output", F.when(F.col("reason").isNull(), USABLE).otherwise(QUARANTINE))
     return _append(routed, _CLEANED_LINES, warehouse, "lines").partitionBy("output")
 
 

@@ -12,6 +12,19 @@ from chargelens.queries import sql
 from chargelens.schemas import INPUT_TABLES
 from chargelens.sources.tables import table_path
 
+# Sums, whose last bits depend on the order of rows, and logarithms. All other doubles must be identical.
+_INEXACT_COLUMNS = {
+    "cash_total",
+    "cost_ratio",
+    "estimated_cash",
+    "monthly_ratio",
+    "price_index",
+    "score",
+    "total",
+    "total_saving",
+    "typical_total",
+}
+
 
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
@@ -31,18 +44,18 @@ def sql_rows(name: str, data_dir: str, **replaced: pa.Table) -> list[dict]:
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Mapping], expected: DataFrame | Iterable[Mapping]) -> None:
-    """The same columns and the same rows equally often. Doubles may differ by the order they were summed in."""
+    """The same columns and the same rows equally often."""
     actual, expected = (
         sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key) for rows in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
-        if got.keys() != wanted.keys() or not all(_same(got[name], wanted[name]) for name in got):
+        if got.keys() != wanted.keys() or not all(_same(name, got[name], wanted[name]) for name in got):
             assert got == wanted
     assert len(actual) == len(expected)
 
 
-def _same(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
+def _same(column: str, got: object, wanted: object) -> bool:
+    if column in _INEXACT_COLUMNS and None not in (got, wanted):
         return math.isclose(got, wanted, rel_tol=1e-11)
     return got == wanted
 
