@@ -10,25 +10,36 @@ from chargelens.settings import TASK_GROUP_ROWS
 
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
-    """Add ``component``: a label that two nodes share exactly if a chain of links connects them.
+    """Add ``component``: the smallest node that a chain of links reaches, the node itself included.
 
-    ``links`` has two text columns that hold values of the column ``node``. Each pass merges every node
-    into a neighbour, so even a long chain shrinks by a constant factor and a hub costs only a partial
-    aggregate. Passes go on until the count of the remaining links shows that one task can finish them.
+    ``links`` has two columns that hold values of the column ``node``.
     """
-    labels = _components(links.toDF("left", "right"), depth=0)
-    return _relabel(nodes.withColumn("component", F.col(node)), "component", labels)
+    return _relabel(nodes.withColumn("component", F.col(node)), "component", component_labels(links))
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """A stored table of every ``node`` that is linked to another, with the smallest of its component as ``label``.
+
+    Each pass merges every node into a neighbour, so even a long chain shrinks by a constant factor and a hub
+    costs only a partial aggregate. Passes go on until the count of the remaining links shows that one task
+    can finish them.
+    """
+    return _components(links.toDF("left", "right"), depth=0)
 
 
 def _components(links: DataFrame, depth: int) -> DataFrame:
     ordered = links.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
     links, [n_links] = materialize_measured(ordered.where(F.col("left") != F.col("right")).distinct(), F.count("*"))
     if n_links <= TASK_GROUP_ROWS.of(links.sparkSession):
-        return materialize(links.groupBy().applyInPandas(_finish, "node string, label string"))
+        return materialize(links.groupBy().applyInPandas(label_in_memory, links.toDF("node", "label").schema))
 
     merges = materialize(_pick_neighbours(links, seed=depth))
     contracted = _relabel(_relabel(links, "left", merges), "right", merges)
-    return materialize(_relabel(merges, "label", _components(contracted, depth + 1)))
+    labels = materialize(_relabel(merges, "label", _components(contracted, depth + 1)))
+    if depth:
+        return labels
+    smallest = materialize(labels.groupBy("label").agg(F.min("node")).toDF("node", "label"))
+    return materialize(_relabel(labels, "label", smallest))
 
 
 def _pick_neighbours(links: DataFrame, seed: int) -> DataFrame:
@@ -44,7 +55,8 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
-def _finish(links: pd.DataFrame) -> pd.DataFrame:
+def label_in_memory(links: pd.DataFrame) -> pd.DataFrame:
+    """``component_labels`` for as many links, ``left`` to ``right``, as one task can hold."""
     codes, nodes = pd.factorize(np.concatenate([links["left"], links["right"]]), sort=True)
     left, right = codes.reshape(2, -1)
     root = np.arange(len(nodes))
