@@ -1,6 +1,5 @@
 """Intermediate tables on shared storage, and how much parallelism an input deserves."""
 
-import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -18,19 +17,15 @@ _MOST_SMALL_FILES = 256
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path, under the cluster's ``spark.checkpoint.dir``, that every executor can reach."""
+    """A new path that every executor can reach: under ``spark.checkpoint.dir``, or else in the SQL warehouse."""
     run_folder = f"{_shared_folder(spark)}/chargelens-{spark.sparkContext.applicationId}"
     return f"{run_folder}/{label}-{uuid.uuid4().hex}"
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="chargelens-"))
-    return context.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/scratch"
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
