@@ -1,7 +1,8 @@
 """Toxicity scores from a linear classifier over character n-grams.
 
 Features are scaled by naive Bayes log-count ratios before a logistic regression is fitted (Wang and Manning,
-ACL 2012), so the penalty on weights bears least on the n-grams that tell the classes apart on their own.
+ACL 2012), so the penalty on weights bears least on the n-grams that tell the classes apart on their own. Counts
+are normalised by length (Rennie and others, ICML 2003), or a few very long texts would decide the ratios.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.distributed.workspace import materialize, materialize_measured
-from chargelens.llm.arrays import byte_slices, offsets_of, sorted_distinct
+from chargelens.llm.arrays import byte_slices, offsets_of
 from chargelens.llm.frames import class_sizes, sample_classes, spread, uniform
 
 SHORTEST_NGRAM, LONGEST_NGRAM = 4, 7
@@ -23,6 +24,10 @@ _STEP_CHARS = 1 << 17
 _MOST_FITTING_TASKS = 64
 # Counts are divided by the text's length plus this many characters, so that no single n-gram decides a tiny text.
 _LENGTH_PRIOR = 500
+# In the naive Bayes counts, a long text weighs as much as this many characters.
+_NOMINAL_CHARS = 2000
+# Harmless words do not make up for abuse, so only n-grams with a ratio above this are features.
+_LEAST_RATIO = 1.0
 
 
 @dataclass(frozen=True)
@@ -57,13 +62,13 @@ def fit_toxicity(
     examples_per_class: int = 5000,
     max_features: int = 4096,
     min_evidence: float = 15.0,
-    penalty: float = 1.0,
+    penalty: float = 0.1,
 ) -> ToxicityModel:
     """Learn from the documents whose ``key`` has a ``label`` of 1 (toxic) or 0 in ``labels``.
 
     The sample is bounded: the whole texts of at most ``examples_per_class`` keys of each class, chosen by hash.
     Only those keys are broadcast, so the corpus is never shuffled. The model keeps the ``max_features`` n-grams
-    that depend most surely on the class, by a G statistic of ``min_evidence`` or more.
+    that most surely mark toxic texts, by a G statistic of ``min_evidence`` or more.
 
     Null keys and other labels are ignored, and a null text is an empty one. Of several texts with one key the
     smallest is used; a key with both labels teaches both. Without examples of both classes nothing can be told
@@ -107,8 +112,8 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, *, text: str = "text"
 
 
 def _log_count_ratios(examples: DataFrame, max_features: int, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that differ most surely between the classes, and the naive Bayes ratio of each."""
-    partial = examples.select("label", "text").mapInArrow(_count_texts, "bucket int, clean int, toxic int")
+    """The buckets that are most surely commoner in toxic texts, and the naive Bayes ratio of each."""
+    partial = examples.select("label", "text").mapInArrow(_count_ngrams, "bucket int, clean double, toxic double")
     summed = partial.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     counts, totals = materialize_measured(summed, F.sum("clean"), F.sum("toxic"))
     if not all(totals):
@@ -116,23 +121,26 @@ def _log_count_ratios(examples: DataFrame, max_features: int, min_evidence: floa
 
     shares = {"clean": totals[0] / sum(totals), "toxic": totals[1] / sum(totals)}
     both = F.col("clean") + F.col("toxic")
-    surprises = [F.col(name) * F.log(F.greatest(name, F.lit(1)) / (both * share)) for name, share in shares.items()]
+    surprises = [F.col(name) * F.log(F.greatest(name, F.lit(1e-9)) / (both * share)) for name, share in shares.items()]
     clean_rate, toxic_rate = [F.col(name) / share + 2 for name, share in shares.items()]
     rated = counts.select("bucket", (2 * sum(surprises)).alias("g"), F.log(toxic_rate / clean_rate).alias("ratio"))
-    best = rated.where(F.col("g") >= min_evidence).orderBy(F.desc("g"), "bucket").limit(max_features).toArrow()
+    telling = rated.where((F.col("g") >= min_evidence) & (F.col("ratio") > _LEAST_RATIO))
+    best = telling.orderBy(F.desc("g"), "bucket").limit(max_features).toArrow()
     return best["bucket"].to_numpy(), best["ratio"].to_numpy()
 
 
-def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each bucket, how many of this task's clean and toxic texts hold one of its n-grams."""
-    counts = np.zeros(2 << _BUCKET_BITS, np.int32)
+def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each bucket, the normalised counts in this task's clean and toxic texts."""
+    counts = np.zeros(2 << _BUCKET_BITS)
     for batch in batches:
+        classes, lengths = batch["label"].to_numpy(), pc.utf8_length(batch["text"]).fill_null(0).to_numpy()
+        # Multiples of a power of two add up exactly, so the sums do not depend on how rows are dealt to tasks.
+        weights = np.round(_NOMINAL_CHARS / (lengths + _LENGTH_PRIOR) * 2**20) / 2**20
         for part in byte_slices(batch["text"], _STEP_CHARS):
-            found = [rows << _BUCKET_BITS | buckets for rows, buckets in _ngrams(batch["text"][part])]
-            rows, buckets = np.divmod(sorted_distinct(np.concatenate(found)), 1 << _BUCKET_BITS)
-            np.add.at(counts, batch["label"][part].to_numpy()[rows] << _BUCKET_BITS | buckets, np.int32(1))
+            for rows, buckets in _ngrams(batch["text"][part]):
+                np.add.at(counts, classes[part][rows] << _BUCKET_BITS | buckets, weights[part][rows])
     clean, toxic = counts.reshape(2, -1)
-    seen = np.flatnonzero(clean | toxic).astype(np.int32)
+    seen = np.flatnonzero(clean + toxic).astype(np.int32)
     yield pa.record_batch({"bucket": seen, "clean": clean[seen], "toxic": toxic[seen]})
 
 
