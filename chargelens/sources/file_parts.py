@@ -1,7 +1,8 @@
 """Cut large price files into small ones, so that many tasks parse them and none holds a whole file.
 
 Each part is a complete file of the same layout: a CSV part repeats the three head records, a JSON part
-the root's metadata. Cutting streams through a file to find sound boundaries; Spark reads the values.
+the root's metadata. Cutting only looks for boundaries. Spark reads the values and judges every byte, so a
+JSON file is sound exactly if all its parts are.
 """
 
 import codecs
@@ -9,10 +10,12 @@ import io
 import json
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
 from typing import BinaryIO, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +23,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from chargelens.distributed.workspace import task_count
 from chargelens.functions import ColumnOrName
-from chargelens.schemas import BINARY, FILE_IDENTITY, INT, TEXT, schema_of
+from chargelens.schemas import BINARY, FILE_IDENTITY, INT, LONG, TEXT, schema_of
 from chargelens.settings import FILE_PART_BYTES, MIB
-from chargelens.sources.json_documents import ITEM_LISTS, ITEMS_KEY, METADATA_KEYS
+from chargelens.sources.json_documents import ITEMS_KEY, METADATA_KEYS
 from chargelens.sources.raw_store import LOCATION, from_bytes, open_file
 from chargelens.sources.tall_csv import HEAD_RECORDS, RECORD_PATTERN
 
@@ -34,22 +37,27 @@ _JSON_OPENING = r"\A(?:\xEF\xBB\xBF)?[\t-\r ]*+\{"
 _TASK_BYTES = 256 * MIB
 
 _FILES = schema_of(FILE_IDENTITY, content=BINARY, location=LOCATION)
-_PARTS = schema_of(FILE_IDENTITY, file_format=TEXT, part=INT, items_before=INT, content=BINARY)
+_STRETCH = schema_of(location=LOCATION, start=LONG, end=LONG, opening=BINARY, closing=BINARY)
+_PARTS = schema_of(FILE_IDENTITY, file_format=TEXT, part=INT, items_before=INT, content=BINARY, stretch=_STRETCH)
 
 _CSV_HEAD = re.compile(rf"(?:{RECORD_PATTERN}\n){{{HEAD_RECORDS}}}".encode())
 _CSV_RECORDS = re.compile(rf"(?:{RECORD_PATTERN}\n)*+".encode())
-_JSON_SPACE = re.compile(r"[ \t\n\r]*")
-
-# A JSON token that ends or fails this close to the end of the buffer may merely be cut short.
-_JSON_LOOKAHEAD = 16
+_IS_JSON_PUNCTUATION = bytes(byte in b'"{}[]:,' for byte in range(256))
 
 
 class Part(NamedTuple):
-    """A small price file cut from a larger one, and how many JSON items earlier parts hold."""
+    """A stretch of a file, what goes around it to make it a file itself, and how many JSON items precede it."""
 
-    content: bytes | None
+    start: int
+    end: int
+    opening: bytes = b""
+    closing: bytes = b""
     items_before: int = 0
 
+    def read(self, stream: BinaryIO) -> bytes:
+        stream.seek(self.start)
+        return self.opening + stream.read(self.end - self.start) + self.closing
+
 
 def sniffed_format(content: ColumnOrName) -> Column:
     """``json`` or ``csv`` by the first bytes. Extensions are wrong too often to choose the reader."""
@@ -58,20 +66,37 @@ def sniffed_format(content: ColumnOrName) -> Column:
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """One row per part of each file, with ``file_format`` and ``content``, spread evenly over tasks.
+    """One row per part of each file, with its ``file_format``, spread evenly over tasks.
 
-    A small file is its own only part, and if its bytes are in the row they never leave the JVM. A large JSON
-    file that is broken anywhere gives one part without content, so that none of its rows get through.
+    A small file is its own only part, and if its bytes are in the row they never leave the JVM. Of a file on
+    storage only byte ranges are shuffled. Either way, ``with_content`` gives the bytes.
     """
     part_bytes, tasks = FILE_PART_BYTES.of(files.sparkSession), _task_count(files)
     is_whole = F.col("size_bytes") <= part_bytes
     if "location" in files.columns:
         is_whole &= F.col("location").isNull()
+        to_cut = files.where(~is_whole).repartition(tasks, "file_path")
+    else:
+        to_cut = files.where(~is_whole)
     as_only_part = {"file_format": sniffed_format("content"), "part": F.lit(0), "items_before": F.lit(0)}
-    whole = files.where(is_whole).to(_FILES).withColumns(as_only_part)
+    whole = files.where(is_whole).to(_FILES).withColumns(as_only_part).to(_PARTS)
     cutter = partial(_cut_files, part_bytes=part_bytes, schema=to_arrow_schema(_PARTS))
-    cut = files.where(~is_whole).repartition(tasks, "file_path").to(_FILES).mapInArrow(cutter, _PARTS)
-    return whole.select(*_PARTS.names).union(cut).repartition(tasks, "file_path", "part")
+    return whole.union(to_cut.to(_FILES).mapInArrow(cutter, _PARTS)).repartition(tasks, "file_path", "part")
+
+
+def with_content(parts: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows of ``split_files(files)`` with ``content`` filled in from storage, one part at a time."""
+    schema = parts.drop("stretch").schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def read_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+            if stretch := row["stretch"]:
+                with open_file({"location": stretch.pop("location")}) as stream:
+                    row["content"] = Part(**stretch).read(stream)
+            yield pa.RecordBatch.from_pylist([row], arrow_schema)
+
+    return parts.mapInArrow(read_stretches, schema) if "location" in files.columns else parts.drop("stretch")
 
 
 def with_opening(files: DataFrame) -> DataFrame:
@@ -79,13 +104,13 @@ def with_opening(files: DataFrame) -> DataFrame:
     return files.withColumn("opening", from_bytes(files, F.col("content"), _read_opening))
 
 
-def cut_file(stream: BinaryIO, file_format: str, part_bytes: int) -> Iterator[Part]:
+def cut_file(stream: BinaryIO, file_format: str, part_bytes: int) -> list[Part]:
     """The parts of one file, each of about ``part_bytes``. There is always at least one."""
     size = stream.seek(0, io.SEEK_END)
     stream.seek(0)
     if size <= part_bytes:
-        return iter([Part(stream.read())])
-    return _cut_json(stream, part_bytes) if file_format == "json" else _cut_csv(stream, part_bytes)
+        return [Part(0, size)]
+    return list((_cut_json if file_format == "json" else _cut_csv)(stream, size, part_bytes))
 
 
 def _task_count(files: DataFrame) -> int:
@@ -101,7 +126,11 @@ def _cut_files(batches: Iterator[pa.RecordBatch], part_bytes: int, schema: pa.Sc
         with open_file(file) as stream:
             file_format = _sniff(stream.read(_SNIFFED_BYTES))
             for number, part in enumerate(cut_file(stream, file_format, part_bytes)):
-                row = {**file, "file_format": file_format, "part": number, **part._asdict()}
+                row = {**file, "file_format": file_format, "part": number, "items_before": part.items_before}
+                if file["location"]:
+                    row["stretch"] = {"location": file["location"], **part._asdict()}
+                else:
+                    row["content"] = part.read(stream)
                 yield pa.RecordBatch.from_pylist([row], schema)
 
 
@@ -118,130 +147,95 @@ def _read_opening(stream: BinaryIO) -> bytes:
     return opening
 
 
-def _cut_csv(stream: BinaryIO, part_bytes: int) -> Iterator[Part]:
+def _cut_csv(stream: BinaryIO, size: int, part_bytes: int) -> Iterator[Part]:
     head, pending = b"", stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
     while block := stream.read(max(part_bytes, len(pending))):
         pending += block
         if not head and (found := _CSV_HEAD.match(pending)):
             head, pending = found.group(), pending[found.end() :]
-        if head and (end := _CSV_RECORDS.match(pending).end()):
-            yield Part(head + pending[:end])
-            pending = pending[end:]
-    yield Part(head + pending)
-
-
-def _cut_json(stream: BinaryIO, part_bytes: int) -> Iterator[Part]:
-    # Metadata may follow the items, and an error may stand last, so the first pass only takes notes.
-    cursor, metadata, cuts = _JsonCursor(stream, part_bytes), {}, []
-    try:
-        for _ in cursor.entries("{", "}"):
-            key = cursor.key()
-            if key == ITEMS_KEY:
-                cuts = _item_cuts(cursor, part_bytes)
-            elif key in METADATA_KEYS.values():
-                metadata[key] = cursor.value()
-            else:
-                cursor.value()
-        cursor.expect("")
-    except (ValueError, RecursionError):
-        yield Part(None)
+        if head and (length := _CSV_RECORDS.match(pending).end()):
+            start = stream.tell() - len(pending)
+            yield Part(start, start + length, head)
+            pending = pending[length:]
+    yield Part(size - len(pending), size, head)
+
+
+@dataclass
+class _RootEntry:
+    """Where a key and its value lie in the root object. ``cuts`` are (offset, objects before it) in a list."""
+
+    start: int
+    colon: int = 0
+    end: int = 0
+    punctuation: str = ""
+    cuts: list[tuple[int, int]] = field(default_factory=list)
+
+    def key(self, stream: BinaryIO) -> object:
+        try:
+            return json.loads(Part(self.start, max(self.start, self.colon)).read(stream))
+        except (ValueError, RecursionError):
+            return None
+
+
+def _cut_json(stream: BinaryIO, size: int, part_bytes: int) -> Iterator[Part]:
+    """Runs of elements of the root's lists, and last the document itself with those lists emptied."""
+    entries = _root_entries(stream, part_bytes)
+    if entries is None:
+        yield Part(0, 0, b"{")
         return
-    opening = json.dumps(metadata | {ITEMS_KEY: []}).removesuffix("]}").encode()
-    if len(cuts) < 2:
-        yield Part(opening + b"]}")
-    for (start, items_before), (end, _) in pairwise(cuts):
-        stream.seek(start)
-        yield Part(opening + stream.read(end - start).removeprefix(b",") + b"]}", items_before)
-
-
-def _item_cuts(cursor: "_JsonCursor", part_bytes: int) -> list[tuple[int, int]]:
-    """Byte offsets between the items, from the list's start to its end, each with the items before it."""
-    if cursor.peek() != "[":
-        _require_lists({ITEMS_KEY: cursor.value()}, {ITEMS_KEY: {}})
-        return []
-    cuts, next_cut = [(cursor.byte_offset() + 1, 0)], cursor.characters_passed() + part_bytes
-    for items, _ in enumerate(cursor.entries("[", "]"), start=1):
-        _require_lists(cursor.value(), ITEM_LISTS)
-        if cursor.peek() == "]" or cursor.characters_passed() >= next_cut:
-            cuts.append((cursor.byte_offset(), items))
-            next_cut = cursor.characters_passed() + part_bytes
-    return cuts
-
-
-def _require_lists(value: object, lists: dict) -> None:
-    if not isinstance(value, dict):
-        raise ValueError("expected an object")
-    for key, inner_lists in lists.items():
-        entries = value.get(key)
-        if not isinstance(entries, list | None):
-            raise ValueError(f"expected a list under {key}")
-        for entry in entries or ():
-            _require_lists(entry, inner_lists)
-
-
-class _JsonCursor:
-    """Steps through a JSON stream one value at a time. Any flaw raises ``ValueError``."""
-
-    def __init__(self, stream: BinaryIO, block_bytes: int):
-        self._stream, self._block_bytes = stream, block_bytes
-        self._utf8, self._json = codecs.getincrementaldecoder("utf-8")(), json.JSONDecoder()
-        self._text, self._at, self._characters_before = "", 0, 0
-        has_mark = stream.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
-        self._bytes_before = stream.seek(len(codecs.BOM_UTF8) if has_mark else 0)
-
-    def characters_passed(self) -> int:
-        return self._characters_before + self._at
-
-    def byte_offset(self) -> int:
-        return self._bytes_before + len(self._text[: self._at].encode())
-
-    def peek(self) -> str:
-        """Pass over white space and return the next character; empty at the end of the stream."""
-        while True:
-            self._at = _JSON_SPACE.match(self._text, self._at).end()
-            if self._at < len(self._text) or not self._refill():
-                return self._text[self._at : self._at + 1]
-
-    def expect(self, character: str) -> None:
-        if self.peek() != character:
-            raise ValueError(f"expected {character!r}")
-        self._at += 1
-
-    def entries(self, opening: str, closing: str) -> Iterator[None]:
-        """Stop at each entry of a list or an object, which the caller must consume."""
-        self.expect(opening)
-        if self.peek() != closing:
-            yield
-            while self.peek() == ",":
-                self.expect(",")
-                yield
-        self.expect(closing)
-
-    def key(self) -> str:
-        if not isinstance(key := self.value(), str):
-            raise ValueError("expected a key")
-        self.expect(":")
-        return key
-
-    def value(self) -> object:
-        self.peek()
-        while True:
-            safe_end = len(self._text) - _JSON_LOOKAHEAD
-            try:
-                value, end = self._json.raw_decode(self._text, self._at)
-            except json.JSONDecodeError as error:
-                may_go_on = error.pos >= safe_end or error.msg.startswith("Unterminated string")
-                if not (may_go_on and self._refill()):
-                    raise
+    keyed = [(entry.key(stream), entry) for entry in entries]
+    stated = [Part(entry.start, entry.end).read(stream) for key, entry in keyed if key in METADATA_KEYS.values()]
+    item_lists = [entry for key, entry in keyed if key == ITEMS_KEY]
+
+    outline, copied_to = b"", 0
+    for key, entry in keyed:
+        if entry.punctuation != ":[]" or key in METADATA_KEYS.values():
+            continue
+        inside = entry.cuts[0][0] + 1
+        opening = b"{" + b",".join([*stated, Part(entry.start, inside).read(stream)])
+        # Of a repeated key the last value counts, but the earlier ones must be sound too.
+        is_overruled = key == ITEMS_KEY and entry is not item_lists[-1]
+        closing = f'],"{ITEMS_KEY}":[]}}'.encode() if is_overruled else b"]}"
+        for (before, items_before), (end, _) in pairwise(entry.cuts):
+            yield Part(before + 1, end, opening, closing, items_before)
+        outline, copied_to = Part(copied_to, inside, outline).read(stream), entry.cuts[-1][0]
+    yield Part(copied_to, size, outline)
+
+
+def _root_entries(stream: BinaryIO, part_bytes: int) -> list[_RootEntry] | None:
+    """The entries of the root object; none if the file ends inside it. Lists are cut only between two objects."""
+    entries, recent, comma, n_objects, depth = [_RootEntry(0)], "", 0, 0, 0
+    for offset, mark, depth in _outer_punctuation(stream, part_bytes):
+        entry, recent = entries[-1], recent[-2:] + mark
+        if depth == 2:
+            if recent == "},{" and entry.cuts and comma - entry.cuts[-1][0] >= part_bytes:
+                entry.cuts.append((comma, n_objects))
+            comma, n_objects = offset, n_objects + (mark == "{")
+        elif depth == 1 and mark != ",":
+            entry.punctuation = entry.punctuation[-3:] + mark
+            if mark == ":":
+                entry.colon, n_objects = offset, 0
             else:
-                if end < safe_end or not self._refill():
-                    self._at = end
-                    return value
-
-    def _refill(self) -> bool:
-        block = self._stream.read(max(self._block_bytes, len(self._text) - self._at))
-        text = self._utf8.decode(block, final=not block)
-        if block:
-            self._bytes_before, self._characters_before = self.byte_offset(), self.characters_passed()
-            self._text, self._at = self._text[self._at :] + text, 0
-        return bool(block)
+                entry.cuts.append((offset, n_objects))
+        else:
+            entry.end = offset
+            entries.append(_RootEntry(offset + 1))
+    return entries if depth == 0 and recent.endswith("}") else None
+
+
+def _outer_punctuation(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[int, str, int]]:
+    """The offset, character and depth of each bracket, colon and comma outside strings, down to a depth of two."""
+    start, depth, in_string, held = 0, 0, False, b""
+    while block := stream.read(block_bytes):
+        masked = (held + block).replace(b"\\\\", b"__").replace(b'\\"', b"__")
+        offsets = np.flatnonzero(np.frombuffer(masked.translate(_IS_JSON_PUNCTUATION), bool))
+        marks = np.frombuffer(masked, np.uint8)[offsets]
+        is_quote = marks == ord('"')
+        outside = ~is_quote & (np.logical_xor.accumulate(is_quote) == in_string)
+        offsets, marks = offsets[outside] + start - len(held), marks[outside]
+        opens, closes = [(marks == pair[0]) | (marks == pair[1]) for pair in (b"{[", b"}]")]
+        depths = depth + np.cumsum(opens.astype(np.int8) - closes) - opens
+        outer = depths <= 2
+        yield from zip(offsets[outer].tolist(), marks[outer].tobytes().decode(), depths[outer].tolist())
+        start, depth = start + len(block), depth + int(opens.sum()) - int(closes.sum())
+        in_string, held = in_string != bool(is_quote.sum() % 2), b"\\" * masked.endswith(b"\\")

@@ -1,5 +1,6 @@
 """The JSON layout: one document of items, each with its codes and charges, each charge with its payers."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,9 @@ from chargelens.schemas import CHARGE, PRICE_COLUMNS
 
 MALFORMED = "invalid or wrongly nested JSON"
 
+# A word that no file can know, and so cannot imitate.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 # The keys of the federal file format: its lists of objects as they nest, then the key of each column.
 ITEMS_KEY = "standard_charge_information"
 ITEM_LISTS = {"code_information": {}, "standard_charges": {"payers_information": {}}}
@@ -50,14 +54,15 @@ def read_documents(files: DataFrame) -> DataFrame:
     """Replace ``content`` by the file's ``problem``, its metadata and the list ``items``."""
     carried = [name for name in files.columns if name != "content"]
     text = F.expr(f"if(is_valid_utf8(cast(content AS string)), {decoded('content')}, NULL)")
-    # from_json ignores whatever follows a document. Inside an envelope, such a tail is a syntax error.
+    # from_json ignores whatever follows a document. In this envelope, a tail is a syntax error or displaces the seal.
     envelope = F.from_json(
-        F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}')),
-        f"documents array<{DOCUMENT_SCHEMA}>, complete boolean, rejected string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"version":"{_SEAL}"}}]}}')),
+        f"{_SEAL} array<{DOCUMENT_SCHEMA}>, rejected string",
         {"columnNameOfCorruptRecord": "rejected", "allowSingleQuotes": "false"},
     )
-    document = "get(envelope.documents, 0)"
-    is_sound = f"""envelope.complete AND envelope.rejected IS NULL AND size(envelope.documents) = 1
+    documents = f"envelope.{_SEAL}"
+    document = f"get({documents}, 0)"
+    is_sound = f"""envelope.rejected IS NULL AND get({documents}, 1).version = '{_SEAL}'
         AND ({_lists_hold_null(document, {ITEMS_KEY: ITEM_LISTS})}) IS NOT TRUE"""
     assessed = files.select(*carried, envelope.alias("envelope")).selectExpr(
         *carried, f"if({is_sound}, {document}, NULL) AS document"

@@ -5,12 +5,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargelens.distributed.workspace import materialize, materialize_measured, settle
 from chargelens.functions import ColumnOrName, as_column
 from chargelens.functions.codes import CODE_COLUMNS
 from chargelens.functions.filters import where_computed
-from chargelens.schemas import FILE_IDENTITY, FILE_LISTING
-from chargelens.sources import json_documents, tall_csv
-from chargelens.sources.file_parts import sniffed_format, split_files, with_opening
+from chargelens.schemas import FILE_IDENTITY, FILE_LISTING, STAGED_CHARGES
+from chargelens.settings import FILE_PART_BYTES
+from chargelens.sources import json_documents, tall_csv, wide_csv
+from chargelens.sources.file_parts import sniffed_format, split_files, with_content, with_opening
 
 _RECORD_READERS = {"csv": tall_csv.read_records, "json": json_documents.read_records}
 
@@ -27,22 +29,38 @@ def price_files(files: DataFrame, file_format: str | None = None) -> DataFrame:
     return with_opening(named).where(sniffed_format("opening") == file_format) if file_format else named
 
 
-def read_records(files: DataFrame, file_format: str | None = None) -> DataFrame:
-    """The cleaned charge records of the files, or of those of one layout, with each file's identity and metadata.
+def read_part_records(files: DataFrame, file_format: str | None = None) -> DataFrame:
+    """The cleaned charge records in all parts of the files, or of those of one layout, for ``store_whole_files``.
 
-    No file vanishes: rows where ``is_record`` is false stand for blank records, items without charges
-    and files without either. ``problem`` says why a file is unreadable, and is null for the others.
+    No part vanishes: rows where ``is_record`` is false stand for blank records, items without charges
+    and parts without either. ``problem`` says why a part is unreadable, and is null for the others.
     """
-    parts = split_files(files)
-    records = [read(_of_format(parts, name)) for name, read in _RECORD_READERS.items() if file_format in (None, name)]
-    return reduce(DataFrame.unionByName, records)
+    parts, formats = split_files(files), [file_format] if file_format else _RECORD_READERS
+    return reduce(DataFrame.unionByName, [_RECORD_READERS[name](_of_format(parts, files, name)) for name in formats])
+
+
+def store_whole_files(part_rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Store rows that were read part by part, give each file one verdict, and aggregate over the result.
+
+    A file with a ``problem`` in any part keeps none of its rows. It has one that holds only its identity,
+    format and problem.
+    """
+    is_unreadable = F.col("problem").isNotNull()
+    was_cut = F.col("size_bytes") > FILE_PART_BYTES.of(part_rows.sparkSession)
+    rows, (n_bad_parts, *values) = materialize_measured(part_rows, F.count_if(is_unreadable & was_cut), *aggregates)
+    if not n_bad_parts:
+        return rows, values
+    verdicts = materialize(rows.where(is_unreadable).select(*FILE_IDENTITY.names, "file_format", "problem").distinct())
+    rows = rows.join(verdicts, "file_path", "anti").unionByName(verdicts, allowMissingColumns=True)
+    return rows, list(rows.agg(*aggregates).first()) if aggregates else []
 
 
 def read_metadata(files: DataFrame) -> DataFrame:
     """One row per file: its format, its ``problem`` if it is unreadable, and what it states about itself."""
-    first_parts = split_files(files).where(F.col("part") == 0)
-    heads = tall_csv.read_heads(_of_format(first_parts, "csv")).drop("headers")
-    return heads.unionByName(json_documents.read_documents(_of_format(first_parts, "json")).drop("items"))
+    parts = split_files(files)
+    heads = tall_csv.read_heads(_of_format(parts, files, "csv")).drop("headers")
+    documents = json_documents.read_documents(_of_format(parts, files, "json")).drop("items")
+    return store_whole_files(heads.unionByName(documents))[0].distinct()
 
 
 def read_csv_heads(files: DataFrame) -> DataFrame:
@@ -53,13 +71,22 @@ def read_csv_heads(files: DataFrame) -> DataFrame:
 
 def read_item_codes(files: DataFrame) -> DataFrame:
     """One row per item of the readable JSON price files, with its two most useful codes."""
-    parts = split_files(price_files(files, "json")).select("file_path", "items_before", "content")
-    items = json_documents.read_items(parts).where(F.col("index").isNotNull())
-    item_index = F.col("items_before") + F.col("index") + 1
-    return items.select("file_path", item_index.alias("item_index"), "n_codes", *CODE_COLUMNS)
+    items = json_documents.read_items(with_content(split_files(price_files(files, "json")), files))
+    codes = ["item_index", "n_codes", *CODE_COLUMNS]
+    numbered = items.withColumn("item_index", F.col("items_before") + F.col("index") + 1)
+    rows, _ = store_whole_files(numbered.select(*FILE_IDENTITY.names, "file_format", "problem", *codes))
+    return rows.where(F.col("item_index").isNotNull()).select("file_path", *codes)
+
+
+def read_wide_records(files: DataFrame) -> DataFrame:
+    """One cleaned row per record and priced plan of the CSV files that name payers in their headers."""
+    wide = read_csv_heads(files).where(F.exists("headers", lambda header: header.rlike(wide_csv.PLAN_HEADER)))
+    chosen = files.join(settle(wide.select("file_path")), "file_path", "semi")
+    records = wide_csv.read_records(_of_format(split_files(chosen), files, "csv"))
+    return where_computed(records, F.col("is_record")).select("file_path", *STAGED_CHARGES.names)
 
 
-def _of_format(parts: DataFrame, file_format: str) -> DataFrame:
+def _of_format(parts: DataFrame, files: DataFrame, file_format: str) -> DataFrame:
     # With the filter kept above the shuffle, both readers share it, and files are scanned and cut only once.
     chosen = where_computed(parts, F.col("file_format") == file_format)
-    return chosen.select(*FILE_IDENTITY.names, "file_format", "content")
+    return with_content(chosen, files).select(*FILE_IDENTITY.names, "file_format", "content")

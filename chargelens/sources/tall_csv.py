@@ -8,6 +8,7 @@ each file's column positions travel with its records. No join and no shuffle is
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chargelens.functions.cells import clean_text, decoded, literal, literals, trimmed, typed_amount, valid_price
 from chargelens.schemas import CHARGE, PRICE_COLUMNS
@@ -52,28 +53,45 @@ _BLANK_RECORD = r'(?U)\A(?:(?:"\s*+(?:"|\z))?+\s*+(?:,|\z))++\z'
 def read_heads(files: DataFrame) -> DataFrame:
     """Replace ``content`` by the file's ``problem``, metadata and ``headers``. Only its head is split."""
     head = f"regexp_extract({decoded('content')}, {literal(_HEAD)}, 0)"
-    return _opened(files, head).drop("records")
+    return _opened(files, head).drop("records", "written_headers")
 
 
-def read_records(files: DataFrame) -> DataFrame:
+def read_records(files: DataFrame, *kept: str, **per_file: str) -> DataFrame:
     """Replace ``content`` by the file's ``problem`` and metadata, and one row per cleaned charge record.
 
     Every file gives at least one row; ``is_record`` is false for blank records and where there are none.
+    ``kept`` may name the record's ``cells``, and ``per_file`` adds expressions over the file's normalized
+    ``headers`` and its ``written_headers``.
     """
-    opened = _opened(files, decoded("content"))
-    about_file = opened.drop("records", "headers").columns
+    opened = _opened(files, decoded("content")).withColumns({name: F.expr(value) for name, value in per_file.items()})
+    about_file = opened.drop("records", "headers", "written_headers").columns
     bodies = opened.selectExpr(
         *about_file,
-        f"{_last_positions('headers', CHARGE_HEADERS.values())} AS positions",
+        f"{last_positions('headers', _array(CHARGE_HEADERS.values()))} AS positions",
         f"slice(records, {HEAD_RECORDS + 1}, size(records)) AS body",
     )
     records = bodies.selectExpr(*about_file, "positions", "explode_outer(body) AS record")
     picked = records.selectExpr("*", f"{_cells('record')} AS cells").selectExpr(
         *about_file,
+        *kept,
         f"(record NOT RLIKE {literal(_BLANK_RECORD)}) IS TRUE AS is_record",
         *[f"get(cells, positions[{index}]) AS {name}" for index, name in enumerate(CHARGE_HEADERS)],
     )
-    return picked.selectExpr(*about_file, "is_record", *[f"{_cleaned(name)} AS {name}" for name in CHARGE.names])
+    charge = [f"{cleaned(name, name)} AS {name}" for name in CHARGE.names]
+    return picked.selectExpr(*about_file, *kept, "is_record", *charge)
+
+
+def cleaned(column: str, cell: str) -> str:
+    """A cell as a value of the given charge column."""
+    return valid_price(typed_amount(cell)) if column in PRICE_COLUMNS else clean_text(cell)
+
+
+def last_positions(names: str, wanted: str) -> str:
+    """For each name in the array ``wanted``, the index of its last occurrence in the array ``names``, or null."""
+    from_end = "nullif(array_position(backwards, name), 0)"
+    positions = f"transform({wanted}, name -> cast(array_size(backwards) - {from_end} AS int))"
+    # The outer transform, over one element, only binds a name, so that ``names`` is computed once.
+    return f"transform(array(reverse({names})), backwards -> {positions})[0]"
 
 
 def normalized_header(cell: str) -> str:
@@ -88,13 +106,14 @@ def _opened(files: DataFrame, text: str) -> DataFrame:
     headed = split.selectExpr("*", f"if(size(records) >= {HEAD_RECORDS}, {head}, NULL) AS head")
 
     labels = f"transform(slice(head[0], 1, array_size(head[1])), label -> lower({trimmed('label')}))"
-    stated = f"transform({_last_positions(labels, METADATA_LABELS.values())}, position -> head[1][position])"
+    stated = f"transform({last_positions(labels, _array(METADATA_LABELS.values()))}, position -> head[1][position])"
     read = headed.selectExpr("*", f"transform({stated}, cell -> {clean_text('cell')}) AS stated")
     return read.selectExpr(
         *carried,
         f"if(head IS NULL, {literal(TOO_SHORT)}, NULL) AS problem",
         *[f"stated[{index}] AS {name}" for index, name in enumerate(METADATA_LABELS)],
         f"transform(head[2], cell -> {normalized_header('cell')}) AS headers",
+        "head[2] AS written_headers",
         "records",
     )
 
@@ -106,13 +125,5 @@ def _cells(record: str) -> str:
     return f"""if(contains({record}, '"'), transform({quoted_cells}, cell -> {unquoted}), split({record}, ','))"""
 
 
-def _cleaned(column: str) -> str:
-    return valid_price(typed_amount(column)) if column in PRICE_COLUMNS else clean_text(column)
-
-
-def _last_positions(names: str, wanted: Iterable[str]) -> str:
-    """For each wanted name, the index of its last occurrence in the array ``names``, or null."""
-    from_end = "nullif(array_position(backwards, name), 0)"
-    positions = f"transform(array({literals(wanted)}), name -> cast(array_size(backwards) - {from_end} AS int))"
-    # The outer transform, over one element, only binds a name, so that ``names`` is computed once.
-    return f"transform(array(reverse({names})), backwards -> {positions})[0]"
+def _array(texts: Iterable[str]) -> str:
+    return f"array({literals(texts)})"

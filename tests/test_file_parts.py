@@ -15,6 +15,11 @@ CHARGES = st.fixed_dictionaries({"gross_charge": st.floats(0, 1e30) | st.integer
 ITEMS = st.fixed_dictionaries({"description": TEXTS, "standard_charges": st.none() | st.lists(CHARGES, max_size=2)})
 
 
+def parts_of(content, file_format, part_bytes):
+    stream = io.BytesIO(content)
+    return [part.read(stream) for part in cut_file(stream, file_format, part_bytes)]
+
+
 @st.composite
 def json_files(draw):
     """Sound documents, and ones with a few bytes deliberately cut out or put in."""
@@ -23,7 +28,8 @@ def json_files(draw):
     layout = {"indent": draw(st.sampled_from([None, 1])), "ensure_ascii": draw(st.booleans())}
     content = json.dumps(dict(draw(st.permutations(entries))), **layout).encode()
     if draw(st.booleans()):
-        at, put_in = draw(st.integers(1, len(content))), draw(st.sampled_from([b"", b",", b"]", b'"', b"\xff"]))
+        at = draw(st.integers(1, len(content)))
+        put_in = draw(st.sampled_from([b"", b",", b":", b"[", b"]", b"{", b"}", b"][", b'"', b"\\", b"\xff"]))
         content = content[:at] + put_in + content[at + draw(st.sampled_from([0, 1, 9999])) :]
     return draw(st.sampled_from([b"", b"\xef\xbb\xbf", b" \n"])) + content
 
@@ -32,24 +38,26 @@ def json_files(draw):
 @given(st.text('ab,"\n\ré', max_size=120).map(str.encode), PART_SIZES)
 def test_csv_parts_repeat_the_head_and_share_out_the_records(content, part_bytes):
     whole = plain.csv_records(content)
-    parts = [plain.csv_records(part.content) for part in cut_file(io.BytesIO(content), "csv", part_bytes)]
+    parts = [plain.csv_records(part) for part in parts_of(content, "csv", part_bytes)]
     assert parts and all(part[:3] == whole[:3] for part in parts)
     assert [record for part in parts for record in part[3:]] == whole[3:]
 
 
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
 @given(json_files(), PART_SIZES)
-def test_json_parts_are_all_readable_or_there_is_one_that_is_not(content, part_bytes):
+def test_a_json_file_is_readable_exactly_if_all_its_parts_are(content, part_bytes):
     whole = plain.read(content)
-    parts = list(cut_file(io.BytesIO(content), "json", part_bytes))
-    readings = [plain.read(part.content or b"{") for part in parts]
-    assert [reading.readable for reading in readings] == ([True] * len(parts) if whole.readable else [False])
-    assert [record for reading in readings for record in reading.records] == whole.records
-    assert parts[-1].items_before + len(readings[-1].items) == len(whole.items)
+    readings = [plain.read(part) for part in parts_of(content, "json", part_bytes)]
+    assert all(reading.readable for reading in readings) == whole.readable
+    if whole.readable:
+        assert [record for reading in readings for record in reading.records] == whole.records
+        assert all(reading.metadata == whole.metadata for reading in readings)
+        for part, reading in zip(cut_file(io.BytesIO(content), "json", part_bytes), readings):
+            assert whole.items[part.items_before :][: len(reading.items)] == reading.items
 
 
 def test_parts_stay_near_the_wanted_size():
     items = json.dumps({"standard_charge_information": [{"description": "x" * 50}] * 400}).encode()
     for file_format, content in {"json": items, "csv": b"a\nb\nc\n" + b'"x\ny",1\n' * 3000}.items():
-        sizes = [len(part.content) for part in cut_file(io.BytesIO(content), file_format, 1000)]
+        sizes = [len(part) for part in parts_of(content, file_format, 1000)]
         assert len(sizes) > 20 and max(sizes) < 1200
