@@ -5,61 +5,86 @@ from pyspark.sql import functions as F
 
 from chargelens.distributed.groups import first_per_group
 from chargelens.distributed.workspace import settle
-from chargelens.sources.payloads import unpacked_file
+from chargelens.functions.cells import clean_text
+from chargelens.functions.text import trimmed
+from chargelens.sources.payloads import PAYLOAD_COLUMNS, land_payloads, payload_of, unpacked_file
 
 LANDED, HTTP_ERROR, UNPACK_ERROR = "landed", "http_error", "unpack_error"
 
-# The line of a site's pointer file that names its price file. The URL may follow on a later line.
-_POINTER_LINE = r"(?U)(?:\A|\n)(?i:mrf-url:)\s*+(\S++)"
+# The lines of a site's pointer file that name a location and its price file. The URL may follow on a later line.
+_NAME_LINE = r"\n(?i:location-name:)([^\n]*+)"
+_URL_LABEL = r"\n(?i:mrf-url:)"
+_URL_LINE = rf"(?U){_URL_LABEL}(?=\s*+(\S++))"
 
 # What a payload is called, after its hospital's id, when its URL ends without a name.
 _DEFAULT_NAME_SUFFIX = "_standardcharges"
 
 
 def resolve_urls(hospitals: DataFrame, pointer_responses: DataFrame) -> DataFrame:
-    """Each hospital's file URL: the registry's, else the one its site points to, else null.
+    """Each hospital's file URL: the registry's, else the first that its site points to, else null.
 
     Among a site's answers the bare domain goes before ``www.``, and a later fetch before an earlier one.
     """
-    pointed = F.nullif(F.regexp_extract("body", _POINTER_LINE, 1), F.lit(""))
-    answers = pointer_responses.where(F.col("http_status") == 200).withColumn("pointed_url", pointed)
-    discovered = first_per_group(
-        answers.where(F.col("pointed_url").isNotNull()),
-        ["web_domain"],
-        ["host_rank", F.desc("fetched_at"), F.desc("response_id")],
-    )
-    entered, found = F.nullif("mrf_url", F.lit("")), F.col("pointed_url")
+    discovered = _pointer_files(pointer_responses).select("web_domain", "pointed_url")
+    entered, found = _entered_url(), F.col("pointed_url")
     source = F.when(entered.isNotNull(), "registry").when(found.isNotNull(), "pointer").otherwise("none")
-    return hospitals.join(settle(discovered.select("web_domain", found)), "web_domain", "left").select(
+    return hospitals.join(settle(discovered), "web_domain", "left").select(
         "hospital_id", F.coalesce(entered, found).alias("mrf_url"), source.alias("url_source")
     )
 
 
-def payload_name() -> Column:
-    """What a download is called before unpacking: the end of its URL, without the query."""
-    from_url = F.substring_index(F.substring_index("url", "/", -1), "?", 1)
-    return F.coalesce(F.nullif(from_url, F.lit("")), F.concat("hospital_id", F.lit(_DEFAULT_NAME_SUFFIX)))
+def pointer_locations(hospitals: DataFrame, pointer_responses: DataFrame) -> DataFrame:
+    """Every location that a site's pointer file lists, and the one registered hospital of that site and name.
+
+    A hospital is ``misdirected`` if ``resolve_urls`` gives it another URL than the one listed for it.
+    """
+    urls = F.regexp_extract_all("lines", F.lit(_URL_LINE), 1)
+    passages = F.slice(F.split("lines", _URL_LABEL), 1, F.size(urls))
+    entries = F.posexplode(F.arrays_zip(passages.alias("passage"), urls.alias("url"))).alias("index", "entry")
+    last_name = F.try_element_at(F.regexp_extract_all("entry.passage", F.lit(_NAME_LINE), 1), F.lit(-1))
+    locations = (
+        _pointer_files(pointer_responses)
+        .select("web_domain", "pointed_url", entries)
+        .withColumn("stated_name", last_name)
+        .withColumn("location_name", F.expr(clean_text("stated_name")))
+        .withColumn("name", F.lower("location_name"))
+    )
+    namesakes = hospitals.groupBy("web_domain", F.lower(trimmed("hospital_name")).alias("name")).agg(
+        F.count("*").alias("n"), F.min("hospital_id").alias("hospital_id"), F.min(_entered_url()).alias("entered_url")
+    )
+    is_misdirected = F.coalesce("entered_url", "pointed_url") != F.col("entry.url")
+    return locations.join(namesakes.where(F.col("n") == 1), ["web_domain", "name"], "left").select(
+        "web_domain",
+        (F.col("index") + 1).alias("location_no"),
+        "location_name",
+        F.col("entry.url").alias("listed_url"),
+        "hospital_id",
+        F.when(F.col("hospital_id").isNotNull(), is_misdirected).alias("misdirected"),
+    )
 
 
 def assess_downloads(downloads: DataFrame) -> DataFrame:
-    """Each download without its bytes, but with its ``outcome`` and the file that it unpacks to."""
-    answered = F.col("content").isNotNull() & ~F.col("http_status").between(400, 599)
-    file = unpacked_file(payload_name(), F.when(answered, F.col("content")))
-    outcome = F.when(F.col("file.file_name").isNotNull(), LANDED).when(answered, UNPACK_ERROR).otherwise(HTTP_ERROR)
-    return downloads.withColumn("file", file).select("*", outcome.alias("outcome"), "file.*").drop("file", "content")
+    """Each download without its bytes, but with its ``outcome`` and the name and size of the file in it."""
+    named = _named_answers(downloads)
+    measured = named.withColumn("file", unpacked_file(named)).select("*", "file.file_name", "file.size_bytes")
+    return _with_outcome(measured.drop("file", *PAYLOAD_COLUMNS))
 
 
-def latest_fetch_first() -> list[Column]:
-    """The order in which a retry goes before the attempt it repeats."""
-    return [F.desc("fetched_at"), F.desc("download_id")]
+def land_all(downloads: DataFrame, store_uri: str) -> DataFrame:
+    """``assess_downloads`` with each file's digest. Computing it writes the files to the raw store."""
+    landed = land_payloads(_named_answers(downloads), store_uri, _latest_first(), one_per_hospital=False, digest=True)
+    return _with_outcome(landed)
 
 
-def deciding_attempts(urls: DataFrame, downloads: DataFrame) -> DataFrame:
-    """For each row of ``resolve_urls``, the latest fetch of that URL that landed, or else the latest."""
-    wanted = urls.select("hospital_id", F.col("mrf_url").alias("url"))
-    # Assessing comes first so that the join moves outcomes, not payloads.
-    attempts = assess_downloads(downloads).join(wanted, ["hospital_id", "url"])
-    deciding = first_per_group(attempts, ["hospital_id"], [F.col("outcome") != LANDED, *latest_fetch_first()])
+def land_deciding_attempts(urls: DataFrame, downloads: DataFrame, store_uri: str) -> DataFrame:
+    """For each row of ``resolve_urls``, the latest fetch of that URL that lands, or else the latest.
+
+    Computing it writes those files to the raw store. No fetch of another URL or hospital is opened, and none
+    that is older than one that landed.
+    """
+    wanted = downloads.join(urls.withColumnRenamed("mrf_url", "url"), ["hospital_id", "url"], "semi")
+    tried = land_payloads(_named_answers(wanted), store_uri, _latest_first(), one_per_hospital=True, digest=False)
+    deciding = first_per_group(_with_outcome(tried), ["hospital_id"], [F.col("outcome") != LANDED, *_latest_first()])
     without_attempt = F.when(F.col("mrf_url").isNull(), "no_url").otherwise("not_fetched")
     return urls.join(deciding, "hospital_id", "left").select(
         "hospital_id",
@@ -69,4 +94,38 @@ def deciding_attempts(urls: DataFrame, downloads: DataFrame) -> DataFrame:
         "snapshot_date",
         "file_name",
         "size_bytes",
+        "location",
     )
+
+
+def _entered_url() -> Column:
+    return F.nullif("mrf_url", F.lit(""))
+
+
+def _pointer_files(pointer_responses: DataFrame) -> DataFrame:
+    """Each site's best answer that names a URL: its ``lines``, each led by a line break, and that URL."""
+    answers = pointer_responses.where(F.col("http_status") == 200).withColumn("lines", F.concat(F.lit("\n"), "body"))
+    pointing = answers.withColumn("pointed_url", F.regexp_extract("lines", _URL_LINE, 1))
+    best_first = ["host_rank", F.desc("fetched_at"), F.desc("response_id")]
+    return first_per_group(pointing.where(F.col("pointed_url") != ""), ["web_domain"], best_first)
+
+
+def _named_answers(downloads: DataFrame) -> DataFrame:
+    """Add ``is_answered`` and the ``payload_name``: the end of the URL, without the query. Error pages go."""
+    payloads = payload_of(downloads)
+    has_payload = F.coalesce(*[F.when(F.col(name).isNotNull(), True) for name in payloads])
+    answered = (has_payload & ~F.col("http_status").between(400, 599)).eqNullSafe(True)
+    from_url = F.substring_index(F.substring_index("url", "/", -1), "?", 1)
+    name = F.coalesce(F.nullif(from_url, F.lit("")), F.concat("hospital_id", F.lit(_DEFAULT_NAME_SUFFIX)))
+    kept = {payload: F.when(answered, F.col(payload)) for payload in payloads}
+    return downloads.withColumns({"is_answered": answered, "payload_name": name, **kept})
+
+
+def _with_outcome(unpacked: DataFrame) -> DataFrame:
+    outcome = F.when(F.col("file_name").isNotNull(), LANDED).when(F.col("is_answered"), UNPACK_ERROR)
+    return unpacked.withColumn("outcome", outcome.otherwise(HTTP_ERROR)).drop("is_answered", "payload_name")
+
+
+def _latest_first() -> list[Column]:
+    """The order in which a retry goes before the attempt it repeats."""
+    return [F.desc("fetched_at"), F.desc("download_id")]

@@ -5,29 +5,25 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.distributed.groups import first_per_group
 from chargelens.distributed.storage import StoragePath
-from chargelens.distributed.workspace import settle, store, task_count
+from chargelens.distributed.workspace import settle, store
 from chargelens.operators import acquisition
 from chargelens.operators.acquisition import LANDED
 from chargelens.plans.warehouse import Warehouse
 from chargelens.schemas import FILE_LISTING
 from chargelens.sources import web
-from chargelens.sources.payloads import write_unpacked
-from chargelens.sources.raw_store import has_overlong_name, with_location
+from chargelens.sources.raw_store import with_file_path
 from chargelens.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
-# The outcome of a sound payload that no file system could hold under its name.
-NAME_TOO_LONG = "name_too_long"
-
 
 def fetch(hospitals: DataFrame, warehouse: Warehouse, get: web.Getter = web.http_get) -> list[DataFrame]:
     """Ask the hospitals' sites, and keep their answers as the tables ``pointer_responses`` and ``downloads``."""
     pointer_responses = store(web.fetch_pointers(hospitals, get), table_path(warehouse.fetched, "pointer_responses"))
     urls = acquisition.resolve_urls(hospitals, pointer_responses)
-    return [pointer_responses, store(web.fetch_price_files(urls, get), table_path(warehouse.fetched, "downloads"))]
+    downloads = web.fetch_price_files(urls, warehouse.fetched, get)
+    return [pointer_responses, store(downloads, table_path(warehouse.fetched, "downloads"))]
 
 
 def acquire(
@@ -38,36 +34,28 @@ def acquire(
     Folders of other dates are left alone, and a second run writes the same files again.
     """
     urls = settle(acquisition.resolve_urls(hospitals, pointer_responses))
-    report = _store_outcomes(acquisition.deciding_attempts(urls, downloads), "acquisition", warehouse)
-    _land(_landed(report, warehouse), downloads)
-    return report
+    outcomes = acquisition.land_deciding_attempts(urls, downloads, _store_uri(warehouse))
+    return _store_outcomes(outcomes, "acquisition", warehouse).drop("location")
 
 
 def unpack_all(downloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Land every download, registered or not, and report each. Of two with one path, the later stays."""
-    report = _store_outcomes(acquisition.assess_downloads(downloads), "downloads", warehouse)
-    _land(first_per_group(_landed(report, warehouse), ["file_path"], acquisition.latest_fetch_first()), downloads)
+    report = _store_outcomes(acquisition.land_all(downloads, _store_uri(warehouse)), "downloads", warehouse)
     return report.select("download_id", "hospital_id", "snapshot_date", "outcome", "file_name", "size_bytes", "sha256")
 
 
-def landed_files(report: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The files that ``acquire`` landed, as a table of files."""
-    return _landed(report, warehouse).select(*FILE_LISTING.names, "location")
+def landed_files(warehouse: Warehouse) -> DataFrame:
+    """The files that the last ``acquire`` landed, as a table of files."""
+    landed = warehouse.report("acquisition").where(F.col("outcome") == LANDED)
+    return with_file_path(landed).select(*FILE_LISTING.names, "location")
+
+
+def _store_uri(warehouse: Warehouse) -> str:
+    return StoragePath(warehouse.spark, warehouse.root).uri()
 
 
-def _store_outcomes(assessed: DataFrame, name: str, warehouse: Warehouse) -> DataFrame:
-    outcome = F.when((F.col("outcome") == LANDED) & has_overlong_name(), NAME_TOO_LONG).otherwise(F.col("outcome"))
-    report = warehouse.store_report(name, assessed.withColumn("outcome", outcome))
+def _store_outcomes(outcomes: DataFrame, name: str, warehouse: Warehouse) -> DataFrame:
+    report = warehouse.store_report(name, outcomes)
     if failed := report.where(F.col("outcome") != LANDED).count():
         log.warning("%d files did not land; see %s", failed, warehouse.path("reports", name))
     return report
-
-
-def _landed(report: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return with_location(report.where(F.col("outcome") == LANDED), StoragePath(warehouse.spark, warehouse.root).uri())
-
-
-def _land(chosen: DataFrame, downloads: DataFrame) -> None:
-    payloads = downloads.join(chosen.select("download_id", "location"), "download_id")
-    named = payloads.withColumn("payload_name", acquisition.payload_name())
-    write_unpacked(named.repartition(task_count(downloads), "download_id"))

@@ -50,7 +50,8 @@ def monthly_refresh(
 
     Also returns each staged hospital's scores, with the file behind them and whether this run landed it.
     """
-    landed = landed_files(acquire(hospitals, pointer_responses, downloads, warehouse), warehouse)
+    acquire(hospitals, pointer_responses, downloads, warehouse)
+    landed = landed_files(warehouse)
     files = overlay(kept_files.withColumn("is_new", F.lit(False)), landed.withColumn("is_new", F.lit(True)))
     result = refresh(hospitals, files, warehouse, strict)
     used = files.join(result.staged.report, "file_path", "semi")

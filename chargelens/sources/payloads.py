@@ -1,25 +1,32 @@
-"""Fetched payloads, plain, gzip or zip. They are streamed, so an unpacked file never has to fit in memory."""
+"""Fetched payloads, plain, gzip or zip. They are streamed, so an unpacked file never has to fit in memory.
+
+A download's payload is either in its row (``content``) or on shared storage (``location``).
+"""
 
 import gzip
 import hashlib
-import io
 import lzma
 import posixpath
-import shutil
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
+from chargelens.distributed.workspace import task_count
 from chargelens.schemas import LONG, TEXT, schema_of
 from chargelens.settings import MIB
-from chargelens.sources.raw_store import create_file
+from chargelens.sources.raw_store import LOCATION, create_raw_file, open_file, raw_location
+
+PAYLOAD_COLUMNS = ("content", "location")
 
 _UNPACKED_FILE = schema_of(file_name=TEXT, size_bytes=LONG, sha256=TEXT)
 
@@ -36,57 +43,100 @@ _BAD_ARCHIVE = (
 )
 
 
-def unpacked_file(payload_name: Column, content: Column) -> Column:
-    """The name, size and SHA-256 of the file in a payload; all null without content or if unpacking fails."""
+class _DamagedPayload(Exception):
+    """Unpacking failed. Failures to write the file are not this, and fail the task."""
+
+
+def payload_of(downloads: DataFrame) -> list[str]:
+    """Those of ``PAYLOAD_COLUMNS`` that the table has."""
+    return [name for name in PAYLOAD_COLUMNS if name in downloads.columns]
+
+
+def unpacked_file(downloads: DataFrame) -> Column:
+    """The name and size of the file in the payload called ``payload_name``; null if there is none."""
 
     @F.arrow_udf(_UNPACKED_FILE)
-    def measure_payloads(names: pa.Array, payloads: pa.Array) -> pa.Array:
-        files = [_measure(name.as_py(), payload.as_py()) for name, payload in zip(names, payloads)]
+    def measure_payloads(payloads: pa.Array) -> pa.Array:
+        files = [_unpack(payload.as_py(), lambda _: nullcontext(), digest=False) for payload in payloads]
         return pa.array(files, to_arrow_type(_UNPACKED_FILE))
 
-    return measure_payloads(payload_name, content)
+    return measure_payloads(F.struct("payload_name", *payload_of(downloads)))
 
 
-def write_unpacked(payloads: DataFrame) -> None:
-    """Unpack each row's ``content``, by its ``payload_name``, to its ``location`` in the raw store.
+def land_payloads(
+    downloads: DataFrame, store_uri: str, order: list[Column], *, one_per_hospital: bool, digest: bool
+) -> DataFrame:
+    """Unpack payloads into the raw store. In each row, the file's name, size, digest and location replace them.
 
-    A retried task writes the same bytes under the same names.
+    A payload is shuffled once and inflated once. Of two files with one path, the first in ``order`` stays. With
+    ``one_per_hospital``, the rows after a hospital's first file are dropped unopened. Computing the result again,
+    as a retried task does, writes the same bytes under the same names.
     """
+    keys = ["hospital_id"] if one_per_hospital else ["hospital_id", "snapshot_date"]
+    schema = schema_of(downloads.drop(*PAYLOAD_COLUMNS).schema, _UNPACKED_FILE, location=LOCATION)
+    arrow_schema = to_arrow_schema(schema)
+
+    def land_group(rows: Iterator[dict]) -> Iterator[dict]:
+        taken = set()
+        for row in rows:
+            folder = (store_uri, row["hospital_id"], row["snapshot_date"])
+            file = _unpack(row, lambda name: nullcontext() if name in taken else create_raw_file(*folder, name), digest)
+            yield row | file | {"location": raw_location(*folder, file["file_name"]) if file else None}
+            if file and one_per_hospital:
+                return
+            taken.add(file.get("file_name"))
+
+    def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        for _, group in groupby(rows, itemgetter(*keys)):
+            yield from (pa.RecordBatch.from_pylist([row], arrow_schema) for row in land_group(group))
+
+    grouped = downloads.repartition(task_count(downloads), *keys).sortWithinPartitions(*keys, *order)
+    return grouped.mapInArrow(land, schema)
+
+
+def _unpack(download: dict, create: Callable[[str], AbstractContextManager], digest: bool) -> dict:
+    """Inflate a payload into the stream, if any, that ``create`` gives for its file name. Empty if that fails."""
+    if download.get("content") is None and not download.get("location"):
+        return {}
+    checksum, size = hashlib.sha256(), 0
+    try:
+        with open_file(download) as payload:
+            with _reading_archive():
+                file_name, source = _open(download["payload_name"], payload)
+            with create(file_name) as target:
+                for block in _blocks(source):
+                    size += len(block)
+                    if digest:
+                        checksum.update(block)
+                    if target is not None:
+                        target.write(block)
+    except _DamagedPayload:
+        return {}
+    return {"file_name": file_name, "size_bytes": size, "sha256": checksum.hexdigest() if digest else None}
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                _, source = _open(row["payload_name"], row["content"])
-                with create_file(row["location"]) as target:
-                    shutil.copyfileobj(source, target, MIB)
-            yield batch.select(["payload_name"])
 
-    written = payloads.select("location", "payload_name", "content").mapInArrow(write, "payload_name string")
-    written.write.format("noop").mode("append").save()
+def _blocks(source: BinaryIO) -> Iterator[bytes]:
+    with _reading_archive():
+        while block := source.read(MIB):
+            yield block
 
 
-def _open(name: str, payload: bytes) -> tuple[str, BinaryIO]:
-    stream = io.BytesIO(payload)
+@contextmanager
+def _reading_archive() -> Iterator[None]:
+    try:
+        yield
+    except _BAD_ARCHIVE as error:
+        raise _DamagedPayload from error
+
+
+def _open(name: str, payload: BinaryIO) -> tuple[str, BinaryIO]:
     if name.endswith(".gz"):
-        return name.removesuffix(".gz"), gzip.GzipFile(fileobj=stream)
+        return name.removesuffix(".gz"), gzip.GzipFile(fileobj=payload, mode="rb")
     if not name.endswith(".zip"):
-        return name, stream
-    archive = zipfile.ZipFile(stream)
+        return name, payload
+    archive = zipfile.ZipFile(payload)
     for member in archive.infolist():
         if member.filename.lower().endswith((".csv", ".json")):
             return posixpath.basename(member.filename), archive.open(member)
     raise ValueError("the archive holds no price file")
-
-
-def _measure(name: str, payload: bytes | None) -> dict:
-    if payload is None:
-        return {}
-    digest, size = hashlib.sha256(), 0
-    try:
-        file_name, stream = _open(name, payload)
-        while block := stream.read(MIB):
-            digest.update(block)
-            size += len(block)
-    except _BAD_ARCHIVE:
-        return {}
-    return {"file_name": file_name, "size_bytes": size, "sha256": digest.hexdigest()}

@@ -4,21 +4,26 @@ To the rest of the library a store is a table of files with the ``FILE_LISTING``
 are either in the row (``content``) or on shared storage (``location``), where they have no size limit.
 """
 
+import datetime
+import hashlib
 import io
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
 from typing import BinaryIO
+from urllib.parse import quote_plus, unquote_plus
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from chargelens.distributed.storage import StoragePath
 from chargelens.distributed.workspace import materialize, task_count
-from chargelens.schemas import BINARY, FILE_LISTING, TEXT, schema_of
+from chargelens.schemas import BINARY, FILE_LISTING, LONG, TEXT, schema_of
 
 RAW_FOLDER = "raw"
 
@@ -26,11 +31,14 @@ RAW_FOLDER = "raw"
 LOCATION = schema_of(store=TEXT, path=TEXT)
 
 # Ids and names come from outside. One that is no safe name, such as "..", is stored URL-encoded behind a mark.
-_ENCODED_MARK = "%="
-_UNSAFE_NAME = rf"\A\.{{0,2}}\z|\A{_ENCODED_MARK}|[/\x00]"
+# One too long for a file system is stored as its digest behind another, and is noted in full in a folder of names.
+_ENCODED_MARK, _DIGEST_MARK = "%=", "%#"
+_UNSAFE_NAME = rf"\A\.{{0,2}}\Z|\A{_ENCODED_MARK}|\A{_DIGEST_MARK}|[/\x00]"
 _LONGEST_NAME_BYTES = 255
+_NAMES_FOLDER = "raw_names"
 
-_STORED_PATH = rf"(?s)\A{RAW_FOLDER}/([^/]+)/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/([^/]+)\z"
+_STORED_PATH = rf"(?s){RAW_FOLDER}/([^/]+)/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/([^/]+)"
+_FOUND_FILE = schema_of(hospital_id=TEXT, day=TEXT, file_name=TEXT, size_bytes=LONG, location=LOCATION)
 
 _CONNECTIONS: dict[str, tuple[fs.FileSystem, str]] = {}
 
@@ -38,44 +46,28 @@ _CONNECTIONS: dict[str, tuple[fs.FileSystem, str]] = {}
 def read_raw_store(spark: SparkSession, root: str) -> DataFrame:
     """List the files under ``<root>/raw``. Tasks walk the hospitals' folders; no content is read."""
     store = StoragePath(spark, root)
-    store_uri = store.uri()
+    store_uri, schema = store.uri(), to_arrow_schema(_FOUND_FILE)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _connect(store_uri)
         for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
-            path = f"{base}/{RAW_FOLDER}/{folder}"
-            if filesystem.get_file_info(path).is_file:
-                continue
-            entries = filesystem.get_file_info(fs.FileSelector(path, recursive=True))
-            if found := [entry for entry in entries if entry.is_file]:
-                paths = [entry.path.removeprefix(f"{base}/") for entry in found]
-                yield pa.record_batch({"path": paths, "size_bytes": [entry.size for entry in found]})
+            yield pa.RecordBatch.from_pylist(list(_files_in(store_uri, folder)), schema)
 
     folders = spark.createDataFrame([(name,) for name in (store / RAW_FOLDER).names()], "folder string")
-    hospital, day, name = (F.regexp_extract("path", _STORED_PATH, group) for group in (1, 2, 3))
-    files = folders.mapInArrow(walk, "path string, size_bytes long").withColumns(
-        {"hospital_id": _given_name(hospital), "snapshot_date": day.try_cast("date"), "file_name": _given_name(name)}
-    )
-    listing = materialize(with_location(files.dropna(), store_uri).select(*FILE_LISTING.names, "location"))
+    files = folders.mapInArrow(walk, _FOUND_FILE).withColumn("snapshot_date", F.col("day").try_cast("date"))
+    listing = materialize(with_file_path(files.dropna()).select(*FILE_LISTING.names, "location"))
     # Spark would give so small a table to one task, which would then open every file.
     return listing.repartition(task_count(listing), "file_path")
 
 
-def with_location(files: DataFrame, store_uri: str) -> DataFrame:
-    """Add the ``file_path`` and ``location`` that follow from each file's hospital, date and name."""
+def with_file_path(files: DataFrame) -> DataFrame:
+    """Add the ``file_path`` that follows from each file's hospital, date and name."""
+    day = F.col("snapshot_date").cast("string")
+    return files.withColumn("file_path", F.concat_ws("/", F.lit(RAW_FOLDER), "hospital_id", day, "file_name"))
 
-    def path(spell: Callable[[str], Column]) -> Column:
-        day = F.col("snapshot_date").cast("string")
-        return F.concat_ws("/", F.lit(RAW_FOLDER), spell("hospital_id"), day, spell("file_name"))
 
-    location = F.struct(F.lit(store_uri).alias("store"), path(_stored_name).alias("path"))
-    return files.withColumns({"file_path": path(F.col), "location": location})
-
-
-def has_overlong_name() -> Column:
-    """Whether a file's name, or its hospital's id, is longer than file systems allow."""
-    lengths = [F.octet_length(_stored_name(name)) for name in ("hospital_id", "file_name")]
-    return F.greatest(*lengths) > _LONGEST_NAME_BYTES
+def raw_location(store_uri: str, hospital_id: str, day: datetime.date, file_name: str) -> dict:
+    """Where the store keeps a file, whatever the id and name hold and however long they are."""
+    return {"store": store_uri, "path": f"{RAW_FOLDER}/{_stored_name(hospital_id)}/{day}/{_stored_name(file_name)}"}
 
 
 def overlay(older: DataFrame, newer: DataFrame) -> DataFrame:
@@ -108,26 +100,60 @@ def open_file(file: Mapping) -> BinaryIO:
 
 @contextmanager
 def create_file(location: Mapping) -> Iterator[BinaryIO]:
-    """Inside a task: write one file of the store. It appears under its name only once it is complete."""
+    """Inside a task: write one file of a store. It appears under its name only once it is complete."""
     filesystem, base = _connect(location["store"])
-    target = f"{base}/{location['path']}"
-    dated_folder = posixpath.dirname(target)
-    filesystem.create_dir(dated_folder)
-    # Listings see only dated folders, so what a lost task leaves beside them is never taken for a file.
-    partial = f"{posixpath.dirname(dated_folder)}/{uuid.uuid4().hex}.partial"
-    with filesystem.open_output_stream(partial, compression=None) as stream:
-        yield stream
-    filesystem.move(partial, target)
-
-
-def _stored_name(column: str) -> Column:
-    encoded = F.concat(F.lit(_ENCODED_MARK), F.url_encode(column))
-    return F.when(F.col(column).rlike(_UNSAFE_NAME), encoded).otherwise(F.col(column))
-
-
-def _given_name(stored: Column) -> Column:
-    decoded = F.try_url_decode(F.substr(stored, F.lit(len(_ENCODED_MARK) + 1)))
-    return F.when(stored.startswith(_ENCODED_MARK), decoded).otherwise(stored)
+    # Neither listings nor Spark's readers see this name, so what a lost task leaves is never taken for a file.
+    own_draft, target = f"{base}/_{uuid.uuid4().hex}.partial", f"{base}/{location['path']}"
+    filesystem.create_dir(base)
+    try:
+        with filesystem.open_output_stream(own_draft, compression=None) as stream:
+            yield stream
+    except Exception:
+        with suppress(OSError):
+            filesystem.delete_file(own_draft)
+        raise
+    filesystem.create_dir(posixpath.dirname(target))
+    filesystem.move(own_draft, target)
+
+
+def create_raw_file(
+    store_uri: str, hospital_id: str, day: datetime.date, file_name: str
+) -> AbstractContextManager[BinaryIO]:
+    """``create_file`` at a ``raw_location``, after noting the names that are too long to stand in its path."""
+    for name in (hospital_id, file_name):
+        if (stored := _stored_name(name)).startswith(_DIGEST_MARK):
+            with create_file({"store": store_uri, "path": f"{_NAMES_FOLDER}/{stored}"}) as note:
+                note.write(name.encode())
+    return create_file(raw_location(store_uri, hospital_id, day, file_name))
+
+
+def _files_in(store_uri: str, folder: str) -> Iterator[dict]:
+    filesystem, base = _connect(store_uri)
+    if filesystem.get_file_info(top := f"{base}/{RAW_FOLDER}/{folder}").is_file:
+        return
+    for entry in filesystem.get_file_info(fs.FileSelector(top, recursive=True)):
+        if entry.is_file and (found := re.fullmatch(_STORED_PATH, entry.path.removeprefix(f"{base}/"))):
+            yield {
+                "hospital_id": _given_name(store_uri, found[1]),
+                "day": found[2],
+                "file_name": _given_name(store_uri, found[3]),
+                "size_bytes": entry.size,
+                "location": {"store": store_uri, "path": found[0]},
+            }
+
+
+def _stored_name(name: str) -> str:
+    stored = _ENCODED_MARK + quote_plus(name) if re.search(_UNSAFE_NAME, name) else name
+    fits = len(stored.encode()) <= _LONGEST_NAME_BYTES
+    return stored if fits else _DIGEST_MARK + hashlib.sha256(name.encode()).hexdigest()
+
+
+def _given_name(store_uri: str, stored: str) -> str:
+    if stored.startswith(_DIGEST_MARK):
+        location = {"store": store_uri, "path": f"{_NAMES_FOLDER}/{stored}"}
+        with suppress(FileNotFoundError), open_file({"location": location}) as note:
+            return note.read().decode()
+    return unquote_plus(stored.removeprefix(_ENCODED_MARK)) if stored.startswith(_ENCODED_MARK) else stored
 
 
 def _connect(store_uri: str) -> tuple[fs.FileSystem, str]:

@@ -7,7 +7,10 @@ import datetime
 import http.client
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
+from contextlib import suppress
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,58 +18,109 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chargelens import __version__
+from chargelens.distributed.storage import StoragePath
 from chargelens.distributed.workspace import materialize, task_count
 from chargelens.schemas import BINARY, DATE, INPUT_TABLES, INT, TEXT, TIMESTAMP, schema_of
+from chargelens.settings import MIB
+from chargelens.sources.raw_store import LOCATION, create_file
 
 # Where federal rules have a site publish its pointer file, on the bare domain or else under www.
 _POINTER_URLS = ("https://%s/cms-hpt.txt", "https://www.%s/cms-hpt.txt")
 
 _TIMEOUT_SECONDS = 90
 
-_ANSWERS = schema_of(url=TEXT, fetched_at=TIMESTAMP, snapshot_date=DATE, http_status=INT, content=BINARY)
+# A pointer file lists a site's locations. A longer answer is something else, and is recorded without a body.
+_LONGEST_POINTER_BYTES = 64 * MIB
 
-# From a URL to the status and body of its answer; both are null if none came.
-Getter = Callable[[str], tuple[int | None, bytes | None]]
+_NO_ANSWER = (OSError, ValueError, http.client.HTTPException)
 
+_ANSWERS = schema_of(
+    url=TEXT, fetched_at=TIMESTAMP, snapshot_date=DATE, http_status=INT, content=BINARY, location=LOCATION
+)
 
-def http_get(url: str) -> tuple[int | None, bytes | None]:
+# From a URL to the status of its answer and the body as an open stream; both are null if none came.
+Getter = Callable[[str], tuple[int | None, BinaryIO | None]]
+
+
+class _BrokenOff(Exception):
+    """An answer ended before its body did."""
+
+
+def http_get(url: str) -> tuple[int | None, BinaryIO | None]:
     """The default ``Getter``. URLs come from other people's files, so only web schemes are followed."""
     if not url.lower().startswith(("http://", "https://")):
         return None, None
     try:
         request = urllib.request.Request(url, headers={"User-Agent": f"chargelens/{__version__}"})
-        with urllib.request.urlopen(request, timeout=_TIMEOUT_SECONDS) as response:
-            return response.status, response.read()
+        response = urllib.request.urlopen(request, timeout=_TIMEOUT_SECONDS)
+        return response.status, response
     except urllib.error.HTTPError as error:
         return error.code, None
-    except (OSError, ValueError, http.client.HTTPException):
+    except _NO_ANSWER:
         return None, None
 
 
 def fetch_pointers(hospitals: DataFrame, get: Getter = http_get) -> DataFrame:
     """The table ``pointer_responses``, for the sites of the hospitals that have no URL in the registry."""
+
+    def keep_in_row(blocks: Iterator[bytes]) -> dict:
+        content = bytearray()
+        for block in blocks:
+            content += block
+            if len(content) > _LONGEST_POINTER_BYTES:
+                return {}
+        return {"content": bytes(content)}
+
     sites = hospitals.where(F.coalesce("mrf_url", F.lit("")) == "").select("web_domain").dropna().distinct()
     urls = F.array(*[F.format_string(pattern, "web_domain") for pattern in _POINTER_URLS])
-    answered = _answered(sites.select("web_domain", F.posexplode(urls).alias("host_rank", "url")), "response_id", get)
+    requests = sites.select("web_domain", F.posexplode(urls).alias("host_rank", "url"))
+    answered = _answered(requests, "response_id", get, keep_in_row)
     body = F.make_valid_utf8(F.col("content").cast("string"))
     return answered.withColumn("body", body).select(*INPUT_TABLES["pointer_responses"].names)
 
 
-def fetch_price_files(urls: DataFrame, get: Getter = http_get) -> DataFrame:
-    """The table ``downloads``, for each hospital's ``mrf_url``. A payload as sent must be under 2 GB."""
+def fetch_price_files(urls: DataFrame, folder: str, get: Getter = http_get) -> DataFrame:
+    """The table ``downloads``, for each hospital's ``mrf_url``.
+
+    Payloads are streamed to new files under ``<folder>/payloads``, so they have no size limit. Rows carry their
+    ``location`` and no ``content``.
+    """
+    store_uri = StoragePath(urls.sparkSession, folder).uri()
+
+    def keep_on_storage(blocks: Iterator[bytes]) -> dict:
+        location = {"store": store_uri, "path": f"payloads/{uuid.uuid4().hex}"}
+        with create_file(location) as file:
+            file.writelines(blocks)
+        return {"location": location}
+
     requests = urls.select("hospital_id", F.col("mrf_url").alias("url")).dropna()
-    return _answered(requests, "download_id", get).select(*INPUT_TABLES["downloads"].names)
+    return _answered(requests, "download_id", get, keep_on_storage).select(*INPUT_TABLES["downloads"].names, "location")
 
 
-def _answered(requests: DataFrame, id_column: str, get: Getter) -> DataFrame:
+def _answered(requests: DataFrame, id_column: str, get: Getter, keep: Callable[[Iterator[bytes]], dict]) -> DataFrame:
     """The requests, numbered, with their answers. A URL that several share is fetched once."""
     arrow_schema = to_arrow_schema(_ANSWERS)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for url in (url for batch in batches for url in batch["url"].to_pylist()):
             now = datetime.datetime.now(datetime.UTC)
-            yield pa.record_batch([[value] for value in (url, now, now.date(), *get(url))], arrow_schema)
+            answer, (status, body) = {"url": url, "fetched_at": now, "snapshot_date": now.date()}, get(url)
+            with suppress(_BrokenOff):
+                answer |= {"http_status": status} | ({} if body is None else keep(_blocks(body)))
+            yield pa.RecordBatch.from_pylist([answer], arrow_schema)
 
     urls = requests.select("url").distinct().repartition(task_count(requests), "url")
     answers = materialize(urls.mapInArrow(fetch, _ANSWERS))
     return materialize(requests.withColumn(id_column, F.monotonically_increasing_id())).join(answers, "url")
+
+
+def _blocks(body: BinaryIO) -> Iterator[bytes]:
+    try:
+        with body:
+            while block := body.read(MIB):
+                yield block
+    except _NO_ANSWER as error:
+        raise _BrokenOff from error
+    # An HTTP response counts down the length that it announced, but does not complain if some is left.
+    if getattr(body, "length", None):
+        raise _BrokenOff

@@ -8,11 +8,12 @@ import pytest
 from chargelens.operators import file_audits
 from chargelens.plans.acquire import acquire, unpack_all
 from chargelens.plans.stage import stage
-from chargelens.queries import files, runs
+from chargelens.queries import files, runs, streams
 from chargelens.sources.raw_store import overlay, read_raw_store
+from chargelens.sources.tables import read_tables
 from tests.support import plain
 from tests.support.awkward import ODD_FILES
-from tests.support.build import csv_file, day, download, json_file, raw_file, zip_bytes
+from tests.support.build import csv_file, day, download, json_file, raw_file, write_tables, zip_bytes
 from tests.support.compare import assert_same_rows, stored_rows
 from tests.support.plain import pick
 
@@ -66,17 +67,41 @@ def test_names_cannot_escape_the_store(spark, table, warehouse):
     downloads = [
         download(1, "../outside", "https://a.example/p.csv", b"x"),
         download(2, "a", "https://a.example/..", b"x"),
-        download(3, "a", "https://a.example/" + "n" * 300, b"x"),
         download(4, "a", "https://a.example/p.zip", zip_bytes({"../../up.csv": b"safe"})),
     ]
     report = unpack_all(table("downloads", downloads), warehouse).orderBy("download_id")
-    assert [row.outcome for row in report.collect()] == ["landed", "landed", "name_too_long", "landed"]
+    assert [row.outcome for row in report.collect()] == ["landed"] * 3
     stored = sorted(stored_files(warehouse))
     assert stored == ["%=..%2Foutside/2026-07-01/p.csv", "a/2026-07-01/%=..", "a/2026-07-01/up.csv"]
     listed = read_raw_store(spark, warehouse.root).select("hospital_id", "file_name").collect()
     assert sorted(listed) == [("../outside", "p.csv"), ("a", ".."), ("a", "up.csv")]
 
 
+def test_names_too_long_for_a_file_system_land_and_are_staged(spark, warehouse, tmp_path):
+    hospital_id, name = "é" * 200, "n" * 300 + ".csv"
+    url, content = f"https://a.example/p?signature=x/{name}", csv_file("A", {"1": 10})
+    registry = [{"hospital_id": hospital_id, "mrf_url": url}]
+    folder = write_tables(tmp_path, hospitals=registry, downloads=[download(1, hospital_id, url, content)])
+    tables = read_tables(spark, folder, "hospitals", "pointer_responses", "downloads")
+    for report in (acquire(*tables, warehouse), files.unpack_snapshots(spark, folder)):
+        assert report.select("outcome", "file_name", "size_bytes").collect() == [("landed", name, len(content))]
+    assert streams.stream_download_health(spark, folder).select("n_landed", "bytes_landed").first() == (1, len(content))
+
+    store = read_raw_store(spark, warehouse.root)
+    assert store.select("file_path").collect() == [(f"raw/{hospital_id}/2026-07-01/{name}",)]
+    assert stage(tables[0], store, warehouse).charges.select("hospital_id").collect() == [(hospital_id,)]
+
+
+def test_no_unwanted_payload_is_opened(table, warehouse):
+    url = "https://a.example/p.csv"
+    rows = [download(1, "a", url, b"x", at="09:00"), download(2, "a", url, None, at="08:00")]
+    rows += [download(3, "a", f"{url}?outdated", None, at="10:00"), download(4, "stray", url, None)]
+    missing = "if(content IS NULL, struct('file:///' AS store, 'no/such/payload' AS path), NULL) AS location"
+    registry = table("hospitals", [{"hospital_id": "a", "mrf_url": url}]), table("pointer_responses", [])
+    report = acquire(*registry, table("downloads", rows).selectExpr("*", missing), warehouse)
+    assert report.select("outcome", "download_id").collect() == [("landed", 1)]
+
+
 @pytest.mark.parametrize("audit", [file_audits.file_formats, file_audits.header_positions, file_audits.repeated_files])
 def test_audits_see_the_same_in_real_files_as_in_a_table(spark, table, warehouse, audit):
     wide = b"a\nb\n" + b"column," * 2000 + b"last\n1\n"

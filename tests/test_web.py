@@ -1,10 +1,13 @@
 """Fetching, from sites that are made up for the test and never touch the network."""
 
 import gzip
+import io
 from pathlib import Path
 
 from chargelens.plans.acquire import acquire, fetch
+from chargelens.settings import MIB
 from chargelens.sources.web import http_get
+from tests.support.build import zip_bytes
 
 
 def test_fetched_answers_are_stored_and_can_be_landed(table, warehouse):
@@ -22,7 +25,12 @@ def test_fetched_answers_are_stored_and_can_be_landed(table, warehouse):
             {"hospital_id": "d"},
         ],
     )
-    pointers, downloads = fetch(hospitals, warehouse, lambda url: pages.get(url, (None, None)))
+
+    def get(url):
+        status, body = pages.get(url, (None, None))
+        return status, body and io.BytesIO(body)
+
+    pointers, downloads = fetch(hospitals, warehouse, get)
     assert sorted(pointers.select("host_rank", "http_status").collect()) == [(0, 404), (1, 200)]
 
     outcomes = dict(acquire(hospitals, pointers, downloads, warehouse).select("hospital_id", "outcome").collect())
@@ -30,6 +38,33 @@ def test_fetched_answers_are_stored_and_can_be_landed(table, warehouse):
     assert [path.read_bytes() for path in Path(warehouse.root).glob("raw/*/*/p.csv")] == [b"prices"] * 2
 
 
+def test_payloads_are_streamed_to_storage_and_a_broken_one_stops_no_other(table, warehouse):
+    size = 20 * MIB + 1
+
+    def get(url):
+        class Body(io.RawIOBase):
+            length = size
+
+            def read(self, wanted=-1):
+                if not 0 < wanted <= MIB:
+                    raise MemoryError("too large to read at once")
+                if self.length < size and url.endswith("reset.csv"):
+                    raise ConnectionResetError
+                given = 0 if self.length < size and url.endswith("short.csv") else min(wanted, self.length)
+                self.length -= given
+                return b"x" * given
+
+        return 200, io.BytesIO(archive) if url.endswith(".zip") else Body()
+
+    archive, names = zip_bytes({"p.csv": b"prices"}), ("large.csv", "reset.csv", "short.csv", "p.zip")
+    hospitals = table("hospitals", [{"hospital_id": name, "mrf_url": f"https://a.example/{name}"} for name in names])
+    pointers, downloads = fetch(hospitals, warehouse, get)
+    assert downloads.where("content IS NOT NULL").isEmpty()
+    report = acquire(hospitals, pointers, downloads, warehouse).orderBy("hospital_id").select("outcome", "size_bytes")
+    assert report.collect() == [("landed", size), ("landed", 6), ("http_error", None), ("http_error", None)]
+    assert not list(Path(warehouse.root).rglob("*.partial"))
+
+
 def test_a_pointer_cannot_make_a_task_read_its_own_files():
     assert http_get(Path(__file__).as_uri()) == (None, None)
     assert http_get("https://") == (None, None)
