@@ -36,6 +36,6 @@ class StoragePath:
         finally:
             stream.close()
 
-    def rename(self, target: "StoragePath") -> None:
-        if not self._filesystem.rename(self._path, target._path):
-            raise OSError(f"Cannot rename {self.uri()} to {target.uri()}")
+    def remove(self) -> None:
+        """Delete a folder. This is only for one that the caller itself has just made."""
+        self._filesystem.delete(self._path, True)

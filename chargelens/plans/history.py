@@ -38,7 +38,7 @@ def backfill(hospitals: DataFrame, files: DataFrame, warehouse: Warehouse) -> Da
     history = charge_history(warehouse)
     run_together(
         warehouse.spark,
-        lambda: history.replace(parsed.charges, parsed.files, "backfill"),
+        lambda: history.replace(parsed.charges, parsed.files),
         lambda: warehouse.store_report("quarantined_files", parsed.unreadable),
     )
     counts = history.read().groupBy(*SNAPSHOT).agg(

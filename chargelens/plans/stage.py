@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.distributed.workspace import materialize, materialize_measured, run_together
+from chargelens.distributed.workspace import materialize, run_together
 from chargelens.operators.cleaning import canonicalize, is_usable
 from chargelens.operators.scorecard import quality_scorecard
 from chargelens.operators.snapshots import latest_snapshots, listed_files, registered
 from chargelens.plans.warehouse import Warehouse
 from chargelens.schemas import FILE_IDENTITY, STAGED_CHARGES
-from chargelens.sources.price_files import read_records
+from chargelens.sources.price_files import price_files, read_part_records, store_whole_files
 from chargelens.sources.scorecard_csv import write_scorecard
 
 log = logging.getLogger(__name__)
@@ -26,8 +26,8 @@ class ParsedFiles:
     """Price files parsed once, into scratch, so that rows and reports come from the same single pass."""
 
     def __init__(self, files: DataFrame, file_format: str | None = None):
-        self._rows, (self.n_rows, self.n_unreadable, self.n_dropped) = materialize_measured(
-            read_records(files, file_format),
+        self._rows, (self.n_rows, self.n_unreadable, self.n_dropped) = store_whole_files(
+            read_part_records(files, file_format),
             F.count("*"),
             F.count("problem"),
             F.count_if(F.col("is_record") & ~is_usable()),
@@ -69,6 +69,15 @@ class Staged:
     report: DataFrame
 
 
+def ingest(files: DataFrame, file_format: str, warehouse: Warehouse) -> DataFrame:
+    """The records of all price files of one layout. The report ``unreadable_files`` names those that give none."""
+    parsed = ParsedFiles(price_files(files, file_format), file_format)
+    warehouse.store_report("unreadable_files", parsed.unreadable)
+    if parsed.n_unreadable:
+        log.warning("Paths and reasons are in %s", warehouse.path("reports", "unreadable_files"))
+    return parsed.records
+
+
 def current_listing(hospitals: DataFrame, files: DataFrame) -> DataFrame:
     """The listing of each registered hospital's latest price file."""
     return registered(latest_snapshots(files), hospitals)
@@ -122,19 +131,41 @@ def stage(
 
 
 def stage_in_steps(
-    hospitals: DataFrame, files: DataFrame, warehouse: Warehouse, steps: int = 8, stop_after: int | None = None
+    hospitals: DataFrame,
+    files: DataFrame,
+    warehouse: Warehouse,
+    steps: int = 8,
+    stop_after: int | None = None,
+    keep_others: bool = False,
 ) -> None:
     """Stage the latest files that are not staged yet, committing after each of ``steps`` shares of them.
 
     A run that dies, or that ``stop_after`` ends early, is continued by calling this again: the staged
-    table's ledger says which files are finished, and an uncommitted step counts for nothing.
+    table's ledger says which files are finished, and an uncommitted step counts for nothing. As in a full
+    run, a hospital that is not registered or has no file ends up without rows, unless ``keep_others`` is set.
     """
-    finished = warehouse.staged.ledger()
-    pending = current_listing(hospitals, files).join(finished, ["file_path", "size_bytes"], "anti")
+    finished, listing = warehouse.staged.ledger(), current_listing(hospitals, files)
+    pending = listing.join(finished, ["file_path", "size_bytes"], "anti")
     pending = materialize(pending.withColumn("step", F.pmod(F.xxhash64("hospital_id"), F.lit(steps))))
     open_steps = pending.agg(F.sort_array(F.collect_set("step"))).first()[0]
     for step in open_steps[:stop_after]:
         replace_hospitals(files, pending.where(F.col("step") == step), warehouse)
+    if not keep_others and open_steps == open_steps[:stop_after]:
+        gone = materialize(_stored_hospitals(warehouse).join(listing, "hospital_id", "anti"))
+        if not gone.isEmpty():
+            warehouse.staged.replace(warehouse.staged.read().limit(0), gone)
+
+
+def compact(hospitals: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Rewrite the staged table as plain Parquet without replaced rows, and return it as any reader sees it.
+
+    Hospitals that are not in the registry are removed, and listed in the report ``removed_hospitals``.
+    """
+    counts = warehouse.staged.read().groupBy("hospital_id").agg(F.count("*").alias("removed_rows"))
+    removed = warehouse.store_report("removed_hospitals", materialize(counts).join(hospitals, "hospital_id", "anti"))
+    if n_removed := removed.count():
+        log.warning("%d hospitals are removed; see %s", n_removed, warehouse.path("reports", "removed_hospitals"))
+    return warehouse.staged.compact(hospitals)
 
 
 def staging_outcomes(hospitals: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -143,10 +174,10 @@ def staging_outcomes(hospitals: DataFrame, warehouse: Warehouse) -> DataFrame:
     return _account_for(hospitals, warehouse.staged.ledger().join(staged_rows, "hospital_id", "left"))
 
 
-def replace_hospitals(files: DataFrame, listing: DataFrame, warehouse: Warehouse, tag: str = "files") -> None:
+def replace_hospitals(files: DataFrame, listing: DataFrame, warehouse: Warehouse) -> None:
     """Give each listed file's hospital that file's rows; none if the file is unreadable."""
     parsed = ParsedFiles(listed_files(files, listing))
-    warehouse.staged.replace(parsed.charges, parsed.files, tag)
+    warehouse.staged.replace(parsed.charges, parsed.files)
 
 
 def upsert(hospitals: DataFrame, files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -155,7 +186,7 @@ def upsert(hospitals: DataFrame, files: DataFrame, warehouse: Warehouse) -> Data
     A missing, unreadable or empty file never costs a hospital the rows it has.
     """
     parsed = ParsedFiles(current_files(hospitals, files))
-    warehouse.staged.replace(parsed.charges, parsed.files.where(F.col("usable_rows") > 0), "upsert")
+    warehouse.staged.replace(parsed.charges, parsed.files.where(F.col("usable_rows") > 0))
     return parsed.charges
 
 
@@ -189,6 +220,11 @@ def upsert_summary(before: DataFrame, incoming: DataFrame, after: DataFrame) ->
     )
 
 
+def _stored_hospitals(warehouse: Warehouse) -> DataFrame:
+    with_file = warehouse.staged.ledger().where(F.col("file_path").isNotNull())
+    return warehouse.staged.read().select("hospital_id").union(with_file.select("hospital_id")).distinct()
+
+
 def _is_usable_record() -> Column:
     return F.col("is_record") & is_usable()
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargelens.operators import acquisition, file_audits, snapshots
 from chargelens.plans.acquire import unpack_all
-from chargelens.plans.stage import ParsedFiles, current_files
+from chargelens.plans.stage import ParsedFiles, current_files, ingest
 from chargelens.plans.warehouse import Warehouse
 from chargelens.schemas import FILE_METADATA
-from chargelens.sources.price_files import price_files, read_csv_heads, read_item_codes
+from chargelens.sources.price_files import read_csv_heads, read_item_codes, read_wide_records
 from chargelens.sources.tables import read_table, read_tables
 
 
@@ -21,6 +21,11 @@ def resolve_mrf_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return acquisition.resolve_urls(*read_tables(spark, data_dir, "hospitals", "pointer_responses"))
 
 
+def pointer_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every location in each site's pointer file, and the hospitals that are sent to a sister's price file."""
+    return acquisition.pointer_locations(*read_tables(spark, data_dir, "hospitals", "pointer_responses"))
+
+
 def unpack_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack and store every fetched payload, and give its outcome, name, size and digest."""
     return unpack_all(read_table(spark, data_dir, "downloads"), Warehouse.scratch(spark))
@@ -48,14 +53,19 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_audits.header_positions(read_table(spark, data_dir, "raw_files"))
 
 
-def ingest_tall_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The charge records of all CSV price files, each read by its own headers."""
-    return ParsedFiles(price_files(read_table(spark, data_dir, "raw_files"), "csv"), "csv").records
+def ingest_tall_csv(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The charge records of all CSV price files, each read by its own headers; too short files are reported."""
+    return ingest(read_table(spark, data_dir, "raw_files"), "csv", warehouse or Warehouse.scratch(spark))
+
+
+def ingest_wide_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One charge record per item and plan of the CSV files that name their payers in the headers."""
+    return read_wide_records(read_table(spark, data_dir, "raw_files"))
 
 
-def ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The charge records of all JSON price files, flattened."""
-    return ParsedFiles(price_files(read_table(spark, data_dir, "raw_files"), "json"), "json").records
+def ingest_json(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The charge records of all JSON price files, flattened; unreadable files are reported."""
+    return ingest(read_table(spark, data_dir, "raw_files"), "json", warehouse or Warehouse.scratch(spark))
 
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:

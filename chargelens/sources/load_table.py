@@ -2,18 +2,18 @@
 
 Overwriting partitions would need a folder per hospital, cannot leave a hospital without rows, and loses
 data if a job dies while committing. A load instead goes to a folder of its own, with a ledger of the keys
-it replaces, and counts once its marker file exists. Stored rows are never touched::
+it replaces, and counts once its marker file exists. Stored rows are touched only by ``compact``::
 
     <table>/*.parquet                  the last full build, if there was one
     <table>/_loads/<load>/rows         the load's rows
     <table>/_loads/<load>/ledger       the keys whose earlier rows it replaces, with notes on each
     <table>/_loads/committed/<load>    written last
+    <table>.compaction                 the copy that stands in for the table while it is rewritten
 """
 
 import uuid
 from collections.abc import Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,33 +24,18 @@ from chargelens.distributed.storage import StoragePath
 from chargelens.distributed.workspace import run_together, store
 from chargelens.schemas import INT, schema_of
 
-# A load that would leave readers with more folders than this carries all current rows along instead.
-MOST_OPEN_LOADS = 32
-
 # The number of the full build, whose rows lie in the table's own folder.
 _BUILD = 0
 
-
-class _Load(NamedTuple):
-    number: int
-    is_full: bool
-    tag: str
-    attempt: str = ""
-
-    @classmethod
-    def named(cls, name: str) -> "_Load":
-        number, extent, tag, attempt = name.split(".")
-        return cls(int(number), extent == "full", tag, attempt)
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:08d}.{'full' if self.is_full else 'part'}.{self.tag}.{self.attempt}"
+# Ends the name of a marker which says that no copy stands in any more.
+_RETURNED = "returned"
 
 
 class LoadTable:
     """A table with one writer at a time, whose rows are replaced by non-null ``keys``.
 
-    ``notes`` declares further ledger columns, such as the file that a hospital's rows came from.
+    ``notes`` declares further ledger columns, such as the file that a hospital's rows came from. Those that
+    a load does not give are null.
     """
 
     def __init__(
@@ -63,65 +48,90 @@ class LoadTable:
     ):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
         self._ledger_schema = StructType([schema[key] for key in keys] + list(notes or []))
-        self._markers = StoragePath(spark, f"{path}/_loads/committed")
+        self._copies = f"{path}.compaction"
+        self._moves = StoragePath(spark, f"{self._copies}/moves")
 
     def overwrite(self, rows: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
         """Start the table afresh, as plain Parquet, and return it as read back."""
-        stored = store(rows.select(*self.schema.names), self.path)
-        if ledger is not None:
-            self._commit(_Load(_BUILD, False, "build"), ledger=ledger.select(*self._ledger_schema.names))
+        stored = self._build(self.path, rows, ledger)
+        if self._home() != self.path:
+            (self._moves / _next_name(self._moves.names(), _RETURNED)).write(b"")
         return stored
 
-    def replace(self, rows: DataFrame, ledger: DataFrame, tag: str = "load") -> None:
-        """Give each key in ``ledger`` exactly its rows among ``rows``, which may be none."""
-        loads = self._open_loads()
-        load = _Load((loads[-1].number if loads else _BUILD) + 1, len(loads) >= MOST_OPEN_LOADS, tag)
-        rows, ledger = rows.select(*self.schema.names), ledger.select(*self._ledger_schema.names)
-        if load.is_full:
-            rows = self.read().join(ledger, self.keys, "anti").unionByName(rows)
-            ledger = self.ledger().join(ledger, self.keys, "anti").unionByName(ledger)
-        self._commit(load, rows=rows, ledger=ledger)
-
-    def has_load(self, tag: str) -> bool:
-        """Whether a load with this tag was committed; a stream uses it to recognise a replayed batch."""
-        return any(_Load.named(name).tag == tag for name in self._markers.names())
+    def replace(self, rows: DataFrame, ledger: DataFrame) -> None:
+        """Add ``rows`` and retire all earlier rows of the keys in ``ledger``. Nothing else is written."""
+        home = self._home()
+        parts = {"rows": rows.select(*self.schema.names), "ledger": ledger.to(self._ledger_schema)}
+        self._commit(home, _next_name(self._loads(home), uuid.uuid4().hex), **parts)
+
+    def compact(self, kept_keys: DataFrame | None = None) -> DataFrame:
+        """Rewrite the folder as plain Parquet of the current rows, or those of ``kept_keys``, and return them.
+
+        The rows are copied aside first, and the copy stands in until the folder is whole again. So after a
+        stop at any point, reads, loads and another compaction work as before.
+        """
+        rows, ledger = self.read(), self.ledger()
+        if kept_keys is not None:
+            rows, ledger = rows.join(kept_keys, self.keys, "semi"), ledger.join(kept_keys, self.keys, "semi")
+        name = _next_name(self._moves.names(), uuid.uuid4().hex)
+        own_copy = f"{self._copies}/{name}"
+        self._build(own_copy, rows, ledger)
+        (self._moves / name).write(b"")
+        stored = self.overwrite(self.read(), self.ledger())
+        StoragePath(self.spark, own_copy).remove()
+        return stored
 
     def read(self) -> DataFrame:
         """The current rows."""
-        loads = [load for load in self._open_loads() if load.number != _BUILD]
-        folders = [self._folder(load, "rows") for load in loads]
-        if not (loads and loads[0].is_full) and StoragePath(self.spark, self.path).exists():
-            folders.append(self.path)
+        home = self._home()
+        loads = [load for load in self._loads(home) if _number(load) != _BUILD]
+        folders = [f"{home}/_loads/{load}/rows" for load in loads]
+        if StoragePath(self.spark, home).exists():
+            folders.append(home)
         rows = self._scan(self.schema, folders).alias("row")
         if loads:
             same_key = [F.col(f"row.{key}") == F.col(f"entry.{key}") for key in self.keys]
             is_later = F.col("entry.load_number") > F.coalesce("row.load_number", F.lit(_BUILD))
-            rows = rows.join(self._entries(loads).alias("entry"), [*same_key, is_later], "anti")
+            rows = rows.join(self._entries(home, loads).alias("entry"), [*same_key, is_later], "anti")
         return rows.select(*self.schema.names)
 
     def ledger(self) -> DataFrame:
         """The latest ledger entry of every key that a load has replaced."""
-        entries = self._entries(self._open_loads())
+        home = self._home()
+        entries = self._entries(home, self._loads(home))
         return first_per_group(entries, self.keys, [F.desc("load_number")]).drop("load_number")
 
-    def _commit(self, load: _Load, **parts: DataFrame) -> None:
-        load = load._replace(attempt=uuid.uuid4().hex)
+    def _home(self) -> str:
+        """The table's folder, or the copy that an unfinished compaction left to stand in."""
+        last = max(self._moves.names(), default=_RETURNED)
+        return self.path if last.endswith(_RETURNED) else f"{self._copies}/{last}"
 
+    def _build(self, home: str, rows: DataFrame, ledger: DataFrame | None) -> DataFrame:
+        stored = store(rows.select(*self.schema.names), home)
+        if ledger is not None:
+            self._commit(home, f"{_BUILD:08d}.build", ledger=ledger.to(self._ledger_schema))
+        return stored
+
+    def _commit(self, home: str, load: str, **parts: DataFrame) -> None:
         def write(part: str) -> None:
-            parts[part].withColumn("load_number", F.lit(load.number)).write.parquet(self._folder(load, part))
+            parts[part].withColumn("load_number", F.lit(_number(load))).write.parquet(f"{home}/_loads/{load}/{part}")
 
         run_together(self.spark, *[partial(write, part) for part in parts])
-        (self._markers / load.name).write(b"")
+        StoragePath(self.spark, f"{home}/_loads/committed/{load}").write(b"")
 
-    def _open_loads(self) -> list[_Load]:
-        loads = [_Load.named(name) for name in self._markers.names()]
-        return loads[max((index for index, load in enumerate(loads) if load.is_full), default=0) :]
+    def _loads(self, home: str) -> list[str]:
+        return StoragePath(self.spark, f"{home}/_loads/committed").names()
 
-    def _folder(self, load: _Load, part: str) -> str:
-        return f"{self.path}/_loads/{load.name}/{part}"
-
-    def _entries(self, loads: list[_Load]) -> DataFrame:
-        return self._scan(self._ledger_schema, [self._folder(load, "ledger") for load in loads])
+    def _entries(self, home: str, loads: list[str]) -> DataFrame:
+        return self._scan(self._ledger_schema, [f"{home}/_loads/{load}/ledger" for load in loads])
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema_of(schema, load_number=INT)).parquet(*folders)
+
+
+def _number(name: str) -> int:
+    return int(name.partition(".")[0])
+
+
+def _next_name(earlier: list[str], suffix: str) -> str:
+    return f"{max(map(_number, earlier), default=_BUILD) + 1:08d}.{suffix}"

@@ -5,7 +5,6 @@ import json
 from pathlib import Path
 
 from chargelens.schemas import LONG, SCORECARD, TEXT, schema_of
-from chargelens.sources import load_table
 from chargelens.sources.json_export import profile_json_arrays, read_json_arrays, write_json_arrays
 from chargelens.sources.load_table import LoadTable
 from chargelens.sources.scorecard_csv import write_scorecard
@@ -15,8 +14,7 @@ from tests.support.compare import assert_same_rows
 AWKWARD_TEXTS = [None, "", " padded ", 'a "b", c', "two\nlines", "cr\r\nlf", "back\\slash\\", "Clínica 🩸", "#1", "null"]
 
 
-def test_loads_replace_whole_keys_and_fold_together_when_they_pile_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(load_table, "MOST_OPEN_LOADS", 2)
+def test_loads_write_only_their_own_rows_until_the_table_is_compacted(spark, tmp_path):
     schema = schema_of(key=TEXT, value=LONG)
     table = LoadTable(spark, str(tmp_path / "table"), schema, ["key"], schema_of(note=LONG))
     assert table.read().isEmpty() and table.ledger().isEmpty()
@@ -29,11 +27,16 @@ def test_loads_replace_whole_keys_and_fold_together_when_they_pile_up(spark, tmp
     table.overwrite(spark.createDataFrame(rows(expected), schema))
     for number, load in enumerate([{"a": [4], "d": [5, 5]}, {"b": []}, {"a": [6]}, {"b": [7]}]):
         ledger = spark.createDataFrame([(key, number) for key in load], "key string, note long")
-        table.replace(spark.createDataFrame(rows(load), schema), ledger, f"load-{number}")
+        table.replace(spark.createDataFrame(rows(load), schema), ledger)
         expected, notes = expected | load, notes | dict.fromkeys(load, number)
         assert sorted(table.read().collect()) == sorted(rows(expected))
     assert dict(table.ledger().collect()) == notes
-    assert table.has_load("load-0") and not table.has_load("load-9")
+    written = [spark.read.parquet(str(path)).count() for path in sorted(tmp_path.glob("table/_loads/*/rows"))]
+    assert written == [3, 0, 1, 1]
+
+    table.compact()
+    assert sorted(spark.read.parquet(table.path).collect()) == sorted(table.read().collect()) == sorted(rows(expected))
+    assert dict(table.ledger().collect()) == notes and not list(tmp_path.glob("table.compaction/*/*.parquet"))
 
     table.overwrite(spark.createDataFrame([("z", 0)], schema))
     assert table.read().collect() == [("z", 0)] and table.ledger().isEmpty()
