@@ -1,7 +1,7 @@
 """How complete each hospital's published prices are.
 
 Scoring goes through tallies: one row per hospital and distinct description or payer. Tallies spread a
-large hospital over many tasks, and they add up, so a stream can merge each batch into the stored ones.
+large hospital over many tasks.
 """
 
 from collections.abc import Sequence
@@ -15,15 +15,12 @@ from chargelens.schemas import SCORECARD
 SCORECARD_KEYS = ("hospital_id", "hospital_name", "mrf_version")
 SCORECARD_METRICS = [name for name in SCORECARD.names if name not in SCORECARD_KEYS]
 
-TALLY_KEYS = ("is_payer", "description", "payer_name")
-TALLY_COUNTS = ("n_rows", "n_cash", "n_gross", "n_negotiated", "n_procedure_coded", "n_coding_known")
-
 # The code systems for procedures, which patients can look up.
 PROCEDURE_TYPES = ("CPT", "HCPCS")
 
 
-def tally(charges: DataFrame, keys: Sequence[str] = SCORECARD_KEYS) -> DataFrame:
-    """The ``TALLY_COUNTS`` of each group, once by description and once by payer."""
+def _tally(charges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The counts of rows and filled cells of each group, once by description and once by payer."""
     # Null when one type is missing and the other is no procedure type: such a row counts neither way.
     procedure_coded = F.col("code_1_type").isin(*PROCEDURE_TYPES) | F.col("code_2_type").isin(*PROCEDURE_TYPES)
     facets = [[*keys, "description"], [*keys, "payer_name"]]
@@ -38,7 +35,7 @@ def tally(charges: DataFrame, keys: Sequence[str] = SCORECARD_KEYS) -> DataFrame
     )
 
 
-def score(tallies: DataFrame, keys: Sequence[str] = SCORECARD_KEYS) -> DataFrame:
+def _score(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The scorecard of each group's tallies. A missing payer counts as one distinct payer."""
 
     def total(count: str) -> Column:
@@ -55,9 +52,9 @@ def score(tallies: DataFrame, keys: Sequence[str] = SCORECARD_KEYS) -> DataFrame
     )
 
 
-def quality_scorecard(charges: DataFrame) -> DataFrame:
-    """One row of completeness figures per hospital id, name and file version."""
-    return score(tally(charges))
+def quality_scorecard(charges: DataFrame, keys: Sequence[str] = SCORECARD_KEYS) -> DataFrame:
+    """One row of completeness figures per hospital id, name and file version, or other ``keys``."""
+    return _score(_tally(charges, keys), keys)
 
 
 def hospital_quality(hospitals: DataFrame, scorecard: DataFrame) -> DataFrame:

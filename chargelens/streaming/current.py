@@ -1,8 +1,8 @@
 """Streaming jobs that follow each hospital's newest snapshot: its prices and its scorecard.
 
-A batch is reduced to partial aggregates, which are merged with the stored ones of the hospitals in it.
-The table's ledger notes each hospital's newest date, so older rows drop out and late ones never get in.
-Merging is done in the warehouse's session, because a stateful stream's own has no adaptive skew handling.
+The streams have no state of their own. A stored table holds the distinct lines of each hospital's newest
+snapshot, and its ledger that snapshot's date. A batch adds the lines that the table lacks, a newer date retires
+a hospital's earlier lines with their ids, and the figures of the batch's hospitals are then taken from the table.
 """
 
 from collections.abc import Callable
@@ -10,19 +10,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from chargelens.distributed.workspace import materialize, settle
+from chargelens.distributed.workspace import materialize, materialize_measured
 from chargelens.functions.codes import CODE_COLUMNS
 from chargelens.operators import marts
-from chargelens.operators.cleaning import conform, is_usable
+from chargelens.operators.cleaning import conform, each_line_once, is_usable
 from chargelens.operators.history import OFFER_PRICES, SNAPSHOT, keyed_lines
-from chargelens.operators.scorecard import SCORECARD_KEYS, TALLY_COUNTS, TALLY_KEYS, score, tally
+from chargelens.operators.scorecard import SCORECARD_KEYS, quality_scorecard
 from chargelens.plans.warehouse import Warehouse
-from chargelens.schemas import BOOLEAN, DATE, DOUBLE, LONG, SCORECARD, TEXT, schema_of
+from chargelens.schemas import DATE, DOUBLE, INT, LONG, SCORECARD, STAGED_CHARGES, TEXT, schema_of
 from chargelens.sources.load_table import LoadTable
 from chargelens.streaming.sinks import merge_into
 
-_NEWEST_DATE = schema_of(snapshot_date=DATE)
+# Stored lines are sorted by a hash bucket of their hospital, so that a batch's scan skips the other buckets.
+_BUCKETS = 1024
+
 _PRICES = schema_of(
     hospital_id=TEXT,
     service_key=TEXT,
@@ -33,72 +36,76 @@ _PRICES = schema_of(
     min_negotiated=DOUBLE,
     max_negotiated=DOUBLE,
 )
-_TALLIES = schema_of(
-    schema_of(**dict.fromkeys(SCORECARD_KEYS, TEXT)),
-    schema_of(snapshot_date=DATE, is_payer=BOOLEAN, description=TEXT, payer_name=TEXT),
-    **dict.fromkeys(TALLY_COUNTS, LONG),
-)
+_LINE = schema_of(bucket=INT, line_id=LONG, hospital_id=TEXT, snapshot_date=DATE)
+_SCORED_CELLS = ("hospital_name", "mrf_version", "description", "payer_name", *CODE_COLUMNS, *OFFER_PRICES)
 
 
 def price_table(warehouse: Warehouse) -> LoadTable:
     """The table that ``current_prices`` keeps."""
-    path = warehouse.path("streams", "current_prices")
-    return LoadTable(warehouse.spark, path, _PRICES, ["hospital_id"], _NEWEST_DATE)
+    return LoadTable(warehouse.spark, warehouse.path("streams", "current_prices"), _PRICES, ["hospital_id"])
+
+
+def priced_lines(warehouse: Warehouse) -> LoadTable:
+    """The lines behind ``price_table``."""
+    return _line_table(warehouse, "priced_lines", schema_of(service_key=TEXT, **dict.fromkeys(OFFER_PRICES, DOUBLE)))
 
 
 def current_prices(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each hospital's prices per service in its newest snapshot. A service that it drops is removed."""
-    table, keys = price_table(warehouse), [*SNAPSHOT, "service_key"]
-
-    def combine(partials: DataFrame) -> DataFrame:
-        return partials.groupBy(*keys).agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.min("min_negotiated").alias("min_negotiated"),
-            *[F.max(name).alias(name) for name in ("gross_charge", "cash_price", "max_negotiated")],
-        )
 
-    def merge(batch: DataFrame, tag: str) -> None:
+    def summarize(current: DataFrame) -> DataFrame:
         figures = [F.count("*").alias("n_lines"), *marts.list_prices(), *marts.negotiated_range()]
-        partials = materialize(batch.groupBy(*keys).agg(*figures), warehouse.spark)
-        _merge_newest(table, partials, partials.where(F.col("service_key").isNotNull()), combine, tag)
+        return current.groupBy(*SNAPSHOT, "service_key").agg(*figures)
 
-    return merge_into(keyed_lines(lines).dropDuplicates(["line_id"]), table, merge)
+    marked = keyed_lines(lines).withColumn("counts", F.col("service_key").isNotNull())
+    return _follow_newest(marked, priced_lines(warehouse), price_table(warehouse), summarize)
 
 
 def scorecard_table(warehouse: Warehouse) -> LoadTable:
     """The table that ``current_scorecard`` keeps."""
     path = warehouse.path("streams", "scorecard")
-    return LoadTable(warehouse.spark, path, schema_of(SCORECARD, _NEWEST_DATE), ["hospital_id"])
+    return LoadTable(warehouse.spark, path, schema_of(SCORECARD, snapshot_date=DATE), ["hospital_id"])
+
+
+def scored_lines(warehouse: Warehouse) -> LoadTable:
+    """The lines behind ``scorecard_table``."""
+    return _line_table(warehouse, "scored_lines", StructType([STAGED_CHARGES[name] for name in _SCORED_CELLS]))
 
 
 def current_scorecard(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the scorecard of each hospital's newest snapshot."""
-    table, keys = scorecard_table(warehouse), [*SCORECARD_KEYS, "snapshot_date"]
-    tallies = LoadTable(warehouse.spark, f"{table.path}/_state/tallies", _TALLIES, ["hospital_id"], _NEWEST_DATE)
-
-    def combine(partials: DataFrame) -> DataFrame:
-        return partials.groupBy(*keys, *TALLY_KEYS).agg(*[F.sum(name).alias(name) for name in TALLY_COUNTS])
-
-    def merge(batch: DataFrame, tag: str) -> None:
-        assessed = conform(batch).withColumn("is_usable", is_usable())
-        partials = materialize(tally(assessed, [*keys, "is_usable"]), warehouse.spark)
-        if not tallies.has_load(tag):
-            _merge_newest(tallies, partials, partials.where("is_usable"), combine, tag)
-        touched = settle(partials.select("hospital_id").distinct())
-        table.replace(score(tallies.read().join(touched, "hospital_id", "semi"), keys), touched, tag)
-
-    scored_cells = lines.select("line_id", *keys, "description", "payer_name", *CODE_COLUMNS, *OFFER_PRICES)
-    return merge_into(scored_cells.dropDuplicates(["line_id"]), table, merge)
-
-
-def _merge_newest(
-    table: LoadTable, seen: DataFrame, partials: DataFrame, combine: Callable[[DataFrame], DataFrame], tag: str
-) -> None:
-    """Merge ``partials`` into ``table``. Any row of ``seen``, usable or not, can advance a hospital's date."""
-    arrived = seen.groupBy("hospital_id").agg(F.max("snapshot_date").alias("arrived_date"))
-    newest = arrived.join(table.ledger(), "hospital_id", "left").select(
-        "hospital_id", F.greatest("arrived_date", "snapshot_date").alias("snapshot_date")
-    )
-    newest = settle(newest)
-    rows = table.read().unionByName(partials.select(*table.schema.names))
-    table.replace(combine(rows.join(newest, SNAPSHOT, "semi")), newest, tag)
+
+    def summarize(current: DataFrame) -> DataFrame:
+        return quality_scorecard(current, [*SCORECARD_KEYS, "snapshot_date"])
+
+    marked = conform(lines.select("line_id", *SNAPSHOT, *_SCORED_CELLS)).withColumn("counts", is_usable())
+    return _follow_newest(marked, scored_lines(warehouse), scorecard_table(warehouse), summarize)
+
+
+def _line_table(warehouse: Warehouse, name: str, cells: StructType) -> LoadTable:
+    path, notes = warehouse.path("streams", name), schema_of(snapshot_date=DATE)
+    return LoadTable(warehouse.spark, path, schema_of(_LINE, cells), ["hospital_id"], notes)
+
+
+def _follow_newest(
+    lines: DataFrame, kept: LoadTable, summary: LoadTable, summarize: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """Any line can advance its hospital's date, but only one that ``counts`` is kept and summarized."""
+
+    def merge(batch: DataFrame) -> None:
+        arrived = materialize(batch.withColumn("bucket", F.pmod(F.hash("hospital_id"), F.lit(_BUCKETS))), kept.spark)
+        dates = arrived.groupBy("hospital_id", "bucket").agg(F.max("snapshot_date").alias("arrived_date"))
+        compared = dates.join(kept.ledger().withColumnRenamed("snapshot_date", "kept_date"), "hospital_id", "left")
+        newest, [buckets] = materialize_measured(
+            compared.withColumn("snapshot_date", F.greatest("arrived_date", "kept_date")), F.collect_set("bucket")
+        )
+
+        def stored() -> DataFrame:
+            return kept.read().where(F.col("bucket").isin(list(buckets)))
+
+        unseen = arrived.where("counts").join(newest, SNAPSHOT, "semi").join(stored(), "line_id", "anti")
+        advanced = newest.where(~F.col("snapshot_date").eqNullSafe(F.col("kept_date")))
+        kept.replace(each_line_once(unseen).sortWithinPartitions("bucket"), advanced)
+        summary.replace(summarize(stored().join(newest, "hospital_id", "semi")), newest)
+
+    return merge_into(lines, summary, merge)

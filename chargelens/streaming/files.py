@@ -10,7 +10,7 @@ from chargelens.operators.acquisition import HTTP_ERROR, LANDED, UNPACK_ERROR, a
 from chargelens.operators.snapshots import best_file
 from chargelens.plans.stage import current_listing, replace_hospitals
 from chargelens.plans.warehouse import Warehouse
-from chargelens.schemas import FILE_IDENTITY, LONG, TIMESTAMP, schema_of
+from chargelens.schemas import FILE_IDENTITY, LONG, TEXT, TIMESTAMP, schema_of
 from chargelens.sources.load_table import LoadTable
 from chargelens.streaming.sinks import merge_into
 
@@ -23,6 +23,7 @@ _HOURLY_HEALTH = schema_of(
     n_hospitals=LONG,
     bytes_landed=LONG,
 )
+_ATTEMPTS = schema_of(download_id=LONG, hour_start=TIMESTAMP, hospital_id=TEXT, outcome=TEXT, size_bytes=LONG)
 
 
 def stage_files(files: DataFrame, hospitals: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -32,12 +33,12 @@ def stage_files(files: DataFrame, hospitals: DataFrame, warehouse: Warehouse) ->
     It also notes the ``problem`` of an unreadable file.
     """
 
-    def merge(batch: DataFrame, tag: str) -> None:
+    def merge(batch: DataFrame) -> None:
         standing = warehouse.staged.ledger().select(*FILE_IDENTITY.names)
         arrived = current_listing(hospitals, batch).select(*FILE_IDENTITY.names)
         best = best_file(standing.union(arrived), ["hospital_id"])
         winners = materialize(best.join(standing, ["file_path", "size_bytes"], "anti"))
-        replace_hospitals(batch, winners, warehouse, tag)
+        replace_hospitals(batch, winners, warehouse)
 
     return merge_into(files, warehouse.staged, merge)
 
@@ -47,25 +48,32 @@ def hourly_health(warehouse: Warehouse) -> LoadTable:
     return LoadTable(warehouse.spark, warehouse.path("streams", "download_health"), _HOURLY_HEALTH, ["hour_start"])
 
 
+def assessed_attempts(warehouse: Warehouse) -> LoadTable:
+    """The downloads behind ``hourly_health``, without their bytes."""
+    return LoadTable(warehouse.spark, warehouse.path("streams", "download_attempts"), _ATTEMPTS, ["download_id"])
+
+
 def download_health(downloads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the attempts, failures, hospitals and landed bytes of each UTC hour of a download run."""
-    downloads = downloads.withColumn("hour_start", utc_hour("fetched_at"))
-    attempts = assess_downloads(downloads).select("hour_start", "outcome", "size_bytes")
-    # A stream cannot count distinct values, but it can count a hospital's first appearance in an hour.
-    first_seen = downloads.select("hour_start", "hospital_id").dropDuplicates()
-    outcome = F.col("outcome")
-    hours = attempts.unionByName(first_seen, allowMissingColumns=True).groupBy("hour_start").agg(
-        F.count(outcome).alias("n_attempts"),
-        F.count_if(outcome == LANDED).alias("n_landed"),
-        F.count_if(outcome == HTTP_ERROR).alias("n_http_errors"),
-        F.count_if(outcome == UNPACK_ERROR).alias("n_unpack_errors"),
-        F.count("hospital_id").alias("n_hospitals"),
-        F.zeroifnull(F.sum("size_bytes")).alias("bytes_landed"),
-    )
-    table = hourly_health(warehouse)
-
-    def merge(changed_hours: DataFrame, tag: str) -> None:
-        changed_hours = materialize(changed_hours)
-        table.replace(changed_hours, changed_hours, tag)
-
-    return merge_into(hours, table, merge).outputMode("update")
+    """Keep the attempts, failures, hospitals and landed bytes of each UTC hour of a download run.
+
+    Attempts are stored by their id, and the hours that a batch touches are counted again from those.
+    """
+    attempts, table, outcome = assessed_attempts(warehouse), hourly_health(warehouse), F.col("outcome")
+
+    def merge(batch: DataFrame) -> None:
+        arrived = materialize(batch, warehouse.spark)
+        attempts.replace(arrived, arrived)
+        touched = materialize(arrived.select("hour_start").distinct())
+        by_hour = attempts.read().join(touched, "hour_start", "semi").groupBy("hour_start")
+        hours = by_hour.agg(
+            F.count("*").alias("n_attempts"),
+            F.count_if(outcome == LANDED).alias("n_landed"),
+            F.count_if(outcome == HTTP_ERROR).alias("n_http_errors"),
+            F.count_if(outcome == UNPACK_ERROR).alias("n_unpack_errors"),
+            F.count_distinct("hospital_id").alias("n_hospitals"),
+            F.zeroifnull(F.sum("size_bytes")).alias("bytes_landed"),
+        )
+        table.replace(hours, touched)
+
+    assessed = assess_downloads(downloads).withColumn("hour_start", utc_hour("fetched_at"))
+    return merge_into(assessed.select(*_ATTEMPTS.names), table, merge)

@@ -12,6 +12,7 @@ from chargelens.operators.cleaning import NO_CODE, NO_DESCRIPTION, conform, reje
 from chargelens.operators.history import SNAPSHOT, keyed_lines
 from chargelens.plans.warehouse import Warehouse
 from chargelens.schemas import DATE, DOUBLE, LONG, STAGED_CHARGES, TEXT, TIMESTAMP, schema_of
+from chargelens.streaming.sinks import first_arrivals
 
 USABLE, QUARANTINE = "usable", "quarantine"
 
@@ -37,7 +38,7 @@ def clean_lines(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     The two tables are partitions of one sink, so a batch reaches both or neither.
     """
-    assessed = conform(lines.dropDuplicates(["line_id"])).withColumn("reason", rejection())
+    assessed = conform(first_arrivals(lines, ["line_id"])).withColumn("reason", rejection())
     routed = assessed.withColumn("output", F.when(F.col("reason").isNull(), USABLE).otherwise(QUARANTINE))
     return _append(routed, _CLEANED_LINES, warehouse, "lines").partitionBy("output")
 
@@ -68,7 +69,7 @@ def price_alerts(
     direction = F.when(cash > factor * typical_price, "high").when(cash * factor < typical_price, "low")
     compared = _join_by_service(keyed_lines(lines, ["discounted_cash"]), typical).withColumn("direction", direction)
     # Removing redeliveries last keeps only the ids of alerts in the state, not those of all lines.
-    alerts = compared.where(F.col("direction").isNotNull()).select(*_ALERTS.names).dropDuplicates(["line_id"])
+    alerts = first_arrivals(compared.where(F.col("direction").isNotNull()).select(*_ALERTS.names), ["line_id"])
     return _append(alerts, _ALERTS, warehouse, "price_alerts")
 
 

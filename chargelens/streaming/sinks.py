@@ -1,25 +1,31 @@
-"""Exactly-once merging of a stream into a stored table."""
+"""Merging a stream into a stored table, and where a stream keeps its state."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from chargelens.session import STATE_ON_DISK
 from chargelens.sources.load_table import LoadTable
 
 
-def merge_into(stream: DataFrame, table: LoadTable, merge: Callable[[DataFrame, str], None]) -> DataStreamWriter:
-    """Call ``merge(batch, tag)`` for each batch; its last step must be a load of ``table`` with that tag.
+def merge_into(stream: DataFrame, table: LoadTable, merge: Callable[[DataFrame], None]) -> DataStreamWriter:
+    """Call ``merge`` for each batch. Merging a batch twice must leave ``table`` as merging it once does.
 
-    A batch that Spark repeats after a failure is recognised by its tag and not merged again.
+    No batch is ever skipped for its number, so a repeated batch doubles nothing and a new checkpoint loses nothing.
     """
+    writer = stream.writeStream.foreachBatch(lambda batch, _: merge(batch))
+    return writer.option("checkpointLocation", f"{table.path}.checkpoint")
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if table.has_load(tag):
-            # The batch must still be computed, or the stream's state would not be saved.
-            batch.write.format("noop").mode("append").save()
-        else:
-            merge(batch, tag)
 
-    return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{table.path}/_checkpoint")
+def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's first row, however late its repeats come.
+
+    The keys seen so far would outgrow the heap, so this selects the RocksDB state store for the session, unless
+    the session names a store of its own.
+    """
+    conf = stream.sparkSession.conf
+    for key, value in STATE_ON_DISK.items():
+        if conf.get(key, None) is None:
+            conf.set(key, value)
+    return stream.dropDuplicates(keys)

@@ -10,12 +10,13 @@ from pyspark.errors import StreamingQueryException
 from chargelens.operators.models import Models
 from chargelens.plans.stage import stage
 from chargelens.queries import streams
+from chargelens.session import STATE_ON_DISK
 from chargelens.sources.load_table import LoadTable
 from chargelens.sources.tables import read_table
 from chargelens.streaming import current, files, lines
 from chargelens.streaming.replay import catch_up, read_inbox, run_replayed
 from tests.support import plain
-from tests.support.build import arrow_table, csv_file, raw_file
+from tests.support.build import arrow_table, csv_file, line, raw_file
 from tests.support.compare import assert_same_rows, sql_rows, stored_rows
 from tests.support.plain import pick
 
@@ -134,3 +135,40 @@ def test_alerts_are_raised_once_across_restarts(spark, awkward_dir, warehouse, r
     offers = Models.read(spark, awkward_dir).offers
     run_with_restarts("charge_lines", lambda stream: lines.price_alerts(stream, offers, warehouse), merges=False)
     assert_same_rows(lines.stored_alerts(warehouse), sql_rows("stream_price_alerts", awkward_dir))
+
+
+def test_a_new_checkpoint_loses_nothing_and_superseded_ids_are_not_kept(spark, warehouse, tmp_path):
+    deliveries = [
+        [line(1, "a", "2025-01-01", cash="1"), line(2, "b", "2025-01-01", cash="2")],
+        [line(3, "a", "2025-02-01", cash="3"), line(4, "c", "2025-01-01", cash="4")],
+    ]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number, rows in enumerate(deliveries):
+        pq.write_table(arrow_table("charge_lines", rows), inbox / f"{number}.parquet")
+        job = current.current_prices(read_inbox(spark, str(inbox), "charge_lines"), warehouse)
+        catch_up(job.option("checkpointLocation", str(tmp_path / f"checkpoint-{number}")))
+    prices = current.price_table(warehouse).read().select("hospital_id", "n_lines", "cash_price")
+    assert sorted(prices.collect()) == [("a", 1, 3), ("b", 1, 2), ("c", 1, 4)]
+    assert sorted(row.line_id for row in current.priced_lines(warehouse).compact().collect()) == [2, 3, 4]
+
+
+def test_a_batch_reads_only_its_hospitals_buckets(spark, warehouse, tmp_path, monkeypatch, capsys):
+    replace = LoadTable.replace
+
+    def explain_and_replace(table, rows, ledger):
+        rows.explain("formatted")
+        replace(table, rows, ledger)
+
+    monkeypatch.setattr(LoadTable, "replace", explain_and_replace)
+    pq.write_table(arrow_table("charge_lines", [line(1, "a", "2025-01-01")]), tmp_path / "lines.parquet")
+    catch_up(current.current_scorecard(read_inbox(spark, str(tmp_path), "charge_lines"), warehouse))
+    assert "EqualTo(bucket," in capsys.readouterr().out
+
+
+def test_a_stream_that_remembers_ids_keeps_them_on_disk(spark, warehouse, tmp_path):
+    plain_session = spark.newSession()
+    for key in STATE_ON_DISK:
+        plain_session.conf.unset(key)
+    lines.clean_lines(read_inbox(plain_session, str(tmp_path), "charge_lines"), warehouse)
+    assert "RocksDB" in plain_session.conf.get("spark.sql.streaming.stateStore.providerClass")
