@@ -7,18 +7,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.distributed.groups import summarize
-from chargelens.distributed.workspace import settle
+from chargelens.distributed.workspace import materialize, settle
+from chargelens.functions.codes import code_key
 from chargelens.functions.money import rounded
 from chargelens.operators.star import with_service
 
 # How far an estimate can be trusted, best first.
-COMPUTED, ASSUMED, PROXY = "computed", "assumed", "proxy"
+COMPUTED, LOOKED_UP, ASSUMED, PROXY, CONFLICTING = "computed", "looked_up", "assumed", "proxy", "conflicting"
 
-_DOLLARS = r"\$\s*+([0-9][0-9,]*+(?:\.[0-9]++)?)"
+_DOLLARS = r"\$\s*+([0-9](?:,?[0-9])*+(?:\.[0-9]++)?+)"
 _PERCENT = r"([0-9]++(?:\.[0-9]++)?)\s*+(?:%|percent)"
 _NIGHTS = r"([0-9]++)\s++(?:nights?|days?)\b"
+_NIGHTLY = r"\s++(?:per|a|each)\s++(?:diem|day|night)"
+_SCHEDULE = r"regional schedule\s++([0-9]++)"
 _LIST_PRICE = r"(?:%|percent)\s++of\s++(?:the\s++|total\s++)?(?:list|billed|gross|charges)"
-_SENTENCE_END = r"(?<=\.)\s++"
+_BUNDLED = r"(?<!not )(?<!never )\b(?:folded into|bundled|packaged|included in)|not separately"
+
+# Phrases that adjust whatever the rest of a clause pays. A sentence that opens with one goes on the clause before.
+_CAP_WORDS = r"capped at|not to exceed|no more than|at most|up to|(?:a )?maximum(?: of)?"
+_FLOOR_WORDS = r"at least|no less than|(?:a )?minimum(?: of)?"
+_ADJUSTMENTS = {
+    "cap": rf"\b(?:{_CAP_WORDS})\s*+{_DOLLARS}(?!{_NIGHTLY})",
+    "floor": rf"\b(?:{_FLOOR_WORDS})\s*+{_DOLLARS}(?!{_NIGHTLY})",
+    "added_after": rf"\bplus\s++{_DOLLARS}(?!{_NIGHTLY})",
+    "added_before": rf"{_DOLLARS},?\s++plus\b",
+}
+_CLAUSE_END = rf"(?<=\.)\s++(?!(?:{_CAP_WORDS}|{_FLOOR_WORDS}|plus)\b)"
 
 
 class _Terms(NamedTuple):
@@ -29,13 +43,17 @@ class _Terms(NamedTuple):
     share: Column
     covered_nights: Column
     gross: Column
-    market_rate: Column
-    nights: int
-    cost_share: float
+    fee: Column
+    cost: Column
+    nights: Column
 
 
 class _Rule(NamedTuple):
+    """A kind of clause: its wording, and how many dollar amounts and percentages its price uses."""
+
     pattern: str
+    n_dollars: int
+    n_shares: int
     basis: str
     price: Callable[[_Terms], Column]
 
@@ -44,96 +62,179 @@ def _both(choose: Callable[..., Column], first: Column, second: Column) -> Colum
     return F.when(first.isNotNull() & second.isNotNull(), choose(first, second))
 
 
-# The kinds of clause. The first whose pattern occurs in a sentence decides how that sentence is priced.
+# The first rule whose wording occurs in a clause, and that uses exactly the clause's amounts, prices it.
 RULES = {
-    "bundled": _Rule(r"folded into|bundled|packaged|included in|not separately", COMPUTED, lambda t: F.lit(0.0)),
     "greater_of": _Rule(
-        rf"\A(?=.*(?:higher|greater))(?=.*\$).*{_LIST_PRICE}",
+        rf"\A(?=.*(?:higher|greater)).*{_LIST_PRICE}",
+        1,
+        1,
         COMPUTED,
         lambda t: _both(F.greatest, t.dollars, t.share * t.gross),
     ),
     "capped_percent": _Rule(
-        rf"\A(?=.*(?:capped|not to exceed|up to|maximum|lesser|lower))(?=.*\$).*{_LIST_PRICE}",
+        rf"\A(?=.*(?:lesser|lower)).*{_LIST_PRICE}",
+        1,
+        1,
         COMPUTED,
         lambda t: _both(F.least, t.dollars, t.share * t.gross),
     ),
-    "percent_of_list": _Rule(_LIST_PRICE, COMPUTED, lambda t: t.share * t.gross),
+    "percent_of_list": _Rule(_LIST_PRICE, 0, 1, COMPUTED, lambda t: t.share * t.gross),
     "percent_of_schedule": _Rule(
-        r"(?:%|percent)\s++of\b.*(?:schedule|medicare|medicaid)", PROXY, lambda t: t.share * t.market_rate
-    ),
-    "cost_plus": _Rule(
-        rf"(?:cost|invoice)\s++plus\s++{_PERCENT}", PROXY, lambda t: t.gross * t.cost_share * (1 + t.share)
+        r"(?:%|percent)\s++of\b.*(?:schedule|medicare|medicaid)", 0, 1, PROXY, lambda t: t.share * t.fee
     ),
+    "cost_plus": _Rule(rf"(?:cost|invoice)\s++plus\s++{_PERCENT}", 0, 1, PROXY, lambda t: t.cost * (1 + t.share)),
     "stay": _Rule(
         rf"{_DOLLARS}.*?{_NIGHTS}.*{_DOLLARS}",
+        2,
+        0,
         ASSUMED,
         lambda t: t.dollars + t.further_dollars * F.greatest(t.nights - t.covered_nights, F.lit(0)),
     ),
-    "per_diem": _Rule(rf"{_DOLLARS}\s++(?:per|a|each)\s++(?:diem|day|night)", ASSUMED, lambda t: t.dollars * t.nights),
-    "flat": _Rule(r"\A(?=.*(?:case rate|flat|per case|per visit))[^$%]*+\$[^$%]*+\z", COMPUTED, lambda t: t.dollars),
+    "per_diem": _Rule(_DOLLARS + _NIGHTLY, 1, 0, ASSUMED, lambda t: t.dollars * F.greatest(t.nights, F.lit(1))),
+    "flat": _Rule(r"case rate|flat|per case|per visit", 1, 0, COMPUTED, lambda t: t.dollars),
+    "bundled": _Rule(_BUNDLED, 0, 0, COMPUTED, lambda t: F.lit(0.0)),
 }
 
 _ITEM = ["hospital_id", "service_key", "description", "setting", "payer_name", "plan_name", "gross_charge"]
 
 
-def price_formulas(charges: DataFrame, nights: int = 4, cost_share: float = 0.3) -> DataFrame:
+def price_formulas(
+    charges: DataFrame,
+    fee_schedules: DataFrame,
+    purchase_costs: DataFrame,
+    typical_stays: DataFrame,
+    nights: float = 4,
+    cost_share: float = 0.3,
+) -> DataFrame:
     """One row per distinct item, plan and formula that has neither a dollar rate nor a percentage.
 
-    Each sentence of a formula is a clause. ``estimated_rate`` is the value of the first clause that can be
-    priced, whose ``kind`` and ``basis`` are given; ``low_estimate`` and ``high_estimate`` span all of them.
+    Each sentence is a clause, together with the caps, floors and add-ons that follow it. The first clause with an
+    amount leads: ``estimated_rate`` is its value, or null if it cannot be priced with all its amounts. A formula is
+    worth $0 only if it has no amount at all and opens by saying that the item is bundled. ``low_estimate`` and
+    ``high_estimate`` span all clauses that can be priced. The estimate's ``basis`` is one of:
 
     - ``computed``: follows from the text and the item's gross charge.
-    - ``assumed``: holds for a stay of ``nights``.
-    - ``proxy``: rests on an amount that is not published. A fee schedule is taken to be the service's median
-      rate over all hospitals, ``market_rate``, and a purchase cost to be ``cost_share`` of the gross charge.
+    - ``looked_up``: uses the fee in the named schedule, or this hospital's purchase cost, each as a median.
+    - ``assumed``: holds for the service's typical stay, or else for ``nights``.
+    - ``proxy``: the fee or cost is unknown. A fee is taken to be ``market_rate``, the service's median rate. A cost
+      is taken to be other hospitals' median, or else ``cost_share`` of the gross charge.
+    - ``conflicting``: another clause of the formula gives another value.
     """
     keyed = with_service(charges)
     formula_only = F.coalesce("negotiated_dollar", "negotiated_percentage").isNull()
     items = keyed.where(formula_only & F.col("negotiated_algorithm").isNotNull())
     items = settle(items.groupBy(*_ITEM, "negotiated_algorithm").agg(F.count("*").alias("n_rows")))
-    rates = keyed.where(F.col("service_key").isNotNull() & (F.col("negotiated_dollar") > 0))
-    market = summarize(rates, ["service_key"], medians={"market_rate": "negotiated_dollar"})
     # Formulas repeat across a plan's items, so each distinct text is read once.
     formulas = items.select("negotiated_algorithm").distinct().withColumn("clauses", _clauses("negotiated_algorithm"))
+    by_service, own_costs = _reference_amounts(keyed, *map(_keyed, (fee_schedules, purchase_costs, typical_stays)))
+    known = (
+        items.join(materialize(formulas), "negotiated_algorithm")
+        .join(by_service, "service_key", "left")
+        .join(own_costs, ["hospital_id", "service_key"], "left")
+    )
 
-    def priced(clause: Column) -> Column:
-        numbers = (clause[name] for name in ("dollars", "further_dollars", "share", "covered_nights"))
-        terms = _Terms(*numbers, F.col("gross_charge"), F.col("market_rate"), nights, cost_share)
-        value = F.coalesce(*[F.when(clause["kind"] == kind, rule.price(terms)) for kind, rule in RULES.items()])
-        return F.struct(clause["kind"].alias("kind"), rounded(value, 2).alias("value"))
-
-    known = items.join(settle(formulas), "negotiated_algorithm").join(settle(market), "service_key", "left")
-    valued = known.withColumn("priced", F.filter(F.transform("clauses", priced), lambda c: c["value"].isNotNull()))
-    leading = F.get("priced", 0)
-    return valued.select(
+    valued = known.withColumn("clauses", F.transform("clauses", lambda clause: _priced(clause, nights, cost_share)))
+    with_amounts = F.filter("clauses", lambda clause: clause["has_amount"])
+    led = valued.withColumn("leading", F.coalesce(F.get(with_amounts, 0), F.get("clauses", 0)))
+    estimate, low, high = F.col("leading.value"), F.array_min("clauses.value"), F.array_max("clauses.value")
+    return led.select(
         *_ITEM,
         "negotiated_algorithm",
         "n_rows",
         F.size("clauses").alias("n_clauses"),
-        F.size("priced").alias("n_priced_clauses"),
-        F.coalesce(leading["kind"], F.get("clauses", 0)["kind"], F.lit("unrecognized")).alias("kind"),
-        F.coalesce(*[F.when(leading["kind"] == kind, rule.basis) for kind, rule in RULES.items()]).alias("basis"),
-        leading["value"].alias("estimated_rate"),
-        F.array_min("priced.value").alias("low_estimate"),
-        F.array_max("priced.value").alias("high_estimate"),
+        F.size(F.array_compact("clauses.value")).alias("n_priced_clauses"),
+        F.coalesce("leading.kind", F.lit("unrecognized")).alias("kind"),
+        F.when(estimate.isNotNull(), F.when(low < high, CONFLICTING).otherwise(F.col("leading.basis"))).alias("basis"),
+        estimate.alias("estimated_rate"),
+        low.alias("low_estimate"),
+        high.alias("high_estimate"),
         "market_rate",
-        (leading["value"] / F.col("market_rate")).alias("ratio_to_market"),
+        (estimate / F.col("market_rate")).alias("ratio_to_market"),
     )
 
 
-def _clauses(formula: str) -> Column:
-    def read(sentence: Column) -> Column:
-        def number(pattern: str, index: int = 0) -> Column:
-            digits = F.get(F.regexp_extract_all(sentence, F.lit(pattern), 1), index)
-            return F.replace(digits, F.lit(",")).cast("double")
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("service_key", code_key("billing_code", "billing_code_type")).dropna(subset="service_key")
+
+
+def _reference_amounts(
+    charges: DataFrame, fees: DataFrame, purchases: DataFrame, stays: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Per service its market rate, fees by schedule, usual cost and stay; and each hospital's own costs."""
+
+    def median(rows: DataFrame, column: str, name: str, *keys: str) -> DataFrame:
+        return summarize(rows.where(F.col(column) > 0), ["service_key", *keys], medians={name: column})
 
-        kind = F.coalesce(*[F.when(sentence.rlike(f"(?s){rule.pattern}"), name) for name, rule in RULES.items()])
+    own_costs = settle(median(purchases, "unit_cost", "own_cost", "hospital_id"))
+    listed_fees = median(fees.dropna(subset="schedule_no"), "amount", "fee", "schedule_no")
+    by_number = F.map_from_entries(F.collect_list(F.struct(F.col("schedule_no").cast("double"), "fee")))
+    by_service = (
+        median(charges.dropna(subset="service_key"), "negotiated_dollar", "market_rate")
+        .join(listed_fees.groupBy("service_key").agg(by_number.alias("fees")), "service_key", "full")
+        .join(median(own_costs, "own_cost", "usual_cost"), "service_key", "full")
+        .join(summarize(stays, ["service_key"], medians={"typical_nights": "nights"}), "service_key", "full")
+    )
+    return settle(by_service), own_costs
+
+
+def _clauses(formula: str) -> Column:
+    def numbers(text: Column, pattern: str) -> Column:
+        found = F.regexp_extract_all(text, F.lit(pattern), 1)
+        return F.transform(found, lambda digits: F.replace(digits, F.lit(",")).cast("double"))
+
+    def set_adjustments_apart(text: Column) -> Column:
+        amounts, rest = [], text
+        for name, pattern in _ADJUSTMENTS.items():
+            amounts.append(numbers(rest, pattern).alias(name))
+            rest = F.regexp_replace(rest, pattern, " ")
+        return F.struct(rest.alias("rest"), text.rlike(f"{_DOLLARS}|{_PERCENT}").alias("has_amount"), *amounts)
+
+    def read(clause: Column) -> Column:
+        rest = clause["rest"]
+        dollars, percentages = numbers(rest, _DOLLARS), numbers(rest, _PERCENT)
+
+        def fits(rule: _Rule) -> Column:
+            uses_all = (F.size(dollars) == rule.n_dollars) & (F.size(percentages) == rule.n_shares)
+            needs_amount = rule.n_dollars + rule.n_shares > 0
+            return rest.rlike(f"(?s){rule.pattern}") & uses_all & (clause["has_amount"] == needs_amount)
+
+        added = F.aggregate(F.concat(clause["added_after"], clause["added_before"]), F.lit(0.0), lambda a, b: a + b)
         return F.struct(
-            kind.alias("kind"),
-            number(_DOLLARS).alias("dollars"),
-            number(_DOLLARS, 1).alias("further_dollars"),
-            (number(_PERCENT) / 100).alias("share"),
-            number(_NIGHTS).alias("covered_nights"),
+            F.coalesce(*[F.when(fits(rule), name) for name, rule in RULES.items()]).alias("kind"),
+            clause["has_amount"].alias("has_amount"),
+            F.get(dollars, 0).alias("dollars"),
+            F.get(dollars, 1).alias("further_dollars"),
+            (F.get(percentages, 0) / 100).alias("share"),
+            F.get(numbers(rest, _NIGHTS), 0).alias("covered_nights"),
+            F.get(numbers(rest, _SCHEDULE), 0).alias("schedule_no"),
+            F.array_min(clause["cap"]).alias("cap"),
+            F.array_max(clause["floor"]).alias("floor"),
+            added.alias("added"),
         )
 
-    return F.transform(F.array_remove(F.split(F.lower(formula), _SENTENCE_END), ""), read)
+    texts = F.array_remove(F.split(F.lower(formula), _CLAUSE_END), "")
+    return F.transform(F.transform(texts, set_adjustments_apart), read)
+
+
+def _priced(clause: Column, nights: float, cost_share: float) -> Column:
+    """A clause's kind, basis and value for the item in the row."""
+    kind, gross = clause["kind"], F.col("gross_charge")
+    listed_fee = F.try_element_at("fees", clause["schedule_no"])
+    terms = _Terms(
+        *[clause[name] for name in ("dollars", "further_dollars", "share", "covered_nights")],
+        gross=gross,
+        fee=F.coalesce(listed_fee, "market_rate"),
+        cost=F.coalesce("own_cost", "usual_cost", gross * cost_share),
+        nights=F.coalesce("typical_nights", F.lit(nights)),
+    )
+    paid = F.coalesce(*[F.when(kind == name, rule.price(terms)) for name, rule in RULES.items()]) + clause["added"]
+    value = F.when(paid.isNotNull(), F.least(F.greatest(paid, clause["floor"]), clause["cap"]))
+    looked_up = F.when(kind == "percent_of_schedule", listed_fee).when(kind == "cost_plus", F.col("own_cost"))
+    bases = [F.when(kind == name, rule.basis) for name, rule in RULES.items()]
+    is_capped_percent = (kind == "percent_of_list") & clause["cap"].isNotNull()
+    return F.struct(
+        F.when(is_capped_percent, "capped_percent").otherwise(kind).alias("kind"),
+        clause["has_amount"].alias("has_amount"),
+        F.coalesce(F.when(looked_up.isNotNull(), LOOKED_UP), *bases).alias("basis"),
+        rounded(value, 2).alias("value"),
+    )

@@ -72,4 +72,5 @@ def approx_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_contract_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dollar estimates for the rates that are published only as a formula in prose."""
-    return formulas.price_formulas(read_table(spark, data_dir, "standard_charges"))
+    tables = read_tables(spark, data_dir, "standard_charges", "fee_schedules", "purchase_costs", "typical_stays")
+    return formulas.price_formulas(*tables)

@@ -106,4 +106,9 @@ INPUT_TABLES = {
     ),
     "search_requests": schema_of(request_id=LONG, searched_at=TIMESTAMP, term=TEXT),
     "shoppable_services": schema_of(billing_code=TEXT, billing_code_type=TEXT, service_name=TEXT),
+    "fee_schedules": schema_of(schedule_no=INT, billing_code=TEXT, billing_code_type=TEXT, amount=DOUBLE),
+    "purchase_costs": schema_of(
+        purchase_id=LONG, hospital_id=TEXT, billing_code=TEXT, billing_code_type=TEXT, unit_cost=DOUBLE
+    ),
+    "typical_stays": schema_of(billing_code=TEXT, billing_code_type=TEXT, nights=DOUBLE),
 }

@@ -1,8 +1,7 @@
 """Pricing formulas in prose. The formulas are made up for the test."""
 
-from chargelens.operators.formulas import price_formulas
 from chargelens.queries import prices
-from tests.support.build import charge
+from tests.support.build import charge, write_tables
 from tests.support.compare import rows_of, stored_rows
 
 # Each formula's kind, basis and estimate, for a gross charge of 1,000 and a market rate of 400.
@@ -20,30 +19,66 @@ FORMULAS = {
     "Case rate of $2,000": ("flat", "computed", 2000.0),
     'Folded into the main service; see exhibit "D".': ("bundled", "computed", 0.0),
     "See the agreement. 50% of charges.": ("percent_of_list", "computed", 500.0),
+    "80% of billed charges, implants included in the rate.": ("percent_of_list", "computed", 800.0),
+    "Case rate of $2,000; supplies not separately payable": ("flat", "computed", 2000.0),
+    "Not bundled; 60% of billed charges": ("percent_of_list", "computed", 600.0),
+    "$500 plus 10% of billed charges": ("percent_of_list", "computed", 600.0),
+    "Plan pays 80% of list price. Not to exceed $500.": ("capped_percent", "computed", 500.0),
+    "10% of charges. Plus $25. At least $200.": ("percent_of_list", "computed", 200.0),
+    "Folded into the main service. 50% of charges.": ("percent_of_list", "conflicting", 500.0),
+    "50% of charges less a copay of $40.": ("unrecognized", None, None),
+    "$12 for each unit. Folded into the main service.": ("unrecognized", None, None),
+    "See the agreement. Supplies are bundled.": ("unrecognized", None, None),
+    "Not bundled.": ("unrecognized", None, None),
     "See the agreement.": ("unrecognized", None, None),
     "": ("unrecognized", None, None),
 }
 MARKET = [charge("other", negotiated_dollar=rate) for rate in (300.0, 400.0, 9e9)]
 
 
-def test_each_kind_of_clause(table):
+def priced(spark, folder, charges, **tables):
+    return prices.price_contract_formulas(spark, write_tables(folder, standard_charges=charges + MARKET, **tables))
+
+
+def test_each_kind_of_clause(spark, tmp_path):
     charges = [charge("h", gross_charge=1000.0, negotiated_algorithm=text) for text in FORMULAS]
-    rows = price_formulas(table("standard_charges", charges + MARKET)).collect()
+    rows = priced(spark, tmp_path, charges).collect()
     assert {row.negotiated_algorithm: (row.kind, row.basis, row.estimated_rate) for row in rows} == FORMULAS
 
 
-def test_several_clauses_give_a_range_and_missing_inputs_give_no_guess(table):
+def test_several_clauses_give_a_range_and_missing_inputs_give_no_guess(spark, tmp_path):
     text = "Plan pays 80% of list price, capped at $650. 50% of regional schedule 3."
     items = [("100", 1000.0), ("100", None), (None, None)]
     charges = [charge("h", code, gross_charge=gross, negotiated_algorithm=text) for code, gross in items]
-    rows = price_formulas(table("standard_charges", charges + MARKET)).orderBy("n_priced_clauses")
+    rows = priced(spark, tmp_path, charges).orderBy("n_priced_clauses")
     assert rows.select("estimated_rate", "low_estimate", "high_estimate").collect() == [
         (None, None, None),
-        (200.0, 200.0, 200.0),
+        (None, 200.0, 200.0),
         (650.0, 200.0, 650.0),
     ]
 
 
+def test_fees_costs_and_stays_are_looked_up(spark, tmp_path):
+    service = {"billing_code": "100", "billing_code_type": "CPT"}
+    expected = {
+        ("h", "120% of regional schedule 3."): ("looked_up", 180.0),
+        ("h", "120% of regional schedule 4."): ("proxy", 480.0),
+        ("h", "Purchase cost plus 10% handling."): ("looked_up", 22.0),
+        ("buys_nothing", "Purchase cost plus 10% handling."): ("proxy", 22.0),
+        ("h", "$1,000 covers 2 nights; each further night adds $250."): ("assumed", 1125.0),
+    }
+    fees = [(3, 100.0), (3, 200.0), (3, 0.0), (4, None), (None, 5.0)]
+    rows = priced(
+        spark,
+        tmp_path,
+        [charge(hospital_id, negotiated_algorithm=text) for hospital_id, text in expected],
+        fee_schedules=[service | {"schedule_no": number, "amount": fee} for number, fee in fees],
+        purchase_costs=[service | {"hospital_id": "h", "unit_cost": cost} for cost in (0.0, 19.0, 20.0, 2000.0, None)],
+        typical_stays=[service | {"nights": nights} for nights in (2.0, 3.0, None)],
+    ).collect()
+    assert {(row.hospital_id, row.negotiated_algorithm): (row.basis, row.estimated_rate) for row in rows} == expected
+
+
 def test_every_formula_only_row_is_covered_and_nearly_all_are_priced(spark, sample_dir):
     rows = rows_of(prices.price_contract_formulas(spark, sample_dir))
     formula_only = [
