@@ -12,6 +12,8 @@ from chargelens.operators.star import one_per_key
 # A spread above this is pointed out on the service's card.
 WIDE_SPREAD = 1.5
 
+OFFERS_PER_PAGE = 25
+
 
 def service_spreads(offers: DataFrame, services: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per comparable service with its cash price range, and any further ``aggregates``."""
@@ -30,6 +32,18 @@ def service_cards(offers: DataFrame, services: DataFrame) -> DataFrame:
     return service_spreads(offers, services, F.sort_array(F.collect_list(offer)).alias("offers"))
 
 
+def card_pages(comparable: DataFrame, page_size: int = OFFERS_PER_PAGE) -> DataFrame:
+    """Each service's comparison rows, whole and cheapest first, in numbered pages: no row outgrows a page."""
+    comparable = settle(comparable)
+    order = [F.asc_nulls_last(name) for name in ("cash_price", "hospital_id", "hospital_name", "billing_code")]
+    numbered = running_total(comparable, ["service_key"], order, F.lit(1), "offer_no")
+    pages = numbered.groupBy("service_key", F.ceil(F.col("offer_no") / page_size).alias("page_no")).agg(
+        F.sort_array(F.collect_list(F.struct("offer_no", *comparable.columns))).alias("offers")
+    )
+    sizes = comparable.groupBy("service_key").agg(F.ceil(F.count("*") / page_size).alias("n_pages"))
+    return settle(pages).join(settle(sizes), "service_key").select("service_key", "page_no", "n_pages", "offers")
+
+
 def offer_ranking(offers: DataFrame) -> DataFrame:
     """Each offer's rank by cash price within its comparable service, and its place on the price range."""
     offers = settle(offers.select(*marts.OFFER_KEYS, "cash_price"))

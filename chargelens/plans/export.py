@@ -1,4 +1,4 @@
-"""The export run: the four datasets that the site loads."""
+"""The export run: the four datasets that the site loads, and its service cards."""
 
 from collections.abc import Mapping
 from functools import partial
@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from chargelens.distributed.workspace import run_together
-from chargelens.operators import marts
+from chargelens.operators import marts, site
 from chargelens.operators.checks import labelled_union
 from chargelens.operators.scorecard import hospital_quality
 from chargelens.plans.warehouse import CASH_VS_NEGOTIATED, COMPARISON, VARIATION, Warehouse
@@ -18,16 +18,23 @@ def export(
 ) -> dict[str, DataFrame]:
     """Overwrite the exports from the marts, the hospital dimension and the scorecard; return them read back."""
     datasets = {
-        "comparison": marts.comparable(stored_marts[COMPARISON]),
+        "comparison": _in_fixed_order(marts.comparable(stored_marts[COMPARISON])),
         "variation": stored_marts[VARIATION].orderBy(*marts.variation_order()),
         "cash_vs_negotiated": stored_marts[CASH_VS_NEGOTIATED].orderBy(*marts.saving_order()),
-        "hospitals": hospital_quality(hospitals, scorecard),
+        "hospitals": _in_fixed_order(hospital_quality(hospitals, scorecard)),
     }
     spark, paths = warehouse.spark, {name: warehouse.path("exports", name) for name in datasets}
     run_together(spark, *[partial(write_json_arrays, rows, paths[name]) for name, rows in datasets.items()])
     return {name: read_json_arrays(spark, paths[name], rows.schema) for name, rows in datasets.items()}
 
 
+def export_cards(comparable: DataFrame, folder: str, page_size: int = site.OFFERS_PER_PAGE) -> DataFrame:
+    """Overwrite ``folder`` with one JSON object, on a line of its own, per service and page; return them read back."""
+    pages = site.card_pages(comparable, page_size)
+    pages.write.mode("overwrite").json(folder, ignoreNullFields=False)
+    return comparable.sparkSession.read.schema(pages.schema).json(folder, mode="FAILFAST")
+
+
 def profile_exports(exports: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """What the written files really hold, per dataset and key, to set beside the marts before publishing."""
     profiles = {
@@ -35,3 +42,8 @@ def profile_exports(exports: Mapping[str, DataFrame], warehouse: Warehouse) -> D
         for name, rows in exports.items()
     }
     return labelled_union(profiles, "dataset")
+
+
+def _in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Two attempts at one task must fill its files alike."""
+    return rows.sortWithinPartitions(*rows.columns)

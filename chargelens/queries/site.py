@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chargelens.operators import search, site
 from chargelens.operators.models import Models
+from chargelens.plans.export import export_cards
 from chargelens.plans.warehouse import Warehouse
 from chargelens.sources.tables import read_table
 
@@ -16,6 +17,14 @@ def service_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.withColumn("hospital_ids", F.array_join("offers.hospital_id", ",")).drop("offers")
 
 
+def export_service_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each comparable service's whole offers as paged JSON, and return the offers as read back."""
+    pages = export_cards(Models.read(spark, data_dir).comparable, Warehouse.scratch(spark).path("exports", "cards"))
+    offers = pages.select("page_no", "n_pages", F.inline("offers"))
+    leading = ["service_key", "offer_no", "page_no", "n_pages"]
+    return offers.select(*leading, *offers.drop(*leading).columns)
+
+
 def offer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospitals of each comparable service, ranked by cash price."""
     return site.offer_ranking(Models.read(spark, data_dir).offers)

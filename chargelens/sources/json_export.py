@@ -1,36 +1,66 @@
 """Datasets for the site: folders of ``.json`` files, each one array of objects."""
 
 from collections.abc import Iterator
-from itertools import batched
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from chargelens.distributed.storage import StoragePath
+from chargelens.sources.raw_store import create_file
 
 OBJECTS_PER_FILE = 50_000
 
+_FILE_NAME = "part-{task:06d}-{page:05d}.json"
+
 
 def write_json_arrays(rows: DataFrame, path: str, objects_per_file: int = OBJECTS_PER_FILE) -> None:
-    """Overwrite the dataset at ``path``. Nulls are written out, and files sort by name into row order."""
+    """Overwrite the dataset at ``path``. Nulls are written out, and files sort by name into row order.
+
+    Objects are spelled in the JVM. Each task joins whole batches of them and writes its files under their final
+    names, which a retried task writes again. ``_SUCCESS`` appears once all files are there.
+    """
+    folder = StoragePath(rows.sparkSession, path)
+    store_uri = folder.uri()
 
-    def to_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        objects = (text for batch in batches for text in batch["value"].to_pylist())
-        for page in batched(objects, objects_per_file):
-            yield pa.record_batch({"value": ["[" + ",\n".join(page) + "]"]})
+    def write_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for page, runs in groupby(_runs_by_page(batches, objects_per_file), itemgetter(0)):
+            name = _FILE_NAME.format(task=TaskContext.get().partitionId(), page=page)
+            with create_file({"store": store_uri, "path": name}) as file:
+                for index, (_, objects) in enumerate(runs):
+                    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(objects)], objects), ",\n")
+                    file.writelines([b",\n" if index else b"[", joined[0].as_buffer()])
+                file.write(b"]\n")
+            yield pa.record_batch({"name": [name]})
 
+    _start_empty(rows.sparkSession, path)
     objects = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value"))
-    objects.mapInArrow(to_arrays, "value string").write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+    written = Observation()
+    files = objects.mapInArrow(write_pages, "name string").observe(written, F.count("*").alias("n_files"))
+    files.write.format("noop").mode("append").save()
+    if not written.get["n_files"]:
+        (folder / _FILE_NAME.format(task=0, page=0)).write(b"[]\n")
+    (folder / "_SUCCESS").write(b"")
 
-    folder = StoragePath(rows.sparkSession, path)
-    for name in (name for name in folder.names() if name.endswith(".txt")):
-        written = folder / name
-        # Spark leaves an empty file when its first task has no rows.
-        if not written.size():
-            written.write(b"[]\n")
-        written.rename(folder / f"{name.removesuffix('.txt')}.json")
+
+def _start_empty(spark: SparkSession, path: str) -> None:
+    """Overwrite the dataset with one of no files. A partitioned write of no rows makes none."""
+    nothing = spark.sql("SELECT 0 AS page, '' AS value WHERE false").write.partitionBy("page").mode("overwrite")
+    nothing.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").text(path)
+
+
+def _runs_by_page(batches: Iterator[pa.RecordBatch], page_size: int) -> Iterator[tuple[int, pa.Array]]:
+    done = 0
+    for objects in (batch["value"].cast(pa.string()) for batch in batches):
+        while len(objects):
+            run = objects[: page_size - done % page_size]
+            yield done // page_size, run
+            objects, done = objects[len(run) :], done + len(run)
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
