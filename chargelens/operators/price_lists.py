@@ -1,25 +1,33 @@
 """Hospitals that publish nearly the same price list. The search is exact: no qualifying pair is missed."""
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.distributed.groups import running_total
 from chargelens.distributed.joins import join_many_to_many
 from chargelens.distributed.workspace import materialize, materialize_measured, settle, task_count
 
-# Lists are compared as arrays of at most about this many entries.
+# Lists travel as arrays of at most about this many entries.
 _CHUNK_ENTRIES = 20_000
 
-_PAIR = ("list_a", "list_b", "size_a", "size_b")
+# A block holds at most so many lists or, give or take its last list, so many entries.
+_BLOCK_LISTS = 512
+_BLOCK_ENTRIES = 2_000_000
+
+_STEP_ENTRIES = 8192
 
 
 def similar_price_lists(offers: DataFrame, threshold: float = 0.5, min_entries: int = 10) -> DataFrame:
     """The pairs of hospitals whose sets of (service, gross charge) reach ``threshold`` in Jaccard similarity.
 
     Identical lists are searched as one. Two lists become candidates only if they share one of their
-    rarer entries, so a price that very many hospitals have in common pairs nobody up.
+    rarer entries, so a price that very many hospitals have in common pairs nobody up. Candidates are never listed
+    as pairs: lists are dealt into blocks, and a list travels once to each block in which it has any.
     """
     priced = offers.where(F.col("gross_charge") > 0)
     entries = materialize(priced.select("hospital_id", F.xxhash64("service_key", "gross_charge").alias("entry")))
@@ -47,24 +55,57 @@ def _similar_lists(entries: DataFrame, threshold: float) -> DataFrame:
     ranked = running_total(shared, ["list"], [F.desc("frequency"), "entry"], F.lit(1), "reach")
     ranked, [longest] = materialize_measured(ranked, F.max("reach"))
 
-    chunk = F.pmod("entry", F.lit(math.ceil((longest or 1) / _CHUNK_ENTRIES))).alias("chunk")
-    chunks = settle(ranked.groupBy("list", chunk).agg(F.collect_list("entry").alias("entries")))
-    overlaps = (
-        _candidates(ranked, threshold)
-        .join(_as_side("a", chunks, "chunk"), "list_a")
-        .join(_as_side("b", chunks, "chunk"), ["list_b", "chunk"])
-        .groupBy(*_PAIR)
-        .agg(F.sum(F.size(F.array_intersect("entries_a", "entries_b"))).alias("n_shared"))
+    blocks = _blocks(ranked)
+    chunk = F.pmod("entry", F.lit(math.ceil((longest or 1) / _CHUNK_ENTRIES)))
+    chunks = ranked.groupBy("list", "size", chunk.alias("chunk")).agg(F.collect_list("entry").alias("entries"))
+    corners = {"first_block": F.least("block", "facing"), "last_block": F.greatest("block", "facing")}
+    dealt = _visits(ranked, blocks, threshold).join(chunks, "list").withColumns(corners)
+    tiles = dealt.repartition(task_count(ranked), *corners).groupBy(*corners)
+    pair = "list_a string, list_b string, n_shared long, similarity double"
+    return tiles.applyInPandas(_tile_comparer(threshold), pair)
+
+
+def _blocks(ranked: DataFrame) -> DataFrame:
+    """Each list's block. Lists are taken by their smallest entry, a min-hash, so a family fills few blocks."""
+    load = F.greatest(F.count("*"), F.lit(math.ceil(_BLOCK_ENTRIES / _BLOCK_LISTS)))
+    lists = settle(ranked.groupBy("list").agg(F.min("entry").alias("min_hash"), load.alias("load")))
+    loaded = running_total(lists, [], ["min_hash", "list"], "load", "loaded")
+    block = F.floor((F.col("loaded") - F.col("load")) / _BLOCK_ENTRIES)
+    return materialize(loaded.select("list", block.alias("block")))
+
+
+def _visits(ranked: DataFrame, blocks: DataFrame, threshold: float) -> DataFrame:
+    """For each list, the blocks it is ``facing``: those with a list that shares a rare entry and may be similar."""
+    rare = settle(ranked.where(F.col("reach") / F.col("size") >= threshold).join(blocks, "list"))
+    hosts = rare.groupBy("entry", F.col("block").alias("facing")).agg(
+        F.max("reach").alias("best_reach"), F.min("size").alias("least_size")
     )
-    scored = overlaps.select("list_a", "list_b", "n_shared", _similarity(F.col("n_shared")).alias("similarity"))
-    return scored.where(F.col("similarity") >= threshold)
-
-
-def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
-    rare = ranked.where(F.col("reach") / F.col("size") >= threshold).drop("frequency")
-    met = join_many_to_many(_as_side("a", rare, "entry"), _as_side("b", rare, "entry"), "entry")
-    in_reach = (F.col("list_a") < F.col("list_b")) & (_similarity(F.least("reach_a", "reach_b")) >= threshold)
-    return met.where(in_reach).select(*_PAIR).distinct().repartition(task_count(ranked), "list_a", "list_b")
+    overlap = F.least("reach", "best_reach")
+    in_reach = overlap / (F.col("size") + F.col("least_size") - overlap) >= threshold
+    return join_many_to_many(rare, settle(hosts), "entry").where(in_reach).select("list", "block", "facing").distinct()
+
+
+def _tile_comparer(threshold: float) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    def compare(corners: tuple, tile: pd.DataFrame) -> pd.DataFrame:
+        """Count what each list of the first block shares with each of the last, as products of incidence matrices."""
+        lists = tile.drop_duplicates("list")
+        names, sizes = lists["list"].to_numpy(), lists["size"].to_numpy()
+        firsts, lasts = (np.flatnonzero(lists["block"] == corner) for corner in corners)
+        rows = np.repeat(pd.factorize(tile["list"])[0], tile["entries"].map(len))
+        columns, entries = pd.factorize(np.concatenate(tile["entries"].tolist()))
+        shared = np.zeros((len(firsts), len(lasts)), np.int64)
+        for start in range(0, len(entries), _STEP_ENTRIES):
+            inside = (columns >= start) & (columns < start + _STEP_ENTRIES)
+            incidence = np.zeros((len(lists), _STEP_ENTRIES), np.float32)
+            incidence[rows[inside], columns[inside] - start] = 1
+            shared += (incidence[firsts] @ incidence[lasts].T).astype(np.int64)
+        shared = np.triu(shared, 1) if corners[0] == corners[1] else shared
+        similarity = shared / (sizes[firsts, None] + sizes[lasts] - shared)
+        a, b = np.nonzero((shared > 0) & (similarity >= threshold))
+        pairs = {"list_a": names[firsts[a]], "list_b": names[lasts[b]]}
+        return pd.DataFrame({**pairs, "n_shared": shared[a, b], "similarity": similarity[a, b]})
+
+    return compare
 
 
 def _between_members(list_pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -79,10 +120,6 @@ def _between_members(list_pairs: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _as_side(side: str, rows: DataFrame, *common: str) -> DataFrame:
-    """The rows as one side of a pair: every column but the ``common`` ones gets the side as a suffix."""
-    return rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns if name not in common})
-
-
-def _similarity(overlap: Column) -> Column:
-    return overlap / (F.col("size_a") + F.col("size_b") - overlap)
+def _as_side(side: str, rows: DataFrame) -> DataFrame:
+    """The rows as one side of a pair: every column gets the side as a suffix."""
+    return rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns})

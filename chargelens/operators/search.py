@@ -28,17 +28,18 @@ def search_services(spreads: DataFrame, requests: DataFrame, limit: int = 12) ->
     needles = settle(requests.groupBy(needle.alias("needle")).agg(F.count("*").alias("n_requests")))
 
     searchable = F.explode(F.array(F.lower("canonical_description"), "billing_code"))
-    matches = find_substrings(spreads.select("service_key", searchable.alias("text")), needles, "service_key")
-    rank = F.row_number().over(Window.partitionBy("needle").orderBy("service_key"))
-    found = matches.withColumn("result_rank", rank).where(F.col("result_rank") <= limit)
+    pieces = _likely_pieces(spreads.select("service_key", searchable.alias("text")), needles, "service_key")
+    # Equal pieces match or fail together, so they are ranked first: each task then shuffles only its own best.
+    rank = F.dense_rank().over(Window.partitionBy("needle").orderBy("service_key"))
+    found = pieces.withColumn("result_rank", rank).where(F.col("result_rank") <= limit).distinct()
     opening_view = top_spreads(spreads).select(F.lit("").alias("needle"), "service_key", "result_rank")
 
     results = found.unionByName(opening_view).join(needles, "needle").join(spreads, "service_key")
     return results.select("needle", "result_rank", "n_requests", "service_key", "canonical_description", "spread")
 
 
-def find_substrings(texts: DataFrame, needles: DataFrame, key: str) -> DataFrame:
-    """The distinct pairs of a non-empty ``needle`` and the ``key`` of a ``text`` that contains it."""
+def _likely_pieces(texts: DataFrame, needles: DataFrame, key: str) -> DataFrame:
+    """Each text's ``key`` with its distinct pieces, as ``needle``, that start like a needle and are as long."""
     length, anchor_lengths = F.length("needle"), F.lit(list(_ANCHOR_LENGTHS))
     anchor = F.left("needle", F.array_max(F.filter(anchor_lengths, lambda size: size <= length)))
     anchors = needles.where(length > 0).select(anchor.alias("anchor"), length.alias("length")).distinct()
@@ -48,6 +49,7 @@ def find_substrings(texts: DataFrame, needles: DataFrame, key: str) -> DataFrame
     probes = positions.select(
         key, "text_id", "start", F.substr("text", "start", F.lit(max(_ANCHOR_LENGTHS))).alias("ahead")
     ).withColumn("anchor", F.explode(F.array_distinct(F.array(*[F.left("ahead", F.lit(n)) for n in _ANCHOR_LENGTHS]))))
-    cuts = probes.join(settle(anchors), "anchor").join(texts, [key, "text_id"])
-    pieces = cuts.select(key, F.substr("text", "start", "length").alias("needle"))
-    return pieces.join(needles, "needle", "semi").distinct()
+    hits = probes.join(settle(anchors), "anchor")
+    cuts = hits.groupBy(key, "text_id").agg(F.collect_list(F.struct("start", "length")).alias("cuts"))
+    pieces = F.array_distinct(F.transform("cuts", lambda cut: F.substr("text", cut["start"], cut["length"])))
+    return cuts.join(texts, [key, "text_id"]).select(key, F.explode(pieces).alias("needle"))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from chargelens.operators import price_lists
 from chargelens.queries import catalog, sql
 from tests.support.compare import assert_same_rows, sql_rows
 
@@ -34,3 +35,9 @@ def test_splitting_the_work_changes_nothing(spark, awkward_dir, as_if_large, nam
     expected = sql_rows(name, awkward_dir)
     assert expected
     assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+
+
+def test_similar_lists_are_found_across_blocks(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(price_lists, "_BLOCK_LISTS", 2)
+    monkeypatch.setattr(price_lists, "_CHUNK_ENTRIES", 7)
+    assert_same_rows(QUERIES["similar_price_lists"](spark, data_dir), sql_rows("similar_price_lists", data_dir))
