@@ -45,10 +45,14 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
-    """``materialize``, and the values of some aggregates over all rows, taken in the same pass."""
+def materialize_measured(rows: DataFrame, *aggregates: Column, over: str | None = None) -> tuple[DataFrame, list]:
+    """``materialize``, and the values of some aggregates over all rows, taken in the same pass.
+
+    A loop can write ``over`` one of its own earlier ``scratch_path`` tables instead of leaving one for each step.
+    """
     observation, names = Observation(), [f"measure_{index}" for index in range(len(aggregates))]
-    table = materialize(rows.observe(observation, *[value.alias(name) for value, name in zip(aggregates, names)]))
+    observed = rows.observe(observation, *[value.alias(name) for value, name in zip(aggregates, names)])
+    table = store(observed, over) if over else materialize(observed)
     measured = observation.get
     return table, [measured[name] for name in names]
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.distributed.graphs import with_component
-from chargelens.distributed.workspace import materialize, materialize_measured, run_together, settle
+from chargelens.distributed.workspace import materialize, materialize_measured, run_together, scratch_path, settle
 from chargelens.operators.benchmarks import positive_offers
 from chargelens.operators.marts import MIN_HOSPITALS
 
@@ -49,13 +49,31 @@ def adjusted_price_levels(offers: DataFrame, max_steps: int = 2000) -> DataFrame
 
 
 def _solve(edges: DataFrame, hospitals: DataFrame, max_steps: int) -> DataFrame:
-    """Add the ``effect`` that brings each hospital's ``residual`` to zero."""
+    """Add the ``effect`` that brings each hospital's ``residual`` to zero.
+
+    The edges are shuffled once by each of their keys and cached, so a step moves only figures per hospital or
+    service. A cached partition that is lost is read again from the stored edges.
+    """
+    keys = ("hospital_id", "service_key")
+    arranged = [edges.select(*keys).repartition(key).sortWithinPartitions(key).cache() for key in keys]
+    try:
+        return _conjugate_gradients(*arranged, hospitals, max_steps)
+    finally:
+        for cached in arranged:
+            cached.unpersist()
+
+
+def _conjugate_gradients(
+    by_hospital: DataFrame, by_service: DataFrame, hospitals: DataFrame, max_steps: int
+) -> DataFrame:
+    places = [scratch_path(hospitals.sparkSession, "levels") for _ in range(2)]
     residual, guess, image = F.col("residual"), F.col("guess"), F.col("guess_image")
     state = hospitals.withColumns(dict.fromkeys(("effect", "direction", "direction_image"), F.lit(0.0)))
     tolerance, last_energy, step = None, None, None
-    for _ in range(max_steps):
-        state = _with_image(state.withColumn("guess", residual / F.col("diagonal")), edges)
-        state, sums = materialize_measured(state, *map(F.sum, (F.abs(residual), residual * guess, guess * image)))
+    for number in range(max_steps):
+        state = _with_image(state.withColumn("guess", residual / F.col("diagonal")), by_hospital, by_service)
+        measures = map(F.sum, (F.abs(residual), residual * guess, guess * image))
+        state, sums = materialize_measured(state, *measures, over=places[number % 2])
         error, energy, curvature = (value or 0.0 for value in sums)
         tolerance = tolerance or max(_RESIDUAL_SUM, error * _RESIDUAL_REDUCTION)
         if error <= tolerance:
@@ -72,11 +90,11 @@ def _solve(edges: DataFrame, hospitals: DataFrame, max_steps: int) -> DataFrame:
     raise ArithmeticError(f"Price levels did not converge in {max_steps} steps.")
 
 
-def _with_image(state: DataFrame, edges: DataFrame) -> DataFrame:
+def _with_image(state: DataFrame, by_hospital: DataFrame, by_service: DataFrame) -> DataFrame:
     """Multiply ``guess`` by the system's matrix: its summed excess over the mean guess of each service."""
-    means = edges.join(state.select("hospital_id", "guess"), "hospital_id").groupBy("service_key").agg(
+    means = by_hospital.join(state.select("hospital_id", "guess"), "hospital_id").groupBy("service_key").agg(
         F.avg("guess").alias("mean_guess")
     )
-    pulls = edges.join(settle(means), "service_key").groupBy("hospital_id").agg(F.sum("mean_guess").alias("pull"))
+    pulls = by_service.join(means, "service_key").groupBy("hospital_id").agg(F.sum("mean_guess").alias("pull"))
     image = F.col("n_services") * F.col("guess") - F.col("pull")
     return state.join(pulls, "hospital_id").withColumn("guess_image", image).drop("pull")

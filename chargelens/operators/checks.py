@@ -38,33 +38,38 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
 
 def orphaned_values(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
     """The non-null values of ``column`` that ``parent`` lacks, with their ``n_rows`` in ``child``."""
-    # As an anti join Spark would move this below the count, and join every row instead of every value.
-    known = parent.select(column, F.lit(True).alias("is_known"))
-    return _value_counts(child, column).join(known, column, "left").where(F.col("is_known").isNull()).drop("is_known")
-
-
-def rows_below(rows: DataFrame, column: str, minimum: float) -> DataFrame:
-    """The rows whose value is strictly below ``minimum``. Null passes."""
-    return rows.where(F.col(column) < minimum)
-
-
-def run_checks(models: Mapping[str, DataFrame]) -> DataFrame:
-    """The warehouse's eight checks on its four views, given by name, as one report of failures and status."""
-    keys = [(HOSPITALS, "hospital_id"), (SERVICES, "service_key")]
-    required = [(STAGING, "hospital_id"), (STAGING, "description"), *keys]
-    violations = {
-        **{Check(model, column, "not_null"): null_rows(models[model], column) for model, column in required},
-        **{Check(model, column, "unique"): repeated_values(models[model], column) for model, column in keys},
-        Check(FACTS, "gross_charge", "accepted_range", WARN): rows_below(models[FACTS], "gross_charge", 0),
+    return _unknown(_value_counts(child, column), parent, column)
+
+
+def row_counts(staging: DataFrame) -> DataFrame:
+    """Per hospital, all that the checks need to know of the staging view's and the fact's rows, from one scan."""
+    is_fact = F.col("billing_code").isNotNull()
+    return staging.groupBy("hospital_id").agg(
+        F.count("*").alias("n_staged"),
+        F.count_if(F.col("description").isNull()).alias("n_undescribed"),
+        F.count_if(is_fact).alias("n_facts"),
+        F.count_if(is_fact & (F.col("gross_charge") < 0)).alias("n_negative"),
+    )
+
+
+def run_checks(counts: DataFrame, hospitals: DataFrame, services: DataFrame) -> DataFrame:
+    """The warehouse's eight checks, on the ``row_counts`` and both dimensions, as a report of failures and status."""
+    has_id = F.col("hospital_id").isNotNull()
+    orphans = _unknown(counts.where(has_id), hospitals, "hospital_id")
+    weights = {
+        Check(STAGING, "hospital_id", "not_null"): counts.where(~has_id).select("n_staged"),
+        Check(STAGING, "description", "not_null"): counts.select("n_undescribed"),
+        Check(FACTS, "hospital_id", "relationships"): orphans.select("n_facts"),
+        Check(FACTS, "gross_charge", "accepted_range", WARN): counts.select("n_negative"),
     }
-    weights = {check: rows.select(F.lit(1)) for check, rows in violations.items()}
-    orphans = orphaned_values(models[FACTS], models[HOSPITALS], "hospital_id")
-    weights[Check(FACTS, "hospital_id", "relationships")] = orphans.select("n_rows")
+    for model, rows, key in ((HOSPITALS, hospitals, "hospital_id"), (SERVICES, services, "service_key")):
+        weights[Check(model, key, "not_null")] = null_rows(rows, key).select(F.lit(1))
+        weights[Check(model, key, "unique")] = repeated_values(rows, key).select(F.lit(1))
 
     # Every check starts with a weight of zero, so that one without violations is reported too.
     listed = pa.Table.from_pylist([check._asdict() | {"weight": 0} for check in weights])
     weighed = [rows.select(*map(F.lit, check), "*") for check, rows in weights.items()]
-    everything = reduce(DataFrame.union, weighed, models[STAGING].sparkSession.createDataFrame(listed))
+    everything = reduce(DataFrame.union, weighed, counts.sparkSession.createDataFrame(listed))
     report = everything.groupBy(*Check._fields).agg(F.sum("weight").alias("failures"))
     return report.withColumn("status", F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity")))
 
@@ -88,5 +93,11 @@ def labelled_union(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return reduce(DataFrame.union, [rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items()])
 
 
+def _unknown(values: DataFrame, parent: DataFrame, column: str) -> DataFrame:
+    # As an anti join Spark would move this below a count, and join every row instead of every value.
+    known = parent.select(column, F.lit(True).alias("is_known"))
+    return values.join(known, column, "left").where(F.col("is_known").isNull()).drop("is_known")
+
+
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n_rows"))

@@ -2,12 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chargelens.distributed.groups import first_per_group
 from chargelens.functions.cells import NOT_CALCULABLE, clean_text, typed_amount, valid_price
-from chargelens.functions.filters import where_computed
 from chargelens.schemas import PRICE_COLUMNS, STAGED_CHARGES, TEXT_COLUMNS
 
 NO_DESCRIPTION, NO_CODE = "no_description", "no_code"
@@ -53,15 +52,10 @@ def each_line_once(lines: DataFrame) -> DataFrame:
     return first_per_group(lines, ["line_id"], ["line_id"])
 
 
-def usable_lines(lines: DataFrame) -> DataFrame:
-    """The distinct lines, cleaned, that have a description and a code."""
-    return where_computed(conform(each_line_once(lines.select(*LINE_COLUMNS))), is_usable())
-
-
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The ids of the distinct lines that ``usable_lines`` drops, each with its ``reason``."""
-    cleaned = clean_cells(lines.select("line_id", "description", "code_1", "code_2"))
-    return each_line_once(where_computed(cleaned, ~is_usable()).select("line_id", rejection().alias("reason")))
+def usable_lines(lines: DataFrame, losses: Observation | str = "usable_lines") -> DataFrame:
+    """The distinct lines, cleaned, that have a description and a code. The same pass observes ``n_dropped``."""
+    cleaned = conform(each_line_once(lines.select(*LINE_COLUMNS)))
+    return cleaned.observe(losses, F.count_if(~is_usable()).alias("n_dropped")).where(is_usable())
 
 
 def cleaning_losses(lines: DataFrame) -> DataFrame:

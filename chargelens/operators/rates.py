@@ -22,9 +22,9 @@ def payer_rates(facts: DataFrame) -> DataFrame:
 
 def payer_rate_benchmark(facts: DataFrame) -> DataFrame:
     """Per payer, in any case: its median ratio to what all payers pay for the same service and hospital."""
-    by_payer = payer_rates(facts).withColumn("payer", F.lower("payer_name"))
-    own = summarize(by_payer, [*OFFER_KEYS, "payer"], medians={"rate": "negotiated_dollar"})
-    in_dollars = facts.where(F.col("negotiated_dollar").isNotNull())
+    rates = facts.select(*OFFER_KEYS, F.lower("payer_name").alias("payer"), "negotiated_dollar")
+    in_dollars = settle(rates.dropna(subset="negotiated_dollar"))
+    own = summarize(in_dollars.dropna(subset="payer"), [*OFFER_KEYS, "payer"], medians={"rate": "negotiated_dollar"})
     overall = summarize(in_dollars, OFFER_KEYS, medians={"median_negotiated": "negotiated_dollar"})
     ratios = own.join(settle(overall.where(F.col("median_negotiated") > 0)), OFFER_KEYS).select(
         *OFFER_KEYS, "payer", (F.col("rate") / F.col("median_negotiated")).alias("ratio")

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
@@ -37,6 +37,7 @@ class Build:
 
     models: Mapping[str, DataFrame]
     statuses: Mapping[str, str]
+    row_counts: DataFrame
 
     @property
     def succeeded(self) -> bool:
@@ -48,8 +49,10 @@ class Build:
             {"model": name, "kind": "table" if name in MARTS else "view", "status": status}
             for name, status in self.statuses.items()
         ]
-        existing = {name: self.models[name].select() for name, status in self.statuses.items() if status != SKIPPED}
-        counts = checks.labelled_union(existing, "model").groupBy("model").count()
+        weights = {name: rows.select(F.lit(1)) for name, rows in self.models.items()}
+        weights |= {STAGING: self.row_counts.select("n_staged"), FACTS: self.row_counts.select("n_facts")}
+        weighed = checks.labelled_union(weights, "model").toDF("model", "weight")
+        counts = weighed.groupBy("model").agg(F.sum("weight").alias("count"))
         statuses = self.models[STAGING].sparkSession.createDataFrame(pa.Table.from_pylist(listed))
         n_rows = F.when(F.col("status") != SKIPPED, F.zeroifnull("count"))
         return statuses.join(counts, "model", "left").select(*statuses.columns, n_rows.alias("n_rows"))
@@ -72,23 +75,33 @@ def comparison_of(views: Mapping[str, DataFrame]) -> DataFrame:
     return marts.cash_price_comparison(marts.hospital_service_prices(views[FACTS]), views[SERVICES], views[HOSPITALS])
 
 
-def build(charges: DataFrame, warehouse: Warehouse) -> Build:
-    """Check the star schema over staged ``charges`` and, unless an error check fails, overwrite the marts.
+def checked_views(charges: DataFrame) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+    """``star_views``, their stored ``row_counts``, and the report of the eight checks, which reads no charge."""
+    counts = checks.row_counts(star.staging_view(charges))
+    views, counts = run_together(charges.sparkSession, partial(star_views, charges), partial(materialize, counts))
+    return views, counts, checks.run_checks(counts, views[HOSPITALS], views[SERVICES])
 
-    Every model that exists afterwards can be queried in Spark SQL under its name.
-    """
-    models = star_views(charges)
-    report = warehouse.store_report("checks", checks.run_checks(models))
-    findings = report.where(F.col("status") != checks.PASS).collect()
+
+def check(charges: DataFrame, warehouse: Warehouse) -> Build:
+    """Check the star schema over staged ``charges``, and say what can be built. Only the report is written."""
+    views, counts, report = checked_views(charges)
+    findings = warehouse.store_report("checks", report).where(F.col("status") != checks.PASS).collect()
     for row in findings:
         log.warning("%s: %s.%s fails %s %d times", row.status, row.model, row.column_name, row.check_name, row.failures)
+    return Build(views, _statuses(failed={row.model for row in findings if row.status == checks.ERROR}), counts)
+
 
-    statuses = _statuses(failed={row.model for row in findings if row.status == checks.ERROR})
-    if statuses[COMPARISON] == BUILT:
-        models |= store_marts(comparison_of(models), warehouse)
-    for name, model in models.items():
+def build(charges: DataFrame, warehouse: Warehouse) -> Build:
+    """``check`` the staged ``charges`` and, unless an error check fails, overwrite the marts.
+
+    Every model that exists afterwards can be queried in Spark SQL under its name.
+    """
+    result = check(charges, warehouse)
+    if result.statuses[COMPARISON] == BUILT:
+        result = replace(result, models={**result.models, **store_marts(comparison_of(result.models), warehouse)})
+    for name, model in result.models.items():
         model.createOrReplaceTempView(name)
-    return Build(models, statuses)
+    return result
 
 
 def store_marts(comparison: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -105,17 +118,17 @@ def store_marts(comparison: DataFrame, warehouse: Warehouse) -> dict[str, DataFr
     return {COMPARISON: comparison, **dict(zip(derived, stored))}
 
 
-def update_marts(incoming: DataFrame, warehouse: Warehouse) -> DataFrame:
+def update_marts(incoming: DataFrame, warehouse: Warehouse, views: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Bring the stored marts up to date after an upsert of ``incoming``; return the variation mart's changes.
 
     Prices and medians are computed for the incoming hospitals only; the others keep their stored figures.
-    Names are decided by all hospitals' rows together, so both dimensions are counted again.
+    Names are decided by all hospitals' rows together, so they come from the whole table's ``views``.
     """
     stored = warehouse.mart(COMPARISON)
     refreshed = settle(incoming.select("hospital_id").distinct())
     kept = stored.join(refreshed, "hospital_id", "anti").select(*marts.OFFER_KEYS, *marts.OFFER_FIGURES).distinct()
     prices = kept.unionByName(marts.hospital_service_prices(star.fact_table(incoming)))
-    views = star_views(warehouse.staged.read())
+    views = views or star_views(warehouse.staged.read())
     # Both are read from tables that are about to be overwritten.
     before, comparison = run_together(
         warehouse.spark,

@@ -2,14 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from chargelens.distributed.workspace import materialize, settle
 from chargelens.functions.cells import signed_price
 from chargelens.functions.codes import CODE_COLUMNS
 from chargelens.functions.filters import where_computed
 from chargelens.operators import checks, cleaning, compliance, scorecard, star
-from chargelens.plans.build import star_views
+from chargelens.plans.build import checked_views
 from chargelens.plans.warehouse import Warehouse
 from chargelens.schemas import FILE_METADATA, PRICE_COLUMNS, STAGED_CHARGES, TEXT_COLUMNS
 from chargelens.sources.scorecard_csv import write_scorecard
@@ -39,10 +39,11 @@ def canonicalize_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usable_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct incoming lines, cleaned, that have a description and a code."""
-    lines = read_table(spark, data_dir, "charge_lines")
-    if dropped := cleaning.rejected_lines(lines).count():
+    losses = Observation()
+    usable = materialize(cleaning.usable_lines(read_table(spark, data_dir, "charge_lines"), losses))
+    if dropped := losses.get["n_dropped"]:
         log.warning("%d lines lack a description or a code", dropped)
-    return cleaning.usable_lines(lines)
+    return usable
 
 
 def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,8 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's eight checks on the incoming lines, before any line or negative price is dropped."""
     lines = read_table(spark, data_dir, "charge_lines").select("line_id", *_DIMENSION_CELLS, "gross_charge")
     checked_cells = materialize(cleaning.conform(cleaning.each_line_once(lines), accept=signed_price))
-    return checks.run_checks(star_views(checked_cells.to(STAGED_CHARGES)))
+    *_, report = checked_views(checked_cells.to(STAGED_CHARGES))
+    return report
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from chargelens.operators import cleaning, history, snapshots
+from chargelens.operators import cleaning, history, rates, snapshots
 from chargelens.operators.models import Models
-from chargelens.sources.price_files import read_records
+from chargelens.plans.build import checked_views
+from chargelens.queries import quality, site
+from chargelens.sources.price_files import read_part_records
 from chargelens.sources.tables import read_table
 
 
@@ -19,6 +22,14 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written_frames(monkeypatch):
+    """Records every table that is stored as Parquet."""
+    frames, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: frames.append(self._df) or write(self, path))
+    return frames
+
+
 def scanned_columns(plan):
     return [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)]
 
@@ -43,7 +54,7 @@ def test_models_stay_in_the_jvm_and_join_on_keys(spark, sample_dir, plan_of, mod
 
 
 def test_both_readers_share_one_cutting_of_the_files(spark, awkward_dir, as_if_large, plan_of):
-    records = read_records(read_table(spark, awkward_dir, "raw_files"))
+    records = read_part_records(read_table(spark, awkward_dir, "raw_files"))
     records.collect()
     final_plan = plan_of(records, "simple").split("== Initial Plan ==")[0]
     assert (final_plan.count("MapInArrow"), final_plan.count("ReusedExchange")) == (1, 1)
@@ -57,5 +68,30 @@ def test_filters_do_not_clean_cells_again(spark, sample_dir, plan_of):
 def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, sample_dir, configure, plan_of):
     configure({"spark.sql.adaptive.enabled": "false"})
     lines, files = (read_table(spark, sample_dir, name) for name in ("charge_lines", "raw_files"))
-    for frame in (cleaning.usable_lines(lines), history.snapshot_cash_prices(lines), read_records(files)):
+    for frame in (cleaning.usable_lines(lines), history.snapshot_cash_prices(lines), read_part_records(files)):
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(frame, "codegen")))) < 8000
+
+
+def scans_of(table, frames):
+    leaves = [frame._jdf.queryExecution().sparkPlan().collectLeaves() for frame in frames]
+    scans = [nodes.apply(index) for nodes in leaves for index in range(nodes.size())]
+    paths = [scan.relation().location().rootPaths().mkString() for scan in scans if "parquet" in scan.nodeName()]
+    return sum(path.endswith(f"{table}.parquet") for path in paths)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_checks_add_one_scan_to_those_of_the_two_dimensions(spark, awkward_dir, written_frames):
+    *_, report = checked_views(read_table(spark, awkward_dir, "standard_charges"))
+    assert scans_of("standard_charges", [*written_frames, report]) == 3
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_payer_benchmark_and_the_usable_lines_scan_once(spark, awkward_dir, written_frames):
+    benchmark = rates.payer_rate_benchmark(Models.read(spark, awkward_dir).facts)
+    results = [benchmark, quality.usable_charges(spark, awkward_dir)]
+    assert [scans_of(table, written_frames + results) for table in ("standard_charges", "charge_lines")] == [1, 1]
+
+
+def test_search_results_are_limited_before_they_are_shuffled(spark, awkward_dir, plan_of):
+    plan = plan_of(site.search_services(spark, awkward_dir), "simple")
+    assert re.search(r"Exchange hashpartitioning\(needle.*\n.*WindowGroupLimit .* 12, Partial", plan)
