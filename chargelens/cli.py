@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargelens.distributed.storage import StoragePath
 from chargelens.operators.star import hospital_dimension
-from chargelens.plans import acquire, build, export, history, refresh, stage
+from chargelens.plans import acquire, build, export, history, publish, refresh, stage
 from chargelens.plans.build import Build
 from chargelens.plans.warehouse import Warehouse
 from chargelens.queries import catalog
@@ -43,15 +43,22 @@ class Jobs:
 
     def resume(self) -> None:
         """Stage the latest files that are not staged yet, in steps that survive an interruption."""
-        stage.stage_in_steps(self._hospitals, self._files, self._warehouse)
+        is_partial = self._options.hospital is not None
+        stage.stage_in_steps(self._hospitals, self._files, self._warehouse, keep_others=is_partial)
         stage.rescore(self._warehouse)
 
     def update(self) -> None:
-        """Replace the staged rows of hospitals with a usable file, and bring stored marts up to date."""
-        incoming = stage.upsert(self._hospitals, self._files, self._warehouse)
+        """Check the hospitals' usable files against the warehouse, and publish them to table, marts and exports."""
+        parsed = stage.ParsedFiles(stage.current_files(self._hospitals, self._files))
+        if not publish.publish_load(parsed.charges, self._warehouse, parsed.files).accepted:
+            raise JobFailed("A check failed, so the warehouse is as it was.")
+
+    def compact(self) -> None:
+        """Rewrite the staged table as plain Parquet, without replaced rows and unregistered hospitals."""
+        if self._hospitals.isEmpty():
+            raise JobFailed("The registry is empty; compacting would remove every hospital.")
+        stage.compact(self._hospitals, self._warehouse)
         stage.rescore(self._warehouse)
-        if self._warehouse.has_marts():
-            self._warehouse.store_report("variation_changes", build.update_marts(incoming, self._warehouse))
 
     def backfill(self) -> None:
         """Load every kept snapshot into the dated charge history."""
@@ -154,6 +161,8 @@ def _parser() -> argparse.ArgumentParser:
         if name not in ("build", "export"):
             command.add_argument("--data", help="the folder of input tables (default: <warehouse>/inputs)")
             command.add_argument("--registry", help="a YAML registry, to use instead of the table of hospitals")
+            command.set_defaults(hospital=None)
+        if name not in ("build", "export", "compact"):
             command.add_argument("--hospital", help="only this id; a run that overwrites then keeps no other hospital")
         if name in ("acquire", "monthly"):
             command.add_argument("--download", action="store_true", help="fetch from the hospitals' sites first")

@@ -5,12 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelens.distributed.workspace import materialize, run_together
-from chargelens.operators.checks import HOSPITALS
+from chargelens.distributed.workspace import materialize, run_together, settle
+from chargelens.operators.checks import HOSPITALS, labelled_union
+from chargelens.operators.cleaning import usable_lines
+from chargelens.operators.history import SNAPSHOT
 from chargelens.operators.models import Models
 from chargelens.operators.scorecard import quality_scorecard
-from chargelens.plans import acquire, build, export, history, refresh, stage
-from chargelens.plans.warehouse import Warehouse
+from chargelens.plans import acquire, build, export, history, publish, refresh, stage
+from chargelens.plans.warehouse import CASH_VS_NEGOTIATED, COMPARISON, VARIATION, Warehouse
 from chargelens.sources.tables import read_table, read_tables
 
 
@@ -42,13 +44,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_site_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the site's four JSON datasets, and profile every key of the written files."""
     charges, warehouse = read_table(spark, data_dir, "standard_charges"), Warehouse.scratch(spark)
-    views = build.star_views(charges)
-    marts, scorecard = run_together(
-        spark,
-        lambda: build.store_marts(build.comparison_of(views), warehouse),
-        partial(materialize, quality_scorecard(charges)),
-    )
-    return export.profile_exports(export.export(marts, views[HOSPITALS], scorecard, warehouse), warehouse)
+    return export.profile_exports(_publish_unchecked(charges, warehouse), warehouse)
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +93,51 @@ def update_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every kept snapshot into the dated charge history, and count what each one gave."""
     return history.backfill(*read_tables(spark, data_dir, "hospitals", "raw_files"), Warehouse.scratch(spark))
+
+
+def compact_staged_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the latest files into the staged table, compact it, and return its folder as plain Parquet."""
+    charges, hospitals, files = read_tables(spark, data_dir, "standard_charges", "hospitals", "raw_files")
+    warehouse = Warehouse.scratch(spark)
+    warehouse.staged.overwrite(charges)
+    stage.upsert(hospitals, files, warehouse)
+    return stage.compact(hospitals, warehouse)
+
+
+def publish_checked_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer a live warehouse the newest lines and then the latest files, and report each load's checks."""
+    tables = read_tables(spark, data_dir, "standard_charges", "charge_lines", "hospitals", "raw_files")
+    (charges, lines, hospitals, files), warehouse = tables, Warehouse.scratch(spark)
+    newest = settle(lines.groupBy("hospital_id").agg(F.max("snapshot_date").alias("snapshot_date")))
+    *loads, _ = run_together(
+        spark,
+        lambda: materialize(usable_lines(lines.join(newest, SNAPSHOT, "semi"))),
+        lambda: stage.ParsedFiles(stage.current_files(hospitals, files)).charges,
+        lambda: _publish_unchecked(warehouse.staged.overwrite(charges), warehouse),
+    )
+    return DataFrame.union(*[_offer(number, load, warehouse) for number, load in enumerate(loads, start=1)])
+
+
+def _publish_unchecked(charges: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+    views = build.star_views(charges)
+    marts, scorecard = run_together(
+        warehouse.spark,
+        lambda: build.store_marts(build.comparison_of(views), warehouse),
+        partial(materialize, quality_scorecard(charges)),
+    )
+    return export.export(marts, views[HOSPITALS], scorecard, warehouse)
+
+
+def _offer(number: int, load: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """A load's checks and the sizes of the live tables after it, stored before the next load changes them."""
+    decision = publish.publish_load(load, warehouse)
+    live = {
+        "staged_rows": warehouse.staged.read().select(),
+        "comparison_rows": warehouse.mart(COMPARISON).select(),
+        "variation_rows": warehouse.mart(VARIATION).select(),
+        "cash_vs_negotiated_rows": warehouse.mart(CASH_VS_NEGOTIATED).select(),
+    }
+    sizes = dict(labelled_union(live, "name").groupBy("name").count().collect())
+    checked = decision.report.drop("severity").select(F.lit(number).alias("load_no"), "*")
+    counted = {name: F.lit(sizes.get(name, 0)).cast("long") for name in live}
+    return materialize(checked.withColumn("accepted", F.lit(decision.accepted)).withColumns(counted))
