@@ -9,9 +9,8 @@ import json
 import random
 from pathlib import Path
 
-from chargelens.schemas import PRICE_COLUMNS, TEXT_COLUMNS
-from chargelens.sources.tall_csv import CHARGE_HEADERS
 from tests.support.build import csv_bytes, day, download, moment, raw_file, write_tables, zip_bytes
+from tests.support.file_format import CHARGE_HEADERS, PRICE_COLUMNS, TEXT_COLUMNS
 
 HOSPITAL_IDS = ["big", "Big", "h1", "h10", "h2", "h3", "h4", "hé", "n/a", "h 5", "h6", "stray"]
 DESCRIPTIONS = [

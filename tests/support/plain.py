@@ -12,12 +12,16 @@ from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from chargelens.functions.cells import FILLER_WORDS
-from chargelens.functions.codes import BILLABLE_TYPES
-from chargelens.functions.text import WHITE_SPACE
-from chargelens.schemas import CHARGE, PRICE_COLUMNS, STAGED_CHARGES
-from chargelens.sources.tall_csv import CHARGE_HEADERS, METADATA_LABELS
 from tests.support.compare import stored_rows
+from tests.support.file_format import (
+    BILLABLE_TYPES,
+    CHARGE_HEADERS,
+    FILLER_WORDS,
+    METADATA_LABELS,
+    PRICE_COLUMNS,
+    STAGED_COLUMNS,
+    WHITE_SPACE,
+)
 
 
 def pick(row: dict, *names: str) -> dict:
@@ -84,7 +88,8 @@ class Reading:
 
     @property
     def records(self) -> list[dict]:
-        return [self.metadata | {name: cell_value(name, row.get(name)) for name in CHARGE.names} for row in self.cells]
+        charges = [{name: cell_value(name, row.get(name)) for name in CHARGE_HEADERS} for row in self.cells]
+        return [self.metadata | charge for charge in charges]
 
 
 def read(content: bytes) -> Reading:
@@ -164,7 +169,7 @@ def staged(files: Iterable[dict]) -> list[dict]:
     recase = {"setting": str.lower, "code_1_type": str.upper, "code_2_type": str.upper}
     records = (record | pick(file, "hospital_id") for file in files for record in read(file["content"]).records)
     return [
-        pick(record, *STAGED_CHARGES.names)
+        pick(record, *STAGED_COLUMNS)
         | {name: case(record[name]) for name, case in recase.items() if record[name]}
         for record in records
         if record["description"] and (record["code_1"] or record["code_2"])
