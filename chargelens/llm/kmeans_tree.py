@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from chargelens.distributed.workspace import materialize
 from chargelens.llm import vectors
+from chargelens.llm.vectors import nearest_centre, to_matrix
 
 # A node is ranked by the score this many standard deviations above its members' mean.
 _OPTIMISM = 2.0
@@ -36,7 +37,7 @@ class KMeansTree:
         while pending:
             node, rows = pending.pop()
             if len(rows) and (children := self.children[node]):
-                leaves[rows] = children.start + vectors.nearest_centre(points[rows], self.centres[children])
+                leaves[rows] = children.start + nearest_centre(points[rows], self.centres[children])
                 pending += [(child, rows[leaves[rows] == child]) for child in children]
         return leaves
 
@@ -60,7 +61,7 @@ def fit_tree(sample: np.ndarray, branching: int, leaf_size: int) -> KMeansTree:
         rows = members[len(children)]
         n_parts = min(branching, math.ceil(len(rows) / leaf_size))
         parts = vectors.k_means(sample[rows], n_parts) if n_parts > 1 else sample[rows[:1]]
-        owners = vectors.nearest_centre(sample[rows], parts)
+        owners = nearest_centre(sample[rows], parts)
         used = np.unique(owners) if len(set(owners)) > 1 else []
         children.append(range(len(members), len(members) + len(used)))
         centres += [parts[part] for part in used]
@@ -111,7 +112,7 @@ def approximate_top_k(
 def _leaf(tree: KMeansTree) -> Column:
     @F.arrow_udf("bigint")
     def descend(batch: pa.Array) -> pa.Array:
-        return pa.array(tree.leaves_of(vectors.to_matrix(batch)))
+        return pa.array(tree.leaves_of(to_matrix(batch)))
 
     return descend("vector")
 
@@ -176,7 +177,7 @@ def _visits(tree: KMeansTree, leaf_rows: dict[int, int], shards: dict[int, range
     @F.arrow_udf("array<struct<shard bigint, cells array<bigint>>>")
     def best_bins(batch: pa.Array) -> pa.Array:
         entry = pa.struct({"shard": pa.int64(), "cells": pa.list_(pa.int64())})
-        return pa.array(list(map(visit, vectors.to_matrix(batch))), pa.list_(entry))
+        return pa.array(list(map(visit, to_matrix(batch))), pa.list_(entry))
 
     return best_bins("vector")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from chargelens.distributed.workspace import materialize
 from chargelens.llm import vectors
 from chargelens.llm.arrays import offsets_of
+from chargelens.llm.vectors import nearest_centre, to_matrix
 
 _GROUP_QUERIES = 512
 _STEP_QUERIES = 256
@@ -52,7 +53,7 @@ def exact_top_k(
     summaries = cells.groupBy("cell").agg(*summary).toArrow()
 
     group_centres = vectors.k_means(pivots, math.ceil(n_queries / _GROUP_QUERIES))
-    needs = _needs(pivots, vectors.nearest_centre(pivots, group_centres), summaries, sample_ids, sample, k)
+    needs = _needs(pivots, nearest_centre(pivots, group_centres), summaries, sample_ids, sample, k)
     grouped = materialize(queries.withColumn("needs", needs).select("id", "vector", "needs.*"))
     routes = materialize(_routes(grouped, data.sparkSession.createDataFrame(summaries)))
     return vectors.search_tiles(*_replicate(grouped, cells, routes), k).withColumnRenamed("id", key)
@@ -61,8 +62,8 @@ def exact_top_k(
 def _place(pivots: np.ndarray) -> Column:
     @F.arrow_udf("struct<cell bigint, distance double, norm double>")
     def voronoi_cell(batch: pa.Array) -> pa.Array:
-        points = vectors.to_matrix(batch).astype(float)
-        cells = vectors.nearest_centre(points, pivots)
+        points = to_matrix(batch).astype(float)
+        cells = nearest_centre(points, pivots)
         distances, norms = np.linalg.norm(points - pivots[cells], axis=1), np.linalg.norm(points, axis=1)
         return pa.record_batch({"cell": cells, "distance": distances, "norm": norms}).to_struct_array()
 
@@ -82,13 +83,13 @@ def _needs(
         ceilings = np.minimum(points @ pivots[cells].T + lengths * radii, lengths * norms)
         needed = ceilings + 1e-9 * lengths * norms.max() >= floors[:, None]
         lists = pa.ListArray.from_arrays(offsets_of(needed.sum(axis=1)), cells[np.nonzero(needed)[1]])
-        group = groups[vectors.nearest_centre(points, pivots)]
+        group = groups[nearest_centre(points, pivots)]
         return pa.record_batch({"group": group, "floor": floors, "cells": lists}).to_struct_array()
 
     @F.arrow_udf("struct<group bigint, floor double, cells array<bigint>>")
     def needed_cells(id_batch: pa.Array, batch: pa.Array) -> pa.Array:
         cuts = range(_STEP_QUERIES, len(batch), _STEP_QUERIES)
-        steps = np.split(id_batch.to_numpy(), cuts), np.split(vectors.to_matrix(batch).astype(float), cuts)
+        steps = np.split(id_batch.to_numpy(), cuts), np.split(to_matrix(batch).astype(float), cuts)
         return pa.concat_arrays(list(map(bound, *steps)))
 
     return needed_cells("id", "vector")
