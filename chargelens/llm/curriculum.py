@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargelens.distributed.groups import running_total
 from chargelens.distributed.joins import join_null_safe
 from chargelens.distributed.workspace import materialize, materialize_measured
 from chargelens.llm.frames import pack, uniform, unpack
@@ -26,10 +27,10 @@ def word_count(text: Column | str) -> Column:
 
 def schedules_in_turn(documents: DataFrame, schedules: Sequence[Sequence[float]], source: str = "source") -> DataFrame:
     """Hand out the schedules in turn to the sources, taken by code point with null last: (source, weights)."""
-    names = documents.select(F.col(source).alias("source")).distinct()
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(schedules)
+    names = materialize(documents.select(F.col(source).alias("source")).distinct())
+    numbered = running_total(names, [], [F.asc_nulls_last("source")], F.lit(1), "number")
     choices = F.array(*[F.array(*[F.lit(float(weight)) for weight in weights]) for weights in schedules])
-    return names.withColumn("weights", choices[turn])
+    return numbered.select("source", choices[((F.col("number") - 1) % len(schedules)).cast("int")].alias("weights"))
 
 
 def plan_curriculum(

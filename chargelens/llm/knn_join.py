@@ -35,8 +35,8 @@ def exact_top_k(
     """Each query's ``k`` largest inner products among all ``data``: (query_id, rank, ``key``, score).
 
     A row with the query's own key is no candidate, ties go to the smaller key, and a query with fewer candidates
-    gets them all. Integer vectors give exact 64-bit scores. Pivots and lower bounds come from ``sample_size``
-    rows, which affects only how much is copied, never the result.
+    gets them all. Integer vectors give exact scores, which must fit 64 bits. Pivots and lower bounds come from
+    ``sample_size`` rows, which affects only how much is copied, never the result.
 
     Rows with a null key or vector, or a null or non-finite component, take no part. Rows with one key count once,
     by their smallest vector. Shorter vectors are filled up with zeros. Other columns are ignored, and an empty

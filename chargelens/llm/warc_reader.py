@@ -10,9 +10,9 @@ import json
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -21,6 +21,7 @@ from chargelens.distributed.workspace import materialize, materialize_measured
 from chargelens.llm import zip_directory
 from chargelens.llm.warc_writer import GZIP_WINDOW, PAGE_ID, REFERS_TO_PAGE_ID, REVISIT_MIME
 from chargelens.llm.zip_directory import DamagedArchive
+from chargelens.sources.raw_store import open_file
 
 _ENTRY = pa.schema(
     {"path": pa.string(), "start": pa.int64(), "length": pa.int64()}
@@ -84,8 +85,8 @@ def read_records(entries: DataFrame, index: DataFrame | None = None) -> DataFram
 
 
 def _open(path: str) -> pa.NativeFile:
-    filesystem, location = FileSystem.from_uri(path)
-    return filesystem.open_input_file(location)
+    folder, _, name = path.rpartition("/")
+    return open_file({"location": {"store": folder, "path": unquote(name)}})
 
 
 @contextmanager

@@ -13,16 +13,17 @@ import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.distributed.storage import StoragePath
 from chargelens.distributed.workspace import materialize
 from chargelens.llm.frames import spread
+from chargelens.sources.raw_store import create_file
 
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 REVISIT_MIME = "warc/revisit"
@@ -69,14 +70,15 @@ def write_packages(
         steps = (batch.slice(at, _STEP_ROWS) for batch in batches for at in range(0, len(batch), _STEP_ROWS))
         remaining = (record for step in steps for record in step.to_pylist())
         for first in remaining:
-            path = f"{target}/{uuid.uuid4().hex}.wacz"
-            n_records = _write_package(path, chain([first], remaining), captured_at.astimezone(UTC), package_bytes)
-            yield pa.record_batch({"path": [path], "n_records": [n_records]})
+            name = f"{uuid.uuid4().hex}.wacz"
+            with create_file({"store": target, "path": name}) as file:
+                n_records = _write_package(file, chain([first], remaining), captured_at.astimezone(UTC), package_bytes)
+            yield pa.record_batch({"path": [f"{target}/{name}"], "n_records": [n_records]})
 
     return materialize(records.mapInArrow(write, "path string, n_records bigint"))
 
 
-def _write_package(path: str, records: Iterator[dict], captured_at: datetime, package_bytes: int) -> int:
+def _write_package(file: BinaryIO, records: Iterator[dict], captured_at: datetime, package_bytes: int) -> int:
     """Take records until the package is full, and return how many it holds."""
     index, date, timestamp = [], f"{captured_at:%Y-%m-%dT%H:%M:%SZ}", f"{captured_at:%Y%m%d%H%M%S}"
 
@@ -94,9 +96,7 @@ def _write_package(path: str, records: Iterator[dict], captured_at: datetime, pa
             if offset >= package_bytes or len(index) >= _PACKAGE_RECORDS:
                 return
 
-    filesystem, location = FileSystem.from_uri(path)
-    filesystem.create_dir(location.rpartition("/")[0])
-    with filesystem.open_output_stream(location, buffer_size=1 << 20) as file, zipfile.ZipFile(file, "w") as package:
+    with zipfile.ZipFile(file, "w") as package:
         archive = _write_member(package, f"archive/{_WARC_NAME}", gzipped_records())
         listing = _write_member(package, "indexes/index.cdxj", sorted(index))
         description = {"profile": "data-package", "wacz_version": "1.1.1", "resources": [archive, listing]}
