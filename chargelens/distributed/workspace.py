@@ -25,7 +25,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def _shared_folder(spark: SparkSession) -> str:
     if folder := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return folder.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/scratch"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", "file:")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return f"{warehouse.rstrip('/')}/scratch"
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -73,6 +76,8 @@ def settle(rows: DataFrame) -> DataFrame:
     broadcasts the table only if it is under the session's threshold. Otherwise it can split the other
     side's skewed partitions, which it will not do against an aggregate in the same plan.
     """
+    # A missing shared folder is an error at every size, so that a trial on small data finds it.
+    _shared_folder(rows.sparkSession)
     return rows if is_small(rows) else materialize(rows)
 
 

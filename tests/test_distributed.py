@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from chargelens.distributed.graphs import with_component
+from chargelens.distributed.graphs import component_labels, with_component
 from chargelens.distributed.groups import running_total, summarize
 from chargelens.distributed.joins import join_many_to_many
 from chargelens.distributed.similarity import best_matches
@@ -122,3 +122,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, applicationId="app")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "x")
+
+
+def test_scratch_defaults_to_a_shared_sql_warehouse():
+    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs://store/sql/"}, sparkContext=context)
+    assert scratch_path(session, "x").startswith("hdfs://store/sql/scratch/chargelens-app/x-")
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_contracted_components_are_labelled_by_their_smallest_node(spark):
+    links = spark.range(3, 40).selectExpr("id", "id + 2")
+    assert dict(component_labels(links).collect()) == {node: 4 - node % 2 for node in range(3, 42)}
