@@ -8,10 +8,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from chargelens.distributed.storage import StoragePath
+from chargelens.operators.marts import comparable
 from chargelens.operators.star import hospital_dimension
 from chargelens.plans import acquire, build, export, history, publish, refresh, stage
 from chargelens.plans.build import Build
-from chargelens.plans.warehouse import Warehouse
+from chargelens.plans.warehouse import COMPARISON, Warehouse
 from chargelens.queries import catalog
 from chargelens.session import build_session
 from chargelens.sources.raw_store import overlay, read_raw_store
@@ -73,12 +74,13 @@ class Jobs:
 
     def export(self) -> None:
         """Overwrite the JSON datasets from the stored marts."""
-        if not self._warehouse.has_marts():
-            raise JobFailed("This warehouse has no marts; run build first.")
-        marts = {name: self._warehouse.mart(name) for name in build.MARTS}
-        hospitals = hospital_dimension(self._warehouse.staged.read())
+        marts, hospitals = self._marts, hospital_dimension(self._warehouse.staged.read())
         export.export(marts, hospitals, read_scorecard(self._spark, self._warehouse.scorecard_path), self._warehouse)
 
+    def cards(self) -> None:
+        """Overwrite the paged service cards from the stored comparison mart."""
+        export.export_cards(comparable(self._marts[COMPARISON]), self._warehouse)
+
     def refresh(self) -> None:
         """Stage, build and export."""
         result = refresh.refresh(self._hospitals, self._files, self._warehouse, self._options.strict)
@@ -110,6 +112,12 @@ class Jobs:
             return stored
         return overlay(read_table(self._spark, self._data, "raw_files"), stored)
 
+    @property
+    def _marts(self) -> dict[str, DataFrame]:
+        if not self._warehouse.has_marts():
+            raise JobFailed("This warehouse has no marts; run build first.")
+        return {name: self._warehouse.mart(name) for name in build.MARTS}
+
     @property
     def _data(self) -> str:
         return self._options.data or self._warehouse.path("inputs")
@@ -158,11 +166,11 @@ def _parser() -> argparse.ArgumentParser:
             continue
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("--warehouse", required=True, help="the folder that holds the raw store and all outputs")
-        if name not in ("build", "export"):
+        if name not in ("build", "export", "cards"):
             command.add_argument("--data", help="the folder of input tables (default: <warehouse>/inputs)")
             command.add_argument("--registry", help="a YAML registry, to use instead of the table of hospitals")
             command.set_defaults(hospital=None)
-        if name not in ("build", "export", "compact"):
+        if name not in ("build", "export", "cards", "compact"):
             command.add_argument("--hospital", help="only this id; a run that overwrites then keeps no other hospital")
         if name in ("acquire", "monthly"):
             command.add_argument("--download", action="store_true", help="fetch from the hospitals' sites first")

@@ -28,11 +28,11 @@ def export(
     return {name: read_json_arrays(spark, paths[name], rows.schema) for name, rows in datasets.items()}
 
 
-def export_cards(comparable: DataFrame, folder: str, page_size: int = site.OFFERS_PER_PAGE) -> DataFrame:
-    """Overwrite ``folder`` with one JSON object, on a line of its own, per service and page; return them read back."""
-    pages = site.card_pages(comparable, page_size)
-    pages.write.mode("overwrite").json(folder, ignoreNullFields=False)
-    return comparable.sparkSession.read.schema(pages.schema).json(folder, mode="FAILFAST")
+def export_cards(comparable: DataFrame, warehouse: Warehouse, page_size: int = site.OFFERS_PER_PAGE) -> DataFrame:
+    """Overwrite the service cards: one JSON object, on its own line, per service and page. Return them read back."""
+    pages, path = site.card_pages(comparable, page_size), warehouse.path("exports", "service_cards")
+    pages.write.mode("overwrite").json(path, ignoreNullFields=False)
+    return warehouse.spark.read.schema(pages.schema).json(path, mode="FAILFAST")
 
 
 def profile_exports(exports: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:

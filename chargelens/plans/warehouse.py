@@ -25,6 +25,7 @@ class Warehouse:
 
     fetched                         the sites' answers to the last fetch
     raw/<hospital>/<date>/<file>    landed price files
+    raw_names                       the ids and file names that are too long to stand in a path
     staging/standard_charges        the staged table
     staging/quality_scorecard       its scorecard, as CSV
     marts/<name>                    the three marts

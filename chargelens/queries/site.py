@@ -19,7 +19,7 @@ def service_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_service_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each comparable service's whole offers as paged JSON, and return the offers as read back."""
-    pages = export_cards(Models.read(spark, data_dir).comparable, Warehouse.scratch(spark).path("exports", "cards"))
+    pages = export_cards(Models.read(spark, data_dir).comparable, Warehouse.scratch(spark))
     offers = pages.select("page_no", "n_pages", F.inline("offers"))
     leading = ["service_key", "offer_no", "page_no", "n_pages"]
     return offers.select(*leading, *offers.drop(*leading).columns)

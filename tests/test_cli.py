@@ -56,6 +56,9 @@ def test_stage_build_update_and_export(warehouse, registry):
     [page] = Path(warehouse.path("exports", "variation")).glob("*.json")
     assert [row["spread_ratio"] for row in json.loads(page.read_text())] == [7.0]
 
+    assert (run("compact", "--registry", registry), run("cards")) == (0, 0)
+    assert sorted(pq.read_table(warehouse.staged.path)["discounted_cash"].to_pylist()) == [10, 70]
+
 
 def test_listing_and_running_queries(spark, sample_dir, tmp_path, capsys):
     assert main(["list"]) == 0

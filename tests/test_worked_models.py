@@ -177,11 +177,12 @@ def test_the_two_sorted_marts_are_stored_in_order(spark, folder, warehouse, conf
     assert stored("mart_cash_vs_negotiated", "cash_minus_median_negotiated") == [-2500.5, -200.13, 0.0, 1200.0]
 
 
-def test_cards_are_paged_and_replace_earlier_ones(spark, folder, tmp_path):
+def test_cards_are_paged_and_replace_earlier_ones(spark, folder, warehouse):
     comparable = Models.read(spark, folder).comparable
-    export_cards(comparable, str(tmp_path), page_size=1)
-    export_cards(comparable, str(tmp_path), page_size=2)
-    pages = [json.loads(line) for path in tmp_path.glob("*.json") for line in path.read_text().splitlines()]
+    export_cards(comparable, warehouse, page_size=1)
+    export_cards(comparable, warehouse, page_size=2)
+    paths = Path(warehouse.path("exports", "service_cards")).glob("*.json")
+    pages = [json.loads(line) for path in paths for line in path.read_text().splitlines()]
     shown = [(p["service_key"], p["page_no"], p["n_pages"], [o["cash_price"] for o in p["offers"]]) for p in pages]
     assert sorted(shown) == [
         (MRI, 1, 2, [400, 1300]),
