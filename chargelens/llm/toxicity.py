@@ -19,6 +19,7 @@ from chargelens.llm.arrays import byte_slices, offsets_of
 from chargelens.llm.frames import class_sizes, sample_classes, spread, uniform
 
 SHORTEST_NGRAM, LONGEST_NGRAM = 4, 7
+_IS_ASCII_SEPARATOR = np.array([not chr(point).isalnum() for point in range(128)] + [False])
 _BUCKET_BITS = 20
 _STEP_CHARS = 1 << 17
 _MOST_FITTING_TASKS = 64
@@ -145,9 +146,10 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield (row, hash bucket) for every n-gram of the lower-cased texts, a bounded number at a time."""
+    """Yield (row, hash bucket) for every n-gram, a bounded number at a time. Case and punctuation do not count."""
     padded = [f" {(text or '').lower()}{' ' * LONGEST_NGRAM}" for text in texts.to_pylist()]
-    characters = np.maximum(np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32), ord(" "))
+    characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+    characters = np.where(_IS_ASCII_SEPARATOR.take(characters, mode="clip"), np.uint32(ord(" ")), characters)
     lengths = [len(text) for text in padded]
     rows = np.repeat(np.arange(len(padded)), lengths)
     inside = np.ones(len(rows), bool)
