@@ -101,6 +101,28 @@ def read(content: bytes) -> Reading:
         return Reading("json")
 
 
+def wide_records(content: bytes) -> list[dict]:
+    rates, reading = ["negotiated_dollar", "negotiated_percentage", "negotiated_algorithm"], read(content)
+    plans = defaultdict(dict)
+    for position, header in enumerate(reading.headers):
+        match header.split("|"):
+            case ["standard_charge", payer, plan, figure] if figure in [*rates, "methodology"]:
+                plans[payer, plan][figure] = position
+    if not plans:
+        return []
+
+    _, _, written, *body = csv_records(content)
+    rows = []
+    for record, cells in zip(reading.records, [dict(enumerate(cells)) for cells in body if "".join(cells).strip()]):
+        offers = []
+        for positions in plans.values():
+            typed = dict(zip(["payer_name", "plan_name"], written[max(positions.values())].split("|")[1:]))
+            typed |= {figure: cells.get(position) for figure, position in positions.items()}
+            offers.append({name: cell_value(name, cell) for name, cell in typed.items()})
+        rows += [record | offer for offer in offers if any(offer.get(rate) is not None for rate in rates)] or [record]
+    return rows
+
+
 def _read_csv(content: bytes) -> Reading:
     match csv_records(content):
         case [labels, values, header_cells, *body]:

@@ -7,10 +7,11 @@ import pytest
 from chargelens.operators import file_audits
 from chargelens.plans.stage import ParsedFiles
 from chargelens.queries import files as queries
-from chargelens.sources.tall_csv import CHARGE_HEADERS
+from chargelens.settings import FILE_PART_BYTES
 from tests.support import plain
 from tests.support.build import csv_file, day, json_file, raw_file
 from tests.support.compare import assert_same_rows, stored_rows
+from tests.support.file_format import CHARGE_HEADERS
 from tests.support.plain import pick
 
 
@@ -36,6 +37,17 @@ def expected_item_codes(data_dir):
     ]
 
 
+def test_wide_csv_records_of_cut_files(spark, sample_dir, configure):
+    configure({FILE_PART_BYTES.key: 4000})
+    expected = [
+        pick(file, "file_path", "hospital_id") | record
+        for file, _ in readings(sample_dir, "csv")
+        for record in plain.wide_records(file["content"])
+    ]
+    assert expected
+    assert_same_rows(queries.ingest_wide_csv(spark, sample_dir), expected)
+
+
 def test_csv_records(spark, data_dir):
     assert_same_rows(queries.ingest_tall_csv(spark, data_dir), expected_records(data_dir, "csv"))
 
