@@ -26,10 +26,13 @@ def service_spreads(offers: DataFrame, services: DataFrame, *aggregates: Column)
     )
 
 
-def service_cards(offers: DataFrame, services: DataFrame) -> DataFrame:
-    """``service_spreads`` with the list ``offers``, cheapest first. It holds one small entry per hospital."""
-    offer = F.struct(F.col("cash_price").isNull().alias("is_unpriced"), "cash_price", "hospital_id", "gross_charge")
-    return service_spreads(offers, services, F.sort_array(F.collect_list(offer)).alias("offers"))
+def service_cards(prices: DataFrame, services: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """``service_spreads`` with the list ``offers``, cheapest first: each hospital's name and all its figures."""
+    names = settle(hospitals.groupBy("hospital_id").agg(F.min("hospital_name").alias("hospital_name")))
+    order = [F.col("cash_price").isNull().alias("is_unpriced"), "cash_price", "hospital_id"]
+    offer = F.struct(*order, F.struct("hospital_id", "hospital_name", *marts.OFFER_FIGURES).alias("offer"))
+    offers = F.sort_array(F.collect_list(offer))["offer"].alias("offers")
+    return service_spreads(prices.join(names, "hospital_id", "left"), services, offers)
 
 
 def card_pages(comparable: DataFrame, page_size: int = OFFERS_PER_PAGE) -> DataFrame:

@@ -13,7 +13,8 @@ from chargelens.sources.tables import read_table
 def service_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each comparable service with its offers nested, and return it with its hospitals' ids in a line."""
     models = Models.read(spark, data_dir)
-    cards = Warehouse.scratch(spark).store_mart("service_cards", site.service_cards(models.offers, models.services))
+    nested = site.service_cards(models.prices, models.services, models.hospitals)
+    cards = Warehouse.scratch(spark).store_mart("service_cards", nested)
     return cards.withColumn("hospital_ids", F.array_join("offers.hospital_id", ",")).drop("offers")
 
 

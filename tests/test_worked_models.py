@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from chargelens.operators import checks, star
+from chargelens.operators import checks, site, star
 from chargelens.operators.models import Models
 from chargelens.plans.build import build
 from chargelens.plans.export import export_cards
@@ -177,6 +177,12 @@ def test_the_two_sorted_marts_are_stored_in_order(spark, folder, warehouse, conf
     assert stored("mart_cash_vs_negotiated", "cash_minus_median_negotiated") == [-2500.5, -200.13, 0.0, 1200.0]
 
 
+def test_a_nested_offer_has_its_name_and_negotiated_prices(spark, folder):
+    models = Models.read(spark, folder)
+    card = site.service_cards(models.prices, models.services, models.hospitals).where(f"service_key = '{MRI}'").first()
+    assert card.offers[0] == ("n", "North", 1200.0, 400.0, 500.0, 700.25, 600.125, 2)
+
+
 def test_cards_are_paged_and_replace_earlier_ones(spark, folder, warehouse):
     comparable = Models.read(spark, folder).comparable
     export_cards(comparable, warehouse, page_size=1)
