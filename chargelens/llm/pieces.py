@@ -6,6 +6,7 @@ row's key and the place in the text, so neither partitioning nor a repeated task
 """
 
 import os
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,15 +14,15 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.llm.arrays import byte_slices, from_bytes, offsets_of, scramble, to_bytes
-from chargelens.llm.frames import spread
+from chargelens.llm.frames import pack, spread, unpack
 
 _SPACE_MARK = "▁"
-_STEP_BYTES = 1 << 21
-_STEP_RUNS = 1 << 19
+_STEP_BYTES = 1 << 20
+_STEP_RUNS = 1 << 18
 # A byte piece weighs this much less, as a logarithm, than any other, so it is drawn only where no other fits.
 _BYTE_PENALTY = 100.0
 
@@ -97,19 +98,8 @@ def encode_pieces(
     null and an empty one no ids. Rows with equal ``keys`` (null equals null) and text get the same ids; change
     ``seed`` for another epoch. A column named like ``output`` is replaced.
     """
-    weights = alpha * vocabulary.log_probabilities
-    weights[vocabulary.byte_pieces] = weights.min() - _BYTE_PENALTY
-    weights = np.append(weights, -np.inf)
-
-    @F.arrow_udf("array<int>")
-    def sample_pieces(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        row_seeds = seeds.to_numpy().view(np.uint64)
-        parts = byte_slices(texts, _STEP_BYTES)
-        return pa.concat_arrays([_encode(vocabulary, weights, texts[part], row_seeds[part]) for part in parts])
-
-    # Without the mark, Spark would run the encoder again inside every later function of its result.
-    encoder = sample_pieces.asNondeterministic()
-    return spread(documents).withColumn(output, encoder(text, F.xxhash64(F.lit(seed), *keys)))
+    encoded = _encoder(vocabulary, alpha, verify=False)(text, F.xxhash64(F.lit(seed), *keys))
+    return spread(documents).withColumn(output, encoded["piece_ids"])
 
 
 def decode_pieces(
@@ -120,29 +110,61 @@ def decode_pieces(
     Control pieces, null ids and ids outside the vocabulary spell nothing. Byte pieces that do not form UTF-8,
     which the encoder never gives, become U+FFFD.
     """
-    surfaces = pa.concat_arrays([vocabulary.surfaces, pa.array([b""])])
 
     @F.arrow_udf("string")
     def spell_pieces(id_lists: pa.Array) -> pa.Array:
-        texts = []
-        for row in id_lists:
-            if not row.is_valid:
-                texts.append(None)
-                continue
-            known = np.minimum(row.values.fill_null(-1).to_numpy().astype(np.uint64), len(surfaces) - 1)
-            texts.append(to_bytes(surfaces.take(known))[0].tobytes().removeprefix(b" ").decode(errors="replace"))
-        return pa.array(texts, pa.string())
+        return _decode(vocabulary, id_lists)
 
     return rows.withColumn(output, spell_pieces(ids))
 
 
 def encode_and_verify(
-    documents: DataFrame, vocabulary: Vocabulary, *, text: str = "text", **options: object
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    *,
+    text: str = "text",
+    keys: tuple[str, ...] = ("doc_id",),
+    alpha: float = 0.5,
+    seed: int = 0,
 ) -> DataFrame:
-    """Replace the text by ``piece_ids``, their number ``n_pieces``, and ``lossless``: whether they decode to it."""
-    decoded = decode_pieces(encode_pieces(documents, vocabulary, text=text, **options), vocabulary, output="lossless")
-    results = {"n_pieces": F.array_size("piece_ids").cast("long"), "lossless": F.equal_null("lossless", text)}
-    return decoded.withColumns(results).drop(text)
+    """Replace the text by its ``piece_ids``, their number ``n_pieces``, and ``lossless``: whether they decode to it.
+
+    The ids are those of ``encode_pieces``. One worker does both, a few texts at a time.
+    """
+    encoded = _encoder(vocabulary, alpha, verify=True)(text, F.xxhash64(F.lit(seed), *keys))
+    results = pack(spread(documents), encoded=encoded).select("row", "encoded.*")
+    counted = results.withColumn("n_pieces", F.array_size("piece_ids").cast("long"))
+    return unpack(counted, "piece_ids", "n_pieces", "lossless").drop(text)
+
+
+def _encoder(vocabulary: Vocabulary, alpha: float, verify: bool) -> Callable[[str, Column], Column]:
+    weights = alpha * vocabulary.log_probabilities
+    weights[vocabulary.byte_pieces] = weights.min() - _BYTE_PENALTY
+    weights = np.append(weights, -np.inf)
+
+    @F.arrow_udf("struct<piece_ids array<int>, lossless boolean>")
+    def sample_pieces(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch, seeds in batches:
+            for part in byte_slices(batch, _STEP_BYTES):
+                texts = batch[part]
+                ids = _encode(vocabulary, weights, texts, seeds[part].to_numpy().view(np.uint64))
+                same = pa.nulls(len(ids), pa.bool_())
+                if verify:
+                    same = pc.equal(_decode(vocabulary, ids), texts).fill_null(True)
+                yield pa.record_batch({"piece_ids": ids, "lossless": same}).to_struct_array()
+
+    # Without the mark, Spark would run the encoder again inside every later function of its result.
+    return sample_pieces.asNondeterministic()
+
+
+def _decode(vocabulary: Vocabulary, id_lists: pa.Array) -> pa.Array:
+    surfaces = pa.concat_arrays([vocabulary.surfaces, pa.array([b""])])
+
+    def spell(ids: pa.Array) -> str:
+        known = np.minimum(ids.fill_null(-1).to_numpy().astype(np.uint64), len(surfaces) - 1)
+        return to_bytes(surfaces.take(known))[0].tobytes().removeprefix(b" ").decode(errors="replace")
+
+    return pa.array([spell(row.values) if row.is_valid else None for row in id_lists], pa.string())
 
 
 def _encode(vocabulary: Vocabulary, weights: np.ndarray, texts: pa.Array, seeds: np.ndarray) -> pa.Array:
