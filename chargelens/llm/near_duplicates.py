@@ -5,8 +5,9 @@ candidates may be huge, so its pairs are never listed. They are settled in four
 
 1. Documents with equal sets are linked to the first of them, which alone goes on.
 2. Each bucket's members are compared with its most central one. That connects a family of copies in linear work.
-3. Where a bucket still spans several groups, a member leaves if it has too few shingles in common with all
-   other groups together. That empties the buckets that a common line or passage fills.
+   Buckets with one centre then count as one *circle*, so that the same documents do not meet once for each band.
+3. Where a circle still spans several groups, a member leaves if it has too few shingles in common with all
+   other groups together. That empties the circles that a common line or passage fills.
 4. Members of different groups that are left meet in tiles of bounded size, which return only spanning links.
 """
 
@@ -59,8 +60,9 @@ def near_duplicate_groups(
     candidates = materialize(members.groupBy("node").agg(F.sum("bucket_size").alias("centrality")))
     candidate_texts = texts.join(candidates.select("node"), "node", "left_semi").distinct()
     sets = materialize(candidate_texts.select("node", shingle_set(F.col("text"), width).alias("shingles")))
-    labels = component_labels(copy_links.union(_links_to_centres(members, candidates, sets, percent)))
-    labels = _settle_other_pairs(members, sets, labels, percent)
+    circles = _circles(members, candidates)
+    labels = component_labels(copy_links.union(_links_to_centres(circles, sets, percent)))
+    labels = _settle_other_pairs(circles, sets, labels, percent)
 
     component = F.coalesce("label", "node")
     return sketches.join(labels, "node", "left").select(
@@ -106,28 +108,32 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return materialize(entries.join(materialize(sizes.where(F.col("bucket_size") > 1)), "bucket"))
 
 
-def _links_to_centres(members: DataFrame, candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links to each bucket's centre: the member that meets the most documents in all its buckets."""
+def _circles(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each node with the centres of its buckets: the members that meet the most documents in all their buckets."""
     centre = F.max(F.struct("centrality", "node"))["node"].alias("centre")
     centres = materialize(members.join(candidates, "node").groupBy("bucket").agg(centre))
-    pairs = members.join(centres, "bucket").where(F.col("node") != F.col("centre")).select("node", "centre").distinct()
+    return materialize(members.join(centres, "bucket").select("node", "centre").distinct())
+
+
+def _links_to_centres(circles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    pairs = circles.where(F.col("node") != F.col("centre"))
     compared = pairs.join(sets, "node").join(sets.toDF("centre", "centre_shingles"), "centre")
     common = F.size(F.array_intersect("shingles", "centre_shingles")).cast("long")
     linked = compared.where(_similar(common, F.size("shingles").cast("long") + F.size("centre_shingles"), percent))
     return linked.select("node", "centre")
 
 
-def _settle_other_pairs(members: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+def _settle_other_pairs(circles: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """The labels after all candidates that lie in different groups so far have been compared or ruled out."""
-    labelled = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
-    mixed, [n_mixed] = materialize_measured(_spanning_groups(labelled, "bucket"), F.count("*"))
+    labelled = circles.join(labels, "node", "left").select("centre", "node", F.coalesce("label", "node").alias("label"))
+    mixed, [n_mixed] = materialize_measured(_spanning_groups(labelled, "centre"), F.count("*"))
     if not n_mixed:
         return labels
-    unsettled = materialize(labelled.join(mixed, "bucket", "left_semi"))
+    unsettled = materialize(labelled.join(mixed, "centre", "left_semi"))
     hopeful, [n_hopeful] = materialize_measured(_hopeful_sets(unsettled, sets, percent), F.count("*"))
     if not n_hopeful:
         return labels
-    tiles = _deal_into_tiles(unsettled, hopeful).groupBy("bucket", "low_block", "high_block")
+    tiles = _deal_into_tiles(unsettled, hopeful, percent).groupBy("centre", "low_block", "high_block")
     return component_labels(labels.union(tiles.applyInArrow(_tile_linker(percent), labels.schema)))
 
 
@@ -147,24 +153,26 @@ def _hopeful_sets(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFr
     return counted.where(100 * F.col("n_shared") >= percent * F.col("size").cast("long"))
 
 
-def _deal_into_tiles(unsettled: DataFrame, hopeful: DataFrame) -> DataFrame:
-    """Copy each set to the tiles of its buckets. Two blocks of a bucket's largest group form no tile."""
-    members = materialize(unsettled.join(hopeful.select("node", "variant", "n_shared"), "node"))
+def _deal_into_tiles(unsettled: DataFrame, hopeful: DataFrame, percent: int) -> DataFrame:
+    """Copy each set to the tiles of its circles. Two blocks of a circle's largest group form no tile."""
+    members = materialize(unsettled.join(hopeful.select("node", "variant", "size", "n_shared"), "node"))
     load = F.sum(F.greatest(F.lit(1 / _BLOCK_DOCUMENTS), F.col("n_shared") / _BLOCK_SHINGLES))
-    groups = members.groupBy("bucket", "label").agg(load.alias("load"))
-    layouts = groups.groupBy("bucket").agg(
+    groups = members.groupBy("centre", "label").agg(load.alias("load"), F.min("size").alias("size"))
+    layouts = groups.groupBy("centre").agg(
         F.max(F.struct("load", "label"))["label"].alias("major"),
         F.ceil(F.max("load")).alias("major_blocks"),
         F.ceil(F.sum("load") - F.max("load")).alias("minor_blocks"),
+        F.min("size").cast("long").alias("least_size"),
     )
-    placed = members.join(materialize(layouts.where(F.col("minor_blocks") > 0)), "bucket")
+    placed = members.join(materialize(layouts.where(F.col("minor_blocks") > 0)), "centre")
+    placed = placed.where(_similar(F.col("n_shared"), F.col("size") + F.col("least_size"), percent))
 
     is_major, minor, major = F.col("label") == F.col("major"), F.col("minor_blocks"), F.col("major_blocks")
     block = F.when(is_major, minor + F.pmod(F.xxhash64("node"), major)).otherwise(F.pmod(F.xxhash64("node"), minor))
     partners = F.sequence(F.lit(0), F.when(is_major, minor).otherwise(minor + major) - 1)
     dealt = placed.withColumn("block", block).withColumn("partner", F.explode(partners))
     tile = [F.least("block", "partner").alias("low_block"), F.greatest("block", "partner").alias("high_block")]
-    return dealt.join(hopeful, ["node", "variant"]).select("bucket", *tile, "label", "size", "shared")
+    return dealt.join(hopeful, ["node", "variant", "size"]).select("centre", *tile, "label", "size", "shared")
 
 
 def _tile_linker(percent: int) -> Callable[[pa.Table], pa.Table]:
