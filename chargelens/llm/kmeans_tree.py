@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.distributed.workspace import materialize
+from chargelens.distributed.workspace import materialize, task_count
 from chargelens.llm import vectors
 from chargelens.llm.vectors import nearest_centre, to_matrix
 
@@ -105,7 +105,8 @@ def approximate_top_k(
     n_leaves = _calibrate(tree, *probes, _true_leaves(*probes, index, n_data, k), recall)
 
     shards = _shards(leaf_rows)
-    visits = queries.select("id", "vector", _visits(tree, leaf_rows, shards, n_leaves, k).alias("visits"))
+    spread_out = queries.repartition(task_count(queries), "id")
+    visits = spread_out.select("id", "vector", _visits(tree, leaf_rows, shards, n_leaves, k).alias("visits"))
     return vectors.search_tiles(*_deal(materialize(visits), index, shards), k).withColumnRenamed("id", key)
 
 
