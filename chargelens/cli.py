@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from chargelens.distributed.storage import StoragePath
+from chargelens.distributed.workspace import scratch_scope
 from chargelens.operators.marts import comparable
 from chargelens.operators.star import hospital_dimension
 from chargelens.plans import acquire, build, export, history, publish, refresh, stage
@@ -128,7 +129,7 @@ class Jobs:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
+    """Run one command, release its scratch tables and return the exit status."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in sorted(catalog().items()):
@@ -139,10 +140,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        if options.command == "query":
-            _run_query(spark, options)
-        else:
-            getattr(Jobs(spark, options), options.command)()
+        with scratch_scope(spark):
+            if options.command == "query":
+                _run_query(spark, options)
+            else:
+                getattr(Jobs(spark, options), options.command)()
     except (JobFailed, stage.StagingError) as error:
         log.error("%s", error)
         return 1

@@ -29,6 +29,9 @@ class StoragePath:
         entries = self._filesystem.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def make_folder(self) -> None:
+        self._filesystem.mkdirs(self._path)
+
     def write(self, content: bytes) -> None:
         stream = self._filesystem.create(self._path)
         try:

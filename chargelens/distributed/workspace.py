@@ -1,8 +1,9 @@
 """Intermediate tables on shared storage, and how much parallelism an input deserves."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -15,11 +16,33 @@ from chargelens.settings import SMALL_INPUT_BYTES
 # An input of more files than this counts as large without asking for each file's size.
 _MOST_SMALL_FILES = 256
 
+# The thread-local Spark property that names the folder of the innermost open ``scratch_scope``.
+_OPEN_SCOPE = "chargelens.scratchScope"
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path that every executor can reach: under ``spark.checkpoint.dir``, or else in the SQL warehouse."""
     run_folder = f"{_shared_folder(spark)}/chargelens-{spark.sparkContext.applicationId}"
-    return f"{run_folder}/{label}-{uuid.uuid4().hex}"
+    return f"{spark.sparkContext.getLocalProperty(_OPEN_SCOPE) or run_folder}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block a new scratch folder of its own, and delete that folder when the block ends or fails.
+
+    Whatever must outlast the block has to be written elsewhere inside it: DataFrames that read its scratch tables
+    are of no use afterwards. Scopes nest. One covers the calling thread and the actions of ``run_together``, but no
+    other job that shares the session.
+    """
+    context, path = spark.sparkContext, scratch_path(spark, "scope")
+    outer, own_folder = context.getLocalProperty(_OPEN_SCOPE), StoragePath(spark, path)
+    own_folder.make_folder()
+    context.setLocalProperty(_OPEN_SCOPE, path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_OPEN_SCOPE, outer)
+        own_folder.remove()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -48,6 +71,13 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the rows that ``compute`` returns, and release the scratch tables that it made on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return store(compute(), path)
+
+
 def materialize_measured(rows: DataFrame, *aggregates: Column, over: str | None = None) -> tuple[DataFrame, list]:
     """``materialize``, and the values of some aggregates over all rows, taken in the same pass.
 

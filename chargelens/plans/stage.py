@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.distributed.workspace import materialize, run_together
+from chargelens.distributed.workspace import materialize, run_together, scratch_scope
 from chargelens.operators.cleaning import canonicalize, is_usable
 from chargelens.operators.scorecard import quality_scorecard
 from chargelens.operators.snapshots import latest_snapshots, listed_files, registered
@@ -176,8 +176,9 @@ def staging_outcomes(hospitals: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def replace_hospitals(files: DataFrame, listing: DataFrame, warehouse: Warehouse) -> None:
     """Give each listed file's hospital that file's rows; none if the file is unreadable."""
-    parsed = ParsedFiles(listed_files(files, listing))
-    warehouse.staged.replace(parsed.charges, parsed.files)
+    with scratch_scope(warehouse.spark):
+        parsed = ParsedFiles(listed_files(files, listing))
+        warehouse.staged.replace(parsed.charges, parsed.files)
 
 
 def upsert(hospitals: DataFrame, files: DataFrame, warehouse: Warehouse) -> DataFrame:

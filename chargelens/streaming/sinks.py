@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from chargelens.distributed.workspace import scratch_scope
 from chargelens.session import STATE_ON_DISK
 from chargelens.sources.load_table import LoadTable
 
@@ -13,9 +14,14 @@ def merge_into(stream: DataFrame, table: LoadTable, merge: Callable[[DataFrame],
     """Call ``merge`` for each batch. Merging a batch twice must leave ``table`` as merging it once does.
 
     No batch is ever skipped for its number, so a repeated batch doubles nothing and a new checkpoint loses nothing.
+    Each batch releases its scratch tables, so they do not pile up while the stream runs.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, _: merge(batch))
-    return writer.option("checkpointLocation", f"{table.path}.checkpoint")
+
+    def merge_batch(batch: DataFrame, _: int) -> None:
+        with scratch_scope(table.spark):
+            merge(batch)
+
+    return stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", f"{table.path}.checkpoint")
 
 
 def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:

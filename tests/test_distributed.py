@@ -125,7 +125,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_scratch_defaults_to_a_shared_sql_warehouse():
-    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(
+        master="yarn", applicationId="app", getCheckpointDir=lambda: None, getLocalProperty=lambda _: None
+    )
     session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs://store/sql/"}, sparkContext=context)
     assert scratch_path(session, "x").startswith("hdfs://store/sql/scratch/chargelens-app/x-")
 
