@@ -9,6 +9,7 @@ shuffled into one stream that repeats; each is placed at the moment when demand
 import math
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,13 +80,13 @@ def plan_curriculum(
     return unpack(placed.withColumn("positions", positions), "size", "source_size", "target", "positions")
 
 
-def training_order(planned: DataFrame) -> DataFrame:
+def training_order(planned: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
     """One row for each copy in a curriculum, with its ``epoch`` from 0, range-sorted by ``position``.
 
-    These two replace ``positions`` and columns of their names. Copies with equal positions come in no set order.
+    These two replace ``positions`` and columns of their names. The columns ``ties`` order copies of equal position.
     """
     copies = planned.drop("epoch", "position").select("*", F.posexplode("positions").alias("epoch", "position"))
-    return copies.drop("positions").orderBy("position")
+    return copies.drop("positions").orderBy("position", *ties)
 
 
 def mix_sources(
@@ -100,7 +101,31 @@ def mix_sources(
     """The rows, unchanged, as often and in the order that ``plan_curriculum`` takes them, with words as tokens."""
     rows = pack(documents, source=F.col(source), identity=F.xxhash64(key, text))
     planned = plan_curriculum(rows, schedules, word_count(F.col("row")[text]), keys=["identity"], **options)
-    return unpack(training_order(planned.select("row", "positions")))
+    return unpack(training_order(planned.select("row", "identity", "source", "positions"), ["identity", "source"]))
+
+
+def number_training_order(stored: DataFrame) -> DataFrame:
+    """Add ``training_index``: each row's place, from 0, in a mix that was written as Parquet and read back.
+
+    A sorted table's order lies in the numbers of its files and the rows within each, and Spark reads files in any
+    order. As a column, the order survives every later step, and tells the copies of a repeated document apart.
+    Only one count for each file is sorted, so the documents need no shuffle while Spark can broadcast those counts.
+
+    Every row gives one row, whatever it holds, and a column of that name is replaced. Rows that were not read from
+    files are stored first, in the order that they have.
+    """
+    try:
+        origin = stored.metadataColumn("_metadata")
+    except AnalysisException:
+        stored = materialize(stored)
+        origin = stored.metadataColumn("_metadata")
+    rows = pack(stored, file=origin["file_path"], row_index=origin["row_index"])
+    files = materialize(rows.groupBy("file").agg((F.max("row_index") + 1).alias("n_rows")))
+    # File numbers outgrow their zero padding in a large table, so the names alone do not sort.
+    task = F.regexp_extract("file", r"/part-(\d+)[^/]*$", 1).try_cast("long")
+    ends = materialize(running_total(files, [], [task, F.length("file"), F.col("file")], "n_rows", "end"))
+    place = F.col("end") - F.col("n_rows") + F.col("row_index")
+    return unpack(rows.join(ends, "file").withColumn("training_index", place), "training_index")
 
 
 def _size_before(order: Window) -> Column:

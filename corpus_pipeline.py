@@ -6,7 +6,7 @@ and ``labels`` teach the two classifiers. All stages but the last return the col
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargelens.distributed.workspace import materialize
+from chargelens.distributed.workspace import materialize_alone
 from chargelens.llm import curriculum, language, near_duplicates, pieces, toxicity
 from chargelens.llm.queries import SOURCE_SCHEDULES
 from chargelens.llm.tables import read_corpus_table
@@ -34,8 +34,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by sampled piece ids, and note whether they decode to it."""
-    return pieces.encode_and_verify(docs, pieces.load_vocabulary())
+    """Replace each text by sampled piece ids, and note whether they decode to it.
+
+    ``training_index`` keeps the order of the mix. It is part of the row's key, so each copy of a repeated document
+    gets a segmentation of its own.
+    """
+    numbered = curriculum.number_training_order(docs)
+    return pieces.encode_and_verify(numbered, pieces.load_vocabulary(), keys=("doc_id", "training_index"))
 
 
 STAGES = [
@@ -48,8 +53,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to shared storage and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents. Each result is written to shared storage and read back.
+
+    Once a stage's result is stored, its working tables and the result before it are released.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return materialize_alone(spark, lambda: last(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)

@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from chargelens.llm import queries
-from chargelens.llm.curriculum import mix_sources, plan_curriculum, schedules_in_turn, training_order, word_count
+from chargelens.llm.curriculum import (
+    mix_sources,
+    number_training_order,
+    plan_curriculum,
+    schedules_in_turn,
+    training_order,
+    word_count,
+)
 from tests.support.compare import assert_same_rows, rows_of, stored_rows
 from tests.support.plain import grouped
 
@@ -66,6 +73,26 @@ def test_odd_rows_and_clashing_columns_pass_through(spark):
     assert mix_sources(documents.limit(0), schedules).collect() == []
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_stored_order_is_numbered_across_files(spark, tmp_path, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    rows = spark.range(0, 500, 1, 4).selectExpr("id", "'x' AS file", "0 AS _metadata", "int(NULL) AS training_index")
+    rows.write.option("maxRecordsPerFile", 30).parquet(str(tmp_path / "mix"))
+    for old, new in (("part-00002", "part-99999"), ("part-00003", "part-100000")):
+        for path in list(tmp_path.glob(f"mix/{old}*")):
+            path.rename(path.with_name(path.name.replace(old, new)))
+    numbered = number_training_order(spark.read.parquet(str(tmp_path / "mix")))
+    assert sorted(numbered.collect()) == [(place, "x", 0, place) for place in range(500)]
+
+
+def test_rows_without_files_are_numbered_as_they_come(spark):
+    rows = spark.createDataFrame([("b",), (None,), ("",), ("b",)], "text string")
+    numbered = number_training_order(rows).orderBy("training_index")
+    assert numbered.collect() == [("b", 0), (None, 1), ("", 2), ("b", 3)]
+    assert number_training_order(rows.limit(0)).collect() == []
+
+
 def test_the_sample_meets_its_targets_however_it_is_partitioned(spark, sample_dir, capsys):
     mix = queries.source_mix(spark, sample_dir)
     rows = rows_of(mix)

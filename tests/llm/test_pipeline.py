@@ -1,6 +1,10 @@
 """The corpus pipeline, stage by stage. The planted documents are made up for the test."""
 
 from collections import Counter
+from pathlib import Path
+
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chargelens.distributed.workspace import materialize
@@ -27,11 +31,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     docs = docs.unionByName(spark.createDataFrame(planted, ["doc_id", "text"]), allowMissingColumns=True)
     docs = docs.selectExpr("*", "1 AS score", "2 AS position")
 
-    kept, columns = {}, docs.dtypes
+    kept, files, columns = {}, {}, docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
         docs = materialize(stage(spark, docs, sample_dir))
         kept[name] = Counter(docs.select("doc_id").toArrow()["doc_id"].to_pylist())
+        files[name] = sorted(docs.inputFiles())
 
     assert TOXIC not in kept["toxicity"] and {NO_LETTERS, NO_TEXT} <= kept["toxicity"].keys()
     assert kept["toxicity"].keys() - kept["language_id"].keys() == {NO_LETTERS, NO_TEXT}
@@ -41,6 +46,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert set(kept["source_mix"].values()) == {1, 2} and kept["source_mix"].keys() < kept["near_dedup"].keys()
     assert kept["sentencepiece"] == kept["source_mix"] and docs.where("NOT lossless").isEmpty()
 
+    mixed = [key for path in files["source_mix"] for key in pq.read_table(path)["doc_id"].to_pylist()]
+    assert docs.select("training_index", "doc_id").orderBy("training_index").collect() == list(enumerate(mixed))
+    copies = docs.where("n_pieces > 1000").groupBy("doc_id").agg(F.count("*"), F.count_distinct("piece_ids"))
+    assert {tuple(counts) for _, *counts in copies.collect()} == {(1, 1), (2, 2)}
+
+
+def test_runs_agree_however_they_are_partitioned_and_leave_only_their_result(spark, sample_dir):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier, other = set(scratch.rglob("table-*")), spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", 3)
+    other.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    first, second = [corpus_pipeline.run(session, sample_dir).orderBy("training_index") for session in (spark, other)]
+    assert first.toArrow().equals(second.toArrow())
+    assert len(set(scratch.rglob("table-*")) - earlier) == 2
+
 
 def test_an_empty_corpus(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
