@@ -141,7 +141,11 @@ def _windows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 
 
 def _train(sample: pa.Table, filters_per_width: int, steps: int, random: np.random.Generator) -> LanguageModel:
-    """Adam on windows of random places and lengths, with each language drawn equally often."""
+    """Adam on windows of random places and lengths, with each language drawn equally often.
+
+    Training is in double precision, because it would magnify the ways in which processors round single precision
+    into different models. The result is in single precision, which predicts faster.
+    """
     counted = sample["label"].combine_chunks().value_counts()
     languages, counts = tuple(counted.field("values").to_pylist()), counted.field("counts").to_numpy()
     taps = np.arange(_WIDEST).repeat(_EMBEDDING_SIZE)[:, None] < np.repeat(FILTER_WIDTHS, filters_per_width)
@@ -152,6 +156,7 @@ def _train(sample: pa.Table, filters_per_width: int, steps: int, random: np.rand
         0.1 * random.standard_normal((taps.shape[1], len(languages)), np.float32),
         np.zeros(len(languages), np.float32),
     ]
+    parameters = [values.astype(np.float64) for values in parameters]
     model = LanguageModel(languages, *parameters)
     if not languages:
         return model
@@ -170,7 +175,7 @@ def _train(sample: pa.Table, filters_per_width: int, steps: int, random: np.rand
             square += 0.01 * (gradient**2 - square)
             values -= rate * mean / (np.sqrt(square) + 1e-8)
         model.filters[~taps] = 0
-    return model
+    return LanguageModel(languages, *[values.astype(np.float32) for values in parameters])
 
 
 def _gradients(model: LanguageModel, windows: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:

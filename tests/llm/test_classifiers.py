@@ -39,6 +39,16 @@ def test_languages_of_odd_and_long_texts(spark):
     assert identify_language(documents.limit(0), model).collect() == []
 
 
+def test_the_language_model_does_not_depend_on_how_rows_are_ordered_or_divided(spark):
+    rows = [(prose(language, 30, seed), language) for language in SYLLABLES for seed in range(40)]
+    layouts = [spark.createDataFrame(rows, ["text", "lang"]), spark.createDataFrame(rows[::-1], ["text", "lang"])]
+    first, second = [
+        fit_language_model(documents.repartition(n_partitions), max_examples=20, steps=50)
+        for documents, n_partitions in zip(layouts, (1, 5))
+    ]
+    assert (first.filters == second.filters).all() and (first.output == second.output).all()
+
+
 def test_without_examples_every_language_is_undetermined(spark):
     model = fit_language_model(spark.createDataFrame([], "text string, lang string"))
     assert identify_language(with_clashes(spark, ["words"]), model).collect() == [("words", 0, "und", 0.0)]
