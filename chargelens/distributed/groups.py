@@ -37,14 +37,20 @@ def summarize(
     *aggregates: Column,
     medians: Mapping[str, str],
     distinct_counts: Mapping[str, str] | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """One row per group with ordinary ``aggregates``, exact medians and exact distinct counts.
 
     ``medians`` and ``distinct_counts`` map each output name to the column it summarizes, and ignore
     nulls. Large inputs are read more than once, so ``settle`` rows that are costly to compute.
+
+    ``partition_by`` names some of the keys to shuffle ordinary groups by, so that a later window over
+    those keys needs no shuffle of its own.
     """
     distinct_counts = distinct_counts or {}
     ordinary, large = _set_large_groups_apart(rows, keys)
+    if partition_by:
+        ordinary = ordinary.repartition(task_count(rows), *partition_by)
     summary = ordinary.groupBy(*keys).agg(
         *aggregates,
         *[F.sort_array(F.collect_list(column)).alias(name) for name, column in medians.items()],

@@ -4,18 +4,20 @@ The logarithm of that share is modelled as a sum of effects: one per hospital, o
 Effects are fitted one after another, each as the mean of what the earlier ones leave unexplained, shrunk
 towards zero where there are few rows. That takes one aggregation per effect for all folds together, and
 the effects stay tables, so they may be as numerous as the hospitals and plans are.
+
+Negotiated rates are too many to join to each effect in turn. They are shuffled twice, in batches of one
+hospital's offers: once to find the known rates, and once to meet the effects that were fitted in between.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargelens.distributed.groups import summarize
-from chargelens.distributed.workspace import materialize, materialize_measured, settle
-from chargelens.functions import ColumnOrName
+from chargelens.distributed.workspace import materialize, materialize_measured, settle, task_count
 from chargelens.learning import FOLDS
 from chargelens.operators import marts
 from chargelens.operators.crosswalks import payer_form
@@ -29,8 +31,17 @@ _LARGEST_RESIDUAL = 3.0
 # Each effect is averaged as if this many further rows had shown no effect at all.
 _PRIOR_ROWS = 1.5
 
+# A hospital with more rows than this is divided by service into batches of about this many.
+_BATCH_ROWS = 4096
+
+_BATCH_KEYS = ["hospital_id", "_batch"]
+_PLAN_KEYS = ["payer_name", "plan_name"]
+
 _PREDICTIONS = [f"_without_fold_{fold}" for fold in range(FOLDS)]
 
+# Adds ``_PREDICTIONS`` to rows with a fold, given their target and the predictions to start from.
+_Fit = Callable[[DataFrame, Column, dict[str, Column]], DataFrame]
+
 
 class Estimates(NamedTuple):
     """Estimated rows, and the median absolute log error on known prices that their models did not see.
@@ -46,58 +57,113 @@ class Estimates(NamedTuple):
 def estimate_cash_prices(offers: DataFrame) -> Estimates:
     """A cash price estimate for every offer with a gross charge. Hospitals mostly give one flat discount."""
     rows = offers.where(F.col("gross_charge") > 0).select(*OFFER_KEYS, "gross_charge", "cash_price")
-    return _estimate(rows, OFFER_KEYS, "cash_price", "estimated_cash", effects=[["hospital_id"]])
+    return _estimate(rows, OFFER_KEYS, "cash_price", "estimated_cash", _fit_cash_effects)
 
 
 def estimate_negotiated_rates(facts: DataFrame) -> Estimates:
     """A dollar estimate for every plan of every offer with a gross charge, beside its ``known_rate``."""
-    keys = [*OFFER_KEYS, "payer_name", "plan_name"]
-    rates = summarize(facts.where(F.col("payer_name").isNotNull()), keys, medians={"known_rate": "negotiated_dollar"})
-    gross = settle(marts.offers(facts).where(F.col("gross_charge") > 0).drop("cash_price"))
-    rows = rates.join(gross, OFFER_KEYS).select(*keys, "gross_charge", "known_rate")
-    plan = [payer_form("payer_name"), F.lower("plan_name")]
-    effects = [["hospital_id"], plan, ["hospital_id", *plan], OFFER_KEYS]
-    return _estimate(rows, keys, "known_rate", "estimated_rate", effects)
-
-
-def _estimate(
-    rows: DataFrame, keys: Sequence[str], known: str, estimate: str, effects: Sequence[Sequence[ColumnOrName]]
-) -> Estimates:
-    is_labelled, fold, target = F.col(known) > 0, F.col("fold"), F.col("_target")
-    levels = {f"_level_{index}": F.xxhash64(*columns) for index, columns in enumerate(effects)}
-    labels = {
-        "fold": F.when(is_labelled, F.pmod(F.xxhash64(*keys), F.lit(FOLDS))).cast("int"),
-        "_target": F.when(is_labelled, F.log(known) - F.log("gross_charge")),
-    }
-    fitted, (baseline, *means) = materialize_measured(
-        rows.withColumns(labels | levels),
+    return _estimate(_known_rates(facts), [*OFFER_KEYS, *_PLAN_KEYS], "known_rate", "estimated_rate", _fit_rate_effects)
+
+
+def _known_rates(facts: DataFrame) -> DataFrame:
+    """Every plan's median rate, with its offer's gross charge and batch."""
+    has_payer, has_gross = F.col("payer_name").isNotNull(), F.col("gross_charge") > 0
+    listed = facts.where(has_payer).select(*OFFER_KEYS, *_PLAN_KEYS, "negotiated_dollar")
+    gross = settle(marts.offers(facts).where(has_gross).dropna(subset=OFFER_KEYS).drop("cash_price"))
+    # A gross charge travels as one more row of its offer, without a payer. A join would shuffle the rates again.
+    rates = summarize(
+        _in_batches(listed.unionByName(gross, allowMissingColumns=True)),
+        [*_BATCH_KEYS, "service_key", *_PLAN_KEYS],
+        F.max("gross_charge").alias("gross_charge"),
+        medians={"known_rate": "negotiated_dollar"},
+        partition_by=_BATCH_KEYS,
+    )
+    return _share_in_batch(rates, ["service_key"], ["gross_charge"]).where(has_payer & has_gross)
+
+
+def _in_batches(rows: DataFrame) -> DataFrame:
+    """Add the number of each row's batch within its hospital. The rows of an offer stay together."""
+    counts = rows.groupBy("hospital_id").agg(F.ceil(F.count("*") / _BATCH_ROWS).alias("_n_batches"))
+    # Stored at every size: unless Spark knows how few these are, it shuffles all rows by hospital to join them.
+    divided = materialize(counts.where(F.col("_n_batches") > 1))
+    batch = F.zeroifnull(F.pmod(F.xxhash64("service_key"), "_n_batches"))
+    return rows.join(divided, "hospital_id", "left").withColumn("_batch", batch).drop("_n_batches")
+
+
+def _share_in_batch(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Copy ``columns`` from the one row that has them to all rows of its batch with the same ``keys``."""
+    group = Window.partitionBy(*_BATCH_KEYS, *keys)
+    return rows.withColumns({name: F.max(name).over(group) for name in columns})
+
+
+def _estimate(rows: DataFrame, keys: Sequence[str], known: str, estimate: str, fit: _Fit) -> Estimates:
+    is_labelled, fold = F.col(known) > 0, F.col("fold")
+    target = F.when(is_labelled, F.log(known) - F.log("gross_charge"))
+    stored, (baseline, *means) = materialize_measured(
+        rows.withColumn("fold", F.when(is_labelled, F.pmod(F.xxhash64(*keys), F.lit(FOLDS))).cast("int")),
         _about_median(target),
         *[F.avg(F.when(fold != number, target)) for number in range(FOLDS)],
     )
-    fitted = fitted.withColumns({name: F.lit(mean or 0.0) for name, mean in zip(_PREDICTIONS, means)})
-    for level in levels:
-        fitted = _add_effect(fitted, level)
+    fitted = fit(stored, target, {name: F.lit(mean or 0.0) for name, mean in zip(_PREDICTIONS, means)})
 
+    columns = [*keys, "gross_charge", known, fold]
     log_share = F.coalesce(F.get(F.array(*_PREDICTIONS), fold), sum(map(F.col, _PREDICTIONS)) / FOLDS)
     estimates, errors = materialize_measured(
-        fitted.select(*rows.columns, fold, target, log_share.alias("_log_share")),
+        fitted.select(*columns, log_share.alias("_log_share")),
         *[_about_median(F.abs(target - guess)) for guess in (F.col("_log_share"), F.lit(baseline))],
     )
     log.info("Median held-back error of %s: %s, against a baseline of %s", estimate, *errors)
     dollars = F.col("gross_charge") * F.exp("_log_share")
-    return Estimates(estimates.select(*rows.columns, fold, dollars.alias(estimate)), *errors)
+    return Estimates(estimates.select(*columns, dollars.alias(estimate)), *errors)
 
 
 def _about_median(value: Column) -> Column:
     return F.percentile_approx(value, 0.5, accuracy=1000)
 
 
-def _add_effect(fitted: DataFrame, level: str) -> DataFrame:
-    def effect(fold: int) -> Column:
-        residual = F.col("_target") - F.col(_PREDICTIONS[fold])
-        evidence = F.when((F.col("fold") != fold) & (F.abs(residual) <= _LARGEST_RESIDUAL), residual)
-        return (F.sum(evidence) / (F.count(evidence) + _PRIOR_ROWS)).alias(f"_effect_{fold}")
+def _fit_cash_effects(offers: DataFrame, target: Column, start: dict[str, Column]) -> DataFrame:
+    """One effect per hospital."""
+    fitted = offers.withColumns(start | {"_hospital": F.xxhash64("hospital_id")})
+    return _add_effect(fitted, "_hospital", fitted.withColumn("_target", target).where(F.col("fold").isNotNull()))
+
+
+def _fit_rate_effects(rates: DataFrame, target: Column, start: dict[str, Column]) -> DataFrame:
+    """One effect per hospital, then per plan, per plan at a hospital, and per offer.
+
+    The first three are the same for all of a plan's rates in a batch, so they are fitted on one row per plan
+    and batch, which lists its known targets. An offer lies within one batch, so its effect needs no table.
+    """
+    plan = [payer_form("payer_name"), F.lower("plan_name")]
+    effects = {"_hospital": ["hospital_id"], "_plan": plan, "_hospital_plan": ["hospital_id", *plan]}
+    levels = {name: F.xxhash64(*columns) for name, columns in effects.items()}
+    known = F.collect_list(F.when(F.col("fold").isNotNull(), F.struct("fold", target.alias("_target"))))
+    plans = materialize(rates.groupBy(*_BATCH_KEYS, *_PLAN_KEYS).agg(known.alias("_known")).withColumns(levels))
+    plans = plans.withColumns(start)
+    for level in levels:
+        plans = _add_effect(plans, level, plans.select(level, *_PREDICTIONS, F.inline("_known")))
+
+    # A plan's predictions travel as one more row of its batch, without a service.
+    both = rates.unionByName(plans.drop("_known", *levels), allowMissingColumns=True)
+    shared = _share_in_batch(both.repartition(task_count(rates), *_BATCH_KEYS), _PLAN_KEYS, _PREDICTIONS)
+    offer = Window.partitionBy(*_BATCH_KEYS, "service_key")
+    offer_effects = [_effect(target, fold, lambda total: total.over(offer)) for fold in range(FOLDS)]
+    return _moved(shared.where(F.col("service_key").isNotNull()), offer_effects)
+
+
+def _effect(target: Column, fold: int, over: Callable[[Column], Column] = lambda total: total) -> Column:
+    """The shrunken mean residual outside ``fold``: an aggregate, unless ``over`` gives its parts a window."""
+    residual = target - F.col(_PREDICTIONS[fold])
+    evidence = F.when((F.col("fold") != fold) & (F.abs(residual) <= _LARGEST_RESIDUAL), residual)
+    return over(F.sum(evidence)) / (over(F.count(evidence)) + _PRIOR_ROWS)
+
+
+def _add_effect(fitted: DataFrame, level: str, labelled: DataFrame) -> DataFrame:
+    """Move the predictions by the effects of ``level`` that the ``labelled`` rows show."""
+    names = [f"_effect_{fold}" for fold in range(FOLDS)]
+    means = [_effect(F.col("_target"), fold).alias(name) for fold, name in enumerate(names)]
+    effects = materialize(labelled.groupBy(level).agg(*means))
+    return _moved(fitted.join(effects, level, "left"), [*map(F.col, names)]).drop(*names)
+
 
-    effects = materialize(fitted.where(F.col("fold").isNotNull()).groupBy(level).agg(*map(effect, range(FOLDS))))
-    moved = {name: F.col(name) + F.zeroifnull(f"_effect_{fold}") for fold, name in enumerate(_PREDICTIONS)}
-    return fitted.join(effects, level, "left").withColumns(moved).drop(*effects.columns)
+def _moved(fitted: DataFrame, effects: Sequence[Column]) -> DataFrame:
+    return fitted.withColumns({name: F.col(name) + F.zeroifnull(by) for name, by in zip(_PREDICTIONS, effects)})
